@@ -21,8 +21,9 @@ from clickgauge.workspace import materialize
 # The header names that make a file usable.
 COLUMNS = ("user_id", "teaser_id", "event_type", "timestamp", "device_type", "country")
 
-# The files in a folder named export=<name>, each with a header, are parts of one export.
+# The files in a folder named export=<name>-parts, each with a header, make up one export.
 EXPORT_FOLDER_KEY = "export"
+EXPORT_FOLDER_SUFFIX = "-parts"
 
 # Memory that a broadcast layout takes on top of its text.
 _LAYOUT_BYTES = 160
@@ -117,9 +118,9 @@ def _export_name(path: Column) -> Column:
 
     A name is escaped three times: as a value, as a partition folder and as part of a URI.
     """
-    folder = F.regexp_extract(path, f"/{EXPORT_FOLDER_KEY}=([^/]+)/", 1)
-    name = F.try_url_decode(F.try_url_decode(F.try_url_decode(F.nullif(folder, F.lit("")))))
-    return F.coalesce(name, path)
+    pattern = f"/{EXPORT_FOLDER_KEY}=([^/]*){EXPORT_FOLDER_SUFFIX}/"
+    folder = F.when(path.rlike(pattern), F.regexp_extract(path, pattern, 1))
+    return F.coalesce(F.try_url_decode(F.try_url_decode(F.try_url_decode(folder))), path)
 
 
 def first_lines(text: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgauge.sources.exports import EXPORT_FOLDER_KEY, first_lines
+from clickgauge.sources.exports import EXPORT_FOLDER_KEY, EXPORT_FOLDER_SUFFIX, first_lines
 from clickgauge.sources.files import Folder
 
 DELIVERY = "delivery"
@@ -36,7 +36,7 @@ def write_exports(
     folders = (*partition_by, EXPORT_FOLDER_KEY, "part")
     (
         parted.unionByName(repeated_headers.select(*parted.columns))
-        .withColumn(EXPORT_FOLDER_KEY, F.url_encode("source"))
+        .withColumn(EXPORT_FOLDER_KEY, F.concat(F.url_encode("source"), F.lit(EXPORT_FOLDER_SUFFIX)))
         .repartition(*folders)
         .sortWithinPartitions(*folders, "line_no")
         .select(*folders, "line_text")

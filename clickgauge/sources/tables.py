@@ -42,10 +42,15 @@ def stored_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return results(spark, data_dir), snapshots(spark, data_dir)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of a Parquet file or folder."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A stream of the Parquet files that arrive under ``path``."""
     return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", schema)
