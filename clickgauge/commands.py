@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +89,7 @@ def merge_messages(spark, source, target, threshold=DEFAULT_THRESHOLD, by_messag
     updates = updates_from_messages(read_parquet(spark, source, schemas.MESSAGES), threshold)
     precedence = Precedence.MESSAGE_TIME if by_message_time else Precedence.ARRIVAL
     with Store(spark, target).commit() as commit:
-        state.upsert_results(commit, updates, precedence)
-        state.upsert_snapshots(commit, updates)
+        state.upsert(commit, updates, precedence)
 
 
 @_command

@@ -53,9 +53,18 @@ def json_id(value: Column) -> Column:
     return F.when((kind == "BIGINT") | is_digits, value.try_cast("bigint"))
 
 
-def json_count(value: Column) -> Column:
-    """A 64-bit count: a string of digits, a number with its fraction cut off, or a boolean."""
-    return F.when(~value.try_cast("string").rlike(_CONTROL), value.try_cast("bigint"))
+def may_hold_controls(document: Column) -> Column:
+    """Whether any string in a JSON text could contain a control character."""
+    return document.contains("\\") | document.contains("\x7f")
+
+
+def json_count(value: Column, check_controls: Column) -> Column:
+    """A 64-bit count: a string of digits, a number with its fraction cut off, or a boolean.
+
+    ``check_controls`` is :func:`may_hold_controls` of the value's document.
+    """
+    has_control = check_controls & value.try_cast("string").rlike(_CONTROL)
+    return F.when(~has_control, value.try_cast("bigint"))
 
 
 def json_label(value: Column, document: Column, key: str) -> Column:

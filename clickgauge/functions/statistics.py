@@ -19,7 +19,9 @@ _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 
-def two_proportion_z(clicks: Column, views: Column, base_clicks: Column, base_views: Column):
+def two_proportion_z(
+    clicks: Column, views: Column, base_clicks: Column, base_views: Column
+) -> Column:
     """Pooled z statistic of one rate against another; null where it is undefined."""
     pooled = F.try_divide(clicks.cast("double") + base_clicks, views.cast("double") + base_views)
     error = F.sqrt(pooled * (1 - pooled) * (1 / views + 1 / base_views))

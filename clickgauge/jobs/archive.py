@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD
 from clickgauge.jobs.ingest import OUTCOMES, QUARANTINE, RECORD
 from clickgauge.operators.feed import envelopes, evaluation
 from clickgauge.operators.frames import cached
-from clickgauge.sources.store import Store, Table
+from clickgauge.sources.store import Commit, Store, Table
 
 RECORDS = Table("records", f"{RECORD}, message_id string, message string")
 UNREADABLE = Table(
-    "unreadable", "seq bigint, request_id string, received_at timestamp, raw_text string"
+    "unreadable", "seq bigint, request_id string, received_at timestamp, unreadable_text string"
 )
 ACCEPTED = Table(
     "accepted",
@@ -29,7 +30,8 @@ RESPONSES = Table(
 
 def archive_records(store: Store, notifications: DataFrame) -> None:
     """Publish every record on its own, unparsed, and set the unreadable envelopes aside."""
-    with cached(envelopes.unpack(notifications)) as unpacked, store.commit() as commit:
+    needed = envelopes.unpack(notifications).drop("record")
+    with cached(needed) as unpacked, store.commit() as commit:
         commit.replace(RECORDS, unpacked.where(envelopes.is_record()))
         commit.replace(UNREADABLE, unpacked.where(envelopes.is_unreadable()))
 
@@ -38,14 +40,25 @@ def sort_records(
     store: Store, notifications: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> None:
     """Publish the accepted records with their verdicts, and the rejected ones with the reason."""
-    with cached(evaluation.evaluate(notifications, threshold)) as outcomes, store.commit() as commit:
-        commit.replace(ACCEPTED, outcomes.where(evaluation.is_accepted()))
-        commit.replace(REJECTED, outcomes.where(evaluation.is_rejected()))
+    with store.commit() as commit:
+        commit.clear(ACCEPTED)
+        commit.clear(REJECTED)
+        append_outcomes(commit, evaluation.evaluate(notifications, threshold))
+
+
+def append_outcomes(commit: Commit, outcomes: DataFrame) -> None:
+    """Add evaluated records to the accepted or the rejected. Only the latter keep their text."""
+    kept_message = F.when(evaluation.is_rejected(), F.col("message"))
+    with cached(outcomes.withColumn("message", kept_message).drop("variants")) as needed:
+        commit.append(ACCEPTED, needed.where(evaluation.is_accepted()))
+        commit.append(REJECTED, needed.where(evaluation.is_rejected()))
 
 
 def answer_requests(store: Store, notifications: DataFrame) -> None:
     """Publish each record's outcome and each request's response."""
-    needed = evaluation.evaluate(notifications).drop("message", "raw_text", "variants")
+    needed = evaluation.evaluate(notifications).select(
+        *envelopes.REQUEST_COLUMNS, "record_pos", "status", "test_id", "error_code", "error"
+    )
     with cached(needed) as outcomes, store.commit() as commit:
         commit.replace(RECORD_OUTCOMES, outcomes.where(envelopes.is_record()))
         commit.replace(RESPONSES, evaluation.responses(outcomes))

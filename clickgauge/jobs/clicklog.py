@@ -19,10 +19,9 @@ from clickgauge.operators.clicklog.counts import (
     with_report_ctr,
 )
 from clickgauge.operators.clicklog.reports import DEFAULT_YEAR
-from clickgauge.operators.frames import having_keys
 from clickgauge.sources.exports import Exports
-from clickgauge.sources.store import Commit, Store, Table
-from clickgauge.workspace import materialize
+from clickgauge.sources.store import Store, Table
+from clickgauge.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +80,14 @@ def publish_reports(store: Store, exports: Exports, year: int = DEFAULT_YEAR) ->
     )
     counts = groups.where("wanted")
     with store.commit() as commit:
-        per_teaser = with_report_ctr(add_counts(counts, "teaser_id"))
-        commit.replace(TEASER_REPORT, per_teaser.orderBy("teaser_id"))
-        commit.replace(COUNTRY_REPORT, reports.top_country_ctr(counts).orderBy("teaser_id"))
-        commit.replace(FILES, exports.files())
+        teasers = with_report_ctr(add_counts(counts, "teaser_id"))
+        countries = reports.top_country_ctr(counts)
+        side_by_side(
+            store.spark,
+            lambda: commit.replace(TEASER_REPORT, teasers.orderBy("teaser_id")),
+            lambda: commit.replace(COUNTRY_REPORT, countries.orderBy("teaser_id")),
+            lambda: commit.replace(FILES, exports.files()),
+        )
     return _summarise(groups.agg(F.zeroifnull(F.sum("rows"))).first()[0], exports)
 
 
@@ -112,19 +115,12 @@ def merge_daily_counts(store: Store, exports: Exports) -> None:
     """Add exports to the daily counts, each at most once. Late events go to their own days."""
     with store.commit() as commit:
         fresh = exports.without(commit.read(MERGED_FILES))
-        usable = fresh.files().where("usable")
         warn_of_unusable(fresh)
-        if not usable.isEmpty():
-            add_to_counts(commit, DAILY_COUNTS, daily_counts(fresh.events(), "teaser_id"))
-            commit.append(MERGED_FILES, usable)
-
-
-def add_to_counts(commit: Commit, table: Table, counts: DataFrame) -> DataFrame:
-    """Add counts to those stored under the same key, and return the keys that changed."""
-    counts = materialize(counts)
-    stored = having_keys(commit.read(table), counts, table.key)
-    commit.upsert(table, add_counts(counts.unionByName(stored), *table.key))
-    return counts.select(*table.key)
+        if fresh.tally.usable:
+            added = materialize(daily_counts(fresh.events(), "teaser_id"))
+            both = added.unionByName(commit.lookup(DAILY_COUNTS, added))
+            commit.upsert(DAILY_COUNTS, add_counts(both, *DAILY_COUNTS.key))
+            commit.append(MERGED_FILES, fresh.files().where("usable"))
 
 
 def publish_cube(store: Store, events: DataFrame) -> DataFrame:
@@ -142,15 +138,17 @@ def publish_clicker_sketches(store: Store, events: DataFrame) -> DataFrame:
     return store.publish(CLICKER_SKETCHES, audience.monthly_clicker_sketches(events))
 
 
-def warn_of_unusable(exports: Exports) -> int:
-    """Log how many files lack a column, naming one of them, and return that number."""
-    unusable = exports.files().where("NOT usable")
-    count, example = unusable.agg(F.count("*"), F.min("file_name")).first()
-    if count:
-        log.warning("%d files lack a column and were not loaded, such as %s", count, example)
-    return count
+def warn_of_unusable(exports: Exports) -> None:
+    """Log how many files lack a column, naming one of them."""
+    if exports.tally.unusable:
+        log.warning(
+            "%d files lack a column and were not loaded, such as %s",
+            exports.tally.unusable,
+            exports.tally.first_unusable,
+        )
 
 
 def _summarise(rows: int, exports: Exports) -> LoadSummary:
     log.info("%d rows loaded", rows)
-    return LoadSummary(rows, warn_of_unusable(exports))
+    warn_of_unusable(exports)
+    return LoadSummary(rows, exports.tally.unusable)

@@ -10,7 +10,7 @@ from clickgauge.operators.experiments.history import winner_periods
 from clickgauge.operators.experiments.state import snapshot_changes, updates_from_messages
 from clickgauge.operators.experiments.verdicts import judge_messages, valid_messages, variant_rows
 from clickgauge.operators.frames import having_keys
-from clickgauge.sources.store import Store, Table
+from clickgauge.sources.store import Store, Table, Version
 from clickgauge.workspace import materialize
 
 VARIANT_HISTORY = Table(
@@ -61,7 +61,14 @@ def extend_winner_history(
         highest_seq = judged.agg(F.max("seq")).first()[0]
         if highest_seq is None:
             return
-        still_open = commit.read(WINNER_HISTORY).where(F.col("valid_to").isNull())
-        resumed = materialize(having_keys(still_open, judged, ["test_id"]))
+        resumed = materialize(_open_periods(commit, judged))
         commit.upsert(WINNER_HISTORY, winner_periods(judged, resumed))
         commit.notes["winner_history_seq"] = highest_seq
+
+
+def _open_periods(version: Version, tests: DataFrame) -> DataFrame:
+    """A test's open period is the latest that was ever written as open, so no other is read."""
+    ever_open = version.read_written(WINNER_HISTORY).where("valid_to IS NULL")
+    period = F.struct("period_no", "messages", "winner_variant", "valid_from")
+    latest = having_keys(ever_open, tests, ["test_id"]).groupBy("test_id").agg(F.max(period))
+    return latest.toDF("test_id", "period").select("test_id", "period.*")

@@ -1,80 +1,106 @@
-"""A teaser's own appeal, apart from the audiences it happened to be shown to."""
+"""A teaser's own appeal, apart from the audiences it happened to be shown to.
+
+The model is clicks = impressions * teaser rate * segment factor, a segment being a country and a
+device. Rates and factors are fitted in turn. Each factor is smoothed by one click, and they are
+scaled to average 1 over all impressions.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Generator
+from itertools import islice, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.operators.clicklog.counts import (
-    add_counts,
-    clicks_and_impressions,
-    event_counts,
-    sums,
-)
-from clickgauge.operators.frames import cached
-from clickgauge.operators.skew import find_hot_keys, fits_broadcast, join_per_key, with_totals
-from clickgauge.workspace import materialize
+from clickgauge.operators.clicklog.counts import clicks_and_impressions, event_counts, sums
+from clickgauge.operators.frames import array_literal, cached
+from clickgauge.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, join_per_key, with_totals
+from clickgauge.workspace import materialize, write_through
 
-# Memory that a broadcast row takes on top of its text.
-_ROW_BYTES = 96
+# Up to this many factors travel with each pass as a constant; more are joined as a table.
+MAX_INLINE_FACTORS = 20_000
+MAX_PASSES = 5_000
 
+_EXPOSURE = "sum(impressions * factor)"
 
-def adjusted_ctr(events: DataFrame, tolerance: float = 1e-8, max_steps: int = 2_000) -> DataFrame:
-    """Fit clicks = impressions * teaser rate * segment factor and return the teasers' rates.
+# After each pass: the cells with their current factor, and the largest relative change of one.
+Passes = Generator[tuple[DataFrame, float], None, None]
 
-    A segment is a country and a device. Rates and factors are fitted in turn until the factors,
-    which average 1 over all impressions, are within ``tolerance`` of their limit.
-    """
-    segment = F.struct("country", "device_type").alias("segment")
+
+def adjusted_ctr(
+    events: DataFrame, tolerance: float = 1e-9, max_inline: int = MAX_INLINE_FACTORS
+) -> DataFrame:
+    """Each teaser's fitted rate, once the factors are within ``tolerance`` of their limit."""
+    # Device strings can be long junk; a digest keeps every segment's key short.
+    segment = F.md5(F.to_json(F.struct("country", "device_type"))).alias("segment")
     counted = clicks_and_impressions(events, "teaser_id")
-    cells = materialize(event_counts(counted, "teaser_id", segment).where("impressions > 0"))
-    segments = materialize(add_counts(cells, "segment").withColumn("factor", F.lit(1.0)))
-    size = segments.agg(F.sum(F.octet_length(F.to_json("segment")) + _ROW_BYTES)).first()[0]
-    hot_teasers = find_hot_keys(cells, ["teaser_id"])
-
-    def with_factors(rows: DataFrame, factors: DataFrame) -> DataFrame:
-        factors = factors.select("segment", "factor")
-        if fits_broadcast(rows, size or 0):
-            return rows.join(F.broadcast(factors), "segment")
-        return join_per_key(rows, factors, ["segment"], ["teaser_id"])
-
-    exposure = F.sum(F.col("impressions") * F.col("factor"))
-    per_teaser = {"teaser_clicks": F.sum("clicks"), "exposure": exposure}
-    with cached(cells if hot_teasers else cells.repartition("teaser_id")) as placed:
-        changes = []
-        while size and not _has_converged(changes, tolerance):
-            if len(changes) == max_steps:
-                raise RuntimeError(f"the segment factors did not settle in {max_steps} steps")
-            rated = with_totals(with_factors(placed, segments), ["teaser_id"], per_teaser, hot_teasers)
-            segments, change = _refit_factors(rated)
-            changes.append(change)
-    return (
-        with_factors(cells, segments)
-        .groupBy("teaser_id")
-        .agg(*sums("clicks", "impressions"), (F.sum("clicks") / exposure).alias("adjusted_ctr"))
+    counts = event_counts(counted, "teaser_id", "country", "device_type").where("impressions > 0")
+    cells = materialize(counts.select("teaser_id", segment, "clicks", "impressions"))
+    segments = cells.select("segment").distinct().limit(max_inline + 1).collect()
+    if len(segments) <= max_inline:
+        passes = _passes_inline(cells, [row.segment for row in segments])
+    else:
+        passes = _passes_joined(cells)
+    rate = (F.sum("clicks") / F.expr(_EXPOSURE)).alias("adjusted_ctr")
+    return _limit(passes, tolerance).groupBy("teaser_id").agg(*sums("clicks", "impressions"), rate)
+
+
+def _passes_inline(cells: DataFrame, segments: list[str]) -> Passes:
+    """Cells stay cached by teaser, and a pass shuffles one row per task and segment."""
+    numbers = cells.sparkSession.range(1).select(
+        F.posexplode(array_literal(segments, "string")).alias("number", "segment")
     )
+    numbered = cells.join(F.broadcast(numbers), "segment").withColumn("segment", F.col("number"))
+    factors = np.ones(len(segments))
+
+    def with_factors(rows: DataFrame) -> DataFrame:
+        by_number = array_literal(factors.tolist(), "double")
+        return rows.withColumn("factor", F.get(by_number, "segment"))
 
+    with cached(numbered.repartition("teaser_id").sortWithinPartitions("teaser_id")) as placed:
+        while True:
+            refitted = _refit(with_factors(placed), NO_HOT_KEYS).collect()
+            _, impressions, old, new = np.array(sorted(refitted)).reshape(-1, 4).T
+            factors = new * impressions.sum() / (new @ impressions)
+            yield with_factors(numbered), np.abs(factors / old - 1).max(initial=0)
 
-def _refit_factors(rated: DataFrame) -> tuple[DataFrame, float]:
-    """New factors, each smoothed by one click, and the largest relative change among them."""
-    expected = F.expr("sum(impressions * teaser_clicks / exposure)")
-    segments = materialize(
-        rated.groupBy("segment").agg(
+
+def _passes_joined(cells: DataFrame) -> Passes:
+    hot_teasers, hot_segments = (find_hot_keys(cells, [key]) for key in ("teaser_id", "segment"))
+    weighted = cells.withColumn("factor", F.lit(1.0))
+    while True:
+        refitted = write_through(_refit(weighted, hot_teasers))
+        mean, *ratios = refitted.selectExpr(
+            "sum(new * impressions) / sum(impressions)", "min(new / old)", "max(new / old)"
+        ).first()
+        factors = refitted.select("segment", (F.col("new") / mean).alias("factor"))
+        weighted = join_per_key(cells, factors, ["segment"], ["teaser_id"], hot=hot_segments)
+        yield weighted, max(abs(ratio / mean - 1) for ratio in ratios)
+
+
+def _refit(weighted: DataFrame, hot_teasers: HotKeys) -> DataFrame:
+    """Per segment: its impressions, its ``old`` factor and the ``new`` one before scaling."""
+    totals = {"teaser_clicks": F.sum("clicks"), "exposure": F.expr(_EXPOSURE)}
+    expected = F.expr("sum(teaser_clicks / exposure * impressions)")
+    return (
+        with_totals(weighted, ["teaser_id"], totals, hot_teasers)
+        .groupBy("segment")
+        .agg(
             F.sum("impressions").alias("impressions"),
             F.max("factor").alias("old"),
             ((F.sum("clicks") + 1) / (expected + 1)).alias("new"),
         )
     )
-    mean, *ratios = segments.selectExpr(
-        "sum(new * impressions) / sum(impressions)", "min(new / old)", "max(new / old)"
-    ).first()
-    change = max(abs(ratio / mean - 1) for ratio in ratios)
-    return segments.withColumn("factor", F.col("new") / mean), change
-
-
-def _has_converged(changes: list[float], tolerance: float) -> bool:
-    """Changes shrink geometrically, so their last ratio tells how much change is still to come."""
-    if len(changes) < 2:
-        return False
-    before, last = changes[-2:]
-    return last < 1e-13 or last * last < tolerance * (before - last)
+
+
+def _limit(passes: Passes, tolerance: float) -> DataFrame:
+    """Changes shrink geometrically, so the ratio of two tells how much change is still to come."""
+    try:
+        for (_, before), (weighted, last) in islice(pairwise(passes), MAX_PASSES):
+            if last < 1e-13 or last * last < tolerance * (before - last):
+                return weighted
+    finally:
+        passes.close()
+    raise RuntimeError(f"the segment factors did not settle in {MAX_PASSES} passes")

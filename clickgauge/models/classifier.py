@@ -37,7 +37,9 @@ class Classifier:
         training = examples.select(self.label, *self.numeric, *self.categorical).unionByName(
             neutral, allowMissingColumns=True
         )
-        learner = LogisticRegression(regParam=self.regularisation, maxIter=self.iterations, tol=1e-4)
+        learner = LogisticRegression(
+            regParam=self.regularisation, maxIter=self.iterations, tol=1e-4
+        )
         labelled = training.withColumn("label", F.col(self.label).cast("double"))
         return learner.fit(self._with_features(labelled))
 

@@ -19,8 +19,8 @@ from clickgauge.operators.skew import (
     explode_range,
     join_per_key,
     over_earlier_rows,
-    per_key,
-    with_totals,
+    whole_table,
+    with_key_totals,
 )
 from clickgauge.workspace import materialize
 
@@ -42,7 +42,7 @@ def first_clicks(events: DataFrame) -> DataFrame:
     )
     recency = F.struct("event_time", "teaser_id")
     totals = {"teasers": F.count("*"), "latest": F.max(recency)}
-    marked = per_key(pairs, ["user_id"], lambda part, hot: with_totals(part, ["user_id"], totals, hot))
+    marked = with_key_totals(pairs, ["user_id"], totals)
     held_out = (F.col("teasers") >= 2) & (recency == F.col("latest"))
     return materialize(marked.select(*MOMENT, held_out.alias("held_out")))
 
@@ -50,7 +50,7 @@ def first_clicks(events: DataFrame) -> DataFrame:
 def recommend(
     training: DataFrame, readers: DataFrame, slots: int = 10, shortlist: int = SHORTLIST
 ) -> DataFrame:
-    """For each of ``readers``, the best ``slots`` teasers of ``training`` that they have not clicked."""
+    """For each of ``readers``, the best teasers of ``training`` that they have not clicked."""
     profiles = materialize(
         training.groupBy("user_id")
         .agg(utc_day(F.max("event_time")).alias("day"), (F.count("*") + slots).alias("depth"))
@@ -63,7 +63,8 @@ def recommend(
     # Among `depth` distinct teasers at least `slots` are new to the reader.
     timely = join_per_key(profiles, _daily_favourites(training, shortlist), ["day"], ["user_id"])
     lists = (F.slice(teasers, 1, F.col("depth").cast("int")) for teasers in ("favourites", popular))
-    offers = timely.select("user_id", F.posexplode(F.array_union(*lists)).alias("place", "teaser_id"))
+    in_turn = F.posexplode(F.array_union(*lists)).alias("place", "teaser_id")
+    offers = timely.select("user_id", in_turn)
     well_read = profiles.where(F.col("depth") > shortlist)
     if not well_read.isEmpty():
         offers = offers.unionByName(_beyond_shortlist(well_read, popularity, shortlist))
@@ -91,11 +92,13 @@ def _daily_favourites(training: DataFrame, shortlist: int) -> DataFrame:
 
 def _beyond_shortlist(profiles: DataFrame, popularity: DataFrame, shortlist: int) -> DataFrame:
     """Offers from further down the overall ranking, as far as each reader's ``depth``."""
+    popularity = materialize(popularity)
     ranking = over_earlier_rows(
-        materialize(popularity),
+        popularity,
         [],
         [-F.col("clickers"), F.col("teaser_id")],
         {"ahead": Running(F.sum, F.lit(1))},
+        whole_table(popularity.count()),
     )
     wanted = explode_range(profiles, F.lit(shortlist), F.col("depth") - 1, "ahead")
     return join_per_key(wanted, ranking, ["ahead"], ["user_id"]).select(

@@ -25,7 +25,9 @@ def forecast_impressions(
     """
     ahead = F.datediff("event_day", F.lit(start)).alias("ahead")
     daily = materialize(
-        daily_counts(events.where(is_impression()), "country").select("country", "impressions", ahead)
+        daily_counts(events.where(is_impression()), "country").select(
+            "country", "impressions", ahead
+        )
     )
     forecasts = _forecasts(daily.where("ahead < 0"), days, 0.5 ** (1 / half_life_weeks))
     observed = daily.where(F.col("ahead").between(0, days - 1))

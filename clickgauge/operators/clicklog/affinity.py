@@ -87,7 +87,9 @@ def _shared_users(clicks: DataFrame, basket_size: int, hot: HotKeys) -> DataFram
     )
     proposed = _small_basket_pairs(ordinary).union(_large_basket_pairs(busy, basket_size))
     passive_days = (
-        busy.where("passive").groupBy("teaser_id", "busiest").agg(F.collect_list("day").alias("days"))
+        busy.where("passive")
+        .groupBy("teaser_id", "busiest")
+        .agg(F.collect_list("day").alias("days"))
     )
     also_busiest = F.expr("busiest_a = busiest_b AND arrays_overlap(days_a, days_b)")
     return _with_both_sides(_count_readers(proposed), passive_days, hot).select(

@@ -75,12 +75,13 @@ def _without_double_clicks(rows: DataFrame) -> DataFrame:
     reports_to = F.when(clicked, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     first = F.min(F.when(own & clicked, F.col("event_time")))
     previous = F.max(F.when(~own, F.col("event_time")))
+    unaffected = (name for name in _COUNTS if name != "clicks")
     is_double = micros_between(previous, first) <= micros(DOUBLE_CLICK)
     return (
         rows.withColumn("ahead", F.explode(reports_to))
         .groupBy("user_id", "teaser_id", time_cell("event_time", DOUBLE_CLICK) + F.col("ahead"))
         .agg(
-            *(F.sum(F.col(name) * own.cast("int")).alias(name) for name in _COUNTS if name != "clicks"),
+            *(F.sum(F.col(name) * own.cast("int")).alias(name) for name in unaffected),
             F.when(first.isNull() | is_double, 0).otherwise(1).alias("clicks"),
         )
         .select("teaser_id", *_COUNTS)

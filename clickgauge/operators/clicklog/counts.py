@@ -32,7 +32,10 @@ def in_year(events: DataFrame, year: int) -> DataFrame:
 
 def counters() -> list[Column]:
     """The aggregates ``clicks`` and ``impressions`` over events."""
-    return [F.count_if(is_click()).alias("clicks"), F.count_if(is_impression()).alias("impressions")]
+    return [
+        F.count_if(is_click()).alias("clicks"),
+        F.count_if(is_impression()).alias("impressions"),
+    ]
 
 
 def sums(*columns: str) -> list[Column]:

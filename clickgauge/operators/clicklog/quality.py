@@ -26,7 +26,7 @@ def quality_profile(exports: Exports) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.sum("copies").alias("data_lines"),
-            *(F.expr(f"sum(copies) FILTER (WHERE {met}) AS {name}") for name, met in _FAULTS.items()),
+            *(F.expr(f"sum(copies) FILTER (WHERE {met})").alias(n) for n, met in _FAULTS.items()),
             F.sum(F.col("copies") - 1).alias("repeated_lines"),
         )
     )

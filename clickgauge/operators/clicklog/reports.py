@@ -71,7 +71,9 @@ def top_country_ctr(counts: DataFrame) -> DataFrame:
 def country_gap_significance(counts: DataFrame) -> DataFrame:
     """A z-test of the rates of each teaser's two most-clicking countries."""
     names = ("first.clicks", "first.impressions", "second.clicks", "second.impressions")
-    proportions = F.expr("first.clicks <= first.impressions AND second.clicks <= second.impressions")
+    proportions = F.expr(
+        "first.clicks <= first.impressions AND second.clicks <= second.impressions"
+    )
     return (
         _top_two_countries(counts)
         .select(
@@ -106,21 +108,15 @@ def device_winners(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     """The device, if any, on which a teaser beats all others by the winner rule of A/B tests."""
     on_devices = clicks_and_impressions(events, "teaser_id").where(F.col("device_type") != "")
     competing = event_counts(on_devices, "teaser_id", "device_type").where("clicks <= impressions")
-    by_rate = Window.partitionBy("teaser_id").orderBy(F.desc("ctr"))
-    wins = leads_clearly(F.col("best_ctr"), F.col("second_ctr"), threshold)
-    return (
-        with_exact_ctr(competing)
-        .withColumn("next_ctr", F.lead("ctr").over(by_rate))
-        .groupBy("teaser_id")
-        .agg(
-            F.count("*").alias("device_count"),
-            F.max("ctr").alias("best_ctr"),
-            F.max("next_ctr").alias("second_ctr"),
-            F.max_by("device_type", "ctr").alias("winner_device"),
-        )
-        .where("device_count >= 2")
-        .withColumn("winner_device", F.when(wins, F.col("winner_device")))
+    sizes = competing.groupBy("teaser_id").agg(F.count("*").alias("device_count"))
+    top_two = top_per_group(with_exact_ctr(competing), ["teaser_id"], [F.desc("ctr")], 2, "rank")
+    wins = leads_clearly(F.max("ctr"), F.min("ctr"), threshold)
+    verdicts = top_two.groupBy("teaser_id").agg(
+        F.max("ctr").alias("best_ctr"),
+        F.min("ctr").alias("second_ctr"),
+        F.when(wins, F.max_by("device_type", "ctr")).alias("winner_device"),
     )
+    return sizes.where("device_count >= 2").join(verdicts, "teaser_id")
 
 
 def ctr_cube(events: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from clickgauge.operators.skew import lane_count
 
 DEFAULT_SEED = 42
 
+_RESAMPLES_PER_TASK = 32
 # Poisson draws with a mean up to this are looked up in a table of this many quantiles.
 _TABLED_MEANS = 16
 _TABLED_QUANTILES = 1024
@@ -52,33 +53,40 @@ def bootstrap_intervals(
     kind = ("teaser_id", "clicks", "impressions")
     kinds = reader_counts(events).groupBy(*kind).agg(F.count("*").alias("users"))
     # Resample 0 is the data as it is.
-    weight = F.when(F.col("resample") == 0, F.col("users")).otherwise(
-        _poisson(F.col("users"), seed, F.xxhash64(*kind, "resample"))
-    )
+    observed = F.col("resample") == 0
+    drawn = _poisson(F.col("users"), seed, F.xxhash64(*kind, "resample"))
+    # A task takes some of a teaser's resamples and finishes them without a further shuffle.
+    blocks = F.sequence(F.lit(0), F.lit(resamples), F.lit(_RESAMPLES_PER_TASK))
+    block_end = F.least(F.col("block") + (_RESAMPLES_PER_TASK - 1), F.lit(resamples))
     rates = (
-        kinds.repartition(lane_count(events), *kind)
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("weight", weight)
-        .groupBy("teaser_id", "resample")
+        kinds.withColumn("block", F.explode(blocks))
+        .repartition(lane_count(events), "teaser_id", "block")
+        .withColumn("resample", F.explode(F.sequence("block", block_end)))
+        .withColumn("weight", F.when(observed, F.col("users")).otherwise(drawn))
+        .groupBy("teaser_id", "block", "resample")
         .agg(
             F.sum("weight").alias("users"),
             F.expr("try_divide(sum(weight * clicks), sum(weight * impressions))").alias("ctr"),
         )
     )
-    observed = F.col("resample") == 0
-    bounds = F.percentile(F.when(~observed, F.col("ctr")), [0.025, 0.975])
     return (
         rates.groupBy("teaser_id")
         .agg(
             F.max(F.when(observed, F.col("users"))).alias("users"),
             F.max(F.when(observed, F.col("ctr"))).alias("ctr"),
-            bounds[0].alias("ctr_low"),
-            bounds[1].alias("ctr_high"),
+            F.sort_array(F.collect_list(F.when(~observed, F.col("ctr")))).alias("resampled"),
         )
         .where(F.col("ctr").isNotNull())
+        .withColumn("ctr_low", _quantile(F.col("resampled"), 0.025))
+        .withColumn("ctr_high", _quantile(F.col("resampled"), 0.975))
+        .drop("resampled")
     )
 
 
+def _quantile(ordered: Column, level: float) -> Column:
+    return F.get(ordered, F.rint(level * (F.size(ordered) - 1)).cast("int"))
+
+
 def _uniform(seed: int, identity: Column) -> Column:
     """A number from 0 up to 1 that the seed and ``identity`` determine."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53

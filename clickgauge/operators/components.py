@@ -5,34 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.operators.skew import find_hot_keys, join_per_key
-from clickgauge.workspace import materialize
+from clickgauge.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, join_per_key
+from clickgauge.workspace import write_through
+
+# With fewer edges than this, no hub can overload a task.
+_EDGES_WITHOUT_HUBS = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``component``, named by its lowest node, and that one's ``size``.
+    """Each linked ``node`` with its ``component``, named by its lowest node, and its ``size``.
 
     ``edges`` has two columns of distinct node ids. In each pass every node joins its neighbour, or
     itself, with the lowest hash. That shrinks any graph by a constant share, long chains included,
     so the passes are logarithmic in number and ever cheaper.
     """
-    edges = materialize(edges.toDF("node", "other"))
+    edges = write_through(edges.toDF("node", "other"))
+    remaining = edges.count()
+    known_hot = NO_HOT_KEYS if remaining < _EDGES_WITHOUT_HUBS else None
     steps = []
-    while not steps or not edges.isEmpty():
+    while remaining or not steps:
         both_ways = edges.union(edges.select("other", "node"))
-        steps.append(materialize(_choose_heads(both_ways, seed=len(steps))))
-        edges = materialize(_contract(edges, both_ways, steps[-1]))
+        may_have_hubs = remaining >= _EDGES_WITHOUT_HUBS
+        hubs = find_hot_keys(both_ways, ["node"]) if may_have_hubs else NO_HOT_KEYS
+        steps.append(write_through(_choose_heads(both_ways, seed=len(steps))))
+        edges = write_through(_contract(edges, steps[-1], hubs))
+        remaining = edges.count()
 
     labels = steps.pop()
     for heads in reversed(steps):
         above = labels.toDF("head", "root")
-        followed = join_per_key(heads, above, ["head"], ["node"], "left")
+        followed = join_per_key(heads, above, ["head"], ["node"], "left", known_hot)
         labels = followed.select("node", F.coalesce("root", "head").alias("head"))
-    labels = materialize(labels)
+    labels = write_through(labels)
     components = labels.groupBy("head").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return join_per_key(labels, components, ["head"], ["node"]).drop("head")
+    return join_per_key(labels, components, ["head"], ["node"], hot=known_hot).drop("head")
 
 
 def _choose_heads(both_ways: DataFrame, seed: int) -> DataFrame:
@@ -41,11 +49,14 @@ def _choose_heads(both_ways: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(head.alias("head"))
 
 
-def _contract(edges: DataFrame, both_ways: DataFrame, heads: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, heads: DataFrame, hubs: HotKeys) -> DataFrame:
     """The distinct edges between different heads."""
-    hubs = find_hot_keys(both_ways, ["node"])
-    for _ in range(2):
-        joined = join_per_key(edges, heads, ["node"], ["other"], hot=hubs)
-        edges = joined.select(F.col("other").alias("node"), F.col("head").alias("other"))
-    ends = (F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return edges.where("node != other").select(*ends).distinct()
+    for end, far_end in (("node", "other"), ("other", "node")):
+        lookup = heads.toDF(end, f"{end}_head")
+        edges = join_per_key(edges, lookup, [end], [far_end], hot=hubs.under(end))
+    ends = ("node_head", "other_head")
+    return (
+        edges.where("node_head != other_head")
+        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+        .distinct()
+    )

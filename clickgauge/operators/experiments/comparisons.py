@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.functions.rates import variant_ctr
 from clickgauge.functions.statistics import Z_95, two_proportion_z, two_sided_p_value
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD, check_threshold, possible_counts
-from clickgauge.operators.skew import Running, join_per_key, over_earlier_rows, per_key, with_totals
+from clickgauge.operators.skew import (
+    Running,
+    join_per_key,
+    over_earlier_rows,
+    whole_table,
+    with_key_totals,
+)
 from clickgauge.workspace import materialize
 
 # (1.96 + 0.84) squared: a two-sided 5% level and 80% power.
@@ -29,7 +35,8 @@ def against_control(snapshots: DataFrame) -> DataFrame:
         "control_impressions": F.min_by("impressions", "variant_id"),
         "control_clicks": F.min_by("clicks", "variant_id"),
     }
-    return _with_test_totals(sound_snapshots(snapshots), control).where("variant_id != control_id")
+    paired = with_key_totals(sound_snapshots(snapshots), ["test_id"], control)
+    return paired.where("variant_id != control_id")
 
 
 def lift(snapshots: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -69,16 +76,19 @@ def discoveries(snapshots: DataFrame, level: float = 0.05) -> DataFrame:
             "test_id", "variant_id", "control_id", p_value.alias("p_value")
         )
     )
-    total = tested.count()
     levels = materialize(tested.groupBy("p_value").count())
-    downwards = [-F.col("p_value")]
-    ranked = over_earlier_rows(levels, [], downwards, {"higher": Running(F.sum, F.col("count"))})
+    total, distinct = levels.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+    def downwards(rows: DataFrame, **measures: Running) -> DataFrame:
+        return over_earlier_rows(rows, [], [-F.col("p_value")], measures, whole_table(distinct))
+
+    ranked = downwards(levels, higher=Running(F.sum, F.col("count")))
     scaled = materialize(
         ranked.withColumn("scaled", F.col("p_value") * total / (total - F.zeroifnull("higher")))
     )
-    q_values = over_earlier_rows(
-        scaled, [], downwards, {"least_above": Running(F.min, F.col("scaled"))}
-    ).select("p_value", F.least("scaled", "least_above").alias("q_value"))
+    q_values = downwards(scaled, least_above=Running(F.min, F.col("scaled"))).select(
+        "p_value", F.least("scaled", "least_above").alias("q_value")
+    )
     return join_per_key(tested, q_values, ["p_value"], ["test_id", "variant_id"]).select(
         *tested.columns, "q_value", (F.col("q_value") <= level).alias("discovered")
     )
@@ -92,19 +102,16 @@ def views_needed(
     lifted = check_threshold(threshold) * base
     required = _POWER_FACTOR * (base * (1 - base) + lifted * (1 - lifted)) / F.pow(lifted - base, 2)
     totals = {f"all_{n}": F.sum(F.col(n).cast("double")) for n in ("clicks", "impressions")}
+    totals["variants"] = F.count("*")
     shortfall = F.greatest(F.col("required_views") - F.col("impressions"), F.lit(0.0))
     return (
-        _with_test_totals(sound_snapshots(snapshots), {**totals, "variants": F.count("*")})
+        with_key_totals(sound_snapshots(snapshots), ["test_id"], totals)
         .withColumn("pooled_ctr", F.try_divide("all_clicks", "all_impressions"))
-        .where((F.col("variants") >= 2) & (base > 0) & (base <= _HIGHEST_PLANNED_CTR) & (lifted < 1))
+        .where("variants >= 2")
+        .where((base > 0) & (base <= _HIGHEST_PLANNED_CTR) & (lifted < 1))
         .withColumn("required_views", required)
         .groupBy("test_id", "pooled_ctr", "required_views")
         .agg(F.min("impressions").alias("least_views"), F.sum(shortfall).alias("missing_views"))
         .join(results.where(F.col("winner_variant").isNull()), "test_id", "left_semi")
         .withColumn("enough", F.col("least_views") >= F.col("required_views"))
     )
-
-
-def _with_test_totals(snapshots: DataFrame, totals: dict[str, Column]) -> DataFrame:
-    key = ["test_id"]
-    return per_key(snapshots, key, lambda part, hot: with_totals(part, key, totals, hot))

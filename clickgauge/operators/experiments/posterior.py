@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickgauge.functions.statistics import beta_deviate, normal_cdf
@@ -12,6 +12,8 @@ from clickgauge.operators.skew import HotKeys, per_key, with_totals
 # A posterior is taken to end this many standard deviations from its mean.
 _REACH = 5.0
 _FINEST_REACH = 1e-13
+# This many times as far out, even the heaviest tail holds less than 1e-9.
+_FAR = 4
 # Each grid cell is wider than the one before by this share.
 _CELL_GROWTH = 0.04
 _SMALLEST_PROBABILITY = 1e-30
@@ -30,20 +32,22 @@ def chance_of_being_best(snapshots: DataFrame) -> DataFrame:
 
 def _chances(snapshots: DataFrame, hot: HotKeys) -> DataFrame:
     along_grid = Window.partitionBy("test_id", "variant_id").orderBy("cell")
+    growth = F.col("log_cdf") - F.lag("log_cdf").over(along_grid)
     cells = _with_log_cdf(_grid(snapshots, hot)).select(
         "test_id",
         "variant_id",
         "mean_ctr",
         "cell",
         "log_cdf",
-        F.greatest(F.col("log_cdf") - F.lag("log_cdf").over(along_grid), F.lit(0.0)).alias("growth"),
+        F.greatest(growth, F.lit(0.0)).alias("growth"),
     )
     of_highest = {"all_log_cdf": F.sum("log_cdf"), "all_growth": F.sum("growth")}
     cell_chance = -F.exp("all_log_cdf") * F.expm1(-F.col("all_growth"))
+    share = F.zeroifnull(F.try_divide("growth", "all_growth"))
     chances = (
         with_totals(cells, ["test_id", "cell"], of_highest, hot)
         .groupBy("test_id", "variant_id", "mean_ctr")
-        .agg(F.sum(cell_chance * F.try_divide("growth", "all_growth")).alias("chance"))
+        .agg(F.sum(cell_chance * share).alias("chance"))
     )
     return with_totals(chances, ["test_id"], {"covered": F.sum("chance")}, hot).select(
         "test_id", "variant_id", "mean_ctr", F.try_divide("chance", "covered").alias("chance_best")
@@ -53,24 +57,29 @@ def _chances(snapshots: DataFrame, hot: HotKeys) -> DataFrame:
 def _grid(snapshots: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per variant and grid point ``x`` of its test.
 
-    The highest rate is hardly ever below the greatest lower end, so the grid starts there. Every
-    posterior that matters reaches down to that point, so only wide ones matter far from it: cells
-    may widen geometrically, and a few hundred at most resolve any mix of sample sizes.
+    The highest rate is hardly ever below the greatest lower end, so the grid starts there, on the
+    scale of that posterior. All others reach at least as far down, so only wide ones matter far
+    above it: cells may widen geometrically, and under a thousand resolve any mix of sample sizes.
+    A variant that lies far below the start gets the last point only.
     """
     a, b, mean = F.col("a"), F.col("b"), F.col("mean_ctr")
     reach = F.greatest(_REACH * F.sqrt(mean * (1 - mean) / (a + b + 1)), F.lit(_FINEST_REACH))
     posteriors = snapshots.selectExpr(
         "test_id", "variant_id", "clicks + 1D AS a", "impressions - clicks + 1D AS b"
     ).withColumn("mean_ctr", a / (a + b))
-    extent = {"start": F.max(mean - reach), "end": F.max(mean + reach), "unit": F.min(2 * reach)}
-    start, unit, cell = F.col("start"), F.col("unit"), F.col("cell")
-    last_cell = F.ceil(F.log1p((F.col("end") - start) / unit) / _CELL_GROWTH) + 1
-    x = F.when(cell < F.col("last_cell"), start + unit * F.expm1(cell * _CELL_GROWTH))
+    extent = {
+        "start": F.max(mean - reach),
+        "end": F.max(mean + reach),
+        "unit": F.max_by(2 * reach, mean - reach),
+    }
+    start, unit, cell, last_cell = map(F.col, ("start", "unit", "cell", "last_cell"))
+    first_cell = F.when(mean + _FAR * reach < start, last_cell).otherwise(0)
+    x = F.when(cell < last_cell, start + unit * F.expm1(cell * _CELL_GROWTH)).otherwise(1.0)
     return (
         with_totals(posteriors, ["test_id"], extent, hot)
-        .withColumn("last_cell", last_cell)
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), "last_cell")))
-        .withColumn("x", x.otherwise(1.0))
+        .withColumn("last_cell", F.ceil(F.log1p((F.col("end") - start) / unit) / _CELL_GROWTH) + 1)
+        .withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
+        .withColumn("x", x)
     )
 
 

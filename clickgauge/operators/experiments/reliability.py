@@ -11,7 +11,7 @@ from clickgauge.functions.times import utc_day
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD, entry_ctr, leads_clearly, total_views
 from clickgauge.operators.clicklog.counts import clicks_and_impressions, is_click, is_impression
 from clickgauge.operators.experiments.verdicts import is_valid_message, with_verdict
-from clickgauge.operators.frames import with_known
+from clickgauge.operators.frames import compute_once, with_known
 from clickgauge.operators.skew import join_per_key
 
 SWEEP_THRESHOLDS = (1.05, 1.1, 1.2, 1.3, 1.5, 2.0)
@@ -85,25 +85,24 @@ def views_after_verdict(judged: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("winner_variant", "first", "last"), "last.seq").alias("final"))
         .select("test_id", "final.*")
     )
-    views_at_call = F.map_from_arrays("first.variants.id", "first.variants.views")
+    decided = compute_once(
+        with_known(final_verdicts, "winner_variant"),
+        views_at_call=F.map_from_arrays("first.variants.id", "first.variants.views"),
+    )
 
     def waste(entry: Column) -> Column:
-        views_then = F.zeroifnull(F.try_element_at(views_at_call, entry["id"]))
+        views_then = F.zeroifnull(F.try_element_at("views_at_call", entry["id"]))
         extra = F.greatest(entry["views"] - views_then, F.lit(0))
         lost = extra * (F.col("last.leader_ctr") - entry_ctr(entry))
         return F.struct(extra.alias("views"), lost.alias("clicks"))
 
     losers = F.filter("last.variants", lambda entry: entry["id"] != F.col("winner_variant"))
-    return (
-        with_known(final_verdicts, "winner_variant")
-        .withColumn("waste", F.transform(losers, waste))
-        .select(
-            "test_id",
-            "winner_variant",
-            F.col("first.seq").alias("called_seq"),
-            total_views(F.col("waste")).alias("wasted_views"),
-            F.aggregate("waste.clicks", F.lit(0.0), F.try_add).alias("lost_clicks"),
-        )
+    return decided.withColumn("waste", F.transform(losers, waste)).select(
+        "test_id",
+        "winner_variant",
+        F.col("first.seq").alias("called_seq"),
+        total_views(F.col("waste")).alias("wasted_views"),
+        F.aggregate("waste.clicks", F.lit(0.0), F.try_add).alias("lost_clicks"),
     )
 
 
@@ -122,7 +121,9 @@ def aa_verdicts(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
         .agg(*(count.alias(name) for name, count in counters.items()))
         .withColumns({name: F.sum(name).over(to_date) for name in counters})
     )
-    entries = (F.expr(f"struct({n}L AS id, clicks_{n} AS clicks, views_{n} AS views)") for n in arms)
+    entries = (
+        F.expr(f"struct({n}L AS id, clicks_{n} AS clicks, views_{n} AS views)") for n in arms
+    )
     messages = totals.withColumns({"test_id": F.col("teaser_id"), "variants": F.array(*entries)})
     return with_verdict(messages.withColumn("accepted", is_valid_message()), threshold).select(
         *totals.columns,

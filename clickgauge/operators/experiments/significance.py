@@ -94,6 +94,7 @@ def sequential_p_values(
     log_evidence = (
         F.log(variance / mixed) + effect_variance * difference * difference / (variance * mixed)
     ) / 2
+    could_stop = F.col("log_evidence") >= -math.log(level)
     p_value = F.exp(-F.greatest(F.max("log_evidence"), F.lit(0.0)))
     return (
         looks.withColumn("log_evidence", log_evidence)
@@ -101,7 +102,7 @@ def sequential_p_values(
         .agg(
             F.count("*").alias("looks"),
             F.greatest(p_value, F.lit(SMALLEST_P_VALUE)).alias("p_value"),
-            F.min(F.when(F.col("log_evidence") >= -math.log(level), F.col("seq"))).alias("stop_seq"),
+            F.min(F.when(could_stop, F.col("seq"))).alias("stop_seq"),
         )
     )
 

@@ -31,9 +31,18 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once
     per mention. It does not do that with the output of a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    generated = f"inline(array(struct({', '.join(columns)})))"
+    return rows.withColumns(columns).selectExpr(*kept, generated)
+
+
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan with fewer partitions than cores, ahead of costly work per row.
+
+    Large inputs have partitions enough and are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def top_per_group(

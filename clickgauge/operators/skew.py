@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickgauge.operators.frames import array_literal
-from clickgauge.workspace import materialize
+from clickgauge.workspace import write_through
 
 SAMPLE_FRACTION_SETTING = "spark.clickgauge.skew.sampleFraction"
 BROADCAST_BYTES_SETTING = "spark.clickgauge.broadcastBytes"
@@ -23,7 +23,7 @@ BROADCAST_BYTES_SETTING = "spark.clickgauge.broadcastBytes"
 _DEFAULT_SAMPLE_FRACTION = 0.01
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _SEED = 7
-_LEAST_SAMPLED_ROWS = 10
+_LEAST_SAMPLED_ROWS = 40
 _SAMPLES_PER_SLICE = 50
 _NUMBERS_PER_CHUNK = 10_000
 
@@ -36,7 +36,7 @@ class Running(NamedTuple):
 
 
 class HotKeys(NamedTuple):
-    """The keys that each hold more rows than one shuffle partition should."""
+    """The keys that would each fill over half of an average shuffle partition."""
 
     keys: Sequence[str]
     hashes: Sequence[int]
@@ -69,19 +69,24 @@ def fits_broadcast(rows: DataFrame, measured_bytes: int) -> bool:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count a sample by key. There cannot be more hot keys than lanes, so the result is small."""
-    lanes = lane_count(rows)
+    """Count a sample by key. At most two keys per lane can be hot, so the result is small."""
+    most = 2 * lane_count(rows)
     fraction = float(
         rows.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, str(_DEFAULT_SAMPLE_FRACTION))
     )
     sample = rows.sample(fraction, _SEED).select(_key_hash(keys).alias("hash"))
-    largest = sample.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(lanes + 1)
+    largest = sample.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(most + 1)
     counts = dict(largest.collect())
-    fair_share = max(counts.pop(None, 0) / lanes, _LEAST_SAMPLED_ROWS)
-    hot = {key_hash: count for key_hash, count in counts.items() if count > fair_share}
+    limit = max(counts.pop(None, 0) / most, _LEAST_SAMPLED_ROWS)
+    hot = {key_hash: count for key_hash, count in counts.items() if count > limit}
     return HotKeys(keys, list(hot), sum(hot.values()) / fraction)
 
 
+def whole_table(row_count: int) -> HotKeys:
+    """The one group that a table forms when there are no keys."""
+    return HotKeys((), [0], max(1, row_count))
+
+
 def per_key(
     rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, HotKeys], DataFrame]
 ) -> DataFrame:
@@ -102,11 +107,16 @@ def with_totals(
     if not hot:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
-    rows = materialize(rows)
+    rows = write_through(rows)
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return join_per_key(rows, groups, keys, rows.columns)
 
 
+def with_key_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+    """Add aggregates over its key to each row. Keys must not be null."""
+    return per_key(rows, keys, lambda part, hot: with_totals(part, keys, totals, hot))
+
+
 def over_earlier_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -190,7 +200,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(_SEED), *keys)
+    return F.xxhash64(*keys) if keys else F.lit(0)
 
 
 def _slice_number(rows: DataFrame, hot: HotKeys, positions: Sequence[str]) -> Column:

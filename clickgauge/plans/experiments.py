@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickgauge.jobs import history as history_jobs
 from clickgauge.operators.experiments import history, overlaps, reliability
 from clickgauge.operators.experiments.verdicts import judge_messages, valid_messages
 from clickgauge.plans.scratch import scratch_store
-from clickgauge.sources import tables
+from clickgauge.sources import replay, tables
 
 
 def message_winners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +31,12 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_jobs.publish_snapshot_changes(scratch_store(spark), snapshots, messages)
 
 
-def winner_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every verdict that a test has had, as periods of validity."""
+def winner_history(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Every verdict that a test has had, as periods of validity, built up load by load."""
     store = scratch_store(spark)
-    history_jobs.extend_winner_history(store, tables.messages(spark, data_dir))
+    messages = replay.in_order(tables.messages(spark, data_dir), F.col("seq"), loads)
+    for load in range(loads):
+        history_jobs.extend_winner_history(store, messages.where(F.col(replay.DELIVERY) == load))
     return store.read(history_jobs.WINNER_HISTORY)
 
 

@@ -21,7 +21,8 @@ def notification_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rule that each record breaks, if any."""
-    return _sorted_records(spark, data_dir).select("seq", "record_pos", "error_code", "variant_index")
+    records = _sorted_records(spark, data_dir)
+    return records.select("seq", "record_pos", "error_code", "variant_index")
 
 
 def evaluate_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

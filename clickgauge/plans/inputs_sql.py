@@ -45,7 +45,8 @@ def top_countries(events: str) -> str:
     """Adds the tables ``ranked`` and ``country_report`` for the year 2022."""
     return f"""ranked AS (
         SELECT *, {REPORT_CTR} AS ctr,
-            row_number() OVER (PARTITION BY teaser_id ORDER BY clicks DESC, country NULLS FIRST)::INT
+            row_number() OVER (
+                PARTITION BY teaser_id ORDER BY clicks DESC, country NULLS FIRST)::INT
                 AS click_rank
         FROM (SELECT teaser_id, country, {COUNTS} FROM {events}
               WHERE year(event_time) = 2022 GROUP BY ALL)),
@@ -96,7 +97,7 @@ def checked_payloads(source: str, key: str) -> str:
                     WHERE json_type(doc, '$.variants') = 'ARRAY'))),
     payloads AS (
         SELECT {key}, message, doc ->> '$.test_id' AS payload_test_id,
-            CASE WHEN {_is_label("content_id")} THEN doc ->> '$.content_id' ELSE '' END AS test_name,
+            if({_is_label("content_id")}, doc ->> '$.content_id', '') AS test_name,
             {instant("(doc ->> '$.msg_timestamp')")} AS evaluated_at,
             CASE WHEN doc IS NULL THEN 'invalid_json'
                 WHEN json_type(doc) NOT IN ('OBJECT', 'ARRAY', 'VARCHAR') THEN 'wrong_type'
@@ -105,7 +106,7 @@ def checked_payloads(source: str, key: str) -> str:
                 WHEN coalesce(entries, 0) < 2 THEN 'too_few_variants' END AS early_error,
             CASE WHEN early_error IS NULL THEN fault_place::INT END AS variant_index,
             coalesce(early_error, first_fault,
-                CASE WHEN NOT {_is_label("test_id")} OR ids < entries THEN 'constraint_violation' END)
+                if(NOT {_is_label("test_id")} OR ids < entries, 'constraint_violation', NULL))
                 AS lasting_error,
             coalesce(lasting_error,
                 CASE WHEN json_exists(doc, '$.content_id') AND NOT {_is_label("content_id")}
@@ -126,7 +127,8 @@ EVENTS = """log AS (
         SELECT * REPLACE (timezone('UTC', event_time) AS event_time) FROM user_events),
     counted AS (FROM log WHERE event_type IN ('click', 'impression')),
     moments AS (
-        FROM counted WHERE user_id IS NOT NULL AND teaser_id IS NOT NULL AND event_time IS NOT NULL)"""
+        FROM counted
+        WHERE user_id IS NOT NULL AND teaser_id IS NOT NULL AND event_time IS NOT NULL)"""
 
 STATE = """stored_results AS (
         SELECT * REPLACE (timezone('UTC', evaluated_at) AS evaluated_at,
@@ -210,7 +212,8 @@ EXPORTS = f"""split_lines AS (
     export_files AS (
         SELECT file_name, min(line_no) AS header_no, arg_min(fields, line_no) AS header,
             list_has_all(header,
-                ['user_id', 'teaser_id', 'event_type', 'timestamp', 'device_type', 'country']) AS usable
+                ['user_id', 'teaser_id', 'event_type', 'timestamp', 'device_type', 'country'])
+                AS usable
         FROM split_lines GROUP BY file_name),
     data_lines AS (
         SELECT *, {_id("user_id")}, {_id("teaser_id")}, {_field("event_type")} AS event_type,

@@ -7,7 +7,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgauge.models import appeal, clicks, outcomes, recommendations, segments, shrinkage, traffic
+from clickgauge.models import (
+    appeal,
+    clicks,
+    outcomes,
+    recommendations,
+    segments,
+    shrinkage,
+    traffic,
+)
 from clickgauge.plans.scratch import scratch_path
 from clickgauge.sources.tables import messages, user_events
 from clickgauge.workspace import materialize

@@ -29,7 +29,8 @@ opened AS (
     FROM log WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
     count(*) AS event_count, {COUNTS}, count(DISTINCT teaser_id) AS teasers
-FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM opened)
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
+      FROM opened)
 GROUP BY user_id, visit"""
 
 CTR_BY_EXPOSURE = f"""

@@ -48,8 +48,8 @@ GROUP BY CUBE (event_month, country, device_type) HAVING event_count > 0"""
 TOP_TEASERS_PER_COUNTRY = f"""
 WITH {EVENTS}
 SELECT event_month, country,
-    row_number() OVER (market ORDER BY clicks DESC, teaser_id)::INT AS click_rank, teaser_id, clicks,
-    impressions, {REPORT_CTR} AS ctr, clicks / sum(clicks) OVER market AS click_share
+    row_number() OVER (market ORDER BY clicks DESC, teaser_id)::INT AS click_rank, teaser_id,
+    clicks, impressions, {REPORT_CTR} AS ctr, clicks / sum(clicks) OVER market AS click_share
 FROM (SELECT date_trunc('month', event_time)::DATE AS event_month, country, teaser_id, {COUNTS}
       FROM log WHERE teaser_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL)
 WHERE clicks > 0 WINDOW market AS (PARTITION BY event_month, country) QUALIFY click_rank <= 10"""

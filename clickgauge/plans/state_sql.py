@@ -34,7 +34,8 @@ QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY seq DESC, record_pos DE
 
 RESULTS_BY_MESSAGE_TIME = f"""
 WITH {MESSAGES}, {STATE}
-FROM (SELECT test_id, test_name, evaluated_at, winner_variant, NULL AS source_seq FROM stored_results
+FROM (SELECT test_id, test_name, evaluated_at, winner_variant, NULL AS source_seq
+      FROM stored_results
       UNION ALL
       SELECT test_id, coalesce(content_id, ''), msg_timestamp, winner_variant, seq FROM judged)
 QUALIFY row_number() OVER (

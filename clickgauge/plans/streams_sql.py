@@ -58,7 +58,8 @@ SELECT window_start,
         AS click_rank,
     teaser_id, count(*) AS clicks
 FROM (SELECT teaser_id,
-          time_bucket(INTERVAL 6 HOUR, event_time) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+          time_bucket(INTERVAL 6 HOUR, event_time) - to_hours(unnest([0, 6, 12, 18]))
+              AS window_start
       FROM log WHERE event_type = 'click' AND teaser_id IS NOT NULL AND event_time IS NOT NULL)
 GROUP BY window_start, teaser_id QUALIFY click_rank <= 5"""
 

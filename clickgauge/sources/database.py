@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from clickgauge.workspace import runs_in_one_process
 
+SETTINGS_PREFIX = "spark.clickgauge.jdbc."
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -102,7 +104,7 @@ class StateDatabase:
         if product not in DIALECTS:
             raise ValueError(f"expected a JDBC URL for one of: {', '.join(DIALECTS)}")
         self._spark = spark
-        self._url = url
+        self.url = url
         # Lets PostgreSQL take text for a JSONB column; other databases ignore it.
         self._properties = {"stringtype": "unspecified", **(properties or {})}
         self._connections = connections
@@ -150,7 +152,7 @@ class StateDatabase:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's statements at its end, or roll them back if it fails."""
-        connection = _connect(self._spark, self._url, self._properties)
+        connection = _connect(self._spark, self.url, self._properties)
         try:
             connection.setAutoCommit(False)
             yield Transaction(connection)
@@ -171,7 +173,7 @@ class StateDatabase:
         try:
             keyed = rows.withColumn("test_key", F.sha2("test_id", 256)).select(*relation.columns)
             writer = keyed.write.option("numPartitions", self._connections)
-            writer.jdbc(self._url, name, "append", self._properties)
+            writer.jdbc(self.url, name, "append", self._properties)
             with self.transaction() as transaction:
                 _drop_repeated_rows(transaction, name, relation.key)
             yield name
@@ -196,7 +198,7 @@ class StateDatabase:
             )
         # Filters stay in Spark, which compares text exactly.
         rows = reader.option("pushDownPredicate", False).jdbc(
-            self._url, relation.name, properties=self._properties
+            self.url, relation.name, properties=self._properties
         )
         return rows.toDF(*map(str.lower, rows.columns)).drop("test_key")
 
@@ -231,11 +233,23 @@ class Transaction:
             tables.close()
 
 
+def session_database(spark: SparkSession) -> AbstractContextManager[StateDatabase]:
+    """The database whose ``url`` and properties the session names, else an embedded one."""
+    settings = {
+        key.removeprefix(SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(SETTINGS_PREFIX)
+    }
+    if "url" not in settings:
+        return embedded_database(spark)
+    return nullcontext(StateDatabase(spark, settings.pop("url"), settings))
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[StateDatabase]:
     """A throwaway in-memory Derby database, which only a single-process session can reach."""
     if not runs_in_one_process(spark):
-        raise RuntimeError("executors cannot reach an embedded database; give a JDBC URL")
+        raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:state_{uuid.uuid4().hex}"

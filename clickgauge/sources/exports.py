@@ -7,12 +7,14 @@ line is given the positions that its file's header names.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clickgauge import schemas
 from clickgauge.functions.text import read_id, read_time, split_fields, unquote
 from clickgauge.operators.frames import array_literal, compute_once, lacking_keys
 from clickgauge.operators.skew import fits_broadcast, join_per_key
@@ -31,38 +33,39 @@ _LAYOUT_BYTES = 160
 
 @dataclass(frozen=True)
 class Exports:
-    """A set of exports: one layout per file, and a way to find the data lines for those layouts."""
+    """A set of exports: their lines, headers included, and one layout per ``source`` file."""
 
+    text: DataFrame
     layouts: DataFrame
-    data_lines: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def from_text(cls, text: DataFrame) -> Exports:
-        """Take the output of :func:`read_text`, or a batch of :func:`stream_text`.
-
-        Lines have no numbers, so the header is dropped by its text, and as many copies as the
-        file's first block repeats it are put back: a repeated header is a data line.
-        """
-
-        def data_lines(layouts: DataFrame) -> DataFrame:
-            is_header = F.col("in_first_block") & F.equal_null("line_text", "header")
-            repeats = F.array_repeat("header", (F.col("header_copies") - 1).cast("int"))
-            copies = layouts.withColumn("line_text", F.explode(repeats))
-            others = _with_layouts(text, layouts).where(~is_header)
-            return others.unionByName(copies, allowMissingColumns=True)
-
+        """Take the output of :func:`read_text`, or a batch of :func:`stream_text`."""
+        # One task reads a block from start to end, so these ids rise with the lines.
         first_blocks = text.where("in_first_block")
         numbered = first_blocks.withColumn("line_no", F.monotonically_increasing_id())
-        return cls(_layouts(numbered, _export_name(F.col("source"))), data_lines)
+        return cls(text, _layouts(numbered, _export_name(F.col("source"))))
 
     @classmethod
     def from_archive(cls, lines: DataFrame) -> Exports:
         """Take a table of numbered lines."""
         text = lines.withColumnRenamed("file_name", "source")
-        return cls(
-            _layouts(text, F.col("source")),
-            lambda layouts: _with_layouts(text, layouts).where("line_no > header_no"),
+        return cls(text, _layouts(text, F.col("source")))
+
+    @cached_property
+    def tally(self) -> Row:
+        """How many exports are ``usable`` and ``unusable``, and the size of their layouts."""
+        name, usable = F.col("file_name"), F.col("usable")
+        text_bytes = F.octet_length(F.concat_ws("", "source", name, "header"))
+        files = self.layouts.groupBy(name).agg(
+            F.bool_and(usable).alias("usable"), F.sum(text_bytes + _LAYOUT_BYTES).alias("bytes")
         )
+        return files.agg(
+            F.count_if(usable).alias("usable"),
+            F.count_if(~usable).alias("unusable"),
+            F.min(F.when(~usable, name)).alias("first_unusable"),
+            F.zeroifnull(F.sum("bytes")).alias("layout_bytes"),
+        ).first()
 
     def without(self, known: DataFrame) -> Exports:
         """These exports except those with a ``file_name`` in ``known``."""
@@ -76,13 +79,21 @@ class Exports:
 
     def lines(self) -> DataFrame:
         """The non-empty lines after the headers, with their file's name and layout."""
-        filled = self.data_lines(self.layouts).where(F.col("line_text") != "")
+        if fits_broadcast(self.text, self.tally.layout_bytes):
+            placed = self.text.join(F.broadcast(self.layouts), "source")
+        else:
+            placed = join_per_key(self.text, self.layouts, ["source"], self.text.columns)
+        if "line_no" in self.text.columns:
+            data = placed.where("line_no > header_no")
+        else:
+            data = _without_first_header(placed, self.layouts)
+        filled = data.where(F.col("line_text") != "")
         return filled.select("file_name", "usable", "width", "positions", "line_text")
 
     def events(self) -> DataFrame:
         """The typed events of the usable files, with their ``file_name``."""
         return bind_fields(self.lines().where("usable")).select(
-            "file_name", "user_id", "teaser_id", "event_type", "event_time", "device_type", "country"
+            "file_name", *StructType.fromDDL(schemas.USER_EVENTS).names
         )
 
 
@@ -162,9 +173,12 @@ def _layouts(text: DataFrame, file_name: Column) -> DataFrame:
     return materialize(layouts)
 
 
-def _with_layouts(text: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Lines stay where they are read, unless the files are too many to broadcast their layouts."""
-    row_bytes = F.octet_length(F.concat_ws("", "source", "file_name", "header")) + _LAYOUT_BYTES
-    if fits_broadcast(text, layouts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]):
-        return text.join(F.broadcast(layouts), "source")
-    return join_per_key(text, layouts, ["source"], text.columns)
+def _without_first_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Lines of text files have no numbers, so the header is dropped by its text.
+
+    A repeated header is a data line, so as many copies as the first block held are put back.
+    """
+    is_header = F.col("in_first_block") & F.equal_null("line_text", "header")
+    repeats = F.array_repeat("header", (F.col("header_copies") - 1).cast("int"))
+    copies = layouts.withColumn("line_text", F.explode(repeats))
+    return lines.where(~is_header).unionByName(copies, allowMissingColumns=True)

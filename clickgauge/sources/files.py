@@ -28,6 +28,10 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if len(entries) else None
 
+    def size(self, name: str) -> int:
+        """Bytes in a file or under a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

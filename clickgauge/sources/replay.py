@@ -14,7 +14,7 @@ from clickgauge.sources.exports import EXPORT_FOLDER_KEY, EXPORT_FOLDER_SUFFIX,
 from clickgauge.sources.files import Folder
 
 DELIVERY = "delivery"
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 
 def write_exports(
@@ -33,10 +33,11 @@ def write_exports(
         .where("starts_at > header_no")
         .withColumns({"line_no": F.col("header_no"), "line_text": F.coalesce("header", F.lit(""))})
     )
+    export_folder = F.concat(F.url_encode("source"), F.lit(EXPORT_FOLDER_SUFFIX))
     folders = (*partition_by, EXPORT_FOLDER_KEY, "part")
     (
         parted.unionByName(repeated_headers.select(*parted.columns))
-        .withColumn(EXPORT_FOLDER_KEY, F.concat(F.url_encode("source"), F.lit(EXPORT_FOLDER_SUFFIX)))
+        .withColumn(EXPORT_FOLDER_KEY, export_folder)
         .repartition(*folders)
         .sortWithinPartitions(*folders, "line_no")
         .select(*folders, "line_text")

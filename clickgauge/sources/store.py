@@ -18,34 +18,38 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickgauge.operators.frames import empty_frame, lacking_keys
+from clickgauge.operators.frames import empty_frame, having_keys, lacking_keys
 from clickgauge.sources.files import Folder
 
-# Upserts write the changed rows only. At this many folders the table is rewritten as one.
-MAX_UPSERT_FOLDERS = 16
+# Appends and upserts write their own rows only. At this many folders the newer ones are merged.
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL and, if it takes upserts, its key."""
+    """A table's name, its columns as DDL and, if it takes upserts, its key.
+
+    Merged folders are laid out by ``range_column``, so that range filters on it skip files.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    range_column: str | None = field(default=None, compare=False)
 
 
 class Version:
     """All tables as one commit left them. It does not change when later commits are made."""
 
     def __init__(self, spark: SparkSession, root: Folder, manifest: dict):
-        self._spark = spark
+        self.spark = spark
         self._root = root
         self.manifest = manifest
 
@@ -73,21 +77,42 @@ class Version:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist."""
+        return self._current_rows(table, self.folders(table))
+
+    def lookup(self, table: Table, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key, or the given part of it, occurs in ``wanted``.
+
+        Rows are matched before their versions are compared, so only the matches are shuffled.
+        """
         folders = self.folders(table)
-        if not table.key or len(folders) < 2:
-            return self.read_written(table)
-        base, *changes = (self._scan(table, [folder]) for folder in folders)
-        unchanged = lacking_keys(base, self._scan(table, folders[1:]), table.key)
-        return unchanged.unionByName(_newest_per_key(changes, table.key))
+        if len(folders) < 2:
+            return having_keys(self._scan(table, folders), wanted, keys or table.key)
+        matches = having_keys(self._numbered(table, folders), wanted, keys or table.key)
+        return _newest_per_key(matches, table.key)
 
     def read_written(self, table: Table) -> DataFrame:
         """A plain scan that includes rows which later upserts have replaced."""
         return self._scan(table, self.folders(table))
 
+    def _current_rows(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The oldest folder is usually most of the table, so it is filtered rather than grouped."""
+        if not table.key or len(folders) < 2:
+            return self._scan(table, folders)
+        oldest, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        unchanged = lacking_keys(oldest, changes, table.key)
+        if len(folders) > 2:
+            changes = _newest_per_key(self._numbered(table, folders[1:]), table.key)
+        return unchanged.unionByName(changes)
+
+    def _numbered(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        scans = (self._scan(table, [folder]) for folder in folders)
+        numbered = (scan.withColumn("_folder", F.lit(n)) for n, scan in enumerate(scans))
+        return reduce(DataFrame.union, numbered)
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return empty_frame(self._spark, table.schema)
-        return self._spark.read.schema(table.schema).parquet(*map(self._root.path, folders))
+            return empty_frame(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*map(self._root.path, folders))
 
 
 class Commit(Version):
@@ -105,6 +130,8 @@ class Commit(Version):
         """Add rows, and return them as written."""
         folder = self._write(table, rows)
         self._point(table, [*self.folders(table), folder])
+        if len(self.folders(table)) >= MAX_FOLDERS:
+            self._merge_folders(table)
         return self._scan(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -115,10 +142,7 @@ class Commit(Version):
         """Like :meth:`append`, with at most one row per key, which replaces the stored one."""
         if not table.key:
             raise ValueError(f"table {table.name} has no key")
-        written = self.append(table, rows)
-        if len(self.folders(table)) >= MAX_UPSERT_FOLDERS:
-            self.replace(table, self.read(table))
-        return written
+        return self.append(table, rows)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, column: str, values: Sequence[int] | None = None
@@ -133,11 +157,21 @@ class Commit(Version):
         parts = [f"{written}/{name}" for name in self._root.names(f"{written}/part=*")]
         self._point(table, kept + parts)
 
+    def _merge_folders(self, table: Table) -> None:
+        """Rewrite a folder only once the newer ones outweigh it, so each row moves rarely."""
+        folders = self.folders(table)
+        sizes = [self._root.size(folder) for folder in folders]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        start = min(next(outweighed, len(folders)), len(folders) // 2)
+        rows = self._current_rows(table, folders[start:])
+        rows = rows.orderBy(table.range_column) if table.range_column else rows.hint("rebalance")
+        self._point(table, [*folders[:start], self._write(table, rows)])
+
     def _write(self, table: Table, rows: DataFrame, partition_column: str | None = None) -> str:
         folder = f"{table.name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
         columns = [
-            f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in StructType.fromDDL(table.schema)
+            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
+            for column in StructType.fromDDL(table.schema)
         ]
         if partition_column is None:
             writer = rows.selectExpr(*columns).write
@@ -204,14 +238,7 @@ class Store:
         return json.loads(self._root.read_text(f"_commits/{name}"))
 
 
-def _newest_per_key(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    if len(changes) == 1:
-        return changes[0]
-    numbered = (rows.withColumn("_change", F.lit(n)) for n, rows in enumerate(changes))
-    values = F.struct(*(name for name in changes[0].columns if name not in key))
-    return (
-        reduce(DataFrame.union, numbered)
-        .groupBy(*key)
-        .agg(F.max_by(values, "_change").alias("newest"))
-        .select(*key, "newest.*")
-    )
+def _newest_per_key(numbered: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = F.struct(*(name for name in numbered.columns if name not in (*key, "_folder")))
+    newest = numbered.groupBy(*key).agg(F.max_by(values, "_folder").alias("newest"))
+    return newest.select(*key, "newest.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickgauge import schemas
+from clickgauge.operators.frames import across_cores
 
 
 def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +19,8 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed, one row per request."""
-    return _read(spark, data_dir, "notifications", schemas.NOTIFICATIONS)
+    """The raw feed, one row per request. It compresses so well that one file is a lot of work."""
+    return across_cores(_read(spark, data_dir, "notifications", schemas.NOTIFICATIONS))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A stream of the Parquet files that arrive under ``path``."""
-    return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,12 +45,17 @@ LEADERBOARD = Table(
     "window_start timestamp, click_rank int, teaser_id bigint, clicks bigint",
     ("window_start", "click_rank"),
 )
-SEEN_CLICKS = Table("seen_clicks", "user_id bigint, teaser_id bigint, event_time timestamp")
+SEEN_CLICKS = Table(
+    "seen_clicks",
+    "user_id bigint, teaser_id bigint, event_time timestamp",
+    range_column="event_time",
+)
 IMPRESSION_OUTCOMES = Table(
     "impression_outcomes",
     "user_id bigint, teaser_id bigint, impression_time timestamp, first_click_time timestamp, "
     "clicked boolean",
     (*PAIR, "impression_time"),
+    range_column="impression_time",
 )
 
 
@@ -76,7 +81,7 @@ def close_hours(
     Times in the future do not move the clock, so one wrong device clock cannot close everything.
     """
 
-    def is_closed(hour_start, clock: int | None):
+    def is_closed(hour_start: Column, clock: int | None) -> Column:
         return F.coalesce(
             F.unix_micros(hour_start) + micros(HOUR + lateness) <= F.lit(clock), F.lit(False)
         )
@@ -87,9 +92,10 @@ def close_hours(
         clock = advance_clock(commit, batch, F.when(time <= F.current_timestamp(), time))
         commit.append(LATE_EVENTS, batch.where(is_late))
         counts = hourly_counts(batch.where(~is_late)).unionByName(commit.read(OPEN_HOURS))
+        closing = is_closed(F.col("hour_start"), clock)
         with cached(add_counts(counts, *_HOUR_KEY)) as hours:
-            commit.append(CLOSED_HOURS, with_report_ctr(hours.where(is_closed("hour_start", clock))))
-            commit.replace(OPEN_HOURS, hours.where(~is_closed("hour_start", clock)))
+            commit.append(CLOSED_HOURS, with_report_ctr(hours.where(closing)))
+            commit.replace(OPEN_HOURS, hours.where(~closing))
 
     return sink.start(clicks_and_impressions(events), close)
 
@@ -129,7 +135,7 @@ def maintain_leaderboard(
 
     def refresh(commit: Commit, changed: DataFrame) -> None:
         with cached(changed):
-            leaders = having_keys(commit.read(LEADERBOARD), changed, ["window_start"])
+            leaders = commit.lookup(LEADERBOARD, changed, ["window_start"])
             contenders = (
                 changed.unionByName(leaders.drop("click_rank"))
                 .groupBy("window_start", "teaser_id")

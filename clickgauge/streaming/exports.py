@@ -14,11 +14,10 @@ from clickgauge.jobs.clicklog import (
 )
 from clickgauge.operators.clicklog.counts import add_counts, with_report_ctr
 from clickgauge.operators.clicklog.reports import DEFAULT_YEAR, country_counts, top_country_ctr
-from clickgauge.operators.frames import having_keys
 from clickgauge.sources.exports import Exports
 from clickgauge.sources.store import Commit, Table
 from clickgauge.streaming.sink import Sink
-from clickgauge.workspace import materialize
+from clickgauge.workspace import materialize, side_by_side
 
 COUNTRY_COUNTS = Table(
     "country_counts", f"teaser_id bigint, country string, {COUNTS}", ("teaser_id", "country")
@@ -36,11 +35,14 @@ def maintain_reports(text: DataFrame, sink: Sink, year: int = DEFAULT_YEAR) -> S
         exports = Exports.from_text(batch)
         warn_of_unusable(exports)
         arrived = materialize(country_counts(exports.events(), year))
-        stored = having_keys(commit.read(COUNTRY_COUNTS), arrived, ["teaser_id"])
+        stored = commit.lookup(COUNTRY_COUNTS, arrived, ["teaser_id"])
         totals = add_counts(arrived.unionByName(stored), *COUNTRY_COUNTS.key)
         totals = commit.upsert(COUNTRY_COUNTS, totals)
-        commit.upsert(TEASER_REPORT, with_report_ctr(add_counts(totals, "teaser_id")))
-        commit.upsert(COUNTRY_REPORT, top_country_ctr(totals))
-        commit.append(FILES, exports.files())
+        side_by_side(
+            commit.spark,
+            lambda: commit.upsert(TEASER_REPORT, with_report_ctr(add_counts(totals, "teaser_id"))),
+            lambda: commit.upsert(COUNTRY_REPORT, top_country_ctr(totals)),
+            lambda: commit.append(FILES, exports.files()),
+        )
 
     return sink.start(text, refresh)

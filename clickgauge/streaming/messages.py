@@ -13,7 +13,7 @@ from clickgauge.functions.times import micros, micros_between, time_cell
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD
 from clickgauge.operators.experiments.history import winner_changes
 from clickgauge.operators.experiments.verdicts import judge_messages
-from clickgauge.operators.frames import cached, having_keys, with_known
+from clickgauge.operators.frames import cached, with_known
 from clickgauge.sources.store import Commit, Store, Table
 from clickgauge.streaming.sink import Sink, advance_clock
 
@@ -43,7 +43,7 @@ def alert_on_winner_changes(
 
     def alert(commit: Commit, judged: DataFrame) -> None:
         with cached(judged):
-            standing = having_keys(commit.read(STANDING_VERDICTS), judged, ["test_id"])
+            standing = commit.lookup(STANDING_VERDICTS, judged)
             alerts = commit.append(ALERTS, winner_changes(judged, standing))
         winner = F.max_by("new_winner", "seq").alias("winner_variant")
         commit.upsert(STANDING_VERDICTS, alerts.groupBy("test_id").agg(winner))
@@ -58,7 +58,8 @@ def log_distinct_messages(messages: DataFrame, sink: Sink) -> StreamingQuery:
     ``dropDuplicates`` would keep any one of a batch's copies, after shuffling all of them to one
     task. Instead Spark's state holds each id's lowest seq, and a delivery passes if it has it.
     """
-    firsts = with_known(messages, "message_id").groupBy("message_id").agg(F.min("seq").alias("first"))
+    identified = with_known(messages, "message_id")
+    firsts = identified.groupBy("message_id").agg(F.min("seq").alias("first"))
 
     def append(commit: Commit, batch: DataFrame) -> None:
         with cached(batch):
@@ -83,8 +84,8 @@ def track_silences(messages: DataFrame, sink: Sink, limit: timedelta = SILENCE)
         if clock is None:
             return
         heard = with_known(batch, "test_id")
-        still_open = commit.read(SILENCES).where(F.col("resumed_at").isNull()).drop("resumed_at")
-        signs = heard.union(commit.read(LIVE_TESTS)).union(having_keys(still_open, heard, ["test_id"]))
+        still_open = commit.lookup(SILENCES, heard, ["test_id"]).where("resumed_at IS NULL")
+        signs = heard.union(commit.read(LIVE_TESTS)).union(still_open.drop("resumed_at"))
         until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(clock)))
         is_silence = micros_between("silent_since", until) > micros(limit)
         with cached(_pauses(signs, limit)) as pauses:

@@ -160,7 +160,8 @@ def _export_lines(random: Random) -> list[tuple]:
             fields = [random.choice(values.get(column, ["?"])) for column in columns]
             line = ";".join(fields)
             odd = ["", " ", header, HEADER, line + ";surplus", ";".join(fields[:-2]), '"a;b"']
-            rows.append((name, 6 + n * 5_000, line if random.random() > 0.2 else random.choice(odd)))
+            text = line if random.random() > 0.2 else random.choice(odd)
+            rows.append((name, 6 + n * 5_000, text))
     return rows
 
 

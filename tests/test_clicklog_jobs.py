@@ -68,7 +68,8 @@ def test_load_binds_each_file_by_its_own_header(spark, store, tmp_path):
         (1, 2, "click", at(), 'a;"b"', "NA"),
         (3, None, "", None, None, None),
     ]
-    assert rows(store.read(clicklog.FILES).where("NOT usable"), "missing_columns") == [(["country"],)]
+    unusable = store.read(clicklog.FILES).where("NOT usable")
+    assert rows(unusable, "missing_columns") == [(["country"],)]
 
 
 def test_split_files_and_too_many_files_to_broadcast(spark, awkward_data, exact_hot_keys):

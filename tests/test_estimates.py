@@ -107,12 +107,11 @@ def test_sampled_country_ctr(spark, data):
     assert rows(estimates.sampled_country_ctr(spark, data, seed=1)) != sampled
 
 
-def test_bootstrap_intervals(spark, data):
+def test_bootstrap_intervals_are_near_the_normal_ones(spark, large_data):
     truth = exact(
-        data,
+        large_data,
         f"""SELECT teaser_id, count(*), count(*) FILTER (WHERE clicks > 0), ctr,
-            sqrt(sum((clicks - ctr * impressions) ^ 2)) / sum(impressions),
-            max(clicks + impressions) / sum(clicks + impressions)
+            sqrt(sum((clicks - ctr * impressions) ^ 2)) / sum(impressions)
         FROM (SELECT *, sum(clicks) OVER teaser / sum(impressions) OVER teaser AS ctr
               FROM (SELECT teaser_id, user_id, {COUNTS} FROM counted
                     WHERE teaser_id IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL)
@@ -120,18 +119,38 @@ def test_bootstrap_intervals(spark, data):
         GROUP BY teaser_id, ctr HAVING sum(impressions) > 0""",
         1,
     )
-    estimated = rows(estimates.bootstrap_ctr_intervals(spark, data))
+    estimated = rows(estimates.bootstrap_ctr_intervals(spark, large_data))
     assert len(estimated) == len(truth)
     misses = []
     for teaser, users, ctr, low, high in estimated:
-        true_users, clickers, true_ctr, error, top_share = truth[teaser,]
+        true_users, clickers, true_ctr, error = truth[teaser,]
         assert (users, ctr) == (true_users, true_ctr) and 0 <= low <= high
-        # The normal interval is only a yardstick where no single reader decides the rate.
-        if clickers >= 30 and top_share < 0.5:
-            misses.append(max(abs(ctr - 1.96 * error - low), abs(ctr + 1.96 * error - high)) > error)
+        if clickers >= 30:
+            margin = 1.96 * error
+            misses.append(max(abs(ctr - margin - low), abs(ctr + margin - high)) > error)
     assert sum(misses) <= math.ceil(0.05 * len(misses))
 
 
+def test_bootstrap_against_plain_resampling_where_one_reader_dominates(spark, awkward_data):
+    readers = exact(
+        awkward_data,
+        f"""SELECT teaser_id, list([clicks, impressions] ORDER BY user_id)
+        FROM (SELECT teaser_id, user_id, {COUNTS} FROM counted WHERE user_id IS NOT NULL
+              GROUP BY ALL) GROUP BY ALL""",
+        1,
+    )
+    intervals = rows(estimates.bootstrap_ctr_intervals(spark, awkward_data))
+    assert intervals == rows(estimates.bootstrap_ctr_intervals(spark, awkward_data))
+    random = np.random.default_rng(0)
+    for teaser, users, _, low, high in intervals:
+        (counts,) = readers[teaser,]
+        assert users == len(counts) and 0 <= low <= high
+        if users >= 30:
+            clicks, impressions = random.choice(counts, (20_000, users)).sum(axis=1).T
+            limits = np.quantile(clicks / impressions, [0.002, 0.08, 0.92, 0.998])
+            assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]
+
+
 def test_chance_of_being_best_against_simulation(spark, data):
     counts = exact(data, "SELECT test_id, variant_id, clicks, impressions FROM sound_snapshots", 2)
     estimated = rows(inference.probability_best_variant(spark, data))

@@ -90,7 +90,10 @@ def test_fields_survive_a_round_trip(spark, records):
 
     records = [*records, ['";' * 50_000, ""]]
     fields = apply(
-        spark, "a string", map(line, records), lambda a: F.transform(text.split_fields(a), text.unquote)
+        spark,
+        "a string",
+        map(line, records),
+        lambda a: F.transform(text.split_fields(a), text.unquote),
     )
     assert fields == records
 

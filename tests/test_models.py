@@ -12,11 +12,10 @@ import pandas as pd
 import pytest
 
 from clickgauge.models import appeal, clicks, recommendations, segments, shrinkage, traffic
-from clickgauge.operators.skew import BROADCAST_BYTES_SETTING
 from clickgauge.plans import predictions
 from clickgauge.plans.inputs_sql import COUNTS, EVENTS, MESSAGES
 from clickgauge.sources.tables import user_events
-from tests.builders import at, event, events, settings
+from tests.builders import at, event, events
 from tests.comparing import assert_matches_sql, connect, rows
 
 
@@ -49,7 +48,7 @@ def test_prior_maximises_the_likelihood_from_any_start(spark, large_data):
         assert shrinkage.fit_prior(smoothed, start) == pytest.approx((alpha, beta), rel=1e-8)
 
 
-def assert_adjusted(spark, data: str) -> None:
+def assert_adjusted(spark, data: str, **options) -> None:
     cells = table(
         data,
         f"""WITH {EVENTS} SELECT teaser_id, hash(country, device_type) AS segment, {COUNTS}
@@ -61,7 +60,7 @@ def assert_adjusted(spark, data: str) -> None:
         rates = np.bincount(teaser, c) / np.bincount(teaser, n * factors[segment])
         factors = (np.bincount(segment, c) + 1) / (np.bincount(segment, n * rates[teaser]) + 1)
         factors /= np.average(factors, weights=np.bincount(segment, n))
-    fitted = rows(appeal.adjusted_ctr(user_events(spark, data)))
+    fitted = rows(appeal.adjusted_ctr(user_events(spark, data), **options))
     assert [row[2] for row in fitted] == np.bincount(teaser, n).tolist()
     assert [row[3] for row in fitted] == pytest.approx(rates, rel=1e-7)
 
@@ -70,9 +69,8 @@ def test_adjusted_ctr_is_the_limit_of_the_alternating_fit(spark, large_data):
     assert_adjusted(spark, large_data)
 
 
-def test_adjusted_ctr_with_too_many_segments_to_broadcast(spark, awkward_data, exact_hot_keys):
-    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
-        assert_adjusted(spark, awkward_data)
+def test_adjusted_ctr_with_too_many_segments_to_inline(spark, awkward_data, exact_hot_keys):
+    assert_adjusted(spark, awkward_data, max_inline=3)
 
 
 def test_click_model_beats_the_base_rate(spark, large_data):
@@ -106,7 +104,8 @@ def test_outcome_model_beats_the_base_rate(spark, large_data):
         SELECT test_id, arg_max(winner_variant IS NOT NULL, seq) AS ends_decided FROM judged
         GROUP BY ALL HAVING count(*) >= 2 AND arg_min(received_at, seq)"""
     scored = predictions.final_winner_model(spark, large_data)
-    assert_matches_sql(scored.drop("decided_probability"), f"{examples} >= '2025-03-22'", large_data)
+    later = f"{examples} >= '2025-03-22'"
+    assert_matches_sql(scored.drop("decided_probability"), later, large_data)
     decided, probability = np.array(rows(scored, "ends_decided", "decided_probability")).T
     base_rate = table(large_data, f"{examples} < '2025-03-22'").ends_decided.mean()
     assert log_loss(decided, probability) <= 0.9 * log_loss(decided, base_rate)
@@ -131,7 +130,8 @@ def assert_full_and_new(suggestions, known: dict, held_out: dict) -> dict:
     assert offered.keys() == held_out.keys()
     for user, teasers in offered.items():
         allowed = candidates.difference(known[user])
-        assert set(teasers) <= allowed and len(set(teasers)) == len(teasers) == min(10, len(allowed))
+        assert set(teasers) <= allowed
+        assert len(set(teasers)) == len(teasers) == min(10, len(allowed))
     return offered
 
 

@@ -53,7 +53,7 @@ def test_join_per_key(spark, skewed, how):
 
 def test_totals_per_key(skewed):
     known, totals = skewed.dropna(), {"total": F.sum("value")}
-    result = skew.per_key(known, ["key"], lambda part, hot: skew.with_totals(part, ["key"], totals, hot))
+    result = skew.with_key_totals(known, ["key"], totals)
     plain = known.withColumn("total", totals["total"].over(Window.partitionBy("key")))
     assert rows(result) == rows(plain)
     assert largest_share(result.where("total IS NOT NULL")) < 0.2
@@ -66,13 +66,16 @@ def test_explode_range(spark):
 
 
 def test_basket_size_does_not_change_the_pairs(spark, awkward_data):
-    pairs = affinity.co_clicked(affinity.daily_clicks(user_events(spark, awkward_data)), basket_size=3)
+    clicks = affinity.daily_clicks(user_events(spark, awkward_data))
+    pairs = affinity.co_clicked(clicks, basket_size=3)
     assert_matches_sql(pairs, readers_sql.CO_CLICKED_TEASERS, awkward_data)
 
 
 def test_a_lone_crawler_lists_no_pairs(spark):
     # Listing this basket's pairs would take twenty billion rows.
-    crawler = spark.range(200_000).selectExpr("0L AS user_id", "id AS teaser_id", "current_date() day")
+    crawler = spark.range(200_000).selectExpr(
+        "0L AS user_id", "id AS teaser_id", "DATE '2022-06-01' AS day"
+    )
     reader = crawler.where("teaser_id IN (5, 6)").withColumn("user_id", F.lit(1))
     assert rows(affinity.co_clicked(crawler.union(reader))) == [(5, 6, 2, 2, 2, 1.0)]
 

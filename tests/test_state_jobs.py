@@ -110,7 +110,8 @@ def test_by_message_time_a_late_message_changes_nothing(spark, store):
         with store.commit() as commit:
             updates = updates_from_messages(messages(spark, batch))
             state.upsert_results(commit, updates, Precedence.MESSAGE_TIME)
-        assert rows(commit.read(state.RESULTS), "evaluated_at", "winner_variant") == [(at(hours=5), 0)]
+        stored = commit.read(state.RESULTS)
+        assert rows(stored, "evaluated_at", "winner_variant") == [(at(hours=5), 0)]
 
 
 def test_winner_history_in_several_loads_equals_one(spark, store, awkward_data, exact_hot_keys):

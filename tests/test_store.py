@@ -26,7 +26,7 @@ def test_an_absent_table_is_empty_with_its_schema(store):
 
 
 def test_upserts_replace_by_key_across_rewrites(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 4)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
     expected = {}
     for step in range(9):
         changes = {None: f"n{step}", step % 3: None if step == 7 else f"v{step}"}
@@ -36,7 +36,19 @@ def test_upserts_replace_by_key_across_rewrites(store, pairs, monkeypatch):
             commit.upsert(KEYED, pairs(*changes.items()))
         expected |= changes
         assert rows(store.read(KEYED)) == rows(pairs(*expected.items()))
-        assert len(store.latest().folders(KEYED)) < 4
+        assert rows(commit.lookup(KEYED, pairs((None, "")))) == [(None, f"n{step}")]
+        assert len(commit.folders(KEYED)) < 4
+
+
+def test_merging_small_folders_spares_a_large_one(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    with store.commit() as commit:
+        commit.append(LOG, spark.range(5_000).selectExpr("id AS key", "sha1(string(id)) AS value"))
+        large = commit.folders(LOG)
+        for _ in range(5):
+            commit.append(LOG, pairs((-1, "small")))
+    assert len(commit.folders(LOG)) < 4 and commit.folders(LOG)[:1] == large
+    assert store.read(LOG).count() == 5_005
 
 
 def test_a_failed_commit_shows_nothing(store, pairs):

@@ -110,7 +110,11 @@ def test_closed_hours_are_final_and_nothing_is_lost(deliver, store):
     [
         (events.maintain_hourly_ctr, events.HOURLY_CTR, "STREAM_HOURLY_CTR"),
         (events.maintain_leaderboard, events.LEADERBOARD, "STREAM_TRENDING_TEASERS"),
-        (events.label_impression_outcomes, events.IMPRESSION_OUTCOMES, "STREAM_IMPRESSION_OUTCOMES"),
+        (
+            events.label_impression_outcomes,
+            events.IMPRESSION_OUTCOMES,
+            "STREAM_IMPRESSION_OUTCOMES",
+        ),
     ],
 )
 def test_events_may_arrive_in_any_order(spark, awkward_data, job, table, statement):
