@@ -287,10 +287,10 @@ def export(spark, target, table, output=None, file_format="parquet"):
 
 
 @_command
-def unused_folders(spark, target):
-    """List the folders that only earlier versions of a store need."""
-    for folder in Store(spark, target).unused_folders():
-        print(folder)
+def unused_paths(spark, target):
+    """List the files and folders that only earlier versions of a store need."""
+    for path in Store(spark, target).unused_paths():
+        print(path)
 
 
 def _notifications(spark: SparkSession, source: str, bare_envelopes: bool) -> DataFrame:

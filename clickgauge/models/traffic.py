@@ -47,7 +47,8 @@ def _forecasts(history: DataFrame, days: int, weekly_decay: float) -> DataFrame:
     weeks_back = F.floor((-1 - F.col("ahead")) / _WEEK)
     weighted = F.col("impressions") * F.pow(F.lit(weekly_decay), weeks_back)
     by_weekday = [F.sum(F.when(weekday == n, weighted).otherwise(0.0)) for n in range(_WEEK)]
-    common_pattern = history.agg(F.array(*(day / F.sum(weighted) for day in by_weekday))).scalar()
+    shares = (F.zeroifnull(F.try_divide(day, F.sum(weighted))) for day in by_weekday)
+    common_pattern = history.agg(F.array(*shares)).scalar()
 
     weeks_known = -F.min("ahead") / _WEEK
     countries = history.groupBy("country").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.functions.times import utc_day, utc_month
@@ -22,6 +22,7 @@ _REACH_SKETCH_BITS = 13
 _CLICKER_SKETCH_BITS = 16
 # A frequent-items sketch that tracks k items is off by less than this many times rows / k.
 _FREQUENT_ITEMS_ERROR = 3.5
+_MERGE_GROUPS = 512
 
 
 def reader_counts(events: DataFrame) -> DataFrame:
@@ -75,8 +76,10 @@ def monthly_clicker_sketches(events: DataFrame) -> DataFrame:
     return (
         with_known(events, "user_id", "event_time")
         .where(is_click())
-        .groupBy(utc_month("event_time").alias("event_month"))
+        .groupBy(utc_month("event_time").alias("event_month"), _merge_group())
         .agg(F.theta_sketch_agg("user_id", _CLICKER_SKETCH_BITS).alias("sketch"))
+        .groupBy("event_month")
+        .agg(F.theta_union_agg("sketch", _CLICKER_SKETCH_BITS).alias("sketch"))
     )
 
 
@@ -121,18 +124,26 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001)
     cutoff = share - error / 2
     listed = math.ceil(1 / (share - error)) + 1
     tracked = max(listed, math.ceil(_FREQUENT_ITEMS_ERROR / (error / 2)))
-    sketches = (
-        part
-        for kind in ("teaser", "user")
-        for part in (F.lit(kind), F.expr(f"approx_top_k({kind}_id, {listed}, {tracked})"))
+    kinds = ("teaser", "user")
+    sketches = (F.expr(f"approx_top_k_accumulate({kind}_id, {tracked}) {kind}") for kind in kinds)
+    by_kind = ", ".join(
+        f"'{kind}', approx_top_k_estimate(approx_top_k_combine(`{kind}`, {tracked}), {listed})"
+        for kind in kinds
     )
     return (
         with_known(events, "event_time")
-        .groupBy(utc_month("event_time").alias("event_month"))
-        .agg(F.count("*").alias("all_events"), F.create_map(*sketches).alias("by_kind"))
+        .groupBy(utc_month("event_time").alias("event_month"), _merge_group())
+        .agg(F.count("*").alias("events"), *sketches)
+        .groupBy("event_month")
+        .agg(F.sum("events").alias("all_events"), F.expr(f"map({by_kind})").alias("by_kind"))
         .select("event_month", "all_events", F.explode("by_kind").alias("id_kind", "items"))
         .select("*", F.inline("items").alias("hitter_id", "event_count"))
         .where(F.col("hitter_id").isNotNull())
         .where(F.col("event_count") >= cutoff * F.col("all_events"))
         .select("event_month", "id_kind", "hitter_id", "event_count")
     )
+
+
+def _merge_group() -> Column:
+    """Months are few, so their sketches are merged in two levels rather than each by one task."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

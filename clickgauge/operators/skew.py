@@ -75,10 +75,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         rows.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, str(_DEFAULT_SAMPLE_FRACTION))
     )
     sample = rows.sample(fraction, _SEED).select(_key_hash(keys).alias("hash"))
-    largest = sample.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(most + 1)
-    counts = dict(largest.collect())
-    limit = max(counts.pop(None, 0) / most, _LEAST_SAMPLED_ROWS)
-    hot = {key_hash: count for key_hash, count in counts.items() if count > limit}
+    counts = sample.groupBy("hash").count()
+    limit = counts.agg(F.greatest(F.sum("count") / most, F.lit(_LEAST_SAMPLED_ROWS))).scalar()
+    hot = dict(counts.where(F.col("count") > limit).collect())
     return HotKeys(keys, list(hot), sum(hot.values()) / fraction)
 
 

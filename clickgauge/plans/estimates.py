@@ -37,7 +37,7 @@ def sampled_country_ctr(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:
     """A preview of clicks and rate per country from a repeatable sample of the log."""
-    place_in_file = F.struct("_metadata.file_path", "_metadata.row_index")
+    place_in_file = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     return sampling.sampled_country_ctr(user_events(spark, data_dir), place_in_file, fraction, seed)
 
 

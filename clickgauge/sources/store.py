@@ -79,16 +79,19 @@ class Version:
         """The table's rows; none if it does not exist."""
         return self._current_rows(table, self.folders(table))
 
-    def lookup(self, table: Table, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """The rows whose key, or the given part of it, occurs in ``wanted``.
+    def lookup(
+        self, table: Table, wanted: DataFrame, keys: Sequence[str] = (), omit: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows whose key, or the part ``keys`` of it, occurs in ``wanted``.
 
         Rows are matched before their versions are compared, so only the matches are shuffled.
+        Columns in ``omit`` are not read.
         """
         folders = self.folders(table)
-        if len(folders) < 2:
-            return having_keys(self._scan(table, folders), wanted, keys or table.key)
-        matches = having_keys(self._numbered(table, folders), wanted, keys or table.key)
-        return _newest_per_key(matches, table.key)
+        has_versions = len(folders) > 1
+        stored = self._numbered(table, folders) if has_versions else self._scan(table, folders)
+        matches = having_keys(stored.drop(*omit), wanted, keys or table.key)
+        return _newest_per_key(matches, table.key) if has_versions else matches
 
     def read_written(self, table: Table) -> DataFrame:
         """A plain scan that includes rows which later upserts have replaced."""
@@ -116,7 +119,10 @@ class Version:
 
 
 class Commit(Version):
-    """The next version while it is being written. It reads its own writes."""
+    """The next version while it is being written.
+
+    It reads its own writes, and different tables may be written at the same time.
+    """
 
     def create(self, table: Table) -> None:
         """Declare a table. One that exists keeps its rows."""
@@ -182,10 +188,11 @@ class Commit(Version):
         return folder
 
     def _point(self, table: Table, folders: list[str]) -> None:
-        if self.tables.get(table.name, table) != table:
+        shape = {"schema": table.schema, "key": list(table.key)}
+        known = self.manifest["tables"].get(table.name, shape)
+        if any(known[part] != shape[part] for part in shape):
             raise ValueError(f"{self._root.path(table.name)} holds a table of another shape")
-        entry = {"schema": table.schema, "key": list(table.key), "folders": folders}
-        self.manifest["tables"][table.name] = entry
+        self.manifest["tables"][table.name] = {**shape, "folders": folders}
 
 
 class Store:
@@ -211,7 +218,7 @@ class Store:
         pending = Commit(self.spark, self._root, deepcopy(before))
         yield pending
         if pending.manifest != before:
-            name = f"_commits/{pending.number:010d}.json"
+            name = _manifest_name(pending.number)
             self._root.publish_text(name, json.dumps(pending.manifest, indent=1))
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -220,10 +227,12 @@ class Store:
             commit.replace(table, rows)
         return commit.read(table)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions that the newest no longer needs, for a retention policy."""
+    def unused_paths(self) -> list[str]:
+        """Manifests and folders that the newest version does not need, for a retention policy."""
         version = self.latest()
-        unused = []
+        manifests = (f"_commits/{name}" for name in self._root.names("_commits/*.json"))
+        newest = _manifest_name(version.number)
+        unused = [self._root.path(name) for name in manifests if name < newest]
         for table in version.tables.values():
             needed = {folder.split("/")[1] for folder in version.folders(table)}
             for name in self._root.names(f"{table.name}/[0-9]*-*"):
@@ -238,6 +247,10 @@ class Store:
         return json.loads(self._root.read_text(f"_commits/{name}"))
 
 
+def _manifest_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
 def _newest_per_key(numbered: DataFrame, key: Sequence[str]) -> DataFrame:
     values = F.struct(*(name for name in numbered.columns if name not in (*key, "_folder")))
     newest = numbered.groupBy(*key).agg(F.max_by(values, "_folder").alias("newest"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickgauge.operators.skew import SAMPLE_FRACTION_SETTING
 from clickgauge.plans import state, state_sql
 from clickgauge.plans.catalog import QUERIES
 from clickgauge.sources import tables
@@ -22,14 +24,27 @@ def _statement(name: str) -> str | None:
 STATED = [name for name in QUERIES if _statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), _statement(name), small_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data, awkward_data):
+    """Start all selected comparisons at once: a query this small keeps only one core busy."""
+    skewed = spark.newSession()
+    skewed.conf.set(SAMPLE_FRACTION_SETTING, "1")
+    inputs = {"sample": (spark, small_data), "awkward": (skewed, awkward_data)}
+
+    def compare(name: str, data: str) -> None:
+        session, folder = inputs[data]
+        assert_matches_sql(QUERIES[name](session, folder), _statement(name), folder)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_data, exact_hot_keys, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), _statement(name), awkward_data)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_result_equals_its_sql(request, comparisons, name, data):
+    comparisons[request.node].result()
 
 
 def test_ingested_snapshots_keep_old_ids_and_get_unused_ones(spark, awkward_data):

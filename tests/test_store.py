@@ -66,8 +66,9 @@ def test_a_reader_keeps_its_version(store, pairs):
     store.publish(LOG, pairs((2, "new")))
     assert rows(reader.read(LOG)) == [(1, "old")]
     assert rows(store.read(LOG)) == [(2, "new")]
-    (unused,) = store.unused_folders()
-    assert unused.endswith(reader.folders(LOG)[0]) and Path(unused).is_dir()
+    manifest, folder = store.unused_paths()
+    assert manifest.endswith("01.json")
+    assert folder.endswith(reader.folders(LOG)[0]) and Path(folder).is_dir()
 
 
 def test_the_second_of_two_writers_fails(store, pairs):
