@@ -14,12 +14,14 @@ from clickgauge.functions.times import utc_day
 from clickgauge.operators.clicklog.counts import is_click
 from clickgauge.operators.components import connected_components
 from clickgauge.operators.frames import with_known
-from clickgauge.operators.skew import HotKeys, find_hot_keys, join_per_key
+from clickgauge.operators.skew import HotKeys, find_hot_keys, join_per_key, with_key_totals
 from clickgauge.workspace import materialize
 
 # The most teasers held in one array. It decides how pairs are found, never which.
 BASKET_SIZE = 64
 
+_PAIR = ("teaser_a", "teaser_b")
+
 
 def daily_clicks(events: DataFrame) -> DataFrame:
     """Who clicked which teaser on which day, computed once for the operators below."""
@@ -35,8 +37,7 @@ def co_clicked(clicks: DataFrame, basket_size: int = BASKET_SIZE) -> DataFrame:
     clickers = clicks.groupBy("teaser_id").agg(F.count_distinct("user_id").alias("clickers"))
     pairs = _shared_users(clicks, basket_size, hot).where("shared_users >= 2")
     return _with_both_sides(pairs, clickers, hot).select(
-        "teaser_a",
-        "teaser_b",
+        *_PAIR,
         "shared_users",
         "clickers_a",
         "clickers_b",
@@ -49,7 +50,7 @@ def audience_groups(clicks: DataFrame, one_in: int = 20) -> DataFrame:
     links = co_clicked(clicks).where(
         F.col("shared_users") * one_in >= F.greatest("clickers_a", "clickers_b")
     )
-    groups = connected_components(links.select("teaser_a", "teaser_b"))
+    groups = connected_components(links.select(*_PAIR))
     return (
         clicks.select("teaser_id")
         .distinct()
@@ -77,26 +78,31 @@ def _shared_users(clicks: DataFrame, basket_size: int, hot: HotKeys) -> DataFram
     sized = join_per_key(clicks, busy_readers, ["user_id"], ["teaser_id", "day"], "left")
     ordinary = sized.where(F.col("largest_basket").isNull())
     busy = materialize(with_known(sized, "largest_basket"))
-    busiest = busy.groupBy("teaser_id").agg(
-        F.max(F.struct("largest_basket", "user_id"))["user_id"].alias("busiest")
-    )
-    busy = materialize(
-        join_per_key(busy, busiest, ["teaser_id"], ["user_id", "day"], hot=hot).withColumn(
-            "passive", F.col("user_id") == F.col("busiest")
-        )
+    busiest = F.max(F.struct("largest_basket", "user_id"))
+    marked = materialize(with_key_totals(busy, ["teaser_id"], {"busiest": busiest}))
+    is_busiest = F.col("user_id") == F.col("busiest.user_id")
+    proposed = _small_basket_pairs(ordinary).union(
+        _large_basket_pairs(marked.where(~is_busiest), basket_size)
     )
-    proposed = _small_basket_pairs(ordinary).union(_large_basket_pairs(busy, basket_size))
-    passive_days = (
-        busy.where("passive")
-        .groupBy("teaser_id", "busiest")
-        .agg(F.collect_list("day").alias("days"))
-    )
-    also_busiest = F.expr("busiest_a = busiest_b AND arrays_overlap(days_a, days_b)")
-    return _with_both_sides(_count_readers(proposed), passive_days, hot).select(
-        "teaser_a",
-        "teaser_b",
-        (F.col("shared_users") + F.when(also_busiest, 1).otherwise(0)).alias("shared_users"),
+    click_days = marked.groupBy("teaser_id", "user_id", is_busiest.alias("is_busiest")).agg(
+        F.collect_list("day").alias("days")
     )
+    return _add_busiest_readers(_count_readers(proposed), materialize(click_days), hot)
+
+
+def _add_busiest_readers(pairs: DataFrame, click_days: DataFrame, hot: HotKeys) -> DataFrame:
+    """Look up whether either teaser's busiest reader, who proposed no pair with it, shares a pair.
+
+    Only one reader can be missing: one who clicked both teasers and is the busiest of either.
+    """
+    pairs = _with_both_sides(pairs, click_days.where("is_busiest").drop("is_busiest"), hot)
+    for side, other in ("ab", "ba"):
+        keys = [f"teaser_{other}", f"user_id_{side}"]
+        lookup = click_days.drop("is_busiest").toDF(*keys, f"other_days_{side}")
+        pairs = join_per_key(pairs, lookup, keys, _PAIR, "left", hot.under(keys[0]))
+    found = F.arrays_overlap("days_a", "other_days_a") | F.arrays_overlap("days_b", "other_days_b")
+    shared_users = F.col("shared_users") + F.when(found, 1).otherwise(0)
+    return pairs.select(*_PAIR, shared_users.alias("shared_users"))
 
 
 def _small_basket_pairs(clicks: DataFrame) -> DataFrame:
@@ -111,31 +117,29 @@ def _small_basket_pairs(clicks: DataFrame) -> DataFrame:
 
 
 def _large_basket_pairs(clicks: DataFrame, basket_size: int) -> DataFrame:
-    """Pairs with a teaser that an even busier reader clicked too, found block by block."""
-    basket = ("user_id", "day", "blocks")
-    blocks = (
-        clicks.withColumn("blocks", F.ceil(F.col("largest_basket") / basket_size))
-        .withColumn("block", F.pmod(F.xxhash64("teaser_id"), "blocks") + 1)
-        .groupBy(*basket, "block", "passive")
-        .agg(F.collect_list("teaser_id").alias("teasers"))
-    )
-    proposers = blocks.where("NOT passive").select(
+    """Pairs among the teasers that an even busier reader clicked too, listed block by block."""
+    basket = ["user_id", "day"]
+    sized = with_key_totals(clicks.select(*basket, "teaser_id"), basket, {"size": F.count("*")})
+    block = F.pmod(F.xxhash64("teaser_id"), F.ceil(F.col("size") / basket_size)).alias("block")
+    blocks = sized.groupBy(*basket, block).agg(F.collect_list("teaser_id").alias("teasers"))
+    with_earlier_blocks = blocks.select(
         *basket,
-        F.col("teasers").alias("proposers"),
-        F.explode(F.sequence(F.lit(1), "blocks")).alias("block"),
+        F.struct("block", "teasers").alias("own"),
+        F.explode(F.sequence(F.lit(0), "block")).alias("block"),
     )
+    # A shuffle join deals the pairs of blocks out; a broadcast would leave a basket in one task.
     return (
-        proposers.join(blocks.hint("merge"), [*basket, "block"])
-        .withColumn("one", F.explode("proposers"))
+        with_earlier_blocks.join(blocks.hint("merge"), [*basket, "block"])
+        .withColumn("one", F.explode("own.teasers"))
         .withColumn("other", F.explode("teasers"))
-        .where("passive OR one < other")
+        .where("block != own.block OR one < other")
         .select(F.least("one", "other"), F.greatest("one", "other"), "user_id")
     )
 
 
 def _count_readers(pairs: DataFrame) -> DataFrame:
     readers = F.count_distinct("user_id").alias("shared_users")
-    return pairs.groupBy("teaser_a", "teaser_b").agg(readers)
+    return pairs.groupBy(*_PAIR).agg(readers)
 
 
 def _with_both_sides(pairs: DataFrame, per_teaser: DataFrame, hot: HotKeys) -> DataFrame:
@@ -143,7 +147,5 @@ def _with_both_sides(pairs: DataFrame, per_teaser: DataFrame, hot: HotKeys) -> D
     for side in "ab":
         key = f"teaser_{side}"
         names = (key if name == "teaser_id" else f"{name}_{side}" for name in per_teaser.columns)
-        pairs = join_per_key(
-            pairs, per_teaser.toDF(*names), [key], ["teaser_a", "teaser_b"], "left", hot.under(key)
-        )
+        pairs = join_per_key(pairs, per_teaser.toDF(*names), [key], _PAIR, "left", hot.under(key))
     return pairs

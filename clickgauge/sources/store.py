@@ -4,8 +4,8 @@ Plain Parquet has neither upserts nor transactions. Here every write goes to a n
 small manifest, published last, says which folders make up each table::
 
     <root>/_commits/0000000002.json
-    <root>/results/0000000001-5f0c…/part-*.parquet
-    <root>/results/0000000002-91ab…/part-*.parquet
+    <root>/results/0000000001-0000-5f0c…/part-*.parquet
+    <root>/results/0000000002-0000-91ab…/part-*.parquet
 
 Readers see all tables of a commit or none, and a failed run leaves only folders that no manifest
 names. Nothing is ever overwritten or deleted. A store has one writer at a time.
@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,9 +108,10 @@ class Version:
         return unchanged.unionByName(changes)
 
     def _numbered(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        scans = (self._scan(table, [folder]) for folder in folders)
-        numbered = (scan.withColumn("_folder", F.lit(n)) for n, scan in enumerate(scans))
-        return reduce(DataFrame.union, numbered)
+        """Rows with the serial number of their folder, which tells the newer of two."""
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        serial = F.substring_index(folder_and_file, "-", 2)
+        return self._scan(table, folders).withColumn("_folder", serial)
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -124,6 +125,10 @@ class Commit(Version):
     It reads its own writes, and different tables may be written at the same time.
     """
 
+    def __init__(self, spark: SparkSession, root: Folder, manifest: dict):
+        super().__init__(spark, root, manifest)
+        self._writes = count()
+
     def create(self, table: Table) -> None:
         """Declare a table. One that exists keeps its rows."""
         self._point(table, self.folders(table))
@@ -174,7 +179,8 @@ class Commit(Version):
         self._point(table, [*folders[:start], self._write(table, rows)])
 
     def _write(self, table: Table, rows: DataFrame, partition_column: str | None = None) -> str:
-        folder = f"{table.name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        serial = f"{self.number:010d}-{next(self._writes):04d}"
+        folder = f"{table.name}/{serial}-{uuid.uuid4().hex[:12]}"
         columns = [
             f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
             for column in StructType.fromDDL(table.schema)

@@ -71,13 +71,15 @@ def test_basket_size_does_not_change_the_pairs(spark, awkward_data):
     assert_matches_sql(pairs, readers_sql.CO_CLICKED_TEASERS, awkward_data)
 
 
-def test_a_lone_crawler_lists_no_pairs(spark):
-    # Listing this basket's pairs would take twenty billion rows.
-    crawler = spark.range(200_000).selectExpr(
-        "0L AS user_id", "id AS teaser_id", "DATE '2022-06-01' AS day"
+def test_crawlers_list_only_the_pairs_they_could_share(spark):
+    # Listing all pairs of one such basket would take five billion rows.
+    first, second = (
+        spark.range(start, start + 100_000).selectExpr(
+            f"{start}L AS user_id", "id AS teaser_id", "DATE '2022-06-01' AS day"
+        )
+        for start in (0, 99_998)
     )
-    reader = crawler.where("teaser_id IN (5, 6)").withColumn("user_id", F.lit(1))
-    assert rows(affinity.co_clicked(crawler.union(reader))) == [(5, 6, 2, 2, 2, 1.0)]
+    assert rows(affinity.co_clicked(first.union(second))) == [(99_998, 99_999, 2, 2, 2, 1.0)]
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
