@@ -28,21 +28,16 @@ _QUANTILE_ACCURACY = 2_000
 
 def attribute_clicks(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
     """Every click with the latest impression at most ``window`` before it, if there is one."""
-    clicks = _walk(_moments(events), {"shown_at": _latest(~F.col("is_click"))}).where("is_click")
-    matched = clicks.select(
-        *MOMENT,
-        "copies",
-        F.when(_within("shown_at", "event_time", window), F.col("shown_at")).alias("shown_at"),
-    )
     unmatchable = events.where(is_click()).where(" OR ".join(f"{n} IS NULL" for n in MOMENT))
+    shown_at = F.when(_within("shown_at", "event_time", window), F.col("shown_at"))
     return (
-        explode_range(matched, F.lit(1), F.col("copies"), "copy")
+        _clicks_with_last_impression(events)
         .unionByName(unmatchable.select(*MOMENT), allowMissingColumns=True)
         .select(
             *PAIR,
             F.col("event_time").alias("click_time"),
-            F.col("shown_at").alias("impression_time"),
-            seconds_between("shown_at", "event_time").alias("delay_seconds"),
+            shown_at.alias("impression_time"),
+            seconds_between(shown_at, "event_time").alias("delay_seconds"),
         )
     )
 
@@ -87,9 +82,7 @@ def ctr_by_exposure(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -
 def click_delay_quantiles(events: DataFrame) -> DataFrame:
     """Estimated median and tail of the time from impression to click, per device and country."""
     segment = ("device_type", "country")
-    moments = _moments(events, segment, is_click())
-    clicks = _walk(moments, {"shown_at": _latest(~F.col("is_click"))}).where("is_click")
-    answered = explode_range(with_known(clicks, "shown_at"), F.lit(1), F.col("copies"), "copy")
+    answered = with_known(_clicks_with_last_impression(events, segment), "shown_at")
     quantiles = F.percentile_approx(
         seconds_between("shown_at", "event_time"), [q / 100 for q in _QUANTILES], _QUANTILE_ACCURACY
     )
@@ -99,6 +92,22 @@ def click_delay_quantiles(events: DataFrame) -> DataFrame:
     )
 
 
+def _clicks_with_last_impression(events: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Every click that has a place on a timeline, with its ``details`` and ``shown_at``."""
+    moments = _moments(events, details, is_click())
+    last_impression = {"shown_at": _latest(~F.col("is_click"))}
+
+    def match(part: DataFrame, hot: HotKeys) -> DataFrame:
+        if not hot:
+            return over_earlier_rows(part, PAIR, _order(), last_impression, hot).where("is_click")
+        # Copies of one moment could not be cut into slices, so they make the walk as one row.
+        timeline = over_earlier_rows(_fold(part), PAIR, _order(), last_impression, hot)
+        clicks = explode_range(timeline.where("is_click"), F.lit(1), F.col("copies"), "copy")
+        return clicks.drop("copies", "copy")
+
+    return per_key(moments, PAIR, match)
+
+
 def _moments(events: DataFrame, details: Sequence[str] = (), of: Column | None = None) -> DataFrame:
     """Clicks and impressions that can be placed on a timeline, with details ``of`` one kind."""
     return clicks_and_impressions(events, *MOMENT).select(
@@ -109,18 +118,20 @@ def _moments(events: DataFrame, details: Sequence[str] = (), of: Column | None =
 
 
 def _walk(moments: DataFrame, measures: dict[str, Running], backwards: bool = False) -> DataFrame:
-    """Fold equal moments into ``copies`` and add measures over the moments passed so far.
+    """The distinct moments, with measures over those passed so far."""
+    order = _order(-1 if backwards else 1)
+    return per_key(
+        moments, PAIR, lambda part, hot: over_earlier_rows(_fold(part), PAIR, order, measures, hot)
+    )
 
-    An impression counts as earlier than a click of the same instant.
-    """
-    direction = -1 if backwards else 1
-    order = [direction * F.unix_micros("event_time"), direction * F.col("is_click").cast("int")]
 
-    def walk(rows: DataFrame, hot: HotKeys) -> DataFrame:
-        distinct = rows.groupBy(*moments.columns).agg(F.count("*").alias("copies"))
-        return over_earlier_rows(distinct, PAIR, order, measures, hot)
+def _order(direction: int = 1) -> list[Column]:
+    """By time; an impression counts as earlier than a click of the same instant."""
+    return [direction * F.unix_micros("event_time"), direction * F.col("is_click").cast("int")]
+
 
-    return per_key(moments, PAIR, walk)
+def _fold(moments: DataFrame) -> DataFrame:
+    return moments.groupBy(*moments.columns).agg(F.count("*").alias("copies"))
 
 
 def _latest(kind: Column) -> Running:

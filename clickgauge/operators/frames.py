@@ -32,7 +32,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     per mention. It does not do that with the output of a generator.
     """
     kept = [name for name in rows.columns if name not in columns]
-    generated = f"inline(array(struct({', '.join(columns)})))"
+    names = ", ".join(columns)
+    generated = f"inline(array(struct({names})))"
+    if len(columns) == 1:
+        generated = f"explode(array({names})) AS {names}"
     return rows.withColumns(columns).selectExpr(*kept, generated)
 
 

@@ -137,7 +137,8 @@ def over_earlier_rows(
     staged = rows.withColumns({**positions, **inputs})
 
     def earlier(partition: Sequence[str], ordering: Sequence[str], prefix: str = ""):
-        frame = Window.partitionBy(*partition).orderBy(*ordering)
+        # Spark sorts by a prefix of the first column, and a hash decides most comparisons there.
+        frame = Window.partitionBy(_key_hash(partition), *partition).orderBy(*ordering)
         frame = frame.rowsBetween(Window.unboundedPreceding, -1)
         return [m.combine(f"_{n}").over(frame).alias(prefix + n) for n, m in measures.items()]
 

@@ -22,6 +22,8 @@ from clickgauge.workspace import materialize
 
 # The header names that make a file usable.
 COLUMNS = ("user_id", "teaser_id", "event_type", "timestamp", "device_type", "country")
+# A first line without this name is not examined further.
+_TELLTALE = "teaser_id"
 
 # The files in a folder named export=<name>-parts, each with a header, make up one export.
 EXPORT_FOLDER_KEY = "export"
@@ -72,7 +74,7 @@ class Exports:
         return replace(self, layouts=materialize(lacking_keys(self.layouts, known, ["file_name"])))
 
     def files(self) -> DataFrame:
-        """Each ``file_name``, whether it is ``usable``, and its ``missing_columns``."""
+        """Each ``file_name``, whether it is ``usable``, and ``missing_columns`` if not."""
         return self.layouts.groupBy("file_name").agg(
             F.bool_and("usable").alias("usable"), F.max("missing_columns").alias("missing_columns")
         )
@@ -137,13 +139,12 @@ def _export_name(path: Column) -> Column:
 def first_lines(text: DataFrame) -> DataFrame:
     """Per ``source``: its ``header``, that line's ``header_no``, and its ``header_copies``.
 
-    Lines that mention none of the column names are lumped together as null, so that each task
-    hands on a few rows per file.
+    Lines that could not be a usable header are lumped together as null, so that each task hands
+    on a few rows per file.
     """
     line = F.col("line_text")
-    mentions_column = F.expr(" OR ".join(f"contains(line_text, '{name}')" for name in COLUMNS))
     return (
-        text.groupBy("source", F.when(mentions_column, line).alias("header"))
+        text.groupBy("source", F.when(line.rlike(_TELLTALE), line).alias("header"))
         .agg(F.min("line_no").alias("header_no"), F.count("*").alias("header_copies"))
         .groupBy("source")
         .agg(F.min(F.struct("header_no", "header", "header_copies")).alias("first"))
@@ -159,7 +160,9 @@ def _layouts(text: DataFrame, file_name: Column) -> DataFrame:
     positions = F.transform(
         wanted, lambda name: (width - F.array_position(F.reverse("names"), name)).cast("int")
     )
-    missing = F.array_except(wanted, "names")
+    missing = F.when(F.col("header").isNull(), F.array(F.lit(_TELLTALE))).otherwise(
+        F.array_except(wanted, "names")
+    )
     layouts = first_lines(text).withColumn("names", names)
     layouts = layouts.withColumns(
         {

@@ -93,9 +93,9 @@ def close_hours(
         commit.append(LATE_EVENTS, batch.where(is_late))
         counts = hourly_counts(batch.where(~is_late)).unionByName(commit.read(OPEN_HOURS))
         closing = is_closed(F.col("hour_start"), clock)
-        with cached(add_counts(counts, *_HOUR_KEY)) as hours:
-            commit.append(CLOSED_HOURS, with_report_ctr(hours.where(closing)))
-            commit.replace(OPEN_HOURS, hours.where(~closing))
+        hours = materialize(add_counts(counts, *_HOUR_KEY))
+        commit.append(CLOSED_HOURS, with_report_ctr(hours.where(closing)))
+        commit.replace(OPEN_HOURS, hours.where(~closing))
 
     return sink.start(clicks_and_impressions(events), close)
 

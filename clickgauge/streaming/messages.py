@@ -16,6 +16,7 @@ from clickgauge.operators.experiments.verdicts import judge_messages
 from clickgauge.operators.frames import cached, with_known
 from clickgauge.sources.store import Commit, Store, Table
 from clickgauge.streaming.sink import Sink, advance_clock
+from clickgauge.workspace import materialize
 
 SILENCE = timedelta(hours=2)
 
@@ -88,9 +89,9 @@ def track_silences(messages: DataFrame, sink: Sink, limit: timedelta = SILENCE)
         signs = heard.union(commit.read(LIVE_TESTS)).union(still_open.drop("resumed_at"))
         until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(clock)))
         is_silence = micros_between("silent_since", until) > micros(limit)
-        with cached(_pauses(signs, limit)) as pauses:
-            commit.upsert(SILENCES, pauses.where(is_silence))
-            commit.replace(LIVE_TESTS, pauses.where(F.col("resumed_at").isNull() & ~is_silence))
+        pauses = materialize(_pauses(signs, limit))
+        commit.upsert(SILENCES, pauses.where(is_silence))
+        commit.replace(LIVE_TESTS, pauses.where(F.col("resumed_at").isNull() & ~is_silence))
 
     return sink.start(messages.select("test_id", "received_at"), track)
 
