@@ -73,7 +73,8 @@ def unpack(spark, source, target, bare_envelopes=False):
 @_command
 def adopt(spark, results, snapshots, target):
     """Start a store from dumps of the two state tables."""
-    state.adopt(Store(spark, target), *_dumps(spark, results, snapshots))
+    if not state.adopt(Store(spark, target), *_dumps(spark, results, snapshots)):
+        raise SystemExit(f"{target} already holds state")
 
 
 @_command

@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.operators.clicklog.counts import clicks_and_impressions, event_counts, sums
-from clickgauge.operators.frames import array_literal, cached
+from clickgauge.operators.clicklog.counts import clicks_and_impressions, event_counts
+from clickgauge.operators.frames import array_literal, cached, sums
 from clickgauge.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, join_per_key, with_totals
 from clickgauge.workspace import materialize, write_through
 

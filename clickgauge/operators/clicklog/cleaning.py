@@ -12,11 +12,10 @@ from clickgauge.operators.clicklog.counts import (
     clicks_and_impressions,
     in_year,
     is_click,
-    sums,
     with_report_ctr,
 )
 from clickgauge.operators.clicklog.reports import DEFAULT_YEAR
-from clickgauge.operators.frames import with_known
+from clickgauge.operators.frames import sums, with_known
 from clickgauge.operators.skew import HotKeys, per_key, with_totals
 
 BOT_EVENTS_PER_MINUTE = 20

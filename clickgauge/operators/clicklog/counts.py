@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickgauge.functions.rates import report_ctr
 from clickgauge.functions.times import utc_day, utc_hour, within_year
-from clickgauge.operators.frames import with_known
+from clickgauge.operators.frames import sums, with_known
 
 
 def is_click() -> Column:
@@ -38,11 +38,6 @@ def counters() -> list[Column]:
     ]
 
 
-def sums(*columns: str) -> list[Column]:
-    """Aggregates that add up columns under their own names."""
-    return [F.sum(name).alias(name) for name in columns]
-
-
 def event_counts(events: DataFrame, *keys: Column | str) -> DataFrame:
     """Clicks and impressions per group. Other event types count for neither but make a group."""
     return events.groupBy(*keys).agg(*counters())

@@ -18,11 +18,10 @@ from clickgauge.operators.clicklog.counts import (
     event_counts,
     in_year,
     is_click,
-    sums,
     with_exact_ctr,
     with_report_ctr,
 )
-from clickgauge.operators.frames import top_per_group, with_known
+from clickgauge.operators.frames import sums, top_per_group, with_known
 
 DEFAULT_YEAR = 2022
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickgauge.functions.times import micros, micros_between, time_cell
-from clickgauge.operators.clicklog.counts import is_click, is_impression, sums
-from clickgauge.operators.frames import with_known
+from clickgauge.operators.clicklog.counts import is_click, is_impression
+from clickgauge.operators.frames import sums, with_known
 from clickgauge.operators.skew import HotKeys, join_per_key, per_key
 from clickgauge.workspace import materialize
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from clickgauge.operators.clicklog.counts import (
     clicks_and_impressions,
     daily_counts,
-    sums,
     with_exact_ctr,
 )
+from clickgauge.operators.frames import sums
 
 
 def rolling_ctr(events: DataFrame, days: int = 7) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Challengers against their control, from the stored snapshots."""
+"""Challengers against their control, the lowest variant id of their test."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickgauge.functions.rates import variant_ctr
 from clickgauge.functions.statistics import Z_95, two_proportion_z, two_sided_p_value
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD, check_threshold, possible_counts
+from clickgauge.operators.frames import sums
 from clickgauge.operators.skew import (
     Running,
     join_per_key,
@@ -29,7 +30,7 @@ def sound_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def against_control(snapshots: DataFrame) -> DataFrame:
-    """Each challenger with the id and counts of its control, the test's lowest variant id."""
+    """Each challenger with the id and counts of its control."""
     control = {
         "control_id": F.min("variant_id"),
         "control_impressions": F.min_by("impressions", "variant_id"),
@@ -63,6 +64,43 @@ def lift(snapshots: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFram
     )
 
 
+def novelty(increments: DataFrame) -> DataFrame:
+    """Each challenger's rate as a multiple of its control's, on their first day and after it.
+
+    ``increments`` are daily gains. Both variants must have started on the same day and have clicks
+    in both periods. ``z_score`` tests the change of the ratio on a log scale, and a lead
+    ``wears_off`` if it is significantly smaller later.
+    """
+    key = ("test_id", "variant_id")
+    first_day = F.min(F.struct("report_day", "clicks", "views")).alias("first")
+    variants = materialize(
+        increments.groupBy(*key)
+        .agg(first_day, *sums("clicks", "views"))
+        .selectExpr(
+            *key,
+            """struct(variant_id, first.report_day, first.clicks AS c1, first.views AS n1,
+                clicks - first.clicks AS c2, views - first.views AS n2) AS own""",
+        )
+    )
+    periods = [(f"{side}.c{n}", f"{side}.n{n}") for side in ("own", "control") for n in (1, 2)]
+    variance = F.expr(" + ".join(f"(1 / {clicks} - 1 / {views})" for clicks, views in periods))
+    first, later = (F.expr(f"own.c{n} / own.n{n} / (control.c{n} / control.n{n})") for n in (1, 2))
+    z_score = F.zeroifnull(F.try_divide(F.log(first / later), F.sqrt(variance)))
+    return (
+        with_key_totals(variants, ["test_id"], {"control": F.min("own")})
+        .where("variant_id != control.variant_id AND own.report_day = control.report_day")
+        .where(" AND ".join(f"{clicks} BETWEEN 1 AND {views}" for clicks, views in periods))
+        .select(
+            *key,
+            F.col("control.variant_id").alias("control_id"),
+            first.alias("first_day_ratio"),
+            later.alias("later_ratio"),
+            z_score.alias("z_score"),
+            ((first > 1) & (z_score >= Z_95)).alias("wears_off"),
+        )
+    )
+
+
 def discoveries(snapshots: DataFrame, level: float = 0.05) -> DataFrame:
     """Benjamini-Hochberg q-values over all comparisons of a challenger with its control.
 

@@ -152,6 +152,23 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag(messages: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: messages by how long after their ``msg_timestamp`` they came."""
+    lag = seconds_between("msg_timestamp", "received_at")
+    bands = {
+        "untimed": lag.isNull(),
+        "ahead_of_clock": lag < 0,
+        "within_minute": lag.between(0, 60),
+        "within_hour": (lag > 60) & (lag <= 3600),
+        "later": lag > 3600,
+    }
+    return messages.groupBy(utc_day("received_at").alias("feed_day")).agg(
+        F.count("*").alias("messages"),
+        *(F.count_if(in_band).alias(name) for name, in_band in bands.items()),
+        F.max(lag).alias("max_lag_seconds"),
+    )
+
+
 def _run_boundaries(steps: DataFrame, hot: HotKeys) -> DataFrame:
     """The first step of each run and an end mark per test, with the messages ``before`` them."""
     counted = over_earlier_rows(

@@ -130,3 +130,23 @@ def aa_verdicts(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
         "accepted",
         F.when(F.col("accepted"), F.col("winner_variant")).alias("winner_variant"),
     )
+
+
+def false_winner_rates(verdicts: DataFrame) -> DataFrame:
+    """The share of :func:`aa_verdicts` with a winner, by the views of the smaller variant.
+
+    ``views_from`` is 0, 1, 10, 100 and so on. The rule has no minimum sample; this shows which one
+    it would need.
+    """
+    views = F.least("views_0", "views_1")
+    power_of_ten = F.rpad(F.lit("1"), F.length(views.cast("string")), F.lit("0")).cast("bigint")
+    return (
+        verdicts.where("accepted")
+        .groupBy(F.least(power_of_ten, views).alias("views_from"))
+        .agg(
+            F.count_distinct("teaser_id").alias("tests"),
+            F.count("*").alias("verdicts"),
+            F.count("winner_variant").alias("false_winners"),
+        )
+        .withColumn("false_winner_share", F.col("false_winners") / F.col("verdicts"))
+    )

@@ -55,6 +55,11 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.delivery_audit(valid_messages(tables.messages(spark, data_dir)))
 
 
+def daily_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the totals are when they arrive, day by day, and so how fresh verdicts can be."""
+    return history.delivery_lag(valid_messages(tables.messages(spark, data_dir)))
+
+
 def overlapping_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests that ran on one article at the same time and may have disturbed each other."""
     return overlaps.overlapping_runs(valid_messages(tables.messages(spark, data_dir)))
@@ -78,3 +83,8 @@ def views_after_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def aa_test_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily verdicts of A/A tests built from the click log, to see how often the rule errs."""
     return reliability.aa_verdicts(tables.user_events(spark, data_dir))
+
+
+def false_winner_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the rule names a winner in those A/A tests, by sample size."""
+    return reliability.false_winner_rates(aa_test_verdicts(spark, data_dir))

@@ -77,6 +77,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY test_id, message_id ORDER BY seq
       FROM valid)
 GROUP BY ALL"""
 
+DAILY_DELIVERY_LAG = f"""
+WITH {MESSAGES}
+SELECT received_at::DATE AS feed_day, count(*) AS messages, count(*) - count(lag) AS untimed,
+    count(*) FILTER (WHERE lag < 0) AS ahead_of_clock,
+    count(*) FILTER (WHERE lag BETWEEN 0 AND 60) AS within_minute,
+    count(*) FILTER (WHERE lag > 60 AND lag <= 3600) AS within_hour,
+    count(*) FILTER (WHERE lag > 3600) AS later, max(lag) AS max_lag_seconds
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(msg_timestamp)) / 1e6 AS lag FROM valid)
+GROUP BY ALL"""
+
 OVERLAPPING_TESTS = f"""
 WITH {MESSAGES},
 runs AS (
@@ -144,3 +154,10 @@ FROM (SELECT *, clicks_0 <= views_0 AND clicks_1 <= views_1 AS accepted,
           coalesce(clicks_0 / nullif(views_0, 0), 0) AS rate_0,
           coalesce(clicks_1 / nullif(views_1, 0), 0) AS rate_1
       FROM totals)"""
+
+FALSE_WINNER_RATES = f"""
+SELECT if(views = 0, 0, 10 ^ (len(views::VARCHAR) - 1))::BIGINT AS views_from,
+    count(DISTINCT teaser_id) AS tests, count(*) AS verdicts,
+    count(winner_variant) AS false_winners, false_winners / verdicts AS false_winner_share
+FROM (SELECT *, least(views_0, views_1) AS views FROM ({AA_TEST_VERDICTS}) WHERE accepted)
+GROUP BY views_from"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickgauge.operators.experiments import comparisons, posterior, significance
+from clickgauge.operators.experiments import comparisons, history, posterior, significance
 from clickgauge.operators.experiments.verdicts import valid_messages
 from clickgauge.sources import tables
 
@@ -29,6 +29,12 @@ def variant_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.lift(tables.snapshots(spark, data_dir))
 
 
+def variant_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Challengers whose lead over the control wears off after their first day."""
+    messages = valid_messages(tables.messages(spark, data_dir))
+    return comparisons.novelty(history.daily_increments(messages))
+
+
 def false_discovery_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """P-values of all challengers, corrected for running very many tests at once."""
     return comparisons.discoveries(tables.snapshots(spark, data_dir))

@@ -1,5 +1,6 @@
 """The exact results of :mod:`clickgauge.plans.inference` in DuckDB's SQL."""
 
+from clickgauge.plans.experiments_sql import VARIANT_DAILY_INCREMENTS
 from clickgauge.plans.inputs_sql import MESSAGES, STATE, z_score
 
 
@@ -75,6 +76,25 @@ FROM (SELECT test_id, variant_id, control_id, coalesce(c1 / nullif(n1, 0), 0) AS
           CASE WHEN c1 > 0 AND c0 > 0 THEN sqrt(1 / c1 - 1 / n1 + 1 / c0 - 1 / n0) END AS s
       FROM challengers)"""
 
+VARIANT_NOVELTY = f"""
+WITH periods AS (
+    SELECT test_id, variant_id, control_id, first_day, report_day = first_day AS is_first,
+        sum(clicks) AS c, sum(views) AS n
+    FROM (SELECT *, min(report_day) OVER (PARTITION BY test_id, variant_id) AS first_day,
+              min(variant_id) OVER (PARTITION BY test_id) AS control_id
+          FROM ({VARIANT_DAILY_INCREMENTS}))
+    GROUP BY ALL HAVING c BETWEEN 1 AND n),
+ratios AS (
+    SELECT test_id, v.variant_id, control_id, is_first, v.c / v.n / (k.c / k.n) AS ratio,
+        (1 / v.c - 1 / v.n) + (1 / k.c - 1 / k.n) AS variance
+    FROM periods v JOIN periods k USING (test_id, control_id, first_day, is_first)
+    WHERE k.variant_id = control_id AND v.variant_id <> control_id)
+SELECT test_id, variant_id, control_id, a.ratio AS first_day_ratio, b.ratio AS later_ratio,
+    coalesce(ln(a.ratio / b.ratio) / nullif(sqrt(a.variance + b.variance), 0), 0) AS z_score,
+    a.ratio > 1 AND z_score >= 1.96 AS wears_off
+FROM ratios a JOIN ratios b USING (test_id, variant_id, control_id)
+WHERE a.is_first AND NOT b.is_first"""
+
 FALSE_DISCOVERY_CONTROL = f"""
 WITH {STATE}, {_challengers("(FROM sound_snapshots WHERE impressions > 0)")},
 tested AS (

@@ -16,6 +16,8 @@ from clickgauge.workspace import scratch_folder
 
 DELIVERIES = 3
 
+_BYTES_PER_PARTITION = 16 * 2**20
+
 StreamJob = Callable[[DataFrame, Sink], StreamingQuery]
 
 
@@ -41,8 +43,10 @@ def replay_stream(
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stream")
-    inbox, sink = Inbox(spark, folder), Sink(f"{folder}/target", f"{folder}/checkpoint")
+    inbox = Inbox(spark, folder)
     write(rows, inbox.waiting, DELIVERY)
+    partitions = _state_partitions(spark, inbox.waiting_bytes())
+    sink = Sink(f"{folder}/target", f"{folder}/checkpoint", state_partitions=partitions)
     stream = read(spark, inbox.path)
     for _ in inbox.deliveries():
         job(stream, sink).awaitTermination()
@@ -57,3 +61,9 @@ def replay_table(rows: DataFrame, position: Column, job: StreamJob) -> Version:
         partial(stream_parquet, schema=rows.schema.toDDL()),
         job,
     )
+
+
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Spark cannot merge small state partitions at run time, so a small replay starts with few."""
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes // _BYTES_PER_PARTITION)
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -17,15 +17,13 @@ DELIVERY = "delivery"
 LINES_PER_PART = 250_000
 
 
-def write_exports(
-    lines: DataFrame, path: str, *partition_by: str, lines_per_part: int = LINES_PER_PART
-) -> None:
+def write_exports(lines: DataFrame, path: str, *partition_by: str) -> None:
     """Write a table of numbered lines as CSV files, one folder per export.
 
     A long export is cut into parts that each repeat its header, so no task writes all of it.
     """
     numbered = lines.withColumnRenamed("file_name", "source")
-    parted = numbered.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    parted = numbered.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
     repeated_headers = (
         parted.groupBy(*partition_by, "source", "part")
         .agg(F.min("line_no").alias("starts_at"))
@@ -42,6 +40,7 @@ def write_exports(
         .sortWithinPartitions(*folders, "line_no")
         .select(*folders, "line_text")
         .write.partitionBy(*folders)
+        .option("maxRecordsPerFile", 0)
         .text(path)
     )
 
@@ -70,6 +69,10 @@ class Inbox:
         self.waiting = self._folder.path("waiting")
         self.path = self._folder.make_subfolder("inbox")
 
+    def waiting_bytes(self) -> int:
+        """The size of the deliveries that are still to come."""
+        return self._folder.size("waiting")
+
     def deliveries(self) -> Iterator[str]:
         """Move the waiting deliveries in, pausing after each."""
         names = self._folder.names(f"waiting/{DELIVERY}=*")

@@ -29,7 +29,7 @@ from clickgauge.operators.clicklog.counts import (
 from clickgauge.operators.frames import cached, having_keys, top_per_group, with_known
 from clickgauge.sources.store import Commit, Table, Version
 from clickgauge.streaming.sink import Sink, advance_clock
-from clickgauge.workspace import materialize
+from clickgauge.workspace import materialize, side_by_side
 
 ALLOWED_LATENESS = timedelta(hours=2)
 
@@ -68,7 +68,7 @@ def maintain_hourly_ctr(events: DataFrame, sink: Sink) -> StreamingQuery:
     def upsert(commit: Commit, changed: DataFrame) -> None:
         commit.upsert(HOURLY_CTR, changed)
 
-    return sink.start(with_report_ctr(hourly_counts(events)), upsert, "update")
+    return sink.start(with_report_ctr(hourly_counts(events)), upsert, stateful=True)
 
 
 def close_hours(
@@ -145,7 +145,7 @@ def maintain_leaderboard(
             best = top_per_group(contenders, ["window_start"], order, k, "click_rank")
             commit.upsert(LEADERBOARD, best)
 
-    return sink.start(counts, refresh, "update")
+    return sink.start(counts, refresh, stateful=True)
 
 
 def label_impression_outcomes(
@@ -169,31 +169,45 @@ def label_impression_outcomes(
             .withColumns({"first_click_time": first_click, "clicked": first_click.isNotNull()})
             .withColumnRenamed("event_time", "impression_time")
         )
-        commit.upsert(IMPRESSION_OUTCOMES, changed)
-        commit.append(SEEN_CLICKS, batch.where(is_click()).distinct())
+        side_by_side(
+            commit.spark,
+            lambda: commit.upsert(IMPRESSION_OUTCOMES, changed),
+            lambda: commit.append(SEEN_CLICKS, batch.where(is_click()).distinct()),
+            lambda: advance_clock(commit, batch, "event_time"),
+        )
 
     return sink.start(clicks_and_impressions(events, *MOMENT).select(*MOMENT, "event_type"), label)
 
 
 def _stored_neighbours(commit: Commit, batch: DataFrame, window: timedelta) -> DataFrame:
     """Stored impressions shortly before the batch's clicks, and clicks after its impressions."""
-    impressions = commit.read(IMPRESSION_OUTCOMES).select(
+    time, reach = F.unix_micros("event_time"), micros(window)
+    stored_until = F.lit(commit.notes.get("clock")).cast("bigint")
+    looking_back = batch.where(time <= stored_until + reach)
+    # As a constant, the earliest time sought lets the scan skip all older files.
+    earliest = F.lit(looking_back.agg(F.min(time) - reach).first()[0])
+
+    impressions = commit.read_written(IMPRESSION_OUTCOMES).select(
         *PAIR,
         F.col("impression_time").alias("event_time"),
         F.lit("impression").alias("event_type"),
-        F.col("first_click_time").alias("known_click"),
+        "first_click_time",
     )
     clicks = commit.read(SEEN_CLICKS).withColumn("event_type", F.lit("click"))
-    # As constants, the batch's first and last time let the scan skip all older files.
-    time = F.unix_micros("event_time")
-    span = batch.agg(F.min(time) - micros(window), F.max(time) + micros(window)).first()
-    in_span = F.col("event_time").between(*(F.timestamp_micros(F.lit(edge)) for edge in span))
-    stored = impressions.unionByName(clicks, allowMissingColumns=True).where(in_span)
-
     cell = time_cell("event_time", window)
-    sought = batch.select(
+    stored = (
+        impressions.unionByName(clicks, allowMissingColumns=True)
+        .where(F.col("event_time") >= F.timestamp_micros(earliest))
+        .withColumn("cell", cell)
+    )
+    sought = looking_back.select(
         *PAIR,
-        F.when(is_click(), "impression").otherwise("click").alias("sought_type"),
-        F.explode(F.array(cell, cell + F.when(is_click(), -1).otherwise(1))).alias("cell"),
-    ).withColumnRenamed("sought_type", "event_type")
-    return having_keys(stored.withColumn("cell", cell), sought, sought.columns).drop("cell")
+        F.when(is_click(), "impression").otherwise("click").alias("event_type"),
+        F.array(cell, cell + F.when(is_click(), -1).otherwise(1)).alias("cell"),
+    ).withColumn("cell", F.explode("cell"))
+    # A label only ever moves earlier, so the least of its versions is the current one.
+    return (
+        having_keys(stored, sought, sought.columns)
+        .groupBy(*MOMENT, "event_type")
+        .agg(F.min("first_click_time").alias("known_click"))
+    )

@@ -70,7 +70,8 @@ def log_distinct_messages(messages: DataFrame, sink: Sink) -> StreamingQuery:
             kept = deliveries.join(passes, "seq", "left_semi").unionByName(anonymous)
             commit.append(DISTINCT_MESSAGES, kept)
 
-    return sink.start(messages.unionByName(firsts, allowMissingColumns=True), append, "update")
+    both = messages.unionByName(firsts, allowMissingColumns=True)
+    return sink.start(both, append, stateful=True)
 
 
 def track_silences(messages: DataFrame, sink: Sink, limit: timedelta = SILENCE) -> StreamingQuery:

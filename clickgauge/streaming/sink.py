@@ -5,36 +5,50 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickgauge.session import overridden
 from clickgauge.sources.store import Commit, Store
 
 _QUERY_ID = "sql.streaming.queryId"
 
+# Unless the session says otherwise, state is kept on disk and only its changes are uploaded.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Sink:
     """Where a streaming job keeps its tables and its progress, and how often it runs.
 
     Without an ``interval``, such as "1 minute", the job handles what has arrived and stops.
+    ``state_partitions`` replaces the session's number of shuffle partitions for a job that keeps
+    Spark state; the first run fixes it for good.
     """
 
     target: str
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self,
         stream: DataFrame,
         apply: Callable[[Commit, DataFrame], None],
-        output_mode: str = "append",
+        stateful: bool = False,
     ) -> StreamingQuery:
         """Run ``apply`` on every batch within one commit.
 
         Spark offers a batch again if it failed before the checkpoint was advanced. The batch's
         number is committed with its rows, so one that did get through is recognised and skipped.
+        A batch of a ``stateful`` stream holds the groups that changed.
         """
 
         def commit_batch(batch: DataFrame, number: int) -> None:
@@ -52,13 +66,22 @@ class Sink:
                 commit.notes["stream"] = {"query_id": query_id, "batch": number}
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(output_mode)
+        writer = (
+            stream.writeStream.outputMode("update" if stateful else "append")
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(commit_batch)
-            .start()
         )
+        # A query takes its own copy of the session's settings when it starts.
+        session = stream.sparkSession
+        with overridden(session, self._state_settings(session) if stateful else {}):
+            return writer.start()
+
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
 
 def advance_clock(commit: Commit, batch: DataFrame, time: Column | str) -> int | None:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -75,20 +74,5 @@ def messages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, schemas.MESSAGES, rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key)
-            if value is not None:
-                spark.conf.set(key, value)
-
-
 def _aware(value):
     return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value

@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 
 from clickgauge.operators.skew import SAMPLE_FRACTION_SETTING
-from clickgauge.session import build_session
+from clickgauge.session import build_session, overridden
 from clickgauge.sources.store import Store
 from tests import awkward
-from tests.builders import settings
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Hundreds of tiny queries are over before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -51,7 +48,7 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture
 def exact_hot_keys(spark):
     """Look for hot keys in all rows, so that small tables take the paths for skew as well."""
-    with settings(spark, {SAMPLE_FRACTION_SETTING: "1"}):
+    with overridden(spark, {SAMPLE_FRACTION_SETTING: "1"}):
         yield
 
 

@@ -8,8 +8,9 @@ from datetime import date, datetime
 from clickgauge.jobs import clicklog
 from clickgauge.operators.skew import BROADCAST_BYTES_SETTING
 from clickgauge.plans import exports, exports_sql
+from clickgauge.session import overridden
 from clickgauge.sources.exports import Exports, read_text
-from tests.builders import HEADER, at, event, events, settings, traffic
+from tests.builders import HEADER, at, event, events, traffic
 from tests.comparing import assert_matches_sql, rows
 
 # Made-up clicks and impressions per teaser and country.
@@ -78,7 +79,7 @@ def test_split_files_and_too_many_files_to_broadcast(spark, awkward_data, exact_
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         BROADCAST_BYTES_SETTING: "0",
     }
-    with settings(spark, limits):
+    with overridden(spark, limits):
         loaded = exports.csv_event_load(spark, awkward_data)
     assert_matches_sql(loaded, exports_sql.CSV_EVENT_LOAD, awkward_data)
 

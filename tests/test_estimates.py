@@ -11,7 +11,7 @@ import pytest
 
 from clickgauge.plans import estimates, inference
 from clickgauge.plans.inputs_sql import COUNTS, EVENTS, STATE
-from tests.builders import settings
+from clickgauge.session import overridden
 from tests.comparing import connect, rows
 
 MONTH = "date_trunc('month', event_time)::DATE"
@@ -102,7 +102,7 @@ def test_sampled_country_ctr(spark, data):
         for estimate, true in zip(counts.get(country, (0, 0)), true_counts):
             assert estimate % 10 == 0 and abs(estimate - true) <= 15 * math.sqrt(true) + 40
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "300000"}):
         assert rows(estimates.sampled_country_ctr(spark, data)) == sampled
     assert rows(estimates.sampled_country_ctr(spark, data, seed=1)) != sampled
 

@@ -33,7 +33,8 @@ def nodes(plan: str, name: str) -> int:
         ("variant_lift", 1),
         ("probability_best_variant", 1),
         ("sequential_significance", 1),
-        ("approx_heavy_hitters", 1),
+        # One for each level at which its sketches are merged.
+        ("approx_heavy_hitters", 2),
         ("teaser_ctr_report", 2),
         ("ctr_by_exposure", 2),
         ("threshold_sweep", 2),

@@ -12,8 +12,9 @@ from clickgauge.operators import skew
 from clickgauge.operators.clicklog import affinity
 from clickgauge.operators.components import connected_components
 from clickgauge.plans import readers_sql
+from clickgauge.session import overridden
 from clickgauge.sources.tables import user_events
-from tests.builders import frame, settings
+from tests.builders import frame
 from tests.comparing import assert_matches_sql, rows
 
 ROWS = 30_000
@@ -24,7 +25,7 @@ def skewed(spark):
     """Key 0 has half of the rows and null a quarter. Small partitions are left unmerged."""
     apart = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN id % 1001 + 1 END AS key"
-    with settings(spark, {**apart, "spark.sql.shuffle.partitions": "32"}):
+    with overridden(spark, {**apart, "spark.sql.shuffle.partitions": "32"}):
         yield spark.range(ROWS).selectExpr("id", key, "id div 20000 AS tied", "hash(id) AS value")
 
 
