@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickgauge.workspace import materialize
+
 _HASH_BUCKETS = 1024
 _LEAST_PROBABILITY = 1e-4
 
@@ -26,7 +28,7 @@ class Classifier:
     iterations: int = 20
 
     def fit(self, examples: DataFrame) -> LogisticRegressionModel:
-        """Fit the weights.
+        """Fit the coefficients. Equal examples are counted first and then visited once per pass.
 
         One neutral example of either class is added, as in Laplace's rule of succession, so that
         there is a model even when the examples are all of one class or there are none.
@@ -37,11 +39,13 @@ class Classifier:
         training = examples.select(self.label, *self.numeric, *self.categorical).unionByName(
             neutral, allowMissingColumns=True
         )
+        counted = training.groupBy(*training.columns).agg(
+            F.count("*").alias("weight"), F.col(self.label).cast("double").alias("label")
+        )
         learner = LogisticRegression(
-            regParam=self.regularisation, maxIter=self.iterations, tol=1e-4
+            weightCol="weight", regParam=self.regularisation, maxIter=self.iterations, tol=1e-4
         )
-        labelled = training.withColumn("label", F.col(self.label).cast("double"))
-        return learner.fit(self._with_features(labelled))
+        return learner.fit(self._with_features(materialize(counted)))
 
     def score(self, model: LogisticRegressionModel, examples: DataFrame, name: str) -> DataFrame:
         """Add the predicted probability, strictly between 0 and 1, as the column ``name``."""

@@ -20,10 +20,14 @@ _DETAILS = ("device_type", "country")
 _PRIOR_CLICKS = 2
 _PRIOR_IMPRESSIONS = 20
 
+# Features are coarse on purpose: the number of distinct examples then levels off as the log grows.
+_RATE_STEP = 0.125
+_HOURS_PER_DAY_PART = 6
+
 _CLASSIFIER = Classifier(
     label="clicked",
-    numeric=[f"{who}_{what}" for who in ("teaser", "user") for what in ("rate", "volume", "age")],
-    categorical=(*_DETAILS, "hour_of_day"),
+    numeric=("teaser_rate", "teaser_age", "user_rate"),
+    categorical=(*_DETAILS, "day_part"),
 )
 
 
@@ -32,11 +36,14 @@ def click_examples(events: DataFrame) -> DataFrame:
     examples = label_impressions(events, _DETAILS)
     for who, period in (("teaser", HOUR), ("user", DAY)):
         examples = _with_track_record(examples, events, who, period)
-    return examples.withColumns(
-        {
-            "hour_of_day": utc_hour_of_day("event_time").cast("string"),
-            "clicked": F.col("first_click_time").isNotNull(),
-        }
+    day_part = F.floor(utc_hour_of_day("event_time") / _HOURS_PER_DAY_PART)
+    return examples.select(
+        *MOMENT,
+        *_DETAILS,
+        *_CLASSIFIER.numeric,
+        day_part.cast("string").alias("day_part"),
+        "first_click_time",
+        F.col("first_click_time").isNotNull().alias("clicked"),
     )
 
 
@@ -64,15 +71,13 @@ def _with_track_record(
     clicks, impressions = (
         F.sum(name).over(timeline) - F.col(name) for name in ("clicks", "impressions")
     )
+    log_rate = F.log((clicks + _PRIOR_CLICKS) / (impressions + _PRIOR_IMPRESSIONS))
     records = event_counts(counted, key, "period").select(
         key,
         "period",
-        F.log((clicks + _PRIOR_CLICKS) / (impressions + _PRIOR_IMPRESSIONS)).alias(f"{who}_rate"),
-        F.log1p(impressions).alias(f"{who}_volume"),
-        F.log1p(F.col("period") - F.min("period").over(timeline)).alias(f"{who}_age"),
+        (F.rint(log_rate / _RATE_STEP) * _RATE_STEP).alias(f"{who}_rate"),
+        F.rint(F.log1p(F.col("period") - F.min("period").over(timeline))).alias(f"{who}_age"),
     )
     keys = [key, "period"]
-    placed = examples.withColumn("period", period_no)
-    return join_per_key(placed, records, keys, MOMENT, hot=find_hot_keys(counted, keys)).drop(
-        "period"
-    )
+    placed, hot = examples.withColumn("period", period_no), find_hot_keys(counted, keys)
+    return join_per_key(placed, records, keys, MOMENT, hot=hot).drop("period")

@@ -18,7 +18,7 @@ from clickgauge.models import (
 )
 from clickgauge.plans.scratch import scratch_path
 from clickgauge.sources.tables import messages, user_events
-from clickgauge.workspace import materialize
+from clickgauge.workspace import write_through
 
 
 def smoothed_teaser_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def click_probability_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2023, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The click probability of impressions from ``cutoff`` on, by a model of the earlier ones."""
-    examples = materialize(clicks.click_examples(user_events(spark, data_dir)))
+    examples = write_through(clicks.click_examples(user_events(spark, data_dir)))
     model_path = scratch_path(spark, "model")
     clicks.train(examples, cutoff, model_path)
     return clicks.score(examples.where(F.col("event_time") >= F.lit(cutoff)), model_path)
