@@ -17,7 +17,7 @@ from clickgauge.operators.frames import with_known
 from clickgauge.operators.skew import HotKeys, find_hot_keys, join_per_key, with_key_totals
 from clickgauge.workspace import materialize
 
-# The most teasers held in one array. It decides how pairs are found, never which.
+# Larger baskets are cut into blocks of about this size. It decides how pairs are found, not which.
 BASKET_SIZE = 64
 
 _PAIR = ("teaser_a", "teaser_b")
@@ -46,7 +46,7 @@ def co_clicked(clicks: DataFrame, basket_size: int = BASKET_SIZE) -> DataFrame:
 
 
 def audience_groups(clicks: DataFrame, one_in: int = 20) -> DataFrame:
-    """Groups of teasers chained by pairs that share at least ``one_in`` of either's clickers."""
+    """Groups of teasers chained by pairs that share at least 1 / ``one_in`` of both audiences."""
     links = co_clicked(clicks).where(
         F.col("shared_users") * one_in >= F.greatest("clickers_a", "clickers_b")
     )
