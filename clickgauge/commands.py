@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +36,26 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def ingest(spark, source, target, threshold=DEFAULT_THRESHOLD, bare_envelopes=False):
+def ingest(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    bare_envelopes: bool = False,
+) -> None:
     """Validate and judge notification files and upsert the state tables."""
     service.ingest(Store(spark, target), _notifications(spark, source, bare_envelopes), threshold)
 
 
 @_command
 def ingest_database(
-    spark, source, connection, target, threshold=DEFAULT_THRESHOLD, bare_envelopes=False
-):
+    spark: SparkSession,
+    source: str,
+    connection: str,
+    target: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    bare_envelopes: bool = False,
+) -> None:
     """Upsert notification files into a database; rejected records go to the target."""
     outcomes = evaluation.evaluate(_notifications(spark, source, bare_envelopes), threshold)
     with Store(spark, target).commit() as commit:
@@ -52,40 +63,54 @@ def ingest_database(
 
 
 @_command
-def evaluate(spark, source, target, threshold=DEFAULT_THRESHOLD, bare_envelopes=False):
+def evaluate(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    bare_envelopes: bool = False,
+) -> None:
     """Sort notification files into accepted and rejected records, touching no state."""
     requests = _notifications(spark, source, bare_envelopes)
     archive.sort_records(Store(spark, target), requests, threshold)
 
 
 @_command
-def respond(spark, source, target, bare_envelopes=False):
+def respond(spark: SparkSession, source: str, target: str, bare_envelopes: bool = False) -> None:
     """Write the status code and body that answer each request."""
     archive.answer_requests(Store(spark, target), _notifications(spark, source, bare_envelopes))
 
 
 @_command
-def unpack(spark, source, target, bare_envelopes=False):
+def unpack(spark: SparkSession, source: str, target: str, bare_envelopes: bool = False) -> None:
     """Archive the single records of notification files."""
     archive.archive_records(Store(spark, target), _notifications(spark, source, bare_envelopes))
 
 
 @_command
-def adopt(spark, results, snapshots, target):
+def adopt(spark: SparkSession, results: str, snapshots: str, target: str) -> None:
     """Start a store from dumps of the two state tables."""
     if not state.adopt(Store(spark, target), *_dumps(spark, results, snapshots)):
         raise SystemExit(f"{target} already holds state")
 
 
 @_command
-def adopt_database(spark, results, snapshots, connection, target):
+def adopt_database(
+    spark: SparkSession, results: str, snapshots: str, connection: str, target: str
+) -> None:
     """Load dumps of the two state tables into a database; orphan snapshots go to the target."""
     dumps = _dumps(spark, results, snapshots)
     database.load_state(_database(spark, connection), *dumps, Store(spark, target))
 
 
 @_command
-def merge_messages(spark, source, target, threshold=DEFAULT_THRESHOLD, by_message_time=False):
+def merge_messages(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    by_message_time: bool = False,
+) -> None:
     """Upsert Parquet files of decoded messages into the state tables."""
     updates = updates_from_messages(read_parquet(spark, source, schemas.MESSAGES), threshold)
     precedence = Precedence.MESSAGE_TIME if by_message_time else Precedence.ARRIVAL
@@ -94,52 +119,62 @@ def merge_messages(spark, source, target, threshold=DEFAULT_THRESHOLD, by_messag
 
 
 @_command
-def merge_database(spark, source, connection, target, threshold=DEFAULT_THRESHOLD):
+def merge_database(
+    spark: SparkSession,
+    source: str,
+    connection: str,
+    target: str,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> None:
     """Upsert Parquet files of decoded messages into a database; invalid ones go to the target."""
     decoded = read_parquet(spark, source, schemas.MESSAGES)
     database.merge_messages(_database(spark, connection), decoded, Store(spark, target), threshold)
 
 
 @_command
-def replay_quarantine(spark, target, threshold=DEFAULT_THRESHOLD):
+def replay_quarantine(
+    spark: SparkSession, target: str, threshold: float = DEFAULT_THRESHOLD
+) -> None:
     """Recover quarantined records whose only fault is an optional field."""
     print(service.replay_quarantine(Store(spark, target), threshold), "records recovered")
 
 
 @_command
-def rejudge(spark, target, threshold):
+def rejudge(spark: SparkSession, target: str, threshold: float) -> None:
     """Judge every stored test again under a new threshold."""
     changed = state.rejudge(Store(spark, target), threshold).where("changed")
     print(changed.count(), "verdicts changed")
 
 
 @_command
-def retire(spark, target, cutoff):
+def retire(spark: SparkSession, target: str, cutoff: datetime) -> None:
     """Delete the tests last written before the cutoff, with their snapshots."""
     state.retire(Store(spark, target), cutoff)
 
 
 @_command
-def winner_history(spark, source, target, threshold=DEFAULT_THRESHOLD):
+def winner_history(
+    spark: SparkSession, source: str, target: str, threshold: float = DEFAULT_THRESHOLD
+) -> None:
     """Extend the history of verdicts with Parquet files of decoded messages."""
     decoded = read_parquet(spark, source, schemas.MESSAGES)
     history.extend_winner_history(Store(spark, target), decoded, threshold)
 
 
 @_command
-def load_events(spark, source, target):
+def load_events(spark: SparkSession, source: str, target: str) -> None:
     """Load CSV exports into the typed event table."""
     print(clicklog.load_events(Store(spark, target), _exports(spark, source)))
 
 
 @_command
-def reports(spark, source, target, year=DEFAULT_YEAR):
+def reports(spark: SparkSession, source: str, target: str, year: int = DEFAULT_YEAR) -> None:
     """Publish the teaser report and the country report from CSV exports."""
     print(clicklog.publish_reports(Store(spark, target), _exports(spark, source), year))
 
 
 @_command
-def yearly_report(spark, source, target, year=None):
+def yearly_report(spark: SparkSession, source: str, target: str, year: int | None = None) -> None:
     """Publish the teaser report of every year from Parquet events, or redo one year."""
     store, log = Store(spark, target), read_parquet(spark, source, schemas.USER_EVENTS)
     if year is None:
@@ -149,27 +184,34 @@ def yearly_report(spark, source, target, year=None):
 
 
 @_command
-def start_counts(spark, source, target):
+def start_counts(spark: SparkSession, source: str, target: str) -> None:
     """Build the daily count table from Parquet events."""
     log = read_parquet(spark, source, schemas.USER_EVENTS)
     clicklog.start_daily_counts(Store(spark, target), log)
 
 
 @_command
-def merge_counts(spark, source, target):
+def merge_counts(spark: SparkSession, source: str, target: str) -> None:
     """Add CSV exports that are not yet merged to the daily count table."""
     clicklog.merge_daily_counts(Store(spark, target), _exports(spark, source))
 
 
 @_command
-def train_clicks(spark, source, model, cutoff):
+def train_clicks(spark: SparkSession, source: str, model: str, cutoff: datetime) -> None:
     """Fit the click model to the Parquet events before the cutoff and save it."""
     log = read_parquet(spark, source, schemas.USER_EVENTS)
     clicks.train(clicks.click_examples(log), cutoff, model)
 
 
 @_command
-def score_clicks(spark, source, model, cutoff, output=None, file_format="parquet"):
+def score_clicks(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    cutoff: datetime,
+    output: str | None = None,
+    file_format: str = "parquet",
+) -> None:
     """Score the impressions from the cutoff on with a saved click model."""
     examples = clicks.click_examples(read_parquet(spark, source, schemas.USER_EVENTS))
     scored = clicks.score(examples.where(F.col("event_time") >= F.lit(cutoff)), model)
@@ -178,15 +220,15 @@ def score_clicks(spark, source, model, cutoff, output=None, file_format="parquet
 
 @_command
 def stream_state(
-    spark,
-    source,
-    target,
-    checkpoint,
-    connection=None,
-    threshold=DEFAULT_THRESHOLD,
-    interval=None,
-    files_per_batch=None,
-):
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    connection: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
     """Keep the state tables current from arriving notification files, in a database if given."""
     stream = notifications.stream_notifications(spark, source, **_batch_size(files_per_batch))
     sink = Sink(target, checkpoint, interval)
@@ -199,14 +241,14 @@ def stream_state(
 
 @_command
 def stream_verdicts(
-    spark,
-    source,
-    target,
-    checkpoint,
-    threshold=DEFAULT_THRESHOLD,
-    interval=None,
-    files_per_batch=None,
-):
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
     """Log the verdict of every arriving record."""
     stream = notifications.stream_notifications(spark, source, **_batch_size(files_per_batch))
     feed.log_verdicts(stream, Sink(target, checkpoint, interval), threshold).awaitTermination()
@@ -214,8 +256,14 @@ def stream_verdicts(
 
 @_command
 def stream_alerts(
-    spark, source, target, checkpoint, results=None, threshold=DEFAULT_THRESHOLD, interval=None
-):
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    results: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    interval: str | None = None,
+) -> None:
     """Log an alert whenever an arriving decoded message changes its test's winner."""
     stored = read_parquet(spark, results, schemas.RESULTS) if results else None
     stream = stream_parquet(spark, source, schemas.MESSAGES)
@@ -224,14 +272,18 @@ def stream_alerts(
 
 
 @_command
-def stream_distinct(spark, source, target, checkpoint, interval=None):
+def stream_distinct(
+    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> None:
     """Log each arriving decoded message once."""
     stream = stream_parquet(spark, source, schemas.MESSAGES)
     messages.log_distinct_messages(stream, Sink(target, checkpoint, interval)).awaitTermination()
 
 
 @_command
-def stream_silences(spark, source, target, checkpoint, interval=None):
+def stream_silences(
+    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> None:
     """Record when tests fall silent and when they resume."""
     stream = stream_parquet(spark, source, schemas.MESSAGES)
     messages.track_silences(stream, Sink(target, checkpoint, interval)).awaitTermination()
@@ -239,15 +291,28 @@ def stream_silences(spark, source, target, checkpoint, interval=None):
 
 @_command
 def stream_reports(
-    spark, source, target, checkpoint, year=DEFAULT_YEAR, interval=None, files_per_batch=None
-):
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    year: int = DEFAULT_YEAR,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
     """Keep both teaser reports current from arriving CSV exports."""
     stream = stream_text(spark, source, **_batch_size(files_per_batch))
     exports.maintain_reports(stream, Sink(target, checkpoint, interval), year).awaitTermination()
 
 
 @_command
-def stream_hours(spark, source, target, checkpoint, lateness_minutes=None, interval=None):
+def stream_hours(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    lateness_minutes: int | None = None,
+    interval: str | None = None,
+) -> None:
     """Count arriving Parquet events by hour; with a lateness, close each hour for good."""
     stream = stream_parquet(spark, source, schemas.USER_EVENTS)
     sink = Sink(target, checkpoint, interval)
@@ -259,27 +324,43 @@ def stream_hours(spark, source, target, checkpoint, lateness_minutes=None, inter
 
 
 @_command
-def stream_leaderboard(spark, source, target, checkpoint, interval=None):
+def stream_leaderboard(
+    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> None:
     """Keep the most-clicked teasers of each sliding day from arriving Parquet events."""
     stream = stream_parquet(spark, source, schemas.USER_EVENTS)
     events.maintain_leaderboard(stream, Sink(target, checkpoint, interval)).awaitTermination()
 
 
 @_command
-def stream_outcomes(spark, source, target, checkpoint, interval=None):
+def stream_outcomes(
+    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> None:
     """Label the impressions of arriving Parquet events as clicked or not."""
     stream = stream_parquet(spark, source, schemas.USER_EVENTS)
     events.label_impression_outcomes(stream, Sink(target, checkpoint, interval)).awaitTermination()
 
 
 @_command
-def query(spark, name, data, output=None, file_format="parquet"):
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+) -> None:
     """Run a named query over a data folder."""
     _deliver(QUERIES[name](spark, data), output, file_format)
 
 
 @_command
-def export(spark, target, table, output=None, file_format="parquet"):
+def export(
+    spark: SparkSession,
+    target: str,
+    table: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+) -> None:
     """Show the current rows of a store's table, or write them out as plain files."""
     version = Store(spark, target).latest()
     if table not in version.tables:
@@ -288,7 +369,7 @@ def export(spark, target, table, output=None, file_format="parquet"):
 
 
 @_command
-def unused_paths(spark, target):
+def unused_paths(spark: SparkSession, target: str) -> None:
     """List the files and folders that only earlier versions of a store need."""
     for path in Store(spark, target).unused_paths():
         print(path)

@@ -11,6 +11,7 @@ from clickgauge.operators.clicklog.counts import daily_counts, is_impression
 from clickgauge.workspace import materialize
 
 _WEEK = 7
+_FULL_WEIGHT = 2**16
 # A country's own weekly pattern counts as much as the common one at this many impressions.
 _PATTERN_PRIOR = 2_000
 
@@ -45,14 +46,17 @@ def forecast_impressions(
 def _forecasts(history: DataFrame, days: int, weekly_decay: float) -> DataFrame:
     weekday = F.pmod("ahead", F.lit(_WEEK))
     weeks_back = F.floor((-1 - F.col("ahead")) / _WEEK)
-    weighted = F.col("impressions") * F.pow(F.lit(weekly_decay), weeks_back)
-    by_weekday = [F.sum(F.when(weekday == n, weighted).otherwise(0.0)) for n in range(_WEEK)]
-    shares = (F.zeroifnull(F.try_divide(day, F.sum(weighted))) for day in by_weekday)
-    common_pattern = history.agg(F.array(*shares)).scalar()
+    # Whole-number weights add up alike in any order, so a forecast is repeatable to the last digit.
+    weighted = F.col("impressions") * F.ceil(F.pow(F.lit(weekly_decay), weeks_back) * _FULL_WEIGHT)
+    volume = F.sum(weighted) / _FULL_WEIGHT
+    by_weekday = [
+        F.sum(F.when(weekday == n, weighted).otherwise(0)) / _FULL_WEIGHT for n in range(_WEEK)
+    ]
+    common_pattern = history.agg(F.array(*(day / volume for day in by_weekday))).scalar()
 
     weeks_known = -F.min("ahead") / _WEEK
     countries = history.groupBy("country").agg(
-        F.sum(weighted).alias("volume"),
+        volume.alias("volume"),
         F.array(*by_weekday).alias("own"),
         ((1 - F.pow(F.lit(weekly_decay), weeks_known)) / (1 - weekly_decay)).alias("weeks"),
     )

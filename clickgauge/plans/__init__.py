@@ -1,5 +1,5 @@
 """Named queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that stands for a job runs that job against a scratch store and returns what it wrote. Each
-module has a ``*_sql`` companion that states the same results in DuckDB's SQL, for the tests.
+A query that stands for a job runs that job against a scratch store and returns what it wrote.
+Where results are fixed, a ``*_sql`` companion module states them in DuckDB's SQL, for the tests.
 """

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 
+from clickgauge import schemas
 from clickgauge.cli import main
 from clickgauge.jobs import state
 from clickgauge.sources.database import embedded_database
@@ -15,6 +17,7 @@ from tests.builders import (
     at,
     event,
     events,
+    frame,
     message,
     messages,
     notifications,
@@ -33,6 +36,13 @@ def inputs(spark, tmp_path_factory):
     messages(spark, decoded).write.parquet(str(folder / "messages"))
     logged = [event(), event("click"), event(time=at(days=1))]
     events(spark, logged).write.parquet(str(folder / "events"))
+    stored = {
+        "result-dump": (schemas.RESULTS, [("t", "", None, 0, None, at(), at())]),
+        "snapshot-dump": (schemas.SNAPSHOTS, [(1, "t", 5, 9, 0, Decimal(0), at())]),
+    }
+    for name, (schema, dumped) in stored.items():
+        frame(spark, schema, dumped).write.parquet(str(folder / name))
+    (folder / "envelope.json").write_text(feed[0][-1])
     (folder / "exports").mkdir()
     (folder / "exports" / "a.csv").write_text(f"{HEADER}\n1;2;click;2021-05-05;tv;AT \n")
     return folder
@@ -42,25 +52,26 @@ def inputs(spark, tmp_path_factory):
 def run(inputs, tmp_path):
     """Run a command line whose paths are given by their short names."""
     paths = {path.name: str(path) for path in inputs.iterdir()}
-    paths |= {name: str(tmp_path / name) for name in ("store", "checkpoint", "out", "settings")}
+    for name in ("store", "checkpoint", "out", "settings", "model"):
+        paths[name] = str(tmp_path / name)
     return lambda line: main([paths.get(word, word) for word in line.split()])
 
 
 @pytest.mark.parametrize(
     ("command", "source", "table", "count"),
     [
-        ("evaluate", "feed", "rejected", 1),
+        ("evaluate --bare-envelopes", "envelope.json", "rejected", 1),
         ("respond", "feed", "responses", 1),
         ("unpack", "feed", "records", 2),
         ("merge-messages --by-message-time", "messages", "snapshots", 2),
         ("winner-history", "messages", "winner_history", 2),
         ("load-events", "exports", "user_events", 1),
-        ("yearly-report", "events", "yearly_report", 1),
+        ("yearly-report --year 2022", "events", "yearly_report", 1),
         ("start-counts", "events", "daily_counts", 2),
         ("merge-counts", "exports", "daily_counts", 1),
         ("stream-state", "feed", "results", 1),
         ("stream-verdicts --files-per-batch 5", "feed", "accepted", 1),
-        ("stream-alerts", "messages", "alerts", 2),
+        ("stream-alerts --results result-dump", "messages", "alerts", 1),
         ("stream-distinct", "messages", "messages", 2),
         ("stream-silences", "messages", "silences", 1),
         ("stream-reports --year 2021", "exports", "teaser_report", 1),
@@ -86,6 +97,14 @@ def test_life_of_a_store(run, store):
     assert store.read(state.SNAPSHOTS).isEmpty()
 
 
+def test_state_is_adopted_only_once(run, store):
+    command = "adopt --results result-dump --snapshots snapshot-dump --target store"
+    run(command)
+    assert rows(store.read(state.SNAPSHOTS), "id", "variant_id") == [(1, 5)]
+    with pytest.raises(SystemExit, match="already holds state"):
+        run(command)
+
+
 def test_report_as_csv(run, tmp_path):
     run("reports --source exports --target store --year 2021")
     run("export --target store --table teaser_report --output out --file-format csv")
@@ -101,6 +120,23 @@ def test_notifications_into_a_database(spark, run, tmp_path, command):
         assert rows(database.snapshots(), "variant_id", "clicks") == [(0, 11), (1, 10)]
 
 
+def test_dumps_and_messages_into_a_database(spark, run, tmp_path):
+    with embedded_database(spark) as database:
+        (tmp_path / "settings").write_text(json.dumps({"url": database.url}))
+        into = "--connection settings --target store"
+        run(f"adopt-database --results result-dump --snapshots snapshot-dump {into}")
+        run(f"merge-database --source messages {into}")
+        assert rows(database.snapshots(), "variant_id", "clicks") == [(0, 1), (1, 1), (5, 0)]
+
+
+def test_a_saved_click_model_scores_later_impressions(spark, run, tmp_path):
+    shared = "--source events --model model --cutoff 2022-06-02"
+    run(f"train-clicks {shared}")
+    run(f"score-clicks {shared} --output out")
+    ((probability,),) = rows(spark.read.parquet(str(tmp_path / "out")), "click_probability")
+    assert 0 < probability < 1
+
+
 def test_named_query(spark, run, small_data, tmp_path):
     run(f"query --name threshold_sweep --data {small_data} --output out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6

@@ -6,7 +6,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from clickgauge.jobs import database as jobs
-from clickgauge.sources.database import StateDatabase, embedded_database
+from clickgauge.session import overridden
+from clickgauge.sources.database import (
+    SETTINGS_PREFIX,
+    StateDatabase,
+    embedded_database,
+    session_database,
+)
 from tests.builders import at, message, messages
 from tests.comparing import rows
 
@@ -68,6 +74,12 @@ def test_deleting_a_result_cascades(database):
     assert rows(database.snapshots(), "test_id") == [("a ",), ("a ",)]
 
 
+def test_the_session_can_name_the_database(spark, database):
+    with overridden(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        with session_database(spark) as named:
+            assert contents(named) == contents(database)
+
+
 def test_unknown_databases_are_refused(spark):
     with pytest.raises(ValueError, match="postgresql"):
         StateDatabase(spark, "jdbc:other://host/name")

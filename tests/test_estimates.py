@@ -9,9 +9,11 @@ from itertools import combinations, groupby
 import numpy as np
 import pytest
 
+from clickgauge.operators.experiments.posterior import chance_of_being_best
 from clickgauge.plans import estimates, inference
 from clickgauge.plans.inputs_sql import COUNTS, EVENTS, STATE
 from clickgauge.session import overridden
+from tests.builders import frame
 from tests.comparing import connect, rows
 
 MONTH = "date_trunc('month', event_time)::DATE"
@@ -151,16 +153,38 @@ def test_bootstrap_against_plain_resampling_where_one_reader_dominates(spark, aw
             assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]
 
 
-def test_chance_of_being_best_against_simulation(spark, data):
-    counts = exact(data, "SELECT test_id, variant_id, clicks, impressions FROM sound_snapshots", 2)
-    estimated = rows(inference.probability_best_variant(spark, data))
+def assert_chances_match_simulation(estimated: list[tuple], counts: dict, draws: int) -> None:
+    """Allows five standard errors of the simulation."""
     assert len(estimated) == len(counts)
-    random, draws = np.random.default_rng(0), 10_000
+    random = np.random.default_rng(0)
     for _, group in groupby(estimated, key=lambda row: row[0]):
         test = list(group)
         clicks, views = np.array([counts[row[:2]] for row in test]).T
         means, chances = np.array([row[2:] for row in test]).T
         best = random.beta(1 + clicks, 1 + views - clicks, (draws, len(test))).argmax(axis=1)
+        simulated = np.bincount(best, minlength=len(test)) / draws
         assert means == pytest.approx((1 + clicks) / (2 + views))
         assert chances.sum() == pytest.approx(1) and 0 <= chances.min() <= chances.max() <= 1
-        assert chances == pytest.approx(np.bincount(best, minlength=len(test)) / draws, abs=0.025)
+        assert chances == pytest.approx(simulated, abs=2.5 / math.sqrt(draws))
+
+
+def test_chance_of_being_best(spark, data):
+    counts = exact(data, "SELECT test_id, variant_id, clicks, impressions FROM sound_snapshots", 2)
+    estimated = rows(inference.probability_best_variant(spark, data))
+    assert_chances_match_simulation(estimated, counts, draws=10_000)
+
+
+def test_chance_of_being_best_at_the_extremes(spark):
+    huge = 4 * 10**12
+    tests = {
+        "alone": [(0, 0)],
+        "unseen against certain": [(0, 0), (huge // 2, huge), (huge // 2 + 10**6, huge)],
+        "never clicked": [(0, huge), (0, huge // 2), (1, 3 * huge)],
+        "always clicked": [(10**9, 10**9), (2 * 10**9 - 1, 2 * 10**9), (3, 3)],
+        "every scale": [(10**n, 10 ** (n + 1)) for n in range(12)],
+        "a crowd of long tails": [(0, 100)] * 150 + [(55_000, 10**6)],
+    }
+    counts = {(name, n): pair for name, pairs in tests.items() for n, pair in enumerate(pairs)}
+    schema = "test_id string, variant_id bigint, clicks bigint, impressions bigint"
+    snapshots = frame(spark, schema, (key + pair for key, pair in counts.items()))
+    assert_chances_match_simulation(rows(chance_of_being_best(snapshots)), counts, draws=100_000)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,8 @@ def test_ingested_snapshots_keep_old_ids_and_get_unused_ones(spark, awkward_data
     highest_old = tables.snapshots(spark, awkward_data).agg(F.max("id")).first()[0]
     old_ids_only = snapshots.withColumn("id", F.when(F.col("id") <= highest_old, F.col("id")))
     assert_matches_sql(old_ids_only, state_sql.SNAPSHOTS_WITHOUT_NEW_IDS, awkward_data)
+
+
+def test_every_query_is_documented():
+    listing = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
