@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgauge.jobs import clicklog
 from clickgauge.operators.clicklog.quality import quality_profile
-from clickgauge.plans.scratch import scratch_path, scratch_store
+from clickgauge.plans.scratch import scratch_store
 from clickgauge.sources import replay, tables
 from clickgauge.sources.exports import Exports, read_text
-from clickgauge.sources.store import Table
+from clickgauge.sources.store import Store
+from clickgauge.workspace import staging_folder
 
 
 def csv_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event table that the export files load into."""
-    store = scratch_store(spark)
-    clicklog.load_events(store, _export_files(spark, data_dir))
-    return store.read(clicklog.EVENTS)
+    return _run_on_files(spark, data_dir, clicklog.load_events).read(clicklog.EVENTS)
 
 
 def csv_teaser_ctr_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, impressions and rate of each teaser in 2022, from the export files."""
-    return _report(spark, data_dir, clicklog.TEASER_REPORT)
+    return _run_on_files(spark, data_dir, clicklog.publish_reports).read(clicklog.TEASER_REPORT)
 
 
 def csv_top_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each teaser's two most-clicking countries in 2022 and their gap, from the export files."""
-    return _report(spark, data_dir, clicklog.COUNTRY_REPORT)
+    return _run_on_files(spark, data_dir, clicklog.publish_reports).read(clicklog.COUNTRY_REPORT)
 
 
 def event_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +50,11 @@ def daily_counts_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> Da
     return store.read(clicklog.DAILY_COUNTS)
 
 
-def _export_files(spark: SparkSession, data_dir: str) -> Exports:
-    folder = scratch_path(spark, "exports")
-    replay.write_exports(tables.export_lines(spark, data_dir), folder)
-    return Exports.from_text(read_text(spark, folder))
-
-
-def _report(spark: SparkSession, data_dir: str, report: Table) -> DataFrame:
+def _run_on_files(
+    spark: SparkSession, data_dir: str, job: Callable[[Store, Exports], object]
+) -> Store:
     store = scratch_store(spark)
-    clicklog.publish_reports(store, _export_files(spark, data_dir))
-    return store.read(report)
+    with staging_folder(spark) as folder:
+        replay.write_exports(tables.export_lines(spark, data_dir), f"{folder}/exports")
+        job(store, Exports.from_text(read_text(spark, f"{folder}/exports")))
+    return store

@@ -16,9 +16,8 @@ from clickgauge.models import (
     shrinkage,
     traffic,
 )
-from clickgauge.plans.scratch import scratch_path
 from clickgauge.sources.tables import messages, user_events
-from clickgauge.workspace import write_through
+from clickgauge.workspace import scratch_folder, write_through
 
 
 def smoothed_teaser_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def click_probability_model(
 ) -> DataFrame:
     """The click probability of impressions from ``cutoff`` on, by a model of the earlier ones."""
     examples = write_through(clicks.click_examples(user_events(spark, data_dir)))
-    model_path = scratch_path(spark, "model")
+    model_path = f"{scratch_folder(spark, 'model')}/clicks"
     clicks.train(examples, cutoff, model_path)
     return clicks.score(examples.where(F.col("event_time") >= F.lit(cutoff)), model_path)
 

@@ -12,7 +12,7 @@ from clickgauge.sources.replay import DELIVERY, Inbox, in_order
 from clickgauge.sources.store import Store, Version
 from clickgauge.sources.tables import stream_parquet
 from clickgauge.streaming.sink import Sink
-from clickgauge.workspace import scratch_folder
+from clickgauge.workspace import scratch_folder, staging_folder
 
 DELIVERIES = 3
 
@@ -26,11 +26,6 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that does not exist yet, for one writer to create."""
-    return f"{scratch_folder(spark, label)}/data"
-
-
 def replay_stream(
     rows: DataFrame,
     write: Callable[[DataFrame, str, str], None],
@@ -42,15 +37,16 @@ def replay_stream(
     The job is stopped after each delivery and resumes from its checkpoint with the next.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stream")
-    inbox = Inbox(spark, folder)
-    write(rows, inbox.waiting, DELIVERY)
-    partitions = _state_partitions(spark, inbox.waiting_bytes())
-    sink = Sink(f"{folder}/target", f"{folder}/checkpoint", state_partitions=partitions)
-    stream = read(spark, inbox.path)
-    for _ in inbox.deliveries():
-        job(stream, sink).awaitTermination()
-    return Store(spark, sink.target).latest()
+    target, checkpoint = scratch_folder(spark, "store"), scratch_folder(spark, "progress")
+    with staging_folder(spark) as folder:
+        inbox = Inbox(spark, folder)
+        write(rows, inbox.waiting, DELIVERY)
+        partitions = _state_partitions(spark, inbox.waiting_bytes())
+        sink = Sink(target, checkpoint, state_partitions=partitions)
+        stream = read(spark, inbox.path)
+        for _ in inbox.deliveries():
+            job(stream, sink).awaitTermination()
+    return Store(spark, target).latest()
 
 
 def replay_table(rows: DataFrame, position: Column, job: StreamJob) -> Version:

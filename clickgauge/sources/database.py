@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -91,7 +91,10 @@ def _relations(dialect: Dialect) -> tuple[_Relation, _Relation]:
 
 
 class StateDatabase:
-    """A database that holds results and snapshots. ``properties`` carry user and password."""
+    """A database that holds results and snapshots.
+
+    ``properties`` carry user and password. Tables are read and written over ``connections``.
+    """
 
     def __init__(
         self,
@@ -126,14 +129,13 @@ class StateDatabase:
 
         Existing rows keep their id and the time of their first write.
         """
-        with ExitStack() as stack:
-            merges = [
-                _merge_sql(relation, stack.enter_context(self._staged(relation, rows)))
-                for relation, rows in ((self._results, results), (self._snapshots, snapshots))
-            ]
+        with self._stage(self._results) as first, self._stage(self._snapshots) as second:
+            self._fill(first, self._results, results)
+            self._fill(second, self._snapshots, snapshots)
             with self.transaction() as transaction:
-                for statement in merges:
-                    transaction.execute(statement)
+                for stage, relation in ((first, self._results), (second, self._snapshots)):
+                    _drop_repeated_rows(transaction, stage, relation.key)
+                    transaction.execute(_merge_sql(relation, stage))
 
     def highest_snapshot_id(self) -> int:
         """The greatest id in use; 0 without snapshots."""
@@ -164,23 +166,25 @@ class StateDatabase:
             connection.close()
 
     @contextmanager
-    def _staged(self, relation: _Relation, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds ``rows`` for the length of the block."""
+    def _stage(self, relation: _Relation) -> Iterator[str]:
+        """A new table with the relation's columns, which lasts for the length of the block."""
         name = f"stage_{uuid.uuid4().hex}"
         columns = [*_column_sql(relation), "row_no BIGINT GENERATED ALWAYS AS IDENTITY"]
         with self.transaction() as transaction:
             transaction.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
         try:
-            keyed = rows.withColumn("test_key", F.sha2("test_id", 256)).select(*relation.columns)
-            writer = keyed.write.option("numPartitions", self._connections)
-            writer.jdbc(self.url, name, "append", self._properties)
-            with self.transaction() as transaction:
-                _drop_repeated_rows(transaction, name, relation.key)
             yield name
         finally:
             with self.transaction() as transaction:
                 transaction.execute(f"DROP TABLE {name}")
 
+    def _fill(self, stage: str, relation: _Relation, rows: DataFrame) -> None:
+        keyed = rows.withColumn("test_key", F.sha2("test_id", 256)).select(*relation.columns)
+        # The writer's own limit on connections would coalesce, and throttle the work before it.
+        keyed.repartition(self._connections, *relation.key).write.jdbc(
+            self.url, stage, "append", self._properties
+        )
+
     def _read(self, relation: _Relation) -> DataFrame:
         """Read in parallel, by ranges of an indexed column."""
         column = relation.split_by

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +73,15 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return location
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Like :meth:`make_temporary`, but the new folder goes away at the end of the block."""
+        own_folder = self.make_temporary(label)
+        try:
+            yield own_folder
+        finally:
+            self._fs.delete(self._make_path(own_folder), True)
+
     def _entry(self, name: str):
         return self._make_path(self.path(name))
 

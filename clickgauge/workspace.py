@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary(label)
 
 
+def staging_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared folder that lasts for the length of a block."""
+    return Folder(spark, shared_folder(spark)).temporary("staging")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage with a reliable checkpoint."""
     context = rows.sparkSession.sparkContext
@@ -62,7 +68,11 @@ def write_through(rows: DataFrame) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at the same time. If any fails, raise once all have ended."""
+    """Run independent Spark actions at the same time. If any fails, raise once all have ended.
+
+    A frame that several actions use must be cached, checkpointed or written. The optimizer
+    evaluates some expressions while it plans, and those are not safe to share between threads.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
