@@ -12,9 +12,12 @@ _TIME = (
     r"^(?!0000)\d{4}-\d\d-\d\d"
     r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
+_PLAIN_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 # One field and its closing ';'. Possessive repeats keep long fields off the regex stack.
 _FIELD = r'((?:"(?:[^"]++|"")*+")?[^;]*+);'
+# A line whose quotes enclose no ';', so that a plain split will do.
+_HARMLESS_QUOTES = r'^(?:[^"]*+"[^";]*+")*+[^"]*+\z'
 
 
 def read_id(text: Column) -> Column:
@@ -28,13 +31,12 @@ def read_time(text: Column) -> Column:
     A plain cast would also accept ``2022`` and ``2022-1-5``, would refuse an offset after
     ``HH:mm``, and would fall back on the session's time zone.
     """
-    length = F.length(text)
+    length = F.octet_length(text)
     sign = F.substring(text, -6, 1)
-    has_offset = (length > 16) & sign.isin("+", "-")
+    has_offset = (length > _PLAIN_TIME_LENGTH) & sign.isin("+", "-")
     local_length = length - F.when(has_offset, 6).when(text.endswith("Z"), 1).otherwise(0)
-    as_utc = F.concat(
-        F.left(text, local_length), F.substr(F.lit(" 00:00:00"), local_length - 9), F.lit("Z")
-    )
+    padded = F.concat(F.left(text, local_length), F.substr(F.lit(" 00:00:00"), local_length - 9))
+    as_utc = F.concat(F.when(length == _PLAIN_TIME_LENGTH, text).otherwise(padded), F.lit("Z"))
     hours, minutes = (F.concat(sign, F.substring(text, at, 2)).cast("bigint") for at in (-5, -2))
     offset = F.when(has_offset, (hours * 60 + minutes) * 60_000_000).otherwise(0)
     instant = F.timestamp_micros(F.unix_micros(as_utc.try_cast("timestamp")) - offset)
@@ -47,7 +49,8 @@ def split_fields(line: Column) -> Column:
     Unlike ``from_csv`` this tells an empty field from one that a short line lacks.
     """
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ";"))
+    needs_care = line.contains('"') & ~line.rlike(_HARMLESS_QUOTES)
+    return F.when(needs_care, quote_aware).otherwise(F.split(line, ";"))
 
 
 def unquote(field: Column) -> Column:

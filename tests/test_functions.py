@@ -88,7 +88,7 @@ def test_fields_survive_a_round_trip(spark, records):
         csv.writer(buffer, delimiter=";", lineterminator="").writerow(fields)
         return buffer.getvalue()
 
-    records = [*records, ['";' * 50_000, ""]]
+    records = [*records, ['";' * 50_000, ""], ['"' * 50_000, ""]]
     fields = apply(
         spark,
         "a string",
