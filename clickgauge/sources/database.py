@@ -169,7 +169,7 @@ class StateDatabase:
     def _stage(self, relation: _Relation) -> Iterator[str]:
         """A new table with the relation's columns, which lasts for the length of the block."""
         name = f"stage_{uuid.uuid4().hex}"
-        columns = [*_column_sql(relation), "row_no BIGINT GENERATED ALWAYS AS IDENTITY"]
+        columns = [*_column_sql(relation), "row_tag CHAR(36) NOT NULL"]
         with self.transaction() as transaction:
             transaction.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
         try:
@@ -181,9 +181,10 @@ class StateDatabase:
     def _fill(self, stage: str, relation: _Relation, rows: DataFrame) -> None:
         keyed = rows.withColumn("test_key", F.sha2("test_id", 256)).select(*relation.columns)
         # The writer's own limit on connections would coalesce, and throttle the work before it.
-        keyed.repartition(self._connections, *relation.key).write.jdbc(
-            self.url, stage, "append", self._properties
-        )
+        dealt = keyed.repartition(self._connections, *relation.key)
+        # Unlike Spark's seeded uuid(), this differs between two attempts at the same task.
+        row_tag = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+        dealt.withColumn("row_tag", row_tag).write.jdbc(self.url, stage, "append", self._properties)
 
     def _read(self, relation: _Relation) -> DataFrame:
         """Read in parallel, by ranges of an indexed column."""
@@ -297,9 +298,11 @@ def _merge_sql(relation: _Relation, stage: str) -> str:
 
 def _drop_repeated_rows(transaction: Transaction, stage: str, key: Sequence[str]) -> None:
     """A task that is run again after it committed has staged its rows twice."""
-    per_key = f"FROM {stage} GROUP BY {', '.join(key)}"
-    if transaction.first_row(f"SELECT COUNT(*) {per_key} HAVING COUNT(*) > 1"):
+    columns = ", ".join(key)
+    if transaction.first_row(f"SELECT 1 FROM {stage} GROUP BY {columns} HAVING COUNT(*) > 1"):
+        same_key = " AND ".join(f"other.{name} = {stage}.{name}" for name in key)
+        transaction.execute(f"CREATE INDEX {stage}_keys ON {stage} ({columns}, row_tag)")
         transaction.execute(
-            f"DELETE FROM {stage} WHERE row_no IN "
-            f"(SELECT row_no FROM {stage} EXCEPT SELECT MIN(row_no) {per_key})"
+            f"DELETE FROM {stage} "
+            f"WHERE row_tag > (SELECT MIN(row_tag) FROM {stage} other WHERE {same_key})"
         )
