@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,19 @@ from clickgauge.workspace import write_through
 _EDGES_WITHOUT_HUBS = 100_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, choose_heads: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """Each linked ``node`` with its ``component``, named by its lowest node, and its ``size``.
 
     ``edges`` has two columns of distinct node ids. In each pass every node joins its neighbour, or
     itself, with the lowest hash. That shrinks any graph by a constant share, long chains included,
     so the passes are logarithmic in number and ever cheaper.
+
+    ``choose_heads`` may look further than the neighbours. Given the edges in both directions and
+    the number of the pass, it names a ``head`` for each ``node``, from the node's own component.
     """
+    choose_heads = choose_heads or _choose_heads
     edges = write_through(edges.toDF("node", "other"))
     remaining = edges.count()
     known_hot = NO_HOT_KEYS if remaining < _EDGES_WITHOUT_HUBS else None
@@ -27,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both_ways = edges.union(edges.select("other", "node"))
         may_have_hubs = remaining >= _EDGES_WITHOUT_HUBS
         hubs = find_hot_keys(both_ways, ["node"]) if may_have_hubs else NO_HOT_KEYS
-        steps.append(write_through(_choose_heads(both_ways, seed=len(steps))))
+        steps.append(write_through(choose_heads(both_ways, len(steps))))
         edges = write_through(_contract(edges, steps[-1], hubs))
         remaining = edges.count()
 
