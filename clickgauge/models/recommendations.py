@@ -7,14 +7,17 @@ of the day of their last click. The teasers with most clickers overall fill any
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.functions.times import utc_day
 from clickgauge.operators.clicklog.attribution import MOMENT, PAIR
 from clickgauge.operators.clicklog.counts import is_click
-from clickgauge.operators.frames import array_literal, top_per_group, with_known
+from clickgauge.operators.frames import top_per_group, with_known
 from clickgauge.operators.skew import (
+    HotKeys,
     Running,
     explode_range,
     join_per_key,
@@ -25,8 +28,6 @@ from clickgauge.operators.skew import (
 from clickgauge.workspace import materialize
 
 HORIZON_DAYS = 28
-# Favourites kept per day and overall. Readers who know nearly all of them get the full ranking.
-SHORTLIST = 200
 
 
 def first_clicks(events: DataFrame) -> DataFrame:
@@ -47,37 +48,36 @@ def first_clicks(events: DataFrame) -> DataFrame:
     return materialize(marked.select(*MOMENT, held_out.alias("held_out")))
 
 
-def recommend(
-    training: DataFrame, readers: DataFrame, slots: int = 10, shortlist: int = SHORTLIST
-) -> DataFrame:
+def recommend(training: DataFrame, readers: DataFrame, slots: int = 10) -> DataFrame:
     """For each of ``readers``, the best teasers of ``training`` that they have not clicked."""
     profiles = materialize(
         training.groupBy("user_id")
         .agg(utc_day(F.max("event_time")).alias("day"), (F.count("*") + slots).alias("depth"))
         .join(readers, "user_id", "left_semi")
     )
-    popularity = training.groupBy("teaser_id").agg(F.count("*").alias("clickers"))
-    top = popularity.orderBy(F.desc("clickers"), "teaser_id").limit(shortlist)
-    popular = array_literal([row.teaser_id for row in top.collect()], "bigint")
-
-    # Among `depth` distinct teasers at least `slots` are new to the reader.
-    timely = join_per_key(profiles, _daily_favourites(training, shortlist), ["day"], ["user_id"])
-    lists = (F.slice(teasers, 1, F.col("depth").cast("int")) for teasers in ("favourites", popular))
-    in_turn = F.posexplode(F.array_union(*lists)).alias("place", "teaser_id")
-    offers = timely.select("user_id", in_turn)
-    well_read = profiles.where(F.col("depth") > shortlist)
-    if not well_read.isEmpty():
-        offers = offers.unionByName(_beyond_shortlist(well_read, popularity, shortlist))
-        offers = offers.groupBy(*PAIR).agg(F.min("place").alias("place"))
+    popularity = materialize(training.groupBy("teaser_id").agg(F.count("*").alias("score")))
+    rankings = (
+        (["day", "place"], _ranked(materialize(_daily_scores(training)), ["day"])),
+        (["place"], _ranked(popularity, [], whole_table(popularity.count()))),
+    )
+    # Among the first `depth` teasers of a ranking at least `slots` are new to the reader.
+    wanted = materialize(explode_range(profiles, F.lit(0), F.col("depth") - 1, "place"))
+    timely, popular = (
+        join_per_key(wanted, ranking, keys, ["user_id"]).select(
+            *PAIR, F.struct(F.lit(turn).alias("turn"), "place").alias("priority")
+        )
+        for turn, (keys, ranking) in enumerate(rankings)
+    )
+    offers = timely.union(popular).groupBy(*PAIR).agg(F.min("priority").alias("priority"))
     unseen = offers.join(training, list(PAIR), "left_anti")
-    return top_per_group(unseen, ["user_id"], ["place"], slots, "slot").select(
+    return top_per_group(unseen, ["user_id"], ["priority"], slots, "slot").select(
         "user_id", "slot", "teaser_id"
     )
 
 
-def _daily_favourites(training: DataFrame, shortlist: int) -> DataFrame:
-    """Per day, the teasers most clicked from then on; a click n days later counts 1 / (1 + n)."""
-    scores = (
+def _daily_scores(training: DataFrame) -> DataFrame:
+    """Per day, each teaser's clicks from then on; a click n days later counts 1 / (1 + n)."""
+    return (
         training.groupBy(utc_day("event_time").alias("clicked_on"), "teaser_id")
         .count()
         .withColumn("wait", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1))))
@@ -85,22 +85,10 @@ def _daily_favourites(training: DataFrame, shortlist: int) -> DataFrame:
         # Whole numbers add up alike in any order, which keeps ties stable.
         .agg(F.sum(F.col("count") * F.floor(1_000 / (1 + F.col("wait")))).alias("score"))
     )
-    best = top_per_group(scores, ["day"], [F.desc("score"), "teaser_id"], shortlist, "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "teaser_id")))["teaser_id"]
-    return best.groupBy("day").agg(in_order.alias("favourites"))
 
 
-def _beyond_shortlist(profiles: DataFrame, popularity: DataFrame, shortlist: int) -> DataFrame:
-    """Offers from further down the overall ranking, as far as each reader's ``depth``."""
-    popularity = materialize(popularity)
-    ranking = over_earlier_rows(
-        popularity,
-        [],
-        [-F.col("clickers"), F.col("teaser_id")],
-        {"ahead": Running(F.sum, F.lit(1))},
-        whole_table(popularity.count()),
-    )
-    wanted = explode_range(profiles, F.lit(shortlist), F.col("depth") - 1, "ahead")
-    return join_per_key(wanted, ranking, ["ahead"], ["user_id"]).select(
-        "user_id", (F.col("ahead") + shortlist).alias("place"), "teaser_id"
-    )
+def _ranked(scores: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """Each teaser's ``place`` by score within ``keys``, from 0 and however far down."""
+    order = [-F.col("score"), F.col("teaser_id")]
+    counted = over_earlier_rows(scores, keys, order, {"place": Running(F.sum, F.lit(1))}, hot)
+    return counted.select(*keys, "teaser_id", F.zeroifnull("place").alias("place"))

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.operators.clicklog.counts import clicks_and_impressions, event_counts
+from clickgauge.operators.frames import array_literal
 from clickgauge.workspace import materialize
 
-# Counts below this have a histogram bin of their own; larger ones share a bin 0.01% wide. That
-# bounds a histogram at 360,000 bins, whatever the number of teasers.
-_BINS_PER_LOG = 10_000
 # How clicks, non-clicks and impressions enter the likelihood: with which of (alpha, beta) they
 # are added up, and with which sign.
 _PARAMETERS = np.array([[1, 0], [0, 1], [1, 1]])
@@ -21,8 +19,28 @@ _SIGNS = np.array([1, 1, -1])
 # Limit on log(alpha) and log(beta), for data whose likelihood has no finite maximum.
 _LOG_LIMIT = 16.0
 _MAX_STEPS = 200
+# Newton's method doubles the right digits, so a step this small lands on the maximum.
+_LAST_STEP = 1e-6
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+# Log-gamma, less a constant, and its two derivatives: asymptotic series in t = 1 / (x + 10), and
+# for each of the ten steps back down to x, a term of the recurrence.
+_GAMMA_FUNCTIONS = (
+    ("(0.5 - 1/t) * ln(t) - 1/t + t/12 - pow(t, 3)/360 + pow(t, 5)/1260", "- ln(x + {})"),
+    (
+        "-ln(t) - t/2 - pow(t, 2)/12 + pow(t, 4)/120 - pow(t, 6)/252 + pow(t, 8)/240",
+        "- 1 / (x + {})",
+    ),
+    ("t + pow(t, 2)/2 + pow(t, 3)/6 - pow(t, 5)/30 + pow(t, 7)/42", "+ pow(x + {}, -2)"),
+)
+
+
+class _Likelihood(NamedTuple):
+    """The log-likelihood at log(alpha) and log(beta), with its derivatives in those."""
+
+    logs: np.ndarray
+    level: float
+    slope: np.ndarray
+    curvature: np.ndarray
 
 
 def smoothed_teaser_ctr(events: DataFrame) -> DataFrame:
@@ -39,59 +57,43 @@ def smoothed_teaser_ctr(events: DataFrame) -> DataFrame:
     )
 
 
-def fit_prior(counts: DataFrame, start: tuple[float, float] = (1.0, 1.0)) -> tuple[float, float]:
+def fit_prior(counts: DataFrame, start: tuple[float, float] = (2.0, 20.0)) -> tuple[float, float]:
     """The alpha and beta that maximise the beta-binomial likelihood of rows of counts.
 
-    The likelihood depends on three histograms only. One Spark pass builds them, and the two
-    parameters are then solved for without touching the data again.
+    The likelihood depends on three exact histograms only. Newton's method runs on the parameters'
+    logarithms, halving any step that goes downhill, and Spark sums over the histograms for each.
     """
     values = F.array("clicks", F.col("impressions") - F.col("clicks"), "impressions")
-    bins = (
-        counts.select(F.posexplode(values).alias("kind", "value"))
-        .groupBy("kind", F.floor(F.log1p("value") * _BINS_PER_LOG))
-        .agg(F.avg("value").alias("value"), F.count("*").alias("rows"))
-        .select("kind", "value", "rows")
-        .collect()
-    )
-    if not bins:
-        return start
-    kinds, means, rows = map(np.array, zip(*sorted(bins)))
-    alpha, beta = _maximise(_PARAMETERS[kinds], means, rows * _SIGNS[kinds], np.log(start))
-    return float(alpha), float(beta)
-
-
-def _maximise(uses: np.ndarray, values: np.ndarray, weights: np.ndarray, logs: np.ndarray):
-    """Newton's method on the parameters' logarithms, halving any step that goes downhill."""
-
-    def gain(function, at: np.ndarray) -> np.ndarray:
-        base = uses @ np.exp(at)
-        return weights * (function(base + values) - function(base))
-
+    listed = counts.select(F.posexplode(values).alias("kind", "value"))
+    histograms = materialize(listed.groupBy("kind", "value").count())
+    here = _likelihood(histograms, np.log(start))
     for _ in range(_MAX_STEPS):
-        scaled = uses * np.exp(logs)
-        slope = scaled.T @ gain(_digamma, logs)
-        curvature = scaled.T * gain(_trigamma, logs) @ scaled + np.diag(slope)
         # Taking the curvatures' absolute values points the step uphill everywhere.
-        sizes, axes = np.linalg.eigh(curvature)
-        step = axes @ (axes.T @ slope / np.maximum(np.abs(sizes), 1e-12))
-        step /= max(1.0, np.abs(step).max())
-        level = gain(_log_gamma, logs).sum()
-        while np.abs(step).max() > 1e-4 and gain(_log_gamma, logs + step).sum() < level:
-            step /= 2
-        previous, logs = logs, np.clip(logs + step, -_LOG_LIMIT, _LOG_LIMIT)
-        if np.abs(logs - previous).max() < 1e-11:
+        sizes, axes = np.linalg.eigh(here.curvature)
+        step = axes @ (axes.T @ here.slope / np.maximum(np.abs(sizes), 1e-12))
+        logs = np.clip(here.logs + step / max(1.0, np.abs(step).max()), -_LOG_LIMIT, _LOG_LIMIT)
+        if np.abs(logs - here.logs).max() < _LAST_STEP:
             break
-    return np.exp(logs)
-
-
-def _digamma(x: np.ndarray) -> np.ndarray:
-    """By the asymptotic series, ten steps of the recurrence further up."""
-    t = 1 / (x + 10)
-    series = -np.log(t) - t / 2 - t**2 / 12 + t**4 / 120 - t**6 / 252 + t**8 / 240
-    return series - sum(1 / (x + n) for n in range(10))
+        there = _likelihood(histograms, logs)
+        while np.abs(there.logs - here.logs).max() > 1e-4 and there.level < here.level:
+            there = _likelihood(histograms, (here.logs + there.logs) / 2)
+        here = there
+    alpha, beta = np.exp(logs)
+    return float(alpha), float(beta)
 
 
-def _trigamma(x: np.ndarray) -> np.ndarray:
-    t = 1 / (x + 10)
-    series = t + t**2 / 2 + t**3 / 6 - t**5 / 30 + t**7 / 42
-    return series + sum(1 / (x + n) ** 2 for n in range(10))
+def _likelihood(histograms: DataFrame, logs: np.ndarray) -> _Likelihood:
+    scaled = _PARAMETERS * np.exp(logs)
+    base, rows = F.get(array_literal(scaled.sum(axis=1).tolist(), "double"), "kind"), F.col("count")
+    ends = F.array(F.struct(base + F.col("value"), rows * 1), F.struct(base, rows * -1))
+    sums = (
+        F.expr(f"sum(weight * ({series} {' '.join(map(term.format, range(10)))}))")
+        for series, term in _GAMMA_FUNCTIONS
+    )
+    terms = histograms.select("kind", F.inline(ends).alias("x", "weight"))
+    by_kind = terms.selectExpr("*", "1 / (x + 10) AS t").groupBy("kind").agg(*sums)
+    gains = np.zeros((len(_GAMMA_FUNCTIONS), len(_SIGNS)))
+    for kind, *gain in by_kind.collect():
+        gains[:, kind] = np.multiply(gain, _SIGNS[kind])
+    slope = scaled.T @ gains[1]
+    return _Likelihood(logs, gains[0].sum(), slope, scaled.T * gains[2] @ scaled + np.diag(slope))

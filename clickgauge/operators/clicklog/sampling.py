@@ -21,10 +21,11 @@ from clickgauge.operators.skew import lane_count
 
 DEFAULT_SEED = 42
 
-_RESAMPLES_PER_TASK = 32
-# Poisson draws with a mean up to this are looked up in a table of this many quantiles.
-_TABLED_MEANS = 16
-_TABLED_QUANTILES = 1024
+_RESAMPLES_PER_TASK = 128
+# Interchangeable readers share one draw, this many at most.
+_READERS_PER_DRAW = 16
+# No draw from a 53-bit random number can come out higher than this.
+_HIGHEST_DRAW = 63
 
 
 def sampled_country_ctr(
@@ -42,27 +43,33 @@ def sampled_country_ctr(
 
 
 def bootstrap_intervals(
-    events: DataFrame, resamples: int = 200, seed: int = DEFAULT_SEED
+    events: DataFrame, resamples: int = 2000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A 95% interval of each teaser's rate from resampling whole readers.
 
     This is the Poisson bootstrap: a reader enters each resample a Poisson(1) number of times.
-    Readers with equal counts are interchangeable, so m of them need just one Poisson(m) draw, and
-    the work follows the number of distinct counts rather than of readers.
+    Readers with equal counts are interchangeable, so m of them need just one Poisson(m) draw.
+    Where one reader dominates a teaser, a few hundred resamples leave its limits too uncertain.
     """
     kind = ("teaser_id", "clicks", "impressions")
     kinds = reader_counts(events).groupBy(*kind).agg(F.count("*").alias("users"))
+    first_reader = F.sequence(F.lit(0), F.col("users") - 1, F.lit(_READERS_PER_DRAW))
+    teams = kinds.withColumn("first", F.explode(first_reader)).withColumn(
+        "users", F.least(F.col("users") - F.col("first"), F.lit(_READERS_PER_DRAW))
+    )
     # Resample 0 is the data as it is.
     observed = F.col("resample") == 0
-    drawn = _poisson(F.col("users"), seed, F.xxhash64(*kind, "resample"))
     # A task takes some of a teaser's resamples and finishes them without a further shuffle.
     blocks = F.sequence(F.lit(0), F.lit(resamples), F.lit(_RESAMPLES_PER_TASK))
     block_end = F.least(F.col("block") + (_RESAMPLES_PER_TASK - 1), F.lit(resamples))
-    rates = (
-        kinds.withColumn("block", F.explode(blocks))
+    dealt = (
+        teams.withColumn("block", F.explode(blocks))
         .repartition(lane_count(events), "teaser_id", "block")
         .withColumn("resample", F.explode(F.sequence("block", block_end)))
-        .withColumn("weight", F.when(observed, F.col("users")).otherwise(drawn))
+    )
+    rates = (
+        with_poisson_draw(dealt, "users", _uniform(seed, F.xxhash64(*kind, "first", "resample")))
+        .withColumn("weight", F.when(observed, F.col("users")).otherwise(F.col("drawn")))
         .groupBy("teaser_id", "block", "resample")
         .agg(
             F.sum("weight").alias("users"),
@@ -83,6 +90,22 @@ def bootstrap_intervals(
     )
 
 
+def with_poisson_draw(rows: DataFrame, mean: str, uniform: Column) -> DataFrame:
+    """Add ``drawn``, the exact Poisson quantile of ``uniform`` for a whole mean from 1 to 16.
+
+    It is found bit by bit, in a binary search of the distribution function.
+    """
+    means = np.arange(1, _READERS_PER_DRAW + 1)[:, None]
+    chances = np.hstack([np.exp(-means), means / np.arange(1, _HIGHEST_DRAW)]).cumprod(axis=1)
+    at_most = array_literal(chances.cumsum(axis=1).ravel().tolist(), "double")
+    start = (F.col(mean).cast("int") - 1) * _HIGHEST_DRAW
+    rows = rows.withColumns({"level": uniform, "drawn": start})
+    for bit in reversed(range(_HIGHEST_DRAW.bit_length())):
+        passed = F.get(at_most, F.col("drawn") + (2**bit - 1)) <= F.col("level")
+        rows = rows.withColumn("drawn", F.col("drawn") + passed.cast("int") * 2**bit)
+    return rows.withColumn("drawn", F.col("drawn") - start).drop("level")
+
+
 def _quantile(ordered: Column, level: float) -> Column:
     return F.get(ordered, F.rint(level * (F.size(ordered) - 1)).cast("int"))
 
@@ -90,23 +113,3 @@ def _quantile(ordered: Column, level: float) -> Column:
 def _uniform(seed: int, identity: Column) -> Column:
     """A number from 0 up to 1 that the seed and ``identity`` determine."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53
-
-
-def _poisson(mean: Column, seed: int, identity: Column) -> Column:
-    """A Poisson draw for a whole positive mean; large means use the normal approximation."""
-    draw, angle = _uniform(seed, identity), _uniform(~seed, identity) * 2 * np.pi
-    position = (mean - 1) * _TABLED_QUANTILES + F.floor(draw * _TABLED_QUANTILES)
-    tabled = F.get(array_literal(_poisson_quantiles(), "bigint"), position.cast("int"))
-    normal = F.sqrt(-2 * F.log1p(-draw)) * F.cos(angle)
-    approximate = F.greatest(F.floor(mean + 0.5 + F.sqrt(mean) * normal), F.lit(0))
-    return F.when(mean <= _TABLED_MEANS, tabled).otherwise(approximate)
-
-
-def _poisson_quantiles() -> list[int]:
-    """Evenly spaced quantiles of Poisson(1), then of Poisson(2), and so on."""
-    levels = (np.arange(_TABLED_QUANTILES) + 0.5) / _TABLED_QUANTILES
-    quantiles = []
-    for mean in range(1, _TABLED_MEANS + 1):
-        chances = np.cumprod([np.exp(-mean), *(mean / np.arange(1, 4 * _TABLED_MEANS))])
-        quantiles += np.searchsorted(np.cumsum(chances), levels).tolist()
-    return quantiles

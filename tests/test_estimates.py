@@ -8,12 +8,14 @@ from itertools import combinations, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from clickgauge.operators.clicklog.sampling import bootstrap_intervals, with_poisson_draw
 from clickgauge.operators.experiments.posterior import chance_of_being_best
 from clickgauge.plans import estimates, inference
 from clickgauge.plans.inputs_sql import COUNTS, EVENTS, STATE
 from clickgauge.session import overridden
-from tests.builders import frame
+from tests.builders import events, frame, traffic
 from tests.comparing import connect, rows
 
 MONTH = "date_trunc('month', event_time)::DATE"
@@ -133,6 +135,33 @@ def test_bootstrap_intervals_are_near_the_normal_ones(spark, large_data):
     assert sum(misses) <= math.ceil(0.05 * len(misses))
 
 
+def test_bootstrap_intervals_stay_near_them_with_a_dominant_reader(spark):
+    random, log, errors = np.random.default_rng(1), [], {}
+    for teaser in range(100):
+        impressions = np.append(1 + random.poisson(1, 200), 200)
+        clicks = random.binomial(impressions, np.append(np.full(200, 0.2), random.uniform(0, 0.4)))
+        ctr = clicks.sum() / impressions.sum()
+        errors[teaser] = np.linalg.norm(clicks - ctr * impressions) / impressions.sum()
+        for user, counts in enumerate(zip(clicks, impressions)):
+            log += traffic(*counts, user=user, teaser=teaser)
+    misses = [
+        max(abs((ctr - low) / errors[teaser] - 1.96), abs((high - ctr) / errors[teaser] - 1.96)) > 1
+        for teaser, _, ctr, low, high in rows(bootstrap_intervals(events(spark, log)))
+    ]
+    assert len(misses) == 100 and sum(misses) <= 5
+
+
+@pytest.mark.parametrize("mean", [1, 7, 16])
+def test_poisson_draws_are_exact_into_the_tails(spark, mean):
+    size = 1_000_000
+    levels = spark.range(size).withColumn("mean", F.lit(mean))
+    drawn = with_poisson_draw(levels, "mean", (F.col("id") + 0.5) / size)
+    counts = dict(drawn.groupBy("drawn").count().collect())
+    for value in range(64):
+        expected = size * math.exp(-mean) * mean**value / math.factorial(value)
+        assert abs(counts.get(value, 0) - expected) <= 1
+
+
 def test_bootstrap_against_plain_resampling_where_one_reader_dominates(spark, awkward_data):
     readers = exact(
         awkward_data,

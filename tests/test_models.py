@@ -28,6 +28,10 @@ def log_loss(outcomes, probabilities) -> float:
     return -np.mean(np.log(np.where(outcomes, probabilities, 1 - np.asarray(probabilities))))
 
 
+def harmonic(base: float, lengths) -> float:
+    return math.fsum((1 / (base + np.arange(length))).sum() for length in lengths)
+
+
 def test_prior_maximises_the_likelihood_from_any_start(spark, large_data):
     smoothed = predictions.smoothed_teaser_ctr(spark, large_data)
     sql = f"""WITH {EVENTS} SELECT teaser_id, {COUNTS} FROM log WHERE teaser_id IS NOT NULL
@@ -37,9 +41,6 @@ def test_prior_maximises_the_likelihood_from_any_start(spark, large_data):
     _, c, n, alpha, beta, smoothed_ctr = teasers[0]
     assert smoothed_ctr == pytest.approx((c + alpha) / (n + alpha + beta))
 
-    def harmonic(base: float, lengths) -> float:
-        return math.fsum((1 / (base + np.arange(length))).sum() for length in lengths)
-
     # Both partial derivatives vanish where these sums agree.
     both = harmonic(alpha + beta, (row[2] for row in teasers))
     assert harmonic(alpha, (row[1] for row in teasers)) == pytest.approx(both, rel=1e-9)
@@ -48,6 +49,16 @@ def test_prior_maximises_the_likelihood_from_any_start(spark, large_data):
         assert shrinkage.fit_prior(smoothed, start) == pytest.approx((alpha, beta), rel=1e-8)
 
 
+def test_the_prior_tells_large_counts_apart(spark):
+    random = np.random.default_rng(0)
+    views = random.integers(1_000_000, 1_000_050, 40)
+    counts = np.stack([random.binomial(views, random.beta(3, 30, len(views))), views], axis=1)
+    alpha, beta = shrinkage.fit_prior(spark.createDataFrame(counts, ["clicks", "impressions"]))
+    both = harmonic(alpha + beta, views)
+    assert harmonic(alpha, counts[:, 0]) == pytest.approx(both, rel=1e-11)
+    assert harmonic(beta, views - counts[:, 0]) == pytest.approx(both, rel=1e-11)
+
+
 def assert_adjusted(spark, data: str, **options) -> None:
     cells = table(
         data,
@@ -152,10 +163,21 @@ def test_recommendations_beat_popularity(spark, large_data):
 def test_well_read_readers_get_full_lists(spark, awkward_data, exact_hot_keys):
     pairs = recommendations.first_clicks(user_events(spark, awkward_data))
     training, readers = pairs.where("NOT held_out"), pairs.where("held_out")
-    suggestions = recommendations.recommend(training, readers, shortlist=12)
+    suggestions = recommendations.recommend(training, readers)
     assert_full_and_new(suggestions, *reading_histories(awkward_data))
 
 
+def test_a_reader_who_knows_the_days_favourites_gets_the_next_ones(spark):
+    def clicked(teasers, users, day=0):
+        return [event("click", at(days=day), user, teaser) for teaser in teasers for user in users]
+
+    known, next_best = clicked(range(250), [1, 2, 3]), clicked(range(500, 520), [2])
+    popular_long_ago = clicked(range(300, 320), range(10, 20), day=-100)
+    training = events(spark, known + next_best + popular_long_ago)
+    suggestions = recommendations.recommend(training, training.where("user_id = 1"))
+    assert rows(suggestions, "slot", "teaser_id") == list(enumerate(range(500, 510), 1))
+
+
 def test_segments_are_tight(spark, large_data):
     segmented = predictions.user_segments(spark, large_data)
     sql = f"""WITH {EVENTS} SELECT user_id, ln(count(*)) AS log_events,
