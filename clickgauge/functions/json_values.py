@@ -17,6 +17,13 @@ _JSON_TYPES = """map(
     'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
     'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object')"""
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DEEPEST_CUT = 12
+
+# What Spark's parser refuses although it is JSON: a very long text, key, number or nesting.
+_LONGEST_TEXT = 16 * 2**20
+_BEYOND_LIMITS = r'"[^"]{50001,}+"\s*:|[\[:,]\s*+-?[0-9.]{1001}|\[{999}'
+
 
 def strict_json(text: Column, shape: str = "variant") -> Column:
     """Read text that is exactly one JSON value as the SQL type ``shape``; else null.
@@ -36,6 +43,25 @@ def strict_json(text: Column, shape: str = "variant") -> Column:
     )
 
 
+def beyond_parser_limits(text: Column) -> Column:
+    """Whether a text that could not be parsed may just be too large in some way."""
+    return (F.octet_length(text) > _LONGEST_TEXT) | text.rlike(_BEYOND_LIMITS)
+
+
+def entry_texts(document: Column, key: str) -> Column:
+    """The entries of the list under ``key`` of a valid JSON object, each exactly as written.
+
+    The result ends before an entry that is nested more than twelve levels deep.
+    """
+    nested = "(?!)"
+    for _ in range(_DEEPEST_CUT):
+        nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    value = rf"(?:{_STRING}|{nested}|[-+.\w]++)"
+    other_members = rf'(?:(?!"{key}"){_STRING}\s*+:\s*+{value}\s*+,\s*+)*+'
+    opening = rf'\A\s*+\{{\s*+{other_members}"{key}"\s*+:\s*+\['
+    return F.regexp_extract_all(document, F.lit(rf"\G(?:{opening}|\s*+,)\s*+({value})"), 1)
+
+
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
     return F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(value), 1, 3))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD
-from clickgauge.jobs.ingest import OUTCOMES, QUARANTINE, RECORD
+from clickgauge.jobs.ingest import QUARANTINE, RECORD
 from clickgauge.operators.feed import envelopes, evaluation
 from clickgauge.operators.frames import cached
 from clickgauge.sources.store import Commit, Store, Table
@@ -21,7 +21,7 @@ ACCEPTED = Table(
     "winner_variant bigint, winner_ctr double",
 )
 REJECTED = Table("rejected", QUARANTINE.schema)
-RECORD_OUTCOMES = Table("record_outcomes", OUTCOMES.schema)
+RECORD_OUTCOMES = Table("record_outcomes", f"{RECORD}, status string, test_id string, error string")
 RESPONSES = Table(
     "responses",
     "seq bigint, request_id string, processed bigint, errors bigint, status_code int, body string",
@@ -30,7 +30,7 @@ RESPONSES = Table(
 
 def archive_records(store: Store, notifications: DataFrame) -> None:
     """Publish every record on its own, unparsed, and set the unreadable envelopes aside."""
-    needed = envelopes.unpack(notifications).drop("record")
+    needed = envelopes.unpack(notifications).drop("record_text", "enclosing_text")
     with cached(needed) as unpacked, store.commit() as commit:
         commit.replace(RECORDS, unpacked.where(envelopes.is_record()))
         commit.replace(UNREADABLE, unpacked.where(envelopes.is_unreadable()))
