@@ -12,9 +12,11 @@ from clickgauge.functions.times import DAY, HOUR, time_cell, utc_hour_of_day
 from clickgauge.models.classifier import Classifier
 from clickgauge.operators.clicklog.attribution import MOMENT, label_impressions
 from clickgauge.operators.clicklog.counts import clicks_and_impressions, event_counts
-from clickgauge.operators.skew import find_hot_keys, join_per_key
+from clickgauge.operators.skew import HotKeys, find_hot_keys, join_per_key
 
 _DETAILS = ("device_type", "country")
+# How often the track record of a teaser and of a reader is brought up to date.
+_PERIODS = {"teaser": HOUR, "user": DAY}
 
 # A track record starts as if it held this many clicks and impressions.
 _PRIOR_CLICKS = 2
@@ -34,8 +36,14 @@ _CLASSIFIER = Classifier(
 def click_examples(events: DataFrame) -> DataFrame:
     """Distinct impressions with their outcome and the earlier record of their teaser and reader."""
     examples = label_impressions(events, _DETAILS)
-    for who, period in (("teaser", HOUR), ("user", DAY)):
-        examples = _with_track_record(examples, events, who, period)
+    keys = (
+        F.struct(F.col(f"{who}_id").alias("id"), time_cell("event_time", period).alias("period"))
+        for who, period in _PERIODS.items()
+    )
+    keyed = clicks_and_impressions(events, *MOMENT).select(F.inline(F.array(*keys)))
+    hot = find_hot_keys(keyed, keyed.columns)
+    for who, period in _PERIODS.items():
+        examples = _with_track_record(examples, events, who, period, hot)
     day_part = F.floor(utc_hour_of_day("event_time") / _HOURS_PER_DAY_PART)
     return examples.select(
         *MOMENT,
@@ -62,7 +70,7 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def _with_track_record(
-    examples: DataFrame, events: DataFrame, who: str, period: timedelta
+    examples: DataFrame, events: DataFrame, who: str, period: timedelta, hot: HotKeys
 ) -> DataFrame:
     """Add features from the periods before an example's own; the calendar bounds their number."""
     key, period_no = f"{who}_id", time_cell("event_time", period)
@@ -78,6 +86,5 @@ def _with_track_record(
         (F.rint(log_rate / _RATE_STEP) * _RATE_STEP).alias(f"{who}_rate"),
         F.rint(F.log1p(F.col("period") - F.min("period").over(timeline))).alias(f"{who}_age"),
     )
-    keys = [key, "period"]
-    placed, hot = examples.withColumn("period", period_no), find_hot_keys(counted, keys)
-    return join_per_key(placed, records, keys, MOMENT, hot=hot).drop("period")
+    keys, placed = [key, "period"], examples.withColumn("period", period_no)
+    return join_per_key(placed, records, keys, MOMENT, hot=hot.under(*keys)).drop("period")

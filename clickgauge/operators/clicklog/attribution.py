@@ -1,7 +1,8 @@
 """Matching clicks with impressions along the timeline of one reader and one teaser.
 
 These are as-of joins. Joining clicks to impressions would pair each of a crawler's clicks with
-each of its impressions, so both kinds are sorted into one timeline and walked once instead.
+each of its impressions, so both kinds are sorted into one timeline and walked once instead. A
+lookup of limited reach walks each few hours of a timeline on their own, which splits busy readers.
 """
 
 from __future__ import annotations
@@ -12,15 +13,24 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.functions.times import micros, micros_between, seconds_between
+from clickgauge.functions.times import micros, micros_between, seconds_between, time_cell
 from clickgauge.operators.clicklog.counts import clicks_and_impressions, is_click, is_impression
 from clickgauge.operators.frames import with_known
-from clickgauge.operators.skew import HotKeys, Running, explode_range, over_earlier_rows, per_key
+from clickgauge.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    Running,
+    explode_range,
+    over_earlier_rows,
+    per_key,
+)
 
 ATTRIBUTION_WINDOW = timedelta(minutes=30)
 PAIR = ("user_id", "teaser_id")
 MOMENT = (*PAIR, "event_time")
 
+# A cell of time is this many windows long, so one moment in this many is copied to the next.
+_WINDOWS_PER_CELL = 8
 _QUANTILES = (50, 90, 99)
 # Quantiles are off by at most one part in this many of a group's clicks.
 _QUANTILE_ACCURACY = 2_000
@@ -28,17 +38,14 @@ _QUANTILE_ACCURACY = 2_000
 
 def attribute_clicks(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
     """Every click with the latest impression at most ``window`` before it, if there is one."""
-    unmatchable = events.where(is_click()).where(" OR ".join(f"{n} IS NULL" for n in MOMENT))
-    shown_at = F.when(_within("shown_at", "event_time", window), F.col("shown_at"))
-    return (
-        _clicks_with_last_impression(events)
-        .unionByName(unmatchable.select(*MOMENT), allowMissingColumns=True)
-        .select(
-            *PAIR,
-            F.col("event_time").alias("click_time"),
-            shown_at.alias("impression_time"),
-            seconds_between(shown_at, "event_time").alias("delay_seconds"),
-        )
+    placeable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in MOMENT))
+    moments = clicks_and_impressions(events).where(is_click() | placeable)
+    matched = _nearest(moments.select(*MOMENT, is_click().alias("is_click")), window, ahead=False)
+    return explode_range(matched, F.lit(1), F.col("copies"), "copy").select(
+        *PAIR,
+        F.col("event_time").alias("click_time"),
+        F.col("nearest").alias("impression_time"),
+        seconds_between("nearest", "event_time").alias("delay_seconds"),
     )
 
 
@@ -49,13 +56,8 @@ def label_impressions(
 
     ``details`` are further columns of the impressions to keep.
     """
-    next_click = Running(F.min, F.when(F.col("is_click"), F.col("event_time")))
-    moments = _moments(events, details, is_impression())
-    timeline = _walk(moments, {"next_click": next_click}, backwards=True)
-    first_click = F.when(_within("event_time", "next_click", window), F.col("next_click"))
-    return timeline.where("NOT is_click").select(
-        *MOMENT, *details, first_click.alias("first_click_time")
-    )
+    matched = _nearest(_moments(events, details, is_impression()), window, ahead=True)
+    return matched.select(*MOMENT, *details, F.col("nearest").alias("first_click_time"))
 
 
 def ctr_by_exposure(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
@@ -92,7 +94,28 @@ def click_delay_quantiles(events: DataFrame) -> DataFrame:
     )
 
 
-def _clicks_with_last_impression(events: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+def _nearest(moments: DataFrame, window: timedelta, ahead: bool) -> DataFrame:
+    """Distinct impressions with the ``nearest`` click ``ahead``, or the other way round.
+
+    A moment that could answer one in the neighbouring cell of time is copied into that cell.
+    """
+    direction, sought = (-1, F.col("is_click")) if ahead else (1, ~F.col("is_click"))
+    length = window * _WINDOWS_PER_CELL
+    reached = F.timestamp_micros(F.unix_micros("event_time") + direction * micros(window))
+    own, other = time_cell("event_time", length), time_cell(reached, length)
+    cells = F.when(sought & (own != other), F.array(own, other)).otherwise(F.array(own))
+    timeline = over_earlier_rows(
+        _fold(moments).withColumn("cell", F.explode(cells)),
+        [*PAIR, "cell"],
+        _order(direction),
+        {"nearest": Running(F.min if ahead else F.max, F.when(sought, F.col("event_time")))},
+        NO_HOT_KEYS,
+    )
+    in_reach = F.abs(micros_between("nearest", "event_time")) <= micros(window)
+    return timeline.where(~sought).withColumn("nearest", F.when(in_reach, F.col("nearest")))
+
+
+def _clicks_with_last_impression(events: DataFrame, details: Sequence[str]) -> DataFrame:
     """Every click that has a place on a timeline, with its ``details`` and ``shown_at``."""
     moments = _moments(events, details, is_click())
     last_impression = {"shown_at": _latest(~F.col("is_click"))}
@@ -117,12 +140,13 @@ def _moments(events: DataFrame, details: Sequence[str] = (), of: Column | None =
     )
 
 
-def _walk(moments: DataFrame, measures: dict[str, Running], backwards: bool = False) -> DataFrame:
+def _walk(moments: DataFrame, measures: dict[str, Running]) -> DataFrame:
     """The distinct moments, with measures over those passed so far."""
-    order = _order(-1 if backwards else 1)
-    return per_key(
-        moments, PAIR, lambda part, hot: over_earlier_rows(_fold(part), PAIR, order, measures, hot)
-    )
+
+    def measure(part: DataFrame, hot: HotKeys) -> DataFrame:
+        return over_earlier_rows(_fold(part), PAIR, _order(), measures, hot)
+
+    return per_key(moments, PAIR, measure)
 
 
 def _order(direction: int = 1) -> list[Column]:

@@ -17,11 +17,11 @@ from clickgauge.operators.clicklog.counts import (
     counters,
     event_counts,
     in_year,
-    is_click,
     with_exact_ctr,
     with_report_ctr,
 )
 from clickgauge.operators.frames import sums, top_per_group, with_known
+from clickgauge.workspace import materialize
 
 DEFAULT_YEAR = 2022
 
@@ -89,9 +89,9 @@ def top_teasers_per_country(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-clicked teasers of each month and country, with their share of its clicks."""
     market = F.struct(utc_month("event_time").alias("event_month"), "country").alias("market")
     counted = clicks_and_impressions(events, "teaser_id", "event_time")
-    clicked = event_counts(counted, market, "teaser_id").where("clicks > 0")
+    clicked = materialize(event_counts(counted, market, "teaser_id").where("clicks > 0"))
     top = top_per_group(clicked, ["market"], _by_clicks("teaser_id"), k, "click_rank")
-    totals = counted.where(is_click()).groupBy(market).agg(F.count("*").alias("all_clicks"))
+    totals = clicked.groupBy("market").agg(F.sum("clicks").alias("all_clicks"))
     return with_report_ctr(top.join(totals, "market")).select(
         "market.*",
         "click_rank",

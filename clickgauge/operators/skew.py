@@ -92,11 +92,13 @@ def per_key(
     """Apply steps that work within each key, once to the ordinary keys and once to the hot ones.
 
     Ordinary rows are shuffled by key up front, after which groups and windows within a key need no
-    further shuffle. Hot rows stay where they are, and ``steps`` is told to spread them.
+    further shuffle. Hot rows are written aside once, and ``steps`` is told to spread them.
     """
     hot = find_hot_keys(rows, keys)
     ordinary = steps(rows.where(~hot.match()).repartition(*keys), NO_HOT_KEYS)
-    return ordinary.unionByName(steps(rows.where(hot.match()), hot)) if hot else ordinary
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(steps(write_through(rows.where(hot.match())), hot))
 
 
 def with_totals(
@@ -106,14 +108,16 @@ def with_totals(
     if not hot:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
-    rows = write_through(rows)
-    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_per_key(rows, groups, keys, rows.columns)
+    return _join_totals(write_through(rows), keys, totals)
 
 
 def with_key_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     """Add aggregates over its key to each row. Keys must not be null."""
-    return per_key(rows, keys, lambda part, hot: with_totals(part, keys, totals, hot))
+
+    def add(part: DataFrame, hot: HotKeys) -> DataFrame:
+        return (_join_totals if hot else with_totals)(part, keys, totals, hot)
+
+    return per_key(rows, keys, add)
 
 
 def over_earlier_rows(
@@ -199,6 +203,13 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     )
 
 
+def _join_totals(
+    rows: DataFrame, keys: Sequence[str], totals: dict[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return join_per_key(rows, groups, keys, rows.columns, hot=hot)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 

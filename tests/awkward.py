@@ -59,6 +59,7 @@ SCHEMAS = {
         "recorded_at": _TIME,
     },
 }
+SCHEMAS["logged_events"] = {**SCHEMAS["user_events"], "logged_at": _TIME}
 
 _NEW_YEAR = datetime(2023, 1, 1, tzinfo=UTC)
 _MARCH = datetime(2025, 3, 1, tzinfo=UTC)
@@ -70,9 +71,9 @@ _TESTS = ["a", "A", "a ", "", "ü\"\\'😀", ":::::::", "1:::x:::y:::z", "long"
 
 
 def write_tables(folder: Path, empty: bool = False) -> str:
-    """Write the six tables, or only their schemas, and return the folder."""
+    """Write the tables, or only their schemas, and return the folder."""
     random = Random(5)
-    makers = (_events, _export_lines, _notifications, _messages, _results, _snapshots)
+    makers = (_events, _export_lines, _notifications, _messages, _results, _snapshots, _logged)
     for (name, columns), make in zip(SCHEMAS.items(), makers):
         rows = [] if empty else make(random)
         random.shuffle(rows)
@@ -120,6 +121,12 @@ def _events(random: Random) -> list[tuple]:
     return rows
 
 
+def _logged(random: Random) -> list[tuple]:
+    delays = [timedelta(hours=hours) for hours in (0, 0, 0, 2, 2.5, 3, -2, -2.5, -9_000)]
+    arrivals = ((row, (row[3] or _NEW_YEAR) + random.choice(delays)) for row in _events(random))
+    return [(*row, logged_at) for row, logged_at in arrivals]
+
+
 def _export_lines(random: Random) -> list[tuple]:
     ids = ["1", "2", "3", " 3 ", "+2", "-1", "007", "", "x", "1.0", "\t1", "9223372036854775808"]
     values = {

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "user_events",
+    "logged_events",
     "event_csv_lines",
     "notifications",
     "test_messages",
@@ -49,6 +52,21 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert len(actual) == len(expected)
 
 
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action reads from files and checkpoints, by Spark's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 

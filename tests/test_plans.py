@@ -7,9 +7,13 @@ import re
 import pytest
 
 from clickgauge import schemas
+from clickgauge.models.clicks import click_examples
+from clickgauge.operators.clicklog.attribution import attribute_clicks
+from clickgauge.operators.clicklog.reports import top_teasers_per_country
 from clickgauge.operators.feed.evaluation import evaluate, is_accepted
 from clickgauge.plans.catalog import QUERIES
 from clickgauge.sources.tables import read_parquet
+from tests.comparing import records_read
 
 
 @pytest.fixture
@@ -39,6 +43,7 @@ def nodes(plan: str, name: str) -> int:
         ("ctr_by_exposure", 2),
         ("threshold_sweep", 2),
         ("top_country_report", 3),
+        ("click_attribution", 3),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(spark, small_data, explain, name, shuffles):
@@ -60,3 +65,21 @@ def test_filtering_outcomes_adds_no_parsing_and_no_shuffle(spark, small_data, ex
     filtered = explain(outcomes.where(is_accepted()).where("winner_variant = 0"))
     assert 0 < filtered.count("parseJson") <= explain(outcomes).count("parseJson")
     assert nodes(filtered, "Exchange") == 0
+
+
+@pytest.mark.parametrize(
+    ("operator", "scans"),
+    [(attribute_clicks, 1), (top_teasers_per_country, 1), (click_examples, 4)],
+)
+def test_a_hot_key_causes_no_further_scans(spark, tmp_path, exact_hot_keys, operator, scans):
+    size, path = 30_000, str(tmp_path / "log")
+    spark.range(size).selectExpr(
+        "if(id % 3 = 0, 1, id % 997) AS user_id",
+        "if(id % 3 = 0, 1, id % 31) AS teaser_id",
+        "if(id % 7 = 0, 'click', 'impression') AS event_type",
+        "timestamp_seconds(id) AS event_time",
+        "'tv' AS device_type",
+        "'DE' AS country",
+    ).write.parquet(path)
+    log = read_parquet(spark, path, schemas.USER_EVENTS)
+    assert records_read(spark, lambda: operator(log).toArrow()) / size == pytest.approx(scans, 0.02)
