@@ -21,6 +21,7 @@ from clickgauge.workspace import materialize
 BASKET_SIZE = 64
 
 _PAIR = ("teaser_a", "teaser_b")
+_BASKET = ("user_id", "day")
 
 
 def daily_clicks(events: DataFrame) -> DataFrame:
@@ -45,22 +46,69 @@ def co_clicked(clicks: DataFrame, basket_size: int = BASKET_SIZE) -> DataFrame:
     )
 
 
-def audience_groups(clicks: DataFrame, one_in: int = 20) -> DataFrame:
-    """Groups of teasers chained by pairs that share at least 1 / ``one_in`` of both audiences."""
-    links = co_clicked(clicks).where(
-        F.col("shared_users") * one_in >= F.greatest("clickers_a", "clickers_b")
+def audience_groups(
+    clicks: DataFrame, one_in: int = 20, basket_size: int = BASKET_SIZE
+) -> DataFrame:
+    """Groups of teasers chained by pairs that share at least 1 / ``one_in`` of both audiences.
+
+    Groups need far fewer links than there are. Teasers that lie in the same large baskets, and are
+    linked by those alone, are *twins*: one of them stands for all, so the overlap of two crawlers
+    is never paired up.
+    """
+    needed = F.greatest(F.ceil(F.col("clickers") / one_in), F.lit(2))
+    audiences = clicks.groupBy("teaser_id").agg(F.count_distinct("user_id").alias("clickers"))
+    audiences = materialize(audiences.withColumn("needed", needed))
+    linkable = audiences.where("clickers >= needed").drop("clickers")
+    hot = find_hot_keys(clicks, ["teaser_id"])
+    sized = join_per_key(clicks, linkable, ["teaser_id"], _BASKET, hot=hot)
+    sized = materialize(with_key_totals(sized, _BASKET, {"size": F.count("*")}))
+    is_large = F.col("size") > basket_size
+    large = sized.where(is_large).drop("size")
+
+    twins = materialize(_twins(large))
+    heads = twins.where("teaser_id = head").select("teaser_id")
+    of_heads = join_per_key(large.drop("needed"), heads, ["teaser_id"], _BASKET, "left_semi", hot)
+    pairs = _with_large_baskets(_small_basket_pairs(sized.where(~is_large)), large, hot).union(
+        _shared_users(materialize(of_heads), basket_size, hot)
     )
-    groups = connected_components(links.select(*_PAIR))
-    return (
-        clicks.select("teaser_id")
-        .distinct()
-        .join(groups.withColumnRenamed("node", "teaser_id"), "teaser_id", "left")
-        .select(
-            "teaser_id",
-            F.coalesce("component", "teaser_id").alias("group_id"),
-            F.coalesce("size", F.lit(1)).alias("group_size"),
-        )
+    nodes = audiences.join(twins, "teaser_id", "left")
+    nodes = nodes.select("teaser_id", "needed", F.coalesce("head", "teaser_id").alias("node"))
+    links = _with_both_sides(pairs, nodes, hot).where(
+        "shared_users >= greatest(needed_a, needed_b) AND node_a != node_b"
+    )
+    components = connected_components(links.select("node_a", "node_b").distinct())
+    members = join_per_key(nodes, components, ["node"], ["teaser_id"], "left").select(
+        "teaser_id", F.coalesce("component", "node").alias("component")
+    )
+    totals = {"group_id": F.min("teaser_id"), "group_size": F.count("*")}
+    return with_key_totals(materialize(members), ["component"], totals).drop("component")
+
+
+def _twins(large: DataFrame) -> DataFrame:
+    """Each teaser that large baskets alone could link, with the ``head`` of its twins.
+
+    The head needs the fewest shared readers, so it has every such link that any of them has.
+    """
+    # 128 bits that identify a set of baskets.
+    digests = {f"digest_{n}": F.bit_xor(F.xxhash64(F.lit(n), *_BASKET)) for n in range(2)}
+    profiles = large.groupBy("teaser_id", "needed").agg(
+        F.count_distinct("user_id").alias("readers"), *(d.alias(n) for n, d in digests.items())
+    )
+    head = F.min_by("teaser_id", F.struct("needed", "teaser_id"))
+    sufficient = materialize(profiles.where("readers >= needed"))
+    return with_key_totals(sufficient, list(digests), {"head": head}).select("teaser_id", "head")
+
+
+def _with_large_baskets(small_pairs: DataFrame, large: DataFrame, hot: HotKeys) -> DataFrame:
+    """Exact reader counts for the pairs of small baskets, by looking them up in the large ones."""
+    first, second = (large.select(F.col("teaser_id").alias(key), *_BASKET) for key in _PAIR)
+    small_pairs = materialize(small_pairs)
+    wanted = small_pairs.select(*_PAIR).distinct()
+    with_first = join_per_key(wanted, first, ["teaser_a"], _PAIR, hot=hot.under("teaser_a"))
+    with_both = join_per_key(
+        with_first, second, second.columns, _PAIR, "left_semi", hot.under("teaser_b")
     )
+    return _count_readers(small_pairs.union(with_both.select(*_PAIR, "user_id")))
 
 
 def _shared_users(clicks: DataFrame, basket_size: int, hot: HotKeys) -> DataFrame:
@@ -118,18 +166,17 @@ def _small_basket_pairs(clicks: DataFrame) -> DataFrame:
 
 def _large_basket_pairs(clicks: DataFrame, basket_size: int) -> DataFrame:
     """Pairs among the teasers that an even busier reader clicked too, listed block by block."""
-    basket = ["user_id", "day"]
-    sized = with_key_totals(clicks.select(*basket, "teaser_id"), basket, {"size": F.count("*")})
+    sized = with_key_totals(clicks.select(*_BASKET, "teaser_id"), _BASKET, {"size": F.count("*")})
     block = F.pmod(F.xxhash64("teaser_id"), F.ceil(F.col("size") / basket_size)).alias("block")
-    blocks = sized.groupBy(*basket, block).agg(F.collect_list("teaser_id").alias("teasers"))
+    blocks = sized.groupBy(*_BASKET, block).agg(F.collect_list("teaser_id").alias("teasers"))
     with_earlier_blocks = blocks.select(
-        *basket,
+        *_BASKET,
         F.struct("block", "teasers").alias("own"),
         F.explode(F.sequence(F.lit(0), "block")).alias("block"),
     )
     # A shuffle join deals the pairs of blocks out; a broadcast would leave a basket in one task.
     return (
-        with_earlier_blocks.join(blocks.hint("merge"), [*basket, "block"])
+        with_earlier_blocks.join(blocks.hint("merge"), [*_BASKET, "block"])
         .withColumn("one", F.explode("own.teasers"))
         .withColumn("other", F.explode("teasers"))
         .where("block != own.block OR one < other")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.functions.rates import variant_ctr
@@ -67,9 +67,10 @@ def lift(snapshots: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFram
 def novelty(increments: DataFrame) -> DataFrame:
     """Each challenger's rate as a multiple of its control's, on their first day and after it.
 
-    ``increments`` are daily gains. Both variants must have started on the same day and have clicks
-    in both periods. ``z_score`` tests the change of the ratio on a log scale, and a lead
-    ``wears_off`` if it is significantly smaller later.
+    ``increments`` are daily gains. Every challenger has a row. A ratio is null if the two did not
+    start on the same day, either has no views or impossible counts, or the control has no clicks.
+    ``z_score`` tests the change of the ratio on a log scale; if any of its four click counts is
+    zero, half a click is added to all. A lead ``wears_off`` if it is significantly smaller later.
     """
     key = ("test_id", "variant_id")
     first_day = F.min(F.struct("report_day", "clicks", "views")).alias("first")
@@ -82,21 +83,32 @@ def novelty(increments: DataFrame) -> DataFrame:
                 clicks - first.clicks AS c2, views - first.views AS n2) AS own""",
         )
     )
-    periods = [(f"{side}.c{n}", f"{side}.n{n}") for side in ("own", "control") for n in (1, 2)]
-    variance = F.expr(" + ".join(f"(1 / {clicks} - 1 / {views})" for clicks, views in periods))
-    first, later = (F.expr(f"own.c{n} / own.n{n} / (control.c{n} / control.n{n})") for n in (1, 2))
-    z_score = F.zeroifnull(F.try_divide(F.log(first / later), F.sqrt(variance)))
+    sides = (F.col("own"), F.col("control"))
+    periods = [(side[f"c{n}"], side[f"n{n}"]) for n in (1, 2) for side in sides]
+    together = F.expr("own.report_day = control.report_day")
+
+    def ratios(added: Column | int) -> tuple[Column, Column]:
+        rates = [
+            F.when(together & (n > 0) & possible_counts(c, n), (c + added) / (n + added))
+            for c, n in periods
+        ]
+        return F.try_divide(*rates[:2]), F.try_divide(*rates[2:])
+
+    correction = F.when(F.least(*(clicks for clicks, _ in periods)) == 0, 0.5).otherwise(0.0)
+    (first, later), (first_corrected, later_corrected) = ratios(0), ratios(correction)
+    variance = sum(1 / (c + correction) - 1 / (n + correction) for c, n in periods)
+    change = F.log(first_corrected / later_corrected)
+    z_score = F.when(change.isNotNull(), F.zeroifnull(F.try_divide(change, F.sqrt(variance))))
     return (
         with_key_totals(variants, ["test_id"], {"control": F.min("own")})
-        .where("variant_id != control.variant_id AND own.report_day = control.report_day")
-        .where(" AND ".join(f"{clicks} BETWEEN 1 AND {views}" for clicks, views in periods))
+        .where("variant_id != control.variant_id")
         .select(
             *key,
             F.col("control.variant_id").alias("control_id"),
             first.alias("first_day_ratio"),
             later.alias("later_ratio"),
             z_score.alias("z_score"),
-            ((first > 1) & (z_score >= Z_95)).alias("wears_off"),
+            F.coalesce((first_corrected > 1) & (z_score >= Z_95), F.lit(False)).alias("wears_off"),
         )
     )
 

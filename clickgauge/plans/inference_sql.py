@@ -83,17 +83,25 @@ WITH periods AS (
     FROM (SELECT *, min(report_day) OVER (PARTITION BY test_id, variant_id) AS first_day,
               min(variant_id) OVER (PARTITION BY test_id) AS control_id
           FROM ({VARIANT_DAILY_INCREMENTS}))
-    GROUP BY ALL HAVING c BETWEEN 1 AND n),
+    GROUP BY ALL),
+sound AS (FROM periods WHERE n > 0 AND c BETWEEN 0 AND n),
 ratios AS (
-    SELECT test_id, v.variant_id, control_id, is_first, v.c / v.n / (k.c / k.n) AS ratio,
-        (1 / v.c - 1 / v.n) + (1 / k.c - 1 / k.n) AS variance
-    FROM periods v JOIN periods k USING (test_id, control_id, first_day, is_first)
-    WHERE k.variant_id = control_id AND v.variant_id <> control_id)
+    SELECT test_id, v.variant_id, is_first, v.c / v.n / nullif(k.c / k.n, 0) AS ratio,
+        v.c AS c1, v.n AS n1, k.c AS c0, k.n AS n0,
+        if(min(least(v.c, k.c)) OVER (PARTITION BY test_id, v.variant_id) = 0, 0.5, 0)::DOUBLE AS h
+    FROM sound v JOIN sound k USING (test_id, control_id, first_day, is_first)
+    WHERE k.variant_id = control_id),
+corrected AS (
+    SELECT *, (c1 + h) / (n1 + h) / ((c0 + h) / (n0 + h)) AS lead,
+        (1 / (c1 + h) - 1 / (n1 + h)) + (1 / (c0 + h) - 1 / (n0 + h)) AS variance
+    FROM ratios)
 SELECT test_id, variant_id, control_id, a.ratio AS first_day_ratio, b.ratio AS later_ratio,
-    coalesce(ln(a.ratio / b.ratio) / nullif(sqrt(a.variance + b.variance), 0), 0) AS z_score,
-    a.ratio > 1 AND z_score >= 1.96 AS wears_off
-FROM ratios a JOIN ratios b USING (test_id, variant_id, control_id)
-WHERE a.is_first AND NOT b.is_first"""
+    if(a.variance + b.variance = 0, 0, ln(a.lead / b.lead) / sqrt(a.variance + b.variance))
+        AS z_score,
+    coalesce(a.lead > 1 AND z_score >= 1.96, false) AS wears_off
+FROM (SELECT DISTINCT test_id, variant_id, control_id FROM periods WHERE variant_id <> control_id)
+LEFT JOIN (FROM corrected WHERE is_first) a USING (test_id, variant_id)
+LEFT JOIN (FROM corrected WHERE NOT is_first) b USING (test_id, variant_id)"""
 
 FALSE_DISCOVERY_CONTROL = f"""
 WITH {STATE}, {_challengers("(FROM sound_snapshots WHERE impressions > 0)")},
