@@ -18,6 +18,8 @@ _PLAIN_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 _FIELD = r'((?:"(?:[^"]++|"")*+")?[^;]*+);'
 # A line whose quotes enclose no ';', so that a plain split will do.
 _HARMLESS_QUOTES = r'^(?:[^"]*+"[^";]*+")*+[^"]*+\z'
+# A line whose last field opens a quote and does not close it.
+_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^;]*+;)*+"(?:[^"]++|"")*+\z'
 
 
 def read_id(text: Column) -> Column:
@@ -53,6 +55,16 @@ def split_fields(line: Column) -> Column:
     return F.when(needs_care, quote_aware).otherwise(F.split(line, ";"))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a CSV record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
+
+def without_final_return(line: Column) -> Column:
+    """A line without the carriage return of a CR LF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def unquote(field: Column) -> Column:
     """The text that a possibly quoted CSV field stands for."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)

@@ -11,7 +11,7 @@ from clickgauge.jobs import clicklog
 from clickgauge.operators.clicklog.quality import quality_profile
 from clickgauge.plans.scratch import scratch_store
 from clickgauge.sources import replay, tables
-from clickgauge.sources.exports import Exports, read_text
+from clickgauge.sources.exports import Exports
 from clickgauge.sources.store import Store
 from clickgauge.workspace import staging_folder
 
@@ -56,5 +56,5 @@ def _run_on_files(
     store = scratch_store(spark)
     with staging_folder(spark) as folder:
         replay.write_exports(tables.export_lines(spark, data_dir), f"{folder}/exports")
-        job(store, Exports.from_text(read_text(spark, f"{folder}/exports")))
+        job(store, Exports.from_folder(spark, f"{folder}/exports"))
     return store

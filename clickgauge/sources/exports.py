@@ -3,27 +3,38 @@
 Spark's CSV source applies one column order to all files and cannot tell an empty field from a
 missing one. Exports are therefore read as lines, which keeps large files splittable, and every
 line is given the positions that its file's header names.
+
+Only LF and CR LF end a line, and a byte order mark is no part of a header. Quoted fields may hold
+line breaks if ``multi_line`` is asked for, which costs several shuffles.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickgauge import schemas
-from clickgauge.functions.text import read_id, read_time, split_fields, unquote
+from clickgauge.functions.text import (
+    read_id,
+    read_time,
+    split_fields,
+    unquote,
+    without_final_return,
+)
 from clickgauge.operators.frames import array_literal, compute_once, lacking_keys
 from clickgauge.operators.skew import fits_broadcast, join_per_key
+from clickgauge.sources.files import Folder
+from clickgauge.sources.records import join_quoted_lines
 from clickgauge.workspace import materialize
 
 # The header names that make a file usable.
 COLUMNS = ("user_id", "teaser_id", "event_type", "timestamp", "device_type", "country")
-# A first line without this name is not examined further.
-_TELLTALE = "teaser_id"
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 # The files in a folder named export=<name>-parts, each with a header, make up one export.
 EXPORT_FOLDER_KEY = "export"
@@ -41,17 +52,33 @@ class Exports:
     layouts: DataFrame
 
     @classmethod
-    def from_text(cls, text: DataFrame) -> Exports:
+    def from_folder(cls, spark: SparkSession, path: str, multi_line: bool = False) -> Exports:
+        """Take all files under ``path``. Those that Spark does not open are listed as unusable."""
+        exports = cls.from_text(read_text(spark, path), multi_line)
+        skipped = [(uri, uri, False, why) for uri, why in Folder(spark, path).passed_over()]
+        if not skipped:
+            return exports
+        columns = "source string, file_name string, usable boolean, skipped_as string"
+        listed = spark.createDataFrame(skipped, columns)
+        return cls(exports.text, materialize(exports.layouts.unionByName(listed, True)))
+
+    @classmethod
+    def from_text(cls, text: DataFrame, multi_line: bool = False) -> Exports:
         """Take the output of :func:`read_text`, or a batch of :func:`stream_text`."""
         # One task reads a block from start to end, so these ids rise with the lines.
-        first_blocks = text.where("in_first_block")
-        numbered = first_blocks.withColumn("line_no", F.monotonically_increasing_id())
-        return cls(text, _layouts(numbered, _export_name(F.col("source"))))
+        line_no, name = F.monotonically_increasing_id(), _export_name(F.col("source"))
+        if multi_line:
+            text = join_quoted_lines(text.withColumn("place", line_no), ["block_start", "place"])
+        text = text.withColumn("line_text", without_final_return(F.col("line_text")))
+        heads = text if multi_line else text.where("block_start = 0").withColumn("line_no", line_no)
+        return cls(text, _layouts(heads, name))
 
     @classmethod
-    def from_archive(cls, lines: DataFrame) -> Exports:
+    def from_archive(cls, lines: DataFrame, multi_line: bool = False) -> Exports:
         """Take a table of numbered lines."""
         text = lines.withColumnRenamed("file_name", "source")
+        if multi_line:
+            text = join_quoted_lines(text.withColumnRenamed("line_no", "place"), ["place"])
         return cls(text, _layouts(text, F.col("source")))
 
     @cached_property
@@ -74,10 +101,9 @@ class Exports:
         return replace(self, layouts=materialize(lacking_keys(self.layouts, known, ["file_name"])))
 
     def files(self) -> DataFrame:
-        """Each ``file_name``, whether it is ``usable``, and ``missing_columns`` if not."""
-        return self.layouts.groupBy("file_name").agg(
-            F.bool_and("usable").alias("usable"), F.max("missing_columns").alias("missing_columns")
-        )
+        """Each ``file_name``: ``usable``, or else its ``missing_columns`` or ``skipped_as``."""
+        faults = (F.max(name).alias(name) for name in ("missing_columns", "skipped_as"))
+        return self.layouts.groupBy("file_name").agg(F.bool_and("usable").alias("usable"), *faults)
 
     def lines(self) -> DataFrame:
         """The non-empty lines after the headers, with their file's name and layout."""
@@ -101,12 +127,12 @@ class Exports:
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all UTF-8 files under ``path``."""
-    return _with_origin(spark.read.text(path, recursiveFileLookup=True))
+    return _with_origin(spark.read.text(path, **_TEXT_OPTIONS))
 
 
 def stream_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Like :func:`read_text`, as a stream. Every batch holds whole files."""
-    return _with_origin(spark.readStream.options(**options).text(path, recursiveFileLookup=True))
+    return _with_origin(spark.readStream.options(**options).text(path, **_TEXT_OPTIONS))
 
 
 def bind_fields(lines: DataFrame) -> DataFrame:
@@ -121,7 +147,7 @@ def bind_fields(lines: DataFrame) -> DataFrame:
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("source"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
 
@@ -139,12 +165,13 @@ def _export_name(path: Column) -> Column:
 def first_lines(text: DataFrame) -> DataFrame:
     """Per ``source``: its ``header``, that line's ``header_no``, and its ``header_copies``.
 
-    Lines that could not be a usable header are lumped together as null, so that each task hands
-    on a few rows per file.
+    Lines without any column name are lumped together as null, so that each task hands on a few
+    rows per file.
     """
     line = F.col("line_text")
+    names_a_column = reduce(or_, map(line.contains, COLUMNS))
     return (
-        text.groupBy("source", F.when(line.rlike(_TELLTALE), line).alias("header"))
+        text.groupBy("source", F.when(names_a_column, line).alias("header"))
         .agg(F.min("line_no").alias("header_no"), F.count("*").alias("header_copies"))
         .groupBy("source")
         .agg(F.min(F.struct("header_no", "header", "header_copies")).alias("first"))
@@ -155,14 +182,13 @@ def first_lines(text: DataFrame) -> DataFrame:
 def _layouts(text: DataFrame, file_name: Column) -> DataFrame:
     """Per source file: where its header has each column. Of a repeated name the last counts."""
     wanted = array_literal(COLUMNS, "string")
-    names = F.transform(split_fields(F.coalesce("header", F.lit(""))), unquote)
+    header = F.regexp_replace(F.coalesce("header", F.lit("")), "^\ufeff", "")
+    names = F.transform(split_fields(header), unquote)
     width = F.size("names")
     positions = F.transform(
         wanted, lambda name: (width - F.array_position(F.reverse("names"), name)).cast("int")
     )
-    missing = F.when(F.col("header").isNull(), F.array(F.lit(_TELLTALE))).otherwise(
-        F.array_except(wanted, "names")
-    )
+    missing = F.array_except(wanted, "names")
     layouts = first_lines(text).withColumn("names", names)
     layouts = layouts.withColumns(
         {
@@ -171,6 +197,7 @@ def _layouts(text: DataFrame, file_name: Column) -> DataFrame:
             "positions": positions,
             "missing_columns": missing,
             "usable": F.size(missing) == 0,
+            "skipped_as": F.lit(None).cast("string"),
         }
     ).drop("names")
     return materialize(layouts)
@@ -181,7 +208,7 @@ def _without_first_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
     A repeated header is a data line, so as many copies as the first block held are put back.
     """
-    is_header = F.col("in_first_block") & F.equal_null("line_text", "header")
+    is_header = (F.col("block_start") == 0) & F.equal_null("line_text", "header")
     repeats = F.array_repeat("header", (F.col("header_copies") - 1).cast("int"))
     copies = layouts.withColumn("line_text", F.explode(repeats))
     return lines.where(~is_header).unionByName(copies, allowMissingColumns=True)

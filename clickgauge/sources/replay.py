@@ -17,10 +17,11 @@ DELIVERY = "delivery"
 LINES_PER_PART = 250_000
 
 
-def write_exports(lines: DataFrame, path: str, *partition_by: str) -> None:
+def write_exports(lines: DataFrame, path: str, *partition_by: str, crlf: bool = False) -> None:
     """Write a table of numbered lines as CSV files, one folder per export.
 
-    A long export is cut into parts that each repeat its header, so no task writes all of it.
+    A long export is cut into parts that each repeat its header, so no task writes all of it. Lines
+    end in LF, or with ``crlf`` in CR LF.
     """
     numbered = lines.withColumnRenamed("file_name", "source")
     parted = numbered.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
@@ -33,12 +34,15 @@ def write_exports(lines: DataFrame, path: str, *partition_by: str) -> None:
     )
     export_folder = F.concat(F.url_encode("source"), F.lit(EXPORT_FOLDER_SUFFIX))
     folders = (*partition_by, EXPORT_FOLDER_KEY, "part")
+    # A text that ends in CR needs a CR LF ending to come back whole.
+    with_return = F.col("line_text").endswith("\r") | F.lit(crlf)
+    line = F.concat("line_text", F.when(with_return, "\r").otherwise(""))
     (
         parted.unionByName(repeated_headers.select(*parted.columns))
         .withColumn(EXPORT_FOLDER_KEY, export_folder)
         .repartition(*folders)
         .sortWithinPartitions(*folders, "line_no")
-        .select(*folders, "line_text")
+        .select(*folders, line.alias("line_text"))
         .write.partitionBy(*folders)
         .option("maxRecordsPerFile", 0)
         .text(path)

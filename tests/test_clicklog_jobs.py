@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
+from random import Random
+
+import pytest
 from datetime import date, datetime
 
+from clickgauge import schemas
 from clickgauge.jobs import clicklog
+from clickgauge.operators.clicklog.quality import quality_profile
 from clickgauge.operators.skew import BROADCAST_BYTES_SETTING
 from clickgauge.plans import exports, exports_sql
 from clickgauge.session import overridden
-from clickgauge.sources.exports import Exports, read_text
-from tests.builders import HEADER, at, event, events, traffic
+from clickgauge.sources.exports import COLUMNS, Exports
+from tests.builders import HEADER, at, event, events, frame, traffic
 from tests.comparing import assert_matches_sql, rows
 
 # Made-up clicks and impressions per teaser and country.
@@ -28,7 +35,7 @@ def csv_text(given: list[tuple]) -> str:
 
 
 def read(spark, folder) -> Exports:
-    return Exports.from_text(read_text(spark, str(folder)))
+    return Exports.from_folder(spark, str(folder))
 
 
 def test_both_reports_from_one_load(spark, store, tmp_path):
@@ -73,6 +80,54 @@ def test_load_binds_each_file_by_its_own_header(spark, store, tmp_path):
     assert rows(unusable, "missing_columns") == [(["country"],)]
 
 
+@pytest.mark.parametrize(
+    ("multi_line", "devices"), [(False, ["a\rb", '"c', None]), (True, ["a\rb", "c\nd"])]
+)
+def test_load_and_profile_agree_on_odd_text(spark, tmp_path, multi_line, devices):
+    lines = [f"﻿{HEADER}", "1;1;click;;a\rb;DE", '1;2;click;;"c', 'd";3']
+    (tmp_path / "odd.csv").write_bytes("\n".join(lines).encode())
+    archive = frame(spark, schemas.EXPORT_LINES, [("odd", *line) for line in enumerate(lines)])
+    from_files = Exports.from_folder(spark, str(tmp_path), multi_line)
+    for given in (from_files, Exports.from_archive(archive, multi_line)):
+        assert rows(given.events(), "teaser_id", "device_type") == list(enumerate(devices, 1))
+        assert rows(quality_profile(given), "usable", "data_lines") == [(True, len(devices))]
+
+
+def test_multi_line_records_across_splits_equal_pythons(spark, tmp_path, exact_hot_keys):
+    pick, pieces = Random(1), ["a", ";", '""', "\n", "\r\n", "\r", "\n\n", HEADER]
+
+    def field() -> str:
+        quoted = '"' + "".join(pick.choices(pieces, k=pick.randrange(5))) + '"'
+        return pick.choice([quoted, quoted, '5" screen', "plain"])
+
+    ends = ("\n", "\r\n", "\n\n")
+    records = (f"{n};1;{field()};;{field()};{field()}{pick.choice(ends)}" for n in range(1_500))
+    text = f"{HEADER}\r\n{''.join(records)}"
+    (tmp_path / "long.csv").write_bytes(text.encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        loaded = Exports.from_folder(spark, str(tmp_path), multi_line=True).events()
+    names = ("event_type", "device_type", "country")
+    parsed = csv.DictReader(io.StringIO(text, newline=""), delimiter=";")
+    expected = [(int(row["user_id"]), *map(row.get, names)) for row in parsed]
+    assert rows(loaded, "user_id", *names) == expected
+
+
+def test_every_file_that_is_not_loaded_is_reported(spark, store, tmp_path):
+    folder, good = tmp_path / "in", f"{HEADER}\n1;2;click"
+    (folder / "deep").mkdir(parents=True)
+    files = {"a": good, "b": "x;y\n1;2", "c": "country;x", "deep/_d": good, "e": "", "_SUCCESS": ""}
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    assert clicklog.load_events(store, read(spark, folder)) == (1, 4)
+    assert [(name[-1], *rest) for name, *rest in rows(store.read(clicklog.FILES))] == [
+        ("a", True, [], None),
+        ("b", False, list(COLUMNS), None),
+        ("c", False, list(COLUMNS[:-1]), None),
+        ("d", False, None, "hidden name"),
+        ("e", False, None, "empty file"),
+    ]
+
+
 def test_split_files_and_too_many_files_to_broadcast(spark, awkward_data, exact_hot_keys):
     limits = {
         "spark.sql.files.maxPartitionBytes": "200000",
