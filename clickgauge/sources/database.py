@@ -1,28 +1,45 @@
 """The two state tables in a relational database, over JDBC.
 
-Executors write rows to staging tables in parallel. One transaction then merges both into the real
-tables, so a result and its snapshots appear together, and no row passes through this process.
+Executors write rows to staging tables in parallel, so no row passes through this process. Each
+bucket of tests is then merged into both real tables in one transaction, so a result and its
+snapshots appear together. A row remembers the record that wrote it and yields only to a later one.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickgauge.operators.experiments.state import before_any_arrival
 from clickgauge.workspace import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.clickgauge.jdbc."
 
+# Tests are hashed to this many slots, and a bucket is a range of them.
+_SLOTS = range(2**30)
+# The place in the feed of a row's last update. Hexadecimal text sorts alike in all collations.
+_ARRIVAL = {
+    "last_seq": f"BIGINT NOT NULL DEFAULT {-(2**63)}",
+    "last_request": "VARCHAR(8192) NOT NULL DEFAULT ''",
+    "last_record_pos": "INTEGER NOT NULL DEFAULT -1",
+}
+# The classes of SQLSTATE that blame the data: bad values and broken constraints.
+_DATA_FAULTS = ("22", "23")
+
 
 @dataclass(frozen=True)
 class Dialect:
-    """What differs between databases: three column types and how tests are keyed.
+    """What differs between databases: three column types, how tests are keyed, and merging.
 
     Where text is compared as if padded with spaces, 'a' and 'a ' would be one test. Rows are then
     keyed by ``test_key``, a SHA-256 digest of the id, which also keeps long ids out of indexes.
@@ -32,14 +49,36 @@ class Dialect:
     instant: str
     json: str
     test_key: str
+    # Whether an UPDATE can take several columns from one subquery.
+    assigns_rows: bool = True
+    # Derby's concurrent merges would only wait for each other's locks.
+    merges_in_parallel: bool = True
+    stores_nul: bool = False
 
 
 DIALECTS = {
-    "derby": Dialect(text="CLOB", instant="TIMESTAMP", json="CLOB", test_key="test_key"),
+    "derby": Dialect(
+        text="CLOB",
+        instant="TIMESTAMP",
+        json="CLOB",
+        test_key="test_key",
+        assigns_rows=False,
+        merges_in_parallel=False,
+        stores_nul=True,
+    ),
     "postgresql": Dialect(text="TEXT", instant="TIMESTAMPTZ", json="JSONB", test_key="test_id"),
 }
 
 
+class Refusal(NamedTuple):
+    """A record one of whose rows the database would not take."""
+
+    seq: int
+    request_id: str
+    record_pos: int
+    reason: str
+
+
 @dataclass(frozen=True)
 class _Relation:
     name: str
@@ -53,17 +92,18 @@ class _Relation:
 def _relations(dialect: Dialect) -> tuple[_Relation, _Relation]:
     key = dialect.test_key
     test = {key: "CHAR(64) NOT NULL", "test_id": f"{dialect.text} NOT NULL"}
-    clock = f"{dialect.instant} NOT NULL"
+    clock = f"{dialect.instant} NOT NULL DEFAULT CURRENT_TIMESTAMP"
     results = _Relation(
         name="ab_test_results",
         columns={
             **test,
-            "test_name": f"{dialect.text} NOT NULL",
+            "test_name": f"{dialect.text} NOT NULL DEFAULT ''",
             "evaluated_at": dialect.instant,
             "winner_variant": "BIGINT",
             "raw_payload": dialect.json,
             "created_at": clock,
             "updated_at": clock,
+            **_ARRIVAL,
         },
         key=(key,),
         kept_on_update=("test_id", "created_at"),
@@ -74,9 +114,11 @@ def _relations(dialect: Dialect) -> tuple[_Relation, _Relation]:
         name="ab_test_variant_snapshots",
         columns={
             **test,
-            **dict.fromkeys(("id", "variant_id", "impressions", "clicks"), "BIGINT NOT NULL"),
-            "ctr": "DECIMAL(10, 6) NOT NULL",
+            **dict.fromkeys(("id", "variant_id"), "BIGINT NOT NULL"),
+            **dict.fromkeys(("impressions", "clicks"), "BIGINT NOT NULL DEFAULT 0"),
+            "ctr": "DECIMAL(10, 6) NOT NULL DEFAULT 0",
             "recorded_at": clock,
+            **_ARRIVAL,
         },
         key=(key, "variant_id"),
         kept_on_update=("test_id", "id", "recorded_at"),
@@ -93,7 +135,8 @@ def _relations(dialect: Dialect) -> tuple[_Relation, _Relation]:
 class StateDatabase:
     """A database that holds results and snapshots.
 
-    ``properties`` carry user and password. Tables are read and written over ``connections``.
+    ``properties`` carry user and password. Tables are read, written and merged over
+    ``connections``, about ``tests_per_transaction`` at a time.
     """
 
     def __init__(
@@ -102,6 +145,7 @@ class StateDatabase:
         url: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        tests_per_transaction: int = 50_000,
     ):
         product = url.split(":")[1] if url.startswith("jdbc:") else None
         if product not in DIALECTS:
@@ -111,7 +155,17 @@ class StateDatabase:
         # Lets PostgreSQL take text for a JSONB column; other databases ignore it.
         self._properties = {"stringtype": "unspecified", **(properties or {})}
         self._connections = connections
-        self._results, self._snapshots = _relations(DIALECTS[product])
+        self._tests_per_transaction = tests_per_transaction
+        self.dialect = DIALECTS[product]
+        self._results, self._snapshots = _relations(self.dialect)
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession, settings: Mapping[str, str | int]) -> StateDatabase:
+        """Take ``url``, ``connections`` and ``tests_per_transaction``; the rest are properties."""
+        properties = {name: str(value) for name, value in settings.items()}
+        numbers = {"connections", "tests_per_transaction"} & properties.keys()
+        sizes = {name: int(properties.pop(name)) for name in numbers}
+        return cls(spark, properties.pop("url"), properties, **sizes)
 
     def create_tables(self) -> None:
         """Create both tables with their keys, unless they exist."""
@@ -124,18 +178,36 @@ class StateDatabase:
             if not transaction.has_table(self._snapshots.name):
                 transaction.execute(_create_sql(self._snapshots))
 
-    def upsert(self, results: DataFrame, snapshots: DataFrame) -> None:
-        """Merge rows, at most one per key, into both tables in one transaction.
-
-        Existing rows keep their id and the time of their first write.
+    def upsert(
+        self,
+        results: DataFrame,
+        snapshots: DataFrame,
+        on_refusal: Callable[[Refusal], None] | None = None,
+    ) -> None:
+        """Merge rows, at most one per key, into both tables, each test in one transaction.
+
+        Existing rows keep their id and the time of their first write, and change only for a later
+        ``last_arrival``; rows without that column can only be new. If the database refuses a row,
+        this fails, unless there is ``on_refusal`` to be told. Then only that row's test is left
+        out, with any other that hashes to its slot.
         """
         with self._stage(self._results) as first, self._stage(self._snapshots) as second:
             self._fill(first, self._results, results)
             self._fill(second, self._snapshots, snapshots)
+            stages = {first: self._results, second: self._snapshots}
             with self.transaction() as transaction:
-                for stage, relation in ((first, self._results), (second, self._snapshots)):
+                for stage, relation in stages.items():
+                    transaction.execute(
+                        f"CREATE INDEX {stage}_keys ON {stage} ({', '.join(relation.key)})",
+                        f"CREATE INDEX {stage}_slots ON {stage} (slot)",
+                    )
                     _drop_repeated_rows(transaction, stage, relation.key)
-                    transaction.execute(_merge_sql(relation, stage))
+                (tests,) = transaction.first_row(f"SELECT COUNT(*) FROM {first}")
+            width = math.ceil(len(_SLOTS) * self._tests_per_transaction / max(1, int(tests)))
+            buckets = [_SLOTS[start : start + width] for start in _SLOTS[::width]]
+            workers = self._connections if self.dialect.merges_in_parallel else 1
+            with ThreadPoolExecutor(workers) as pool:
+                list(pool.map(partial(self._merge, stages, on_refusal), buckets))
 
     def highest_snapshot_id(self) -> int:
         """The greatest id in use; 0 without snapshots."""
@@ -165,11 +237,49 @@ class StateDatabase:
         finally:
             connection.close()
 
+    def _merge(
+        self,
+        stages: Mapping[str, _Relation],
+        on_refusal: Callable[[Refusal], None] | None,
+        slots: range,
+    ) -> None:
+        """Merge one bucket. If its data is refused, halve it until the fault stands alone."""
+        chosen = f"s.slot BETWEEN {slots[0]} AND {slots[-1]}"
+        try:
+            with self.transaction() as transaction:
+                for stage, relation in stages.items():
+                    transaction.execute(*_upsert_sql(self.dialect, relation, stage, chosen))
+        except Py4JJavaError as error:
+            if on_refusal is None or not _blames_data(error):
+                raise
+            if len(slots) == 1:
+                on_refusal(self._refused_record(stages, slots[0]))
+            else:
+                for half in (slots[: len(slots) // 2], slots[len(slots) // 2 :]):
+                    self._merge(stages, on_refusal, half)
+
+    def _refused_record(self, stages: Mapping[str, _Relation], slot: int) -> Refusal:
+        """Merge the rows of a refused slot one by one until one fails, which undoes them all."""
+        columns = ", ".join(["row_tag", *_ARRIVAL])
+        try:
+            with self.transaction() as transaction:
+                for stage, relation in stages.items():
+                    staged = f"SELECT {columns} FROM {stage} WHERE slot = {slot}"
+                    for tag, seq, request, position in transaction.rows(staged):
+                        record = int(seq), bytes.fromhex(request).decode(), int(position)
+                        alone = f"s.slot = {slot} AND s.row_tag = '{tag}'"
+                        transaction.execute(*_upsert_sql(self.dialect, relation, stage, alone))
+                raise RuntimeError("the database refuses a test's rows together but not singly")
+        except Py4JJavaError as error:
+            if not _blames_data(error):
+                raise
+            return Refusal(*record, error.java_exception.getMessage())
+
     @contextmanager
     def _stage(self, relation: _Relation) -> Iterator[str]:
         """A new table with the relation's columns, which lasts for the length of the block."""
         name = f"stage_{uuid.uuid4().hex}"
-        columns = [*_column_sql(relation), "row_tag CHAR(36) NOT NULL"]
+        columns = [*_column_sql(relation), "slot INTEGER NOT NULL", "row_tag CHAR(36) NOT NULL"]
         with self.transaction() as transaction:
             transaction.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
         try:
@@ -179,7 +289,16 @@ class StateDatabase:
                 transaction.execute(f"DROP TABLE {name}")
 
     def _fill(self, stage: str, relation: _Relation, rows: DataFrame) -> None:
-        keyed = rows.withColumn("test_key", F.sha2("test_id", 256)).select(*relation.columns)
+        if "last_arrival" not in rows.columns:
+            rows = before_any_arrival(rows)
+        bookkeeping = {
+            "test_key": F.sha2("test_id", 256),
+            "slot": F.pmod(F.hash("test_id"), F.lit(len(_SLOTS))),
+            "last_seq": F.coalesce("last_arrival.seq", F.lit(-(2**63))),
+            "last_request": F.hex(request_prefix(F.col("last_arrival.request_id"))),
+            "last_record_pos": F.coalesce("last_arrival.record_pos", F.lit(-1)),
+        }
+        keyed = rows.withColumns(bookkeeping).select(*relation.columns, "slot")
         # The writer's own limit on connections would coalesce, and throttle the work before it.
         dealt = keyed.repartition(self._connections, *relation.key)
         # Unlike Spark's seeded uuid(), this differs between two attempts at the same task.
@@ -205,7 +324,7 @@ class StateDatabase:
         rows = reader.option("pushDownPredicate", False).jdbc(
             self.url, relation.name, properties=self._properties
         )
-        return rows.toDF(*map(str.lower, rows.columns)).drop("test_key")
+        return rows.toDF(*map(str.lower, rows.columns)).drop("test_key", *_ARRIVAL)
 
 
 class Transaction:
@@ -214,18 +333,26 @@ class Transaction:
     def __init__(self, connection):
         self._connection = connection
 
-    def execute(self, sql: str) -> int:
-        """Run a statement and return the number of rows it changed."""
-        return self._connection.createStatement().executeUpdate(sql)
+    def execute(self, *statements: str) -> int:
+        """Run statements in turn and return the number of rows they changed."""
+        return sum(self._connection.createStatement().executeUpdate(sql) for sql in statements)
 
-    def first_row(self, sql: str) -> list[str | None] | None:
-        """The first row of a query as text, or None if there is none."""
-        rows = self._connection.createStatement().executeQuery(sql)
+    def rows(self, sql: str, limit: int = 0) -> list[list[str | None]]:
+        """The rows of a small query as text, or its first ``limit`` rows."""
+        statement = self._connection.createStatement()
         try:
-            width = rows.getMetaData().getColumnCount()
-            return [rows.getString(n + 1) for n in range(width)] if rows.next() else None
+            statement.setMaxRows(limit)
+            result, rows = statement.executeQuery(sql), []
+            width = result.getMetaData().getColumnCount()
+            while result.next():
+                rows.append([result.getString(n + 1) for n in range(width)])
+            return rows
         finally:
-            rows.close()
+            statement.close()
+
+    def first_row(self, sql: str) -> list[str | None] | None:
+        """The first row of a query as text, or None if there is none."""
+        return next(iter(self.rows(sql, 1)), None)
 
     def has_table(self, name: str) -> bool:
         """Whether the current schema has this table."""
@@ -238,6 +365,11 @@ class Transaction:
             tables.close()
 
 
+def request_prefix(request_id: Column) -> Column:
+    """As much of a request id as the database keeps to tell requests of the same seq apart."""
+    return F.left(F.coalesce(request_id, F.lit("")), F.lit(1024))
+
+
 def session_database(spark: SparkSession) -> AbstractContextManager[StateDatabase]:
     """The database whose ``url`` and properties the session names, else an embedded one."""
     settings = {
@@ -247,7 +379,7 @@ def session_database(spark: SparkSession) -> AbstractContextManager[StateDatabas
     }
     if "url" not in settings:
         return embedded_database(spark)
-    return nullcontext(StateDatabase(spark, settings.pop("url"), settings))
+    return nullcontext(StateDatabase.from_settings(spark, settings))
 
 
 @contextmanager
@@ -284,16 +416,33 @@ def _create_sql(relation: _Relation) -> str:
     return f"CREATE TABLE {relation.name} ({parts})"
 
 
-def _merge_sql(relation: _Relation, stage: str) -> str:
-    kept = (*relation.key, *relation.kept_on_update)
+def _upsert_sql(dialect: Dialect, relation: _Relation, stage: str, chosen: str) -> list[str]:
+    """Update from the staged rows ``s`` that meet the condition ``chosen``, then insert the rest.
+
+    Derby's MERGE fails on tables that have the current time as a default.
+    """
     same_key = " AND ".join(f"t.{name} = s.{name}" for name in relation.key)
-    changes = ", ".join(f"{name} = s.{name}" for name in relation.columns if name not in kept)
-    values = ", ".join(f"s.{name}" for name in relation.columns)
-    return (
-        f"MERGE INTO {relation.name} t USING {stage} s ON {same_key} "
-        f"WHEN MATCHED THEN UPDATE SET {changes} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(relation.columns)}) VALUES ({values})"
-    )
+    is_later = "FALSE"
+    for name in reversed(_ARRIVAL):
+        is_later = f"(s.{name} > t.{name} OR s.{name} = t.{name} AND {is_later})"
+    kept, staged = (*relation.key, *relation.kept_on_update), f"FROM {stage} s WHERE {same_key}"
+    changed = [name for name in relation.columns if name not in kept]
+    if dialect.assigns_rows:
+        changes = "({0}) = (SELECT {0} {1})".format(", ".join(changed), staged)
+    else:
+        changes = ", ".join(f"{name} = (SELECT s.{name} {staged})" for name in changed)
+    columns = ", ".join(relation.columns)
+    return [
+        f"UPDATE {relation.name} t SET {changes} "
+        f"WHERE EXISTS (SELECT 1 {staged} AND {chosen} AND {is_later})",
+        f"INSERT INTO {relation.name} ({columns}) SELECT {columns} FROM {stage} s "
+        f"WHERE {chosen} AND NOT EXISTS (SELECT 1 FROM {relation.name} t WHERE {same_key})",
+    ]
+
+
+def _blames_data(error: Py4JJavaError) -> bool:
+    fault = error.java_exception
+    return "getSQLState" in dir(fault) and (fault.getSQLState() or "").startswith(_DATA_FAULTS)
 
 
 def _drop_repeated_rows(transaction: Transaction, stage: str, key: Sequence[str]) -> None:
@@ -301,7 +450,6 @@ def _drop_repeated_rows(transaction: Transaction, stage: str, key: Sequence[str]
     columns = ", ".join(key)
     if transaction.first_row(f"SELECT 1 FROM {stage} GROUP BY {columns} HAVING COUNT(*) > 1"):
         same_key = " AND ".join(f"other.{name} = {stage}.{name}" for name in key)
-        transaction.execute(f"CREATE INDEX {stage}_keys ON {stage} ({columns}, row_tag)")
         transaction.execute(
             f"DELETE FROM {stage} "
             f"WHERE row_tag > (SELECT MIN(row_tag) FROM {stage} other WHERE {same_key})"

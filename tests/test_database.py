@@ -6,14 +6,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from clickgauge.jobs import database as jobs
+from clickgauge.operators.feed.evaluation import evaluate
 from clickgauge.session import overridden
 from clickgauge.sources.database import (
     SETTINGS_PREFIX,
     StateDatabase,
+    Transaction,
     embedded_database,
     session_database,
 )
-from tests.builders import at, message, messages
+from tests.builders import at, message, messages, notifications, payload, request
 from tests.comparing import rows
 
 FEED = [
@@ -52,6 +54,65 @@ def test_an_update_keeps_ids_and_first_times(spark, database, store):
     assert set(identity) < set(now) and len(now) == 5
 
 
+def test_older_loads_and_dumps_change_nothing(spark, database, store):
+    dumps = [table.checkpoint() for table in (database.results(), database.snapshots())]
+    jobs.merge_messages(database, messages(spark, [message(9, (1, 9), (8, 9), test_id="a")]), store)
+    newest = contents(database)
+    jobs.merge_messages(database, messages(spark, FEED), store)
+    jobs.load_state(database, *dumps, store)
+    assert contents(database) == newest
+    assert rows(database.results(), "test_id", "winner_variant")[0] == ("a", 1)
+
+
+def test_unstorable_records_are_set_aside_alone(spark, database, store):
+    with database.transaction() as transaction:
+        transaction.execute("ALTER TABLE ab_test_variant_snapshots ADD CHECK (clicks < 500)")
+    counts = (1, 10), (9, 10)
+    feed = [
+        request(11, payload(*counts, test_id="nul\0"), payload(*counts, test_id="\\u0000")),
+        request(12, payload(*counts, test_id="b"), payload((600, 900), (1, 900), test_id="b")),
+    ]
+    with store.commit() as commit:
+        jobs.merge_outcomes(database, commit, evaluate(notifications(spark, feed)))
+    verdicts = rows(database.results(), "test_id", "winner_variant")
+    assert verdicts == [("\\u0000", 1), ("a", 0), ("a ", None), ("b", 1)]
+    nul, refused = rows(store.read(jobs.REJECTED_RECORDS), "seq", "record_pos", "error")
+    assert nul[:2] == (11, 0) and "NUL" in nul[2]
+    assert refused[:2] == (12, 1) and "check constraint" in refused[2]
+
+
+def test_a_load_is_committed_in_buckets_of_whole_tests(spark, database, store, monkeypatch):
+    settings = {"url": database.url, "connections": 2, "tests_per_transaction": "10"}
+    feed = messages(spark, [message(n, (1, 2), (1, 2), test_id=str(n)) for n in range(40)])
+    execute, merges = Transaction.execute, iter(range(5))
+
+    def break_down_at_the_sixth_merge(transaction, *sql):
+        if sql[0].startswith("UPDATE") and next(merges, None) is None:
+            raise OSError("failure made up for the test")
+        return execute(transaction, *sql)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Transaction, "execute", break_down_at_the_sixth_merge)
+        jobs.merge_messages(StateDatabase.from_settings(spark, settings), feed, store)
+    results, snapshots = map(len, contents(database))
+    assert 2 < results < 42 and snapshots == 2 * results
+    jobs.merge_messages(StateDatabase.from_settings(spark, settings), feed, store)
+    assert list(map(len, contents(database))) == [42, 84]
+
+
+def test_columns_have_defaults(database):
+    with database.transaction() as transaction:
+        transaction.execute("INSERT INTO ab_test_results (test_key, test_id) VALUES ('k', 'z')")
+        transaction.execute(
+            "INSERT INTO ab_test_variant_snapshots (test_key, test_id, id, variant_id) "
+            "VALUES ('k', 'z', 999, 0)"
+        )
+    *_, result = rows(database.results(), "test_id", "test_name", "created_at", "updated_at")
+    *_, snapshot = rows(database.snapshots(), "id", "impressions", "clicks", "ctr", "recorded_at")
+    assert result[:2] == ("z", "") and snapshot[:4] == (999, 0, 0, 0)
+    assert min(*result[2:], snapshot[4]) > at(days=365)
+
+
 def test_a_failing_snapshot_rolls_the_results_back(database):
     before = contents(database)
     results = database.results().replace("a", "new", "test_id")
