@@ -38,10 +38,11 @@ _OPTIONS = {
     "cutoff": {"type": _instant, "help": "ISO date or time, UTC unless it has an offset"},
     "lateness_minutes": {"type": int, "help": "how long an hour stays open after its end"},
     "bare_envelopes": {"action": "store_true", "help": "each file is one envelope, not JSON lines"},
+    "multi_line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "by_message_time": {"action": "store_true", "help": "the newest message wins, not the last"},
     "results": {"help": "Parquet dump of a results table"},
     "snapshots": {"help": "Parquet dump of a snapshots table"},
-    "connection": {"help": "JSON file with the JDBC 'url' and properties such as 'user'"},
+    "connection": {"help": "JSON file with the JDBC 'url', 'connections', 'user' and so on"},
     "name": {"choices": sorted(commands.QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
     "data": {"help": "folder that holds the input tables as <name>.parquet"},
     "table": {"help": "name of a table in the store"},

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from clickgauge import schemas
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD
-from clickgauge.jobs import archive, clicklog, database, history, state
+from clickgauge.jobs import archive, clicklog, compaction, database, history, state
 from clickgauge.jobs import ingest as service
 from clickgauge.models import clicks
+from clickgauge.operators.clicklog.quality import quality_profile
 from clickgauge.operators.clicklog.reports import DEFAULT_YEAR
 from clickgauge.operators.experiments.state import Precedence, updates_from_messages
 from clickgauge.operators.feed import evaluation
 from clickgauge.plans.catalog import QUERIES
 from clickgauge.sources import notifications
 from clickgauge.sources.database import StateDatabase
-from clickgauge.sources.exports import Exports, read_text, stream_text
+from clickgauge.sources.exports import Exports, stream_text
 from clickgauge.sources.store import Store
 from clickgauge.sources.tables import read_parquet, stream_parquet
 from clickgauge.streaming import events, exports, feed, messages
@@ -162,15 +163,35 @@ def winner_history(
 
 
 @_command
-def load_events(spark: SparkSession, source: str, target: str) -> None:
+def load_events(spark: SparkSession, source: str, target: str, multi_line: bool = False) -> None:
     """Load CSV exports into the typed event table."""
-    print(clicklog.load_events(Store(spark, target), _exports(spark, source)))
+    files = Exports.from_folder(spark, source, multi_line)
+    print(clicklog.load_events(Store(spark, target), files))
 
 
 @_command
-def reports(spark: SparkSession, source: str, target: str, year: int = DEFAULT_YEAR) -> None:
+def reports(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    year: int = DEFAULT_YEAR,
+    multi_line: bool = False,
+) -> None:
     """Publish the teaser report and the country report from CSV exports."""
-    print(clicklog.publish_reports(Store(spark, target), _exports(spark, source), year))
+    files = Exports.from_folder(spark, source, multi_line)
+    print(clicklog.publish_reports(Store(spark, target), files, year))
+
+
+@_command
+def profile(
+    spark: SparkSession,
+    source: str,
+    multi_line: bool = False,
+    output: str | None = None,
+    file_format: str = "parquet",
+) -> None:
+    """Count, for each CSV export, the records that the reports would drop or misfile."""
+    _deliver(quality_profile(Exports.from_folder(spark, source, multi_line)), output, file_format)
 
 
 @_command
@@ -191,9 +212,10 @@ def start_counts(spark: SparkSession, source: str, target: str) -> None:
 
 
 @_command
-def merge_counts(spark: SparkSession, source: str, target: str) -> None:
+def merge_counts(spark: SparkSession, source: str, target: str, multi_line: bool = False) -> None:
     """Add CSV exports that are not yet merged to the daily count table."""
-    clicklog.merge_daily_counts(Store(spark, target), _exports(spark, source))
+    files = Exports.from_folder(spark, source, multi_line)
+    clicklog.merge_daily_counts(Store(spark, target), files)
 
 
 @_command
@@ -228,9 +250,10 @@ def stream_state(
     threshold: float = DEFAULT_THRESHOLD,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    bare_envelopes: bool = False,
 ) -> None:
     """Keep the state tables current from arriving notification files, in a database if given."""
-    stream = notifications.stream_notifications(spark, source, **_batch_size(files_per_batch))
+    stream = _notification_stream(spark, source, bare_envelopes, files_per_batch)
     sink = Sink(target, checkpoint, interval)
     if connection is None:
         running = feed.maintain_state(stream, sink, threshold)
@@ -248,9 +271,10 @@ def stream_verdicts(
     threshold: float = DEFAULT_THRESHOLD,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    bare_envelopes: bool = False,
 ) -> None:
     """Log the verdict of every arriving record."""
-    stream = notifications.stream_notifications(spark, source, **_batch_size(files_per_batch))
+    stream = _notification_stream(spark, source, bare_envelopes, files_per_batch)
     feed.log_verdicts(stream, Sink(target, checkpoint, interval), threshold).awaitTermination()
 
 
@@ -313,12 +337,13 @@ def stream_hours(
     lateness_minutes: int | None = None,
     interval: str | None = None,
 ) -> None:
-    """Count arriving Parquet events by hour; with a lateness, close each hour for good."""
-    stream = stream_parquet(spark, source, schemas.USER_EVENTS)
+    """Count arriving Parquet events by hour; with a lateness, close each hour by their logged_at."""
     sink = Sink(target, checkpoint, interval)
     if lateness_minutes is None:
+        stream = stream_parquet(spark, source, schemas.USER_EVENTS)
         running = events.maintain_hourly_ctr(stream, sink)
     else:
+        stream = stream_parquet(spark, source, schemas.LOGGED_EVENTS)
         running = events.close_hours(stream, sink, timedelta(minutes=lateness_minutes))
     running.awaitTermination()
 
@@ -361,18 +386,24 @@ def export(
     output: str | None = None,
     file_format: str = "parquet",
 ) -> None:
-    """Show the current rows of a store's table, or write them out as plain files."""
+    """Show a store's table, or write it out as plain files, in the order of its key."""
     version = Store(spark, target).latest()
     if table not in version.tables:
         raise SystemExit(f"no table {table}; there are: {', '.join(version.tables) or 'none'}")
-    _deliver(version.read(version.tables[table]), output, file_format)
+    rows, key = version.read(version.tables[table]), version.tables[table].key
+    _deliver(rows.orderBy(*key) if key else rows, output, file_format)
 
 
 @_command
-def unused_paths(spark: SparkSession, target: str) -> None:
-    """List the files and folders that only earlier versions of a store need."""
-    for path in Store(spark, target).unused_paths():
-        print(path)
+def compact(spark: SparkSession, target: str, output: str) -> None:
+    """Rewrite the current results and snapshots as two plain Parquet folders, and name them."""
+    print(compaction.compact_state(Store(spark, target), output))
+
+
+@_command
+def consolidate(spark: SparkSession, target: str) -> None:
+    """Rewrite all tables of a store into few files, after which older folders may expire."""
+    compaction.consolidate(Store(spark, target))
 
 
 def _notifications(spark: SparkSession, source: str, bare_envelopes: bool) -> DataFrame:
@@ -381,8 +412,12 @@ def _notifications(spark: SparkSession, source: str, bare_envelopes: bool) -> Da
     return notifications.read_notifications(spark, source)
 
 
-def _exports(spark: SparkSession, source: str) -> Exports:
-    return Exports.from_text(read_text(spark, source))
+def _notification_stream(
+    spark: SparkSession, source: str, bare_envelopes: bool, files_per_batch: int | None
+) -> DataFrame:
+    if bare_envelopes:
+        return notifications.stream_envelope_files(spark, source, **_batch_size(files_per_batch))
+    return notifications.stream_notifications(spark, source, **_batch_size(files_per_batch))
 
 
 def _dumps(spark: SparkSession, results: str, snapshots: str) -> tuple[DataFrame, DataFrame]:
@@ -395,7 +430,7 @@ def _dumps(spark: SparkSession, results: str, snapshots: str) -> tuple[DataFrame
 def _database(spark: SparkSession, connection: str) -> StateDatabase:
     """Settings come from a file, which keeps the password out of the process list."""
     settings = json.loads(Path(connection).read_text(encoding="utf-8"))
-    return StateDatabase(spark, settings.pop("url"), settings)
+    return StateDatabase.from_settings(spark, settings)
 
 
 def _batch_size(files_per_batch: int | None) -> dict[str, str]:

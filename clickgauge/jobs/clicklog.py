@@ -28,7 +28,9 @@ log = logging.getLogger(__name__)
 COUNTS = "clicks bigint, impressions bigint"
 
 EVENTS = Table("user_events", f"file_name string, {schemas.USER_EVENTS}")
-FILES = Table("files", "file_name string, usable boolean, missing_columns array<string>")
+FILES = Table(
+    "files", "file_name string, usable boolean, missing_columns array<string>, skipped_as string"
+)
 MERGED_FILES = Table("merged_files", FILES.schema)
 TEASER_REPORT = Table("teaser_report", f"teaser_id bigint, {COUNTS}, ctr double", ("teaser_id",))
 COUNTRY_REPORT = Table(
@@ -37,9 +39,14 @@ COUNTRY_REPORT = Table(
     "ctr_country_2 double, ctr_diff double",
     ("teaser_id",),
 )
-YEARLY_REPORT = Table("yearly_report", f"report_year int, {TEASER_REPORT.schema}")
+YEARLY_REPORT = Table(
+    "yearly_report", f"report_year int, {TEASER_REPORT.schema}", partition="report_year"
+)
 DAILY_COUNTS = Table(
-    "daily_counts", f"teaser_id bigint, event_day date, {COUNTS}", ("teaser_id", "event_day")
+    "daily_counts",
+    f"teaser_id bigint, event_day date, {COUNTS}",
+    ("teaser_id", "event_day"),
+    "unix_date(event_day)",
 )
 CUBE = Table(
     "ctr_cube",
@@ -93,15 +100,14 @@ def publish_reports(store: Store, exports: Exports, year: int = DEFAULT_YEAR) ->
 
 def backfill_years(store: Store, events: DataFrame) -> None:
     """Publish the teaser report of every year, one folder per year."""
-    with store.commit() as commit:
-        commit.replace_partitions(YEARLY_REPORT, reports.teaser_ctr_by_year(events), "report_year")
+    store.publish(YEARLY_REPORT, reports.teaser_ctr_by_year(events))
 
 
 def redo_year(store: Store, events: DataFrame, year: int) -> None:
     """Replace one year's report, reading that year's events only."""
     report = reports.teaser_ctr_by_year(in_year(events, year))
     with store.commit() as commit:
-        commit.replace_partitions(YEARLY_REPORT, report, "report_year", [year])
+        commit.replace(YEARLY_REPORT, report, [year])
 
 
 def start_daily_counts(store: Store, events: DataFrame) -> None:
@@ -118,8 +124,9 @@ def merge_daily_counts(store: Store, exports: Exports) -> None:
         warn_of_unusable(fresh)
         if fresh.tally.usable:
             added = materialize(daily_counts(fresh.events(), "teaser_id"))
-            both = added.unionByName(commit.lookup(DAILY_COUNTS, added))
-            commit.upsert(DAILY_COUNTS, add_counts(both, *DAILY_COUNTS.key))
+            days = commit.partitions_of(DAILY_COUNTS, added)
+            both = added.unionByName(commit.read(DAILY_COUNTS, days))
+            commit.replace(DAILY_COUNTS, add_counts(both, *DAILY_COUNTS.key), days)
             commit.append(MERGED_FILES, fresh.files().where("usable"))
 
 
@@ -139,10 +146,10 @@ def publish_clicker_sketches(store: Store, events: DataFrame) -> DataFrame:
 
 
 def warn_of_unusable(exports: Exports) -> None:
-    """Log how many files lack a column, naming one of them."""
+    """Log how many files were not loaded, naming one of them."""
     if exports.tally.unusable:
         log.warning(
-            "%d files lack a column and were not loaded, such as %s",
+            "%d files lack a column, are empty or are hidden, and were not loaded, such as %s",
             exports.tally.unusable,
             exports.tally.first_unusable,
         )

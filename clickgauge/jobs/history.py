@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD
+from clickgauge.jobs.state import BY_TEST
 from clickgauge.operators.experiments.history import winner_periods
 from clickgauge.operators.experiments.state import snapshot_changes, updates_from_messages
 from clickgauge.operators.experiments.verdicts import judge_messages, valid_messages, variant_rows
-from clickgauge.operators.frames import having_keys
-from clickgauge.sources.store import Store, Table, Version
+from clickgauge.operators.frames import having_keys, lacking_keys
+from clickgauge.sources.store import Store, Table
 from clickgauge.workspace import materialize
 
 VARIANT_HISTORY = Table(
@@ -23,6 +24,12 @@ WINNER_HISTORY = Table(
     "test_id string, period_no int, winner_variant bigint, messages bigint, valid_from timestamp, "
     "valid_to timestamp",
     ("test_id", "period_no"),
+    BY_TEST,
+)
+JUDGED_MESSAGES = Table(
+    "judged_messages",
+    "test_id string, seq bigint, winner_variant bigint, received_at timestamp",
+    partition=BY_TEST,
 )
 SNAPSHOT_CHANGES = Table(
     "snapshot_changes",
@@ -30,6 +37,8 @@ SNAPSHOT_CHANGES = Table(
     "old_clicks bigint, new_impressions bigint, new_clicks bigint, source_seq bigint",
 )
 
+_HIGHEST_SEQ = "winner_history_seq"
+
 
 def publish_variant_history(store: Store, messages: DataFrame) -> DataFrame:
     """Publish every variant of every valid message."""
@@ -46,29 +55,31 @@ def publish_snapshot_changes(store: Store, snapshots: DataFrame, messages: DataF
 def extend_winner_history(
     store: Store, messages: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> None:
-    """Continue the history of verdicts with the messages whose seq lies after the last load.
+    """Add the messages that it has not seen to the history of verdicts, in any order of loads.
 
-    Only the open periods of the tests concerned are read, and only changed periods written.
+    New messages usually just extend or close their test's open period. A test that gets one from
+    before the last load has its periods built again from the verdicts kept of all its messages.
     """
+    columns = ("test_id", "seq", "winner_variant", "received_at")
     with store.commit() as commit:
-        if "winner_history_seq" in commit.notes:
-            messages = messages.where(F.col("seq") > commit.notes["winner_history_seq"])
-        judged = materialize(
-            judge_messages(messages, threshold).select(
-                "test_id", "seq", "winner_variant", "received_at"
-            )
-        )
-        highest_seq = judged.agg(F.max("seq")).first()[0]
-        if highest_seq is None:
+        judged = judge_messages(messages, threshold).select(*columns)
+        loaded_until = commit.notes.get(_HIGHEST_SEQ)
+        if loaded_until is not None:
+            offered = F.col("seq").between(*messages.agg(F.min("seq"), F.max("seq")).first())
+            judged = lacking_keys(judged, commit.read(JUDGED_MESSAGES).where(offered), ["seq"])
+        judged = materialize(judged)
+        lowest, highest = judged.agg(F.min("seq"), F.max("seq")).first()
+        if highest is None:
             return
-        resumed = materialize(_open_periods(commit, judged))
-        commit.upsert(WINNER_HISTORY, winner_periods(judged, resumed))
-        commit.notes["winner_history_seq"] = highest_seq
-
-
-def _open_periods(version: Version, tests: DataFrame) -> DataFrame:
-    """A test's open period is the latest that was ever written as open, so no other is read."""
-    ever_open = version.read_written(WINNER_HISTORY).where("valid_to IS NULL")
-    period = F.struct("period_no", "messages", "winner_variant", "valid_from")
-    latest = having_keys(ever_open, tests, ["test_id"]).groupBy("test_id").agg(F.max(period))
-    return latest.toDF("test_id", "period").select("test_id", "period.*")
+        commit.append(JUDGED_MESSAGES, judged)
+        touched = commit.partitions_of(WINNER_HISTORY, judged)
+        stored = commit.read(WINNER_HISTORY, touched)
+        if loaded_until is not None and lowest <= loaded_until:
+            late = judged.where(F.col("seq") <= loaded_until)
+            stored, on_time = (lacking_keys(rows, late, ["test_id"]) for rows in (stored, judged))
+            judged = materialize(on_time.union(commit.lookup(JUDGED_MESSAGES, late, ["test_id"])))
+            highest = max(highest, loaded_until)
+        periods = winner_periods(judged, stored.where("valid_to IS NULL"))
+        closed = stored.where("valid_to IS NOT NULL")
+        commit.replace(WINNER_HISTORY, closed.unionByName(periods), touched)
+        commit.notes[_HIGHEST_SEQ] = highest

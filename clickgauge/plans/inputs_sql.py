@@ -156,7 +156,7 @@ MESSAGES = f"""deliveries AS (
 
 _REASON = " ".join(f"WHEN '{code}' THEN $${text}$$" for code, text in REASONS.items())
 
-RECORDS = f"""requests AS (
+_OUTCOMES = f"""requests AS (
         SELECT seq, request_id, timezone('UTC', received_at) AS received_at,
             CASE WHEN json_valid(envelope) THEN envelope::JSON END AS body,
             json_type(body) IS DISTINCT FROM 'OBJECT' AS unreadable
@@ -180,9 +180,9 @@ RECORDS = f"""requests AS (
             replace(CASE error_code {_REASON} END, '#', coalesce(variant_index::VARCHAR, ''))
                 AS error
         FROM records JOIN (SELECT * EXCLUDE (message) FROM payloads) USING (seq, record_pos)
-        LEFT JOIN ({winners("payload_entries", "seq, record_pos")}) USING (seq, record_pos)),
-    accepted AS (FROM outcomes WHERE error_code IS NULL),
-    fed_results AS (
+        LEFT JOIN ({winners("payload_entries", "seq, record_pos")}) USING (seq, record_pos))"""
+
+_FED = """fed_results AS (
         SELECT test_id, test_name, evaluated_at, winner_variant, message AS raw_payload,
             first_value(received_at) OVER arrivals AS created_at, received_at AS updated_at
         FROM accepted WINDOW arrivals AS (PARTITION BY test_id ORDER BY seq, record_pos)
@@ -196,6 +196,15 @@ RECORDS = f"""requests AS (
         QUALIFY lead(seq) OVER arrivals IS NULL)"""
 
 
+def records(applied: str = "true") -> str:
+    """The feed's outcomes, and the state from its valid records that meet ``applied``."""
+    accepted = f"accepted AS (FROM outcomes WHERE error_code IS NULL AND {applied})"
+    return f"{_OUTCOMES}, {accepted}, {_FED}"
+
+
+RECORDS = records()
+
+
 def _field(name: str) -> str:
     return f"fields[list_position(header, '{name}')]"
 

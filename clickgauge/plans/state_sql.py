@@ -2,7 +2,7 @@
 
 from clickgauge.plans.inputs_sql import MESSAGES, RECORDS, STATE, checked_payloads, winners
 
-INGESTED = f"""{RECORDS}, {STATE},
+FINAL_STATE = f"""{STATE},
 final_results AS (
     SELECT fed.* REPLACE (coalesce(stored.created_at, fed.created_at) AS created_at)
     FROM fed_results fed LEFT JOIN stored_results stored USING (test_id)
@@ -14,6 +14,8 @@ final_snapshots AS (
     UNION ALL
     FROM stored_snapshots ANTI JOIN fed_snapshots USING (test_id, variant_id))"""
 
+INGESTED = f"{RECORDS}, {FINAL_STATE}"
+
 INGEST_TEST_RESULTS = f"WITH {INGESTED} FROM final_results"
 
 # New rows may get any unused id, so theirs is null here.
@@ -70,6 +72,23 @@ JOIN (SELECT test_id, test_name, evaluated_at, winner_variant
       SELECT test_id, coalesce(content_id, ''), msg_timestamp, winner_variant FROM last_judged)
     USING (test_id)"""
 
+COMPACT_STATE_TABLES = f"""
+WITH {MESSAGES}, {STATE}
+SELECT * EXCLUDE (seq)
+FROM (SELECT 'results' AS table_name, test_id, NULL::BIGINT AS variant_id, winner_variant,
+          received_at AS updated_at, NULL::BIGINT AS impressions, NULL::BIGINT AS clicks, seq
+      FROM judged
+      UNION ALL
+      SELECT 'results', test_id, NULL, winner_variant, updated_at, NULL, NULL, NULL
+      FROM stored_results
+      UNION ALL
+      SELECT 'snapshots', test_id, id, NULL, NULL, views, clicks, seq FROM entries
+      UNION ALL
+      SELECT 'snapshots', test_id, variant_id, NULL, NULL, impressions, clicks, NULL
+      FROM stored_snapshots)
+QUALIFY row_number() OVER (
+    PARTITION BY table_name, test_id, variant_id ORDER BY seq DESC NULLS LAST) = 1"""
+
 RETIRE_TESTS_CASCADE = f"""
 WITH {STATE}
 FROM stored_snapshots

@@ -8,15 +8,26 @@ from clickgauge.plans.inputs_sql import (
     RECORDS,
     REPORT_CTR,
     STATE,
+    records,
     top_countries,
 )
-from clickgauge.plans.state_sql import INGESTED
+from clickgauge.plans.state_sql import FINAL_STATE, INGESTED
 
 STREAM_TEST_STATE = f"""
 WITH {INGESTED}
 SELECT test_id, variant_id, impressions, clicks, evaluated_at, winner_variant
 FROM final_snapshots JOIN final_results USING (test_id)"""
 
+_WITHOUT_NUL = r"NOT contains(replace(message, '\\', ''), '\u0000')"
+
+STREAM_DATABASE_STATE = f"""
+WITH {records(_WITHOUT_NUL)}, {FINAL_STATE}
+SELECT test_id, variant_id, impressions, clicks, ctr, test_name, evaluated_at, winner_variant,
+    created_at, updated_at
+FROM final_snapshots s JOIN final_results USING (test_id)
+WHERE test_id IN (SELECT test_id FROM stored_results)
+    OR EXISTS (FROM fed_snapshots f WHERE f.test_id = s.test_id AND f.variant_id = s.variant_id)"""
+
 STREAM_VERDICTS = f"""
 WITH {RECORDS}
 SELECT seq, record_pos, request_id, test_id, winner_variant, winner_ctr FROM accepted"""
@@ -51,6 +62,19 @@ SELECT *, {REPORT_CTR} AS ctr
 FROM (SELECT teaser_id, date_trunc('hour', event_time) AS hour_start, {COUNTS}
       FROM counted WHERE event_time IS NOT NULL GROUP BY ALL)"""
 
+STREAM_CLOSED_HOURS = f"""
+WITH logged AS (
+    SELECT *, date_trunc('hour', timezone('UTC', event_time)) AS hour_start,
+        hour_start + INTERVAL 3 HOUR AS closing_time,
+        timezone('UTC', max(logged_at) OVER ()) AS clock
+    FROM logged_events)
+SELECT *, {REPORT_CTR} AS ctr
+FROM (SELECT CASE WHEN coalesce(closing_time <= timezone('UTC', logged_at), true) THEN 'late'
+              WHEN event_time > logged_at + INTERVAL 2 HOUR THEN 'early'
+              WHEN closing_time <= clock THEN 'closed' ELSE 'open' END AS status,
+          teaser_id, hour_start, {COUNTS}
+      FROM logged WHERE event_type IN ('click', 'impression') GROUP BY ALL)"""
+
 STREAM_TRENDING_TEASERS = f"""
 WITH {EVENTS}
 SELECT window_start,

@@ -1,10 +1,12 @@
-"""Declared schemas of the six kinds of input. Nothing is ever inferred from data."""
+"""Declared schemas of the inputs. Nothing is ever inferred from data."""
 
 USER_EVENTS = (
     "user_id bigint, teaser_id bigint, event_type string, event_time timestamp, "
     "device_type string, country string"
 )
 
+LOGGED_EVENTS = f"{USER_EVENTS}, logged_at timestamp"
+
 EXPORT_LINES = "file_name string, line_no bigint, line_text string"
 
 NOTIFICATIONS = "seq bigint, received_at timestamp, request_id string, envelope string"

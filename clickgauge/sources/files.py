@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_WRITER_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata")
+
 
 class Folder:
     """A folder on whichever file system the session can reach. Names are relative to it."""
@@ -25,10 +27,24 @@ class Folder:
         """Last path segments of the entries that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        entries = self._matches(pattern)
-        return entries[-1].getPath().getName() if len(entries) else None
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._fs.exists(self._entry(name))
+
+    def passed_over(self) -> Iterator[tuple[str, str]]:
+        """The URI of each entry, at any depth, that Spark's readers skip silently, and why."""
+        entries = list(self._fs.globStatus(self._make_path(self.location)) or [])
+        given = len(entries)
+        for number, entry in enumerate(entries):
+            path = entry.getPath()
+            name = path.getName()
+            if number >= given and name.startswith(("_", ".")):
+                if not name.startswith(_WRITER_MARKERS) and not name.endswith(".crc"):
+                    yield _uri(path), "hidden name"
+            elif entry.isDirectory():
+                entries += self._fs.listStatus(path)
+            elif not entry.getLen():
+                yield _uri(path), "empty file"
 
     def size(self, name: str) -> int:
         """Bytes in a file or under a folder."""
@@ -87,3 +103,8 @@ class Folder:
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._entry(pattern)) or []
+
+
+def _uri(path) -> str:
+    """A path spelled as in the metadata of Spark's file sources."""
+    return path.toUri().toString().replace(":///", ":/", 1)

@@ -1,48 +1,61 @@
-"""Parquet tables that change together.
+"""Partitioned Parquet tables that change together.
 
-Plain Parquet has neither upserts nor transactions. Here every write goes to a new folder, and one
-small manifest, published last, says which folders make up each table::
+Spark can overwrite some partitions of a table, but not of two tables at once, and not while it
+reads them. Here new partitions go to a new folder, and one small marker, published last, lists the
+folders that make up each table::
 
     <root>/_commits/0000000002.json
-    <root>/results/0000000001-0000-5f0c…/part-*.parquet
-    <root>/results/0000000002-0000-91ab…/part-*.parquet
+    <root>/results/0000000001-5f0c…/part=3/*.parquet
+    <root>/results/0000000002-91ab…/part=7/*.parquet
 
-Readers see all tables of a commit or none, and a failed run leaves only folders that no manifest
-names. Nothing is ever overwritten or deleted. A store has one writer at a time.
+Reading is a plain scan of those folders. Readers see all tables of a commit or none. Nothing is
+ever overwritten or deleted, and a store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass, field
-from itertools import count
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickgauge.operators.frames import empty_frame, having_keys, lacking_keys
+from clickgauge.operators.frames import cached, empty_frame, having_keys, lacking_keys
 from clickgauge.sources.files import Folder
 
-# Appends and upserts write their own rows only. At this many folders the newer ones are merged.
-MAX_FOLDERS = 16
+BUCKETS_SETTING = "spark.clickgauge.store.buckets"
+
+_LEAST_BUCKETS = 16
+_BUCKET_COUNT = "{buckets}"
+
+
+def by_bucket(column: str) -> str:
+    """Partitions by a hash of a column. A store's first commit fixes how many there are."""
+    return f"pmod(xxhash64({column}), {_BUCKET_COUNT})"
+
+
+def by_day(column: str) -> str:
+    """Partitions by the UTC day of a timestamp."""
+    return f"floor(unix_seconds({column}) / 86400)"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL and, if it takes upserts, its key.
+    """A table's name, its columns as DDL, its key and the SQL that numbers its partitions.
 
-    Merged folders are laid out by ``range_column``, so that range filters on it skip files.
+    If there is a key, it must determine the partition.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    range_column: str | None = field(default=None, compare=False)
+    partition: str | None = None
 
 
 class Version:
@@ -67,57 +80,45 @@ class Version:
     def tables(self) -> dict[str, Table]:
         """The tables that exist, by name."""
         return {
-            name: Table(name, entry["schema"], tuple(entry["key"]))
+            name: Table(name, entry["schema"], tuple(entry["key"]), entry["partition"])
             for name, entry in self.manifest["tables"].items()
         }
 
-    def folders(self, table: Table) -> list[str]:
-        """The table's folders relative to the store, oldest first."""
-        return self.manifest["tables"].get(table.name, {}).get("folders", [])
+    def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders of a table, or of some of its partitions, relative to the store."""
+        folders = self.manifest["tables"].get(table.name, {}).get("folders", [])
+        if partitions is None:
+            return folders
+        return [folder for folder in folders if int(folder.rpartition("=")[2]) in partitions]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it does not exist."""
-        return self._current_rows(table, self.folders(table))
-
-    def lookup(
-        self, table: Table, wanted: DataFrame, keys: Sequence[str] = (), omit: Sequence[str] = ()
-    ) -> DataFrame:
-        """The rows whose key, or the part ``keys`` of it, occurs in ``wanted``.
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[int] | None:
+        """The partitions that rows belong in, or None for the whole of an unpartitioned table.
 
-        Rows are matched before their versions are compared, so only the matches are shuffled.
-        Columns in ``omit`` are not read.
+        The number of buckets or the calendar bounds the result.
         """
-        folders = self.folders(table)
-        has_versions = len(folders) > 1
-        stored = self._numbered(table, folders) if has_versions else self._scan(table, folders)
-        matches = having_keys(stored.drop(*omit), wanted, keys or table.key)
-        return _newest_per_key(matches, table.key) if has_versions else matches
-
-    def read_written(self, table: Table) -> DataFrame:
-        """A plain scan that includes rows which later upserts have replaced."""
-        return self._scan(table, self.folders(table))
-
-    def _current_rows(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The oldest folder is usually most of the table, so it is filtered rather than grouped."""
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders)
-        oldest, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-        unchanged = lacking_keys(oldest, changes, table.key)
-        if len(folders) > 2:
-            changes = _newest_per_key(self._numbered(table, folders[1:]), table.key)
-        return unchanged.unionByName(changes)
-
-    def _numbered(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """Rows with the serial number of their folder, which tells the newer of two."""
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        serial = F.substring_index(folder_and_file, "-", 2)
-        return self._scan(table, folders).withColumn("_folder", serial)
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if table.partition is None:
+            return None
+        return {row.part for row in rows.select(self._partition(table)).distinct().collect()}
+
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table or of some of its partitions; none if it does not exist."""
+        folders = self.folders(table, partitions)
         if not folders:
             return empty_frame(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*map(self._root.path, folders))
 
+    def lookup(self, table: Table, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key, or the columns ``keys``, occur in ``wanted``.
+
+        Only the partitions of ``wanted`` are read.
+        """
+        nearby = self.read(table, self.partitions_of(table, wanted))
+        return having_keys(nearby, wanted, keys or table.key)
+
+    def _partition(self, table: Table) -> Column:
+        number = table.partition.replace(_BUCKET_COUNT, str(self.manifest["buckets"]))
+        return F.zeroifnull(F.expr(number)).alias("part")
+
 
 class Commit(Version):
     """The next version while it is being written.
@@ -125,10 +126,6 @@ class Commit(Version):
     It reads its own writes, and different tables may be written at the same time.
     """
 
-    def __init__(self, spark: SparkSession, root: Folder, manifest: dict):
-        super().__init__(spark, root, manifest)
-        self._writes = count()
-
     def create(self, table: Table) -> None:
         """Declare a table. One that exists keeps its rows."""
         self._point(table, self.folders(table))
@@ -137,64 +134,42 @@ class Commit(Version):
         """Leave a table without rows."""
         self._point(table, [])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as written."""
-        folder = self._write(table, rows)
-        self._point(table, [*self.folders(table), folder])
-        if len(self.folders(table)) >= MAX_FOLDERS:
-            self._merge_folders(table)
-        return self._scan(table, [folder])
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._point(table, [self._write(table, rows)])
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like :meth:`append`, with at most one row per key, which replaces the stored one."""
-        if not table.key:
-            raise ValueError(f"table {table.name} has no key")
-        return self.append(table, rows)
-
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, column: str, values: Sequence[int] | None = None
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows."""
+        self._point(table, self.folders(table) + self._write(table, rows))
+
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> None:
-        """Write one folder per value of an integer column, replacing ``values`` or everything."""
-        kept = []
-        if values is not None:
-            rows = rows.where(F.col(column).isin(*values))
-            replaced = tuple(f"/part={value}" for value in values)
-            kept = [folder for folder in self.folders(table) if not folder.endswith(replaced)]
-        written = self._write(table, rows, column)
-        parts = [f"{written}/{name}" for name in self._root.names(f"{written}/part=*")]
-        self._point(table, kept + parts)
-
-    def _merge_folders(self, table: Table) -> None:
-        """Rewrite a folder only once the newer ones outweigh it, so each row moves rarely."""
-        folders = self.folders(table)
-        sizes = [self._root.size(folder) for folder in folders]
-        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        start = min(next(outweighed, len(folders)), len(folders) // 2)
-        rows = self._current_rows(table, folders[start:])
-        rows = rows.orderBy(table.range_column) if table.range_column else rows.hint("rebalance")
-        self._point(table, [*folders[:start], self._write(table, rows)])
-
-    def _write(self, table: Table, rows: DataFrame, partition_column: str | None = None) -> str:
-        serial = f"{self.number:010d}-{next(self._writes):04d}"
-        folder = f"{table.name}/{serial}-{uuid.uuid4().hex[:12]}"
-        columns = [
-            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
-            for column in StructType.fromDDL(table.schema)
-        ]
-        if partition_column is None:
-            writer = rows.selectExpr(*columns).write
+        """Put ``rows`` in place of the whole table, or of the partitions that they all lie in."""
+        replaced = set(self.folders(table, partitions))
+        kept = [folder for folder in self.folders(table) if folder not in replaced]
+        self._point(table, kept + self._write(table, rows))
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Rewrite the partitions of ``rows``, at most one per key, with those in place."""
+        with cached(rows.selectExpr(*_typed_columns(table))) as new:
+            touched = self.partitions_of(table, new)
+            unchanged = lacking_keys(self.read(table, touched), new, table.key)
+            self.replace(table, unchanged.union(new), touched)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        folder = f"{table.name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        rows = rows.selectExpr(*_typed_columns(table))
+        if table.partition is None:
+            rows.write.parquet(self._root.path(folder))
+            return [folder]
+        rows = rows.select("*", self._partition(table))
+        # Buckets are of even size and get a task each. Days are not, so Spark may split them.
+        if _BUCKET_COUNT in table.partition:
+            rows = rows.repartitionById(self.manifest["buckets"], F.col("part").cast("int"))
         else:
-            parted = rows.selectExpr(*columns, f"`{partition_column}` AS part")
-            writer = parted.write.partitionBy("part")
-        writer.parquet(self._root.path(folder))
-        return folder
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(self._root.path(folder))
+        return [f"{folder}/{name}" for name in self._root.names(f"{folder}/part=*")]
 
     def _point(self, table: Table, folders: list[str]) -> None:
-        shape = {"schema": table.schema, "key": list(table.key)}
+        shape = {"schema": table.schema, "key": list(table.key), "partition": table.partition}
         known = self.manifest["tables"].get(table.name, shape)
         if any(known[part] != shape[part] for part in shape):
             raise ValueError(f"{self._root.path(table.name)} holds a table of another shape")
@@ -233,31 +208,28 @@ class Store:
             commit.replace(table, rows)
         return commit.read(table)
 
-    def unused_paths(self) -> list[str]:
-        """Manifests and folders that the newest version does not need, for a retention policy."""
-        version = self.latest()
-        manifests = (f"_commits/{name}" for name in self._root.names("_commits/*.json"))
-        newest = _manifest_name(version.number)
-        unused = [self._root.path(name) for name in manifests if name < newest]
-        for table in version.tables.values():
-            needed = {folder.split("/")[1] for folder in version.folders(table)}
-            for name in self._root.names(f"{table.name}/[0-9]*-*"):
-                if name not in needed and int(name.split("-")[0]) <= version.number:
-                    unused.append(self._root.path(f"{table.name}/{name}"))
-        return unused
-
     def _newest_manifest(self) -> dict:
-        name = self._root.last_name("_commits/*.json")
-        if name is None:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(self._root.read_text(f"_commits/{name}"))
+        """Markers are numbered without gaps, so the last is found by bisection, not by listing."""
+
+        def is_unused(number: int) -> bool:
+            return not self._root.has(_manifest_name(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        if number := bisect_left(range(1, beyond), True, key=is_unused):
+            return json.loads(self._root.read_text(_manifest_name(number)))
+        usual = max(_LEAST_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))
+        return {"version": 0, "buckets": buckets, "tables": {}, "notes": {}}
 
 
 def _manifest_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
-def _newest_per_key(numbered: DataFrame, key: Sequence[str]) -> DataFrame:
-    values = F.struct(*(name for name in numbered.columns if name not in (*key, "_folder")))
-    newest = numbered.groupBy(*key).agg(F.max_by(values, "_folder").alias("newest"))
-    return newest.select(*key, "newest.*")
+def _typed_columns(table: Table) -> list[str]:
+    return [
+        f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
+        for column in StructType.fromDDL(table.schema)
+    ]

@@ -13,6 +13,11 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "user_events", schemas.USER_EVENTS)
 
 
+def logged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live click stream: events with the time at which the collector logged them."""
+    return _read(spark, data_dir, "logged_events", schemas.LOGGED_EVENTS)
+
+
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived CSV exports of the click log, one row per line."""
     return _read(spark, data_dir, "event_csv_lines", schemas.EXPORT_LINES)

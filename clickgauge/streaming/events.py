@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickgauge import schemas
-from clickgauge.functions.times import HOUR, micros, time_cell, utc_hour
+from clickgauge.functions.times import DAY, HOUR, micros, time_cell, utc_hour
 from clickgauge.jobs.clicklog import COUNTS
 from clickgauge.operators.clicklog.attribution import (
     ATTRIBUTION_WINDOW,
@@ -27,7 +27,7 @@ from clickgauge.operators.clicklog.counts import (
     with_report_ctr,
 )
 from clickgauge.operators.frames import cached, having_keys, top_per_group, with_known
-from clickgauge.sources.store import Commit, Table, Version
+from clickgauge.sources.store import Commit, Table, Version, by_day
 from clickgauge.streaming.sink import Sink, advance_clock
 from clickgauge.workspace import materialize, side_by_side
 
@@ -36,10 +36,10 @@ ALLOWED_LATENESS = timedelta(hours=2)
 _HOUR_KEY = ("teaser_id", "hour_start")
 _HOUR_COUNTS = f"teaser_id bigint, hour_start timestamp, {COUNTS}"
 
-HOURLY_CTR = Table("hourly_ctr", f"{_HOUR_COUNTS}, ctr double", _HOUR_KEY)
+HOURLY_CTR = Table("hourly_ctr", f"{_HOUR_COUNTS}, ctr double", _HOUR_KEY, by_day("hour_start"))
 OPEN_HOURS = Table("open_hours", _HOUR_COUNTS)
 CLOSED_HOURS = Table("closed_hours", HOURLY_CTR.schema)
-LATE_EVENTS = Table("late_events", schemas.USER_EVENTS)
+STRAY_EVENTS = Table("stray_events", f"{schemas.LOGGED_EVENTS}, status string")
 LEADERBOARD = Table(
     "leaderboard",
     "window_start timestamp, click_rank int, teaser_id bigint, clicks bigint",
@@ -48,14 +48,13 @@ LEADERBOARD = Table(
 SEEN_CLICKS = Table(
     "seen_clicks",
     "user_id bigint, teaser_id bigint, event_time timestamp",
-    range_column="event_time",
+    partition=by_day("event_time"),
 )
-IMPRESSION_OUTCOMES = Table(
-    "impression_outcomes",
-    "user_id bigint, teaser_id bigint, impression_time timestamp, first_click_time timestamp, "
-    "clicked boolean",
-    (*PAIR, "impression_time"),
-    range_column="impression_time",
+# A log: a late click adds a second label for its impression instead of having a day rewritten.
+IMPRESSION_LABELS = Table(
+    "impression_labels",
+    "user_id bigint, teaser_id bigint, event_time timestamp, first_click_time timestamp",
+    partition=by_day("event_time"),
 )
 
 
@@ -74,49 +73,48 @@ def maintain_hourly_ctr(events: DataFrame, sink: Sink) -> StreamingQuery:
 def close_hours(
     events: DataFrame, sink: Sink, lateness: timedelta = ALLOWED_LATENESS
 ) -> StreamingQuery:
-    """Publish each hour once, when an event is seen that is ``lateness`` past its end.
+    """Publish each hour once, when the collector's clock is ``lateness`` past its end.
 
-    Only the open hours are kept as state. A click or impression for an hour that has closed, or
-    without a time, goes to a side table; Spark's own watermark would drop it without a trace.
-    Times in the future do not move the clock, so one wrong device clock cannot close everything.
+    Events carry ``logged_at``, and only that moves the clock: neither a device's nor the wall's.
+    Only open hours are kept as state. A click or impression goes to a side table as 'late' if its
+    hour has closed or it has no time, and as 'early' if it claims to be from more than ``lateness``
+    after it was logged. Spark's own watermark would drop the first and trust the second.
     """
 
-    def is_closed(hour_start: Column, clock: int | None) -> Column:
-        return F.coalesce(
-            F.unix_micros(hour_start) + micros(HOUR + lateness) <= F.lit(clock), F.lit(False)
-        )
+    def is_closed(hour_start: Column, clock: Column) -> Column:
+        return F.unix_micros(hour_start) + micros(HOUR + lateness) <= clock
 
     def close(commit: Commit, batch: DataFrame) -> None:
-        time = F.col("event_time")
-        is_late = time.isNull() | is_closed(utc_hour(time), commit.notes.get("clock"))
-        clock = advance_clock(commit, batch, F.when(time <= F.current_timestamp(), time))
-        commit.append(LATE_EVENTS, batch.where(is_late))
-        counts = hourly_counts(batch.where(~is_late)).unionByName(commit.read(OPEN_HOURS))
-        closing = is_closed(F.col("hour_start"), clock)
-        hours = materialize(add_counts(counts, *_HOUR_KEY))
+        time, logged = F.col("event_time"), F.unix_micros("logged_at")
+        on_arrival = F.greatest(logged, F.lit(commit.notes.get("clock")))
+        status = F.when(time.isNull() | is_closed(utc_hour(time), on_arrival), "late").when(
+            F.unix_micros(time) - logged > micros(lateness), "early"
+        )
+        clock = advance_clock(commit, batch, "logged_at")
+        sorted_out = clicks_and_impressions(batch).withColumn("status", status)
+        commit.append(STRAY_EVENTS, with_known(sorted_out, "status"))
+        counts = hourly_counts(sorted_out.where("status IS NULL"))
+        hours = materialize(add_counts(counts.unionByName(commit.read(OPEN_HOURS)), *_HOUR_KEY))
+        closing = is_closed(F.col("hour_start"), F.lit(clock))
         commit.append(CLOSED_HOURS, with_report_ctr(hours.where(closing)))
         commit.replace(OPEN_HOURS, hours.where(~closing))
 
-    return sink.start(clicks_and_impressions(events), close)
+    return sink.start(events, close)
 
 
 def hour_ledger(version: Version) -> DataFrame:
     """Where :func:`close_hours` has put each click and impression, counted per teaser and hour.
 
-    ``status`` is 'closed' for published hours, 'open' for those still waiting, and 'late' for what
-    went to the side table.
+    ``status`` is 'closed' for published hours, 'open' for those still waiting, and 'late' or
+    'early' for what went to the side table.
     """
-    parts = {
-        "closed": version.read(CLOSED_HOURS),
-        "open": with_report_ctr(version.read(OPEN_HOURS)),
-        "late": with_report_ctr(
-            event_counts(
-                version.read(LATE_EVENTS), "teaser_id", utc_hour("event_time").alias("hour_start")
-            )
-        ),
-    }
-    labelled = (rows.select(F.lit(name).alias("status"), "*") for name, rows in parts.items())
-    return reduce(DataFrame.unionByName, labelled)
+    hour_start = utc_hour("event_time").alias("hour_start")
+    parts = (
+        event_counts(version.read(STRAY_EVENTS), "status", "teaser_id", hour_start),
+        version.read(OPEN_HOURS).withColumn("status", F.lit("open")),
+    )
+    closed = version.read(CLOSED_HOURS).withColumn("status", F.lit("closed"))
+    return reduce(DataFrame.unionByName, [*map(with_report_ctr, parts), closed])
 
 
 def maintain_leaderboard(
@@ -157,54 +155,54 @@ def label_impression_outcomes(
     last impressions. Here each batch is matched with the stored clicks and impressions that lie
     next to it in time, and only new or corrected labels are written.
     """
+    return sink.start(events, partial(label_batch, window=window))
+
+
+def label_batch(commit: Commit, events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> None:
+    """Label the impressions of one batch, and correct the earlier ones that its clicks answer."""
+    batch = clicks_and_impressions(events, *MOMENT).select(*MOMENT, "event_type")
+    earlier = materialize(_stored_neighbours(commit, batch, window))
+    found = label_impressions(batch.unionByName(earlier.drop("known_click")), window=window)
+    known = earlier.where(~is_click()).withColumn("is_known", F.lit(True))
+    first_click = F.least("first_click_time", "known_click")
+    changed = (
+        found.join(known, list(MOMENT), "left")
+        .where(F.col("is_known").isNull() | ~F.equal_null(first_click, "known_click"))
+        .withColumn("first_click_time", first_click)
+    )
+    side_by_side(
+        commit.spark,
+        lambda: commit.append(IMPRESSION_LABELS, changed),
+        lambda: commit.append(SEEN_CLICKS, batch.where(is_click()).distinct()),
+    )
 
-    def label(commit: Commit, batch: DataFrame) -> None:
-        earlier = materialize(_stored_neighbours(commit, batch, window))
-        found = label_impressions(batch.unionByName(earlier.drop("known_click")), window=window)
-        known = earlier.where(~is_click()).withColumn("is_known", F.lit(True))
-        first_click = F.least("first_click_time", "known_click")
-        changed = (
-            found.join(known, list(MOMENT), "left")
-            .where(F.col("is_known").isNull() | ~F.equal_null(first_click, "known_click"))
-            .withColumns({"first_click_time": first_click, "clicked": first_click.isNotNull()})
-            .withColumnRenamed("event_time", "impression_time")
-        )
-        side_by_side(
-            commit.spark,
-            lambda: commit.upsert(IMPRESSION_OUTCOMES, changed),
-            lambda: commit.append(SEEN_CLICKS, batch.where(is_click()).distinct()),
-            lambda: advance_clock(commit, batch, "event_time"),
-        )
 
-    return sink.start(clicks_and_impressions(events, *MOMENT).select(*MOMENT, "event_type"), label)
+def impression_outcomes(version: Version) -> DataFrame:
+    """Each impression once, with the label that :func:`label_impression_outcomes` gave it last."""
+    return (
+        version.read(IMPRESSION_LABELS)
+        .groupBy(*PAIR, F.col("event_time").alias("impression_time"))
+        .agg(F.min("first_click_time").alias("first_click_time"))
+        .withColumn("clicked", F.col("first_click_time").isNotNull())
+    )
 
 
 def _stored_neighbours(commit: Commit, batch: DataFrame, window: timedelta) -> DataFrame:
-    """Stored impressions shortly before the batch's clicks, and clicks after its impressions."""
+    """Stored impressions shortly before the batch's events, and clicks after its impressions.
+
+    Only the days within ``window`` of the batch's events are read.
+    """
     time, reach = F.unix_micros("event_time"), micros(window)
-    stored_until = F.lit(commit.notes.get("clock")).cast("bigint")
-    looking_back = batch.where(time <= stored_until + reach)
-    # As a constant, the earliest time sought lets the scan skip all older files.
-    earliest = F.lit(looking_back.agg(F.min(time) - reach).first()[0])
-
-    impressions = commit.read_written(IMPRESSION_OUTCOMES).select(
-        *PAIR,
-        F.col("impression_time").alias("event_time"),
-        F.lit("impression").alias("event_type"),
-        "first_click_time",
-    )
-    clicks = commit.read(SEEN_CLICKS).withColumn("event_type", F.lit("click"))
+    steps = F.sequence(time - reach, time + reach, F.lit(micros(DAY)))
+    instants = batch.select(F.explode(F.array_append(steps, time + reach)).alias("time"))
+    nearby = instants.select(F.timestamp_micros("time").alias("event_time"))
+    days = commit.partitions_of(SEEN_CLICKS, nearby)
+    impressions = commit.read(IMPRESSION_LABELS, days).withColumn("event_type", F.lit("impression"))
+    clicks = commit.read(SEEN_CLICKS, days).withColumn("event_type", F.lit("click"))
     cell = time_cell("event_time", window)
-    stored = (
-        impressions.unionByName(clicks, allowMissingColumns=True)
-        .where(F.col("event_time") >= F.timestamp_micros(earliest))
-        .withColumn("cell", cell)
-    )
-    sought = looking_back.select(
-        *PAIR,
-        F.when(is_click(), "impression").otherwise("click").alias("event_type"),
-        F.array(cell, cell + F.when(is_click(), -1).otherwise(1)).alias("cell"),
-    ).withColumn("cell", F.explode("cell"))
+    stored = impressions.unionByName(clicks, allowMissingColumns=True).withColumn("cell", cell)
+    cells = F.array(cell, cell + F.when(is_click(), -1).otherwise(1))
+    sought = batch.select(*PAIR, F.explode(cells).alias("cell"))
     # A label only ever moves earlier, so the least of its versions is the current one.
     return (
         having_keys(stored, sought, sought.columns)

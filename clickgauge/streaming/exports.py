@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clickgauge.jobs.clicklog import (
-    COUNTRY_REPORT,
-    COUNTS,
-    FILES,
-    TEASER_REPORT,
-    warn_of_unusable,
-)
+from clickgauge.jobs import clicklog
+from clickgauge.jobs.clicklog import COUNTS, FILES, warn_of_unusable
 from clickgauge.operators.clicklog.counts import add_counts, with_report_ctr
 from clickgauge.operators.clicklog.reports import DEFAULT_YEAR, country_counts, top_country_ctr
 from clickgauge.sources.exports import Exports
-from clickgauge.sources.store import Commit, Table
+from clickgauge.sources.store import Commit, Table, by_bucket
 from clickgauge.streaming.sink import Sink
 from clickgauge.workspace import materialize, side_by_side
 
+_BY_TEASER = by_bucket("teaser_id")
+
 COUNTRY_COUNTS = Table(
-    "country_counts", f"teaser_id bigint, country string, {COUNTS}", ("teaser_id", "country")
+    "country_counts",
+    f"teaser_id bigint, country string, {COUNTS}",
+    ("teaser_id", "country"),
+    _BY_TEASER,
 )
+TEASER_REPORT = replace(clicklog.TEASER_REPORT, partition=_BY_TEASER)
+COUNTRY_REPORT = replace(clicklog.COUNTRY_REPORT, partition=_BY_TEASER)
 
 
 def maintain_reports(text: DataFrame, sink: Sink, year: int = DEFAULT_YEAR) -> StreamingQuery:
     """Keep the teaser report and the country report current as exports arrive.
 
     Counts per teaser and country are stored, so a batch reads its own files only and rewrites
-    just the teasers that they mention.
+    just the buckets of the teasers that they mention.
     """
 
     def refresh(commit: Commit, batch: DataFrame) -> None:
@@ -36,10 +40,10 @@ def maintain_reports(text: DataFrame, sink: Sink, year: int = DEFAULT_YEAR) -> S
         warn_of_unusable(exports)
         arrived = materialize(country_counts(exports.events(), year))
         stored = commit.lookup(COUNTRY_COUNTS, arrived, ["teaser_id"])
-        totals = add_counts(arrived.unionByName(stored), *COUNTRY_COUNTS.key)
-        totals = commit.upsert(COUNTRY_COUNTS, totals)
+        totals = materialize(add_counts(arrived.unionByName(stored), *COUNTRY_COUNTS.key))
         side_by_side(
             commit.spark,
+            lambda: commit.upsert(COUNTRY_COUNTS, totals),
             lambda: commit.upsert(TEASER_REPORT, with_report_ctr(add_counts(totals, "teaser_id"))),
             lambda: commit.upsert(COUNTRY_REPORT, top_country_ctr(totals)),
             lambda: commit.append(FILES, exports.files()),

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickgauge import schemas
 from clickgauge.functions.times import micros, micros_between, time_cell
 from clickgauge.functions.verdicts import DEFAULT_THRESHOLD
+from clickgauge.jobs.state import BY_TEST
 from clickgauge.operators.experiments.history import winner_changes
 from clickgauge.operators.experiments.verdicts import judge_messages
 from clickgauge.operators.frames import cached, with_known
@@ -20,14 +21,16 @@ from clickgauge.workspace import materialize
 
 SILENCE = timedelta(hours=2)
 
-STANDING_VERDICTS = Table("verdicts", "test_id string, winner_variant bigint", ("test_id",))
+STANDING_VERDICTS = Table(
+    "verdicts", "test_id string, winner_variant bigint", ("test_id",), BY_TEST
+)
 ALERTS = Table(
     "alerts", "seq bigint, test_id string, old_winner bigint, new_winner bigint, change_type string"
 )
 DISTINCT_MESSAGES = Table("messages", schemas.MESSAGES)
 LIVE_TESTS = Table("live_tests", "test_id string, silent_since timestamp")
 SILENCES = Table(
-    "silences", f"{LIVE_TESTS.schema}, resumed_at timestamp", ("test_id", "silent_since")
+    "silences", f"{LIVE_TESTS.schema}, resumed_at timestamp", ("test_id", "silent_since"), BY_TEST
 )
 
 
@@ -45,7 +48,8 @@ def alert_on_winner_changes(
     def alert(commit: Commit, judged: DataFrame) -> None:
         with cached(judged):
             standing = commit.lookup(STANDING_VERDICTS, judged)
-            alerts = commit.append(ALERTS, winner_changes(judged, standing))
+            alerts = materialize(winner_changes(judged, standing))
+        commit.append(ALERTS, alerts)
         winner = F.max_by("new_winner", "seq").alias("winner_variant")
         commit.upsert(STANDING_VERDICTS, alerts.groupBy("test_id").agg(winner))
 

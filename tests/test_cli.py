@@ -9,7 +9,7 @@ import pytest
 
 from clickgauge import schemas
 from clickgauge.cli import main
-from clickgauge.jobs import state
+from clickgauge.jobs import clicklog, state
 from clickgauge.sources.database import embedded_database
 from clickgauge.sources.notifications import write_notifications
 from tests.builders import (
@@ -35,7 +35,8 @@ def inputs(spark, tmp_path_factory):
     decoded = [message(1, (9, 10), (1, 10)), message(500, (1, 10), (1, 10))]
     messages(spark, decoded).write.parquet(str(folder / "messages"))
     logged = [event(), event("click"), event(time=at(days=1))]
-    events(spark, logged).write.parquet(str(folder / "events"))
+    arrived = events(spark, logged).selectExpr("*", "event_time AS logged_at")
+    arrived.write.parquet(str(folder / "events"))
     stored = {
         "result-dump": (schemas.RESULTS, [("t", "", None, 0, None, at(), at())]),
         "snapshot-dump": (schemas.SNAPSHOTS, [(1, "t", 5, 9, 0, Decimal(0), at())]),
@@ -43,7 +44,9 @@ def inputs(spark, tmp_path_factory):
     for name, (schema, dumped) in stored.items():
         frame(spark, schema, dumped).write.parquet(str(folder / name))
     (folder / "envelope.json").write_text(feed[0][-1])
-    (folder / "exports").mkdir()
+    for name in ("envelopes", "exports"):
+        (folder / name).mkdir()
+    (folder / "envelopes" / "a.json").write_text(feed[0][-1])
     (folder / "exports" / "a.csv").write_text(f"{HEADER}\n1;2;click;2021-05-05;tv;AT \n")
     return folder
 
@@ -66,10 +69,12 @@ def run(inputs, tmp_path):
         ("merge-messages --by-message-time", "messages", "snapshots", 2),
         ("winner-history", "messages", "winner_history", 2),
         ("load-events", "exports", "user_events", 1),
+        ("load-events --multi-line", "exports", "user_events", 1),
         ("yearly-report --year 2022", "events", "yearly_report", 1),
         ("start-counts", "events", "daily_counts", 2),
         ("merge-counts", "exports", "daily_counts", 1),
         ("stream-state", "feed", "results", 1),
+        ("stream-state --bare-envelopes", "envelopes", "results", 1),
         ("stream-verdicts --files-per-batch 5", "feed", "accepted", 1),
         ("stream-alerts --results result-dump", "messages", "alerts", 1),
         ("stream-distinct", "messages", "messages", 2),
@@ -86,13 +91,16 @@ def test_command_fills_its_table(run, store, command, source, table, count):
     assert store.read(store.latest().tables[table]).count() == count
 
 
-def test_life_of_a_store(run, store):
+def test_life_of_a_store(spark, run, store, tmp_path):
     run("ingest --source feed --target store --threshold 1.05")
     assert rows(store.read(state.RESULTS), "winner_variant") == [(0,)]
     run("rejudge --target store --threshold 1.5")
     assert rows(store.read(state.RESULTS), "winner_variant") == [(None,)]
     run("replay-quarantine --target store")
     assert rows(store.read(state.SNAPSHOTS), "impressions") == [(2,), (2,)]
+    run("consolidate --target store")
+    run("compact --target store --output out")
+    assert spark.read.parquet(f"{tmp_path}/out/load-*/snapshots").count() == 2
     run("retire --target store --cutoff 2022-06-02")
     assert store.read(state.SNAPSHOTS).isEmpty()
 
@@ -112,6 +120,21 @@ def test_report_as_csv(run, tmp_path):
     assert written.read_text() == "teaser_id;clicks;impressions;ctr\n2;1;0;\n"
 
 
+def test_a_report_of_several_files_is_exported_in_order(spark, run, store, tmp_path):
+    # Spark reads the largest file first, and here that is the last.
+    counts = ("id AS teaser_id", "if(id < 4000, 0, hash(id)) AS clicks", "0 AS impressions")
+    store.publish(clicklog.TEASER_REPORT, spark.range(0, 6000, 1, 3).selectExpr(*counts, "0 ctr"))
+    run("export --target store --table teaser_report --output out --file-format csv")
+    files = sorted((tmp_path / "out").glob("*.csv"))
+    lines = [line for file in files for line in file.read_text().splitlines()[1:]]
+    assert [int(line.partition(";")[0]) for line in lines] == list(range(6000))
+
+
+def test_profile_of_exports(spark, run, tmp_path):
+    run("profile --source exports --output out")
+    assert rows(spark.read.parquet(str(tmp_path / "out")), "usable", "data_lines") == [(True, 1)]
+
+
 @pytest.mark.parametrize("command", ["ingest-database", "stream-state --checkpoint checkpoint"])
 def test_notifications_into_a_database(spark, run, tmp_path, command):
     with embedded_database(spark) as database:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import UTC
 from decimal import Decimal
 
-from clickgauge.jobs import history, ingest, state
+import pytest
+from pyspark.sql import functions as F
+
+from clickgauge.jobs import compaction, history, ingest, state
 from clickgauge.operators.experiments.state import Precedence, updates_from_messages
 from clickgauge.plans import experiments_sql, state_sql
 from clickgauge.sources import tables
+from clickgauge.sources.notifications import read_envelope_files, read_notifications
 from tests.builders import at, message, messages, notifications, payload, request
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, records_read, rows
 
 CLOSE = payload((120, 5464), (160, 5470), (170, 5468), test_id="x", content_id="article")
 DECIDED = payload((320, 10464), (260, 10472), (209, 10468), test_id="x", msg_timestamp="2025-01-08")
@@ -120,3 +125,67 @@ def test_winner_history_in_several_loads_equals_one(spark, store, awkward_data,
         history.extend_winner_history(store, feed.where(feed.seq < 2**60 + end))
     written = store.read(history.WINNER_HISTORY)
     assert_matches_sql(written, experiments_sql.WINNER_HISTORY, awkward_data)
+
+
+def test_winner_history_takes_in_late_messages(spark, store):
+    won, tied = ((9, 10), (1, 10)), ((1, 10), (1, 10))
+    early = [message(1, *won), message(4, *won), message(5, *tied, test_id="untouched")]
+    late = [message(2, *tied), message(3, *won, test_id="new")]
+    for load in (early, early + late, [*late, message(6, *won)], []):
+        history.extend_winner_history(store, messages(spark, load))
+    assert rows(store.read(history.WINNER_HISTORY)) == [
+        ("new", 1, 0, 1, at(minutes=3), None),
+        ("t", 1, 0, 1, at(minutes=1), at(minutes=2)),
+        ("t", 2, None, 1, at(minutes=2), at(minutes=4)),
+        ("t", 3, 0, 2, at(minutes=4), None),
+        ("untouched", 1, None, 1, at(minutes=5), None),
+    ]
+
+
+def test_a_file_added_with_the_same_time_and_an_earlier_name_counts_once(spark, store, tmp_path):
+    folder = tmp_path / "envelopes"
+    folder.mkdir()
+    for name, bodies in (("b", [DECIDED]), ("a", [OLDER, OTHER])):
+        (folder / name).write_text(request(0, *bodies)[-1])
+        os.utime(folder / name, (1_000, 1_000))
+        ingest.ingest(store, read_envelope_files(spark, str(folder)))
+    logged = rows(store.read(ingest.OUTCOMES), "request_id", "test_id")
+    assert [(path[-1], test_id) for path, test_id in logged] == [("a", "x"), ("a", "y"), ("b", "x")]
+    assert rows(store.read(state.RESULTS), "test_id", "winner_variant") == [("x", 0), ("y", None)]
+
+
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, store, tmp_path):
+    tests, envelope = 4_000, request(0, {**CLOSE, "test_id": "#"})[-1]
+    feed = spark.range(tests).select(
+        F.col("id").alias("seq"),
+        F.timestamp_seconds("id").alias("received_at"),
+        F.lit("request").alias("request_id"),
+        F.replace(F.lit(envelope), F.lit("#"), F.col("id").cast("string")).alias("envelope"),
+    )
+    ingest.ingest(store, feed)
+    stored_rows = store.read(state.RESULTS).count() + store.read(state.SNAPSHOTS).count()
+
+    for seq, extra in enumerate(("", "\na broken line", "\na broken line"), tests):
+        line = {"seq": seq, "received_at": "2025-01-01", "request_id": "r", "envelope": envelope}
+        (tmp_path / str(seq)).write_text(json.dumps(line) + extra)
+        batch = read_notifications(spark, str(tmp_path / str(seq)))
+        assert 0 < records_read(spark, lambda: ingest.ingest(store, batch)) < stored_rows / 10
+    assert store.read(ingest.QUARANTINE).count() == 1
+    assert store.read(ingest.OUTCOMES).count() == tests + 4
+
+
+def test_compaction_survives_interruption_and_repetition(spark, store, tmp_path, monkeypatch):
+    output = tmp_path / "plain"
+    send(store, request(1, CLOSE))
+    send(store, request(2, DECIDED))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(state, "read_snapshots", lambda _: 1 / 0)
+        compaction.compact_state(store, str(output))
+    assert list(output.iterdir()) == []
+
+    (first,) = {compaction.compact_state(store, str(output)) for _ in range(2)}
+    send(store, request(3, OTHER))
+    second = compaction.compact_state(store, str(output))
+    assert rows(spark.read.parquet(f"{first}/results"), "winner_variant") == [(0,)]
+    for name, read in (("results", state.read_results), ("snapshots", state.read_snapshots)):
+        assert rows(spark.read.parquet(f"{second}/{name}")) == rows(read(store.latest()))

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
-from clickgauge.sources import store as store_module
-from clickgauge.sources.store import Table
+from clickgauge.jobs.compaction import consolidate
+from clickgauge.sources.store import Table, by_bucket
 from tests.builders import frame
 from tests.comparing import rows
 
-KEYED = Table("keyed", "key int, value string", ("key",))
+KEYED = Table("keyed", "key int, value string", ("key",), by_bucket("key"))
 LOG = Table("log", KEYED.schema)
+PARTED = Table("parted", KEYED.schema, partition="key")
 
 
 @pytest.fixture
@@ -25,30 +24,31 @@ def test_an_absent_table_is_empty_with_its_schema(store):
     assert store.read(KEYED).isEmpty()
 
 
-def test_upserts_replace_by_key_across_rewrites(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+def test_upserts_replace_by_key_across_rewrites(store, pairs):
     expected = {}
     for step in range(9):
         changes = {None: f"n{step}", step % 3: None if step == 7 else f"v{step}"}
         if step == 0:
             changes |= {100 + n: "untouched" * n for n in range(200)}
+        before = store.latest().folders(KEYED)
         with store.commit() as commit:
             commit.upsert(KEYED, pairs(*changes.items()))
         expected |= changes
         assert rows(store.read(KEYED)) == rows(pairs(*expected.items()))
         assert rows(commit.lookup(KEYED, pairs((None, "")))) == [(None, f"n{step}")]
-        assert len(commit.folders(KEYED)) < 4
+        assert len(set(before) - set(commit.folders(KEYED))) <= 2
+        assert store.latest().number == step + 1
 
 
-def test_merging_small_folders_spares_a_large_one(spark, store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
-    with store.commit() as commit:
-        commit.append(LOG, spark.range(5_000).selectExpr("id AS key", "sha1(string(id)) AS value"))
-        large = commit.folders(LOG)
-        for _ in range(5):
-            commit.append(LOG, pairs((-1, "small")))
-    assert len(commit.folders(LOG)) < 4 and commit.folders(LOG)[:1] == large
-    assert store.read(LOG).count() == 5_005
+def test_consolidating_leaves_one_folder_and_the_same_rows(store, pairs):
+    for step in range(3):
+        with store.commit() as commit:
+            commit.append(LOG, pairs((1, "again")))
+            commit.append(PARTED, pairs((1, "again"), (step, "own")))
+    before = [rows(store.read(table)) for table in (LOG, PARTED)]
+    consolidate(store)
+    assert [rows(store.read(table)) for table in (LOG, PARTED)] == before
+    assert [len(store.latest().folders(table)) for table in (LOG, PARTED)] == [1, 3]
 
 
 def test_a_failed_commit_shows_nothing(store, pairs):
@@ -66,9 +66,6 @@ def test_a_reader_keeps_its_version(store, pairs):
     store.publish(LOG, pairs((2, "new")))
     assert rows(reader.read(LOG)) == [(1, "old")]
     assert rows(store.read(LOG)) == [(2, "new")]
-    manifest, folder = store.unused_paths()
-    assert manifest.endswith("01.json")
-    assert folder.endswith(reader.folders(LOG)[0]) and Path(folder).is_dir()
 
 
 def test_the_second_of_two_writers_fails(store, pairs):
@@ -80,9 +77,9 @@ def test_the_second_of_two_writers_fails(store, pairs):
 
 def test_a_partition_can_be_replaced_by_nothing(store, pairs):
     with store.commit() as commit:
-        commit.replace_partitions(LOG, pairs((1, "a"), (11, "b"), (2, "c")), "key")
-        commit.replace_partitions(LOG, pairs((2, "d"), (11, "ignored")), "key", [1, 2])
-    assert rows(store.read(LOG)) == [(2, "d"), (11, "b")]
+        commit.replace(PARTED, pairs((1, "a"), (11, "b"), (2, "c")))
+        commit.replace(PARTED, pairs((2, "d")), [1, 2])
+    assert rows(store.read(PARTED)) == [(2, "d"), (11, "b")]
 
 
 def test_a_name_cannot_be_reused_for_another_shape(store, pairs):

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
-from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickgauge import schemas
-from clickgauge.jobs import ingest, state
+from clickgauge import commands, schemas
+from clickgauge.jobs import archive, ingest, state
+from clickgauge.jobs.database import REJECTED_RECORDS
 from clickgauge.plans import streams_sql
 from clickgauge.plans.scratch import replay_table
 from clickgauge.sources import tables
+from clickgauge.sources.database import embedded_database
 from clickgauge.sources.files import Folder
+from clickgauge.sources.store import Version
 from clickgauge.streaming import events, feed, messages
 from clickgauge.streaming.sink import Sink
-from tests.builders import at, event, frame, message, payload, request, traffic
-from tests.comparing import assert_matches_sql, rows
+from tests.builders import at, event, frame, message, payload, request
+from tests.comparing import assert_matches_sql, records_read, rows
 
 
 @pytest.fixture
@@ -69,10 +73,10 @@ def test_a_batch_that_fails_after_its_commit_is_not_applied_again(deliver, store
 
 
 def test_a_target_refuses_a_second_checkpoint(deliver, sink, tmp_path):
-    deliver(events.close_hours, schemas.USER_EVENTS, [event()])
+    deliver(events.close_hours, schemas.LOGGED_EVENTS, [(*event(), at())])
     other = replace(sink, checkpoint=str(tmp_path / "other"))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        deliver(events.close_hours, schemas.USER_EVENTS, [], other)
+        deliver(events.close_hours, schemas.LOGGED_EVENTS, [], other)
 
 
 def test_a_silence_is_recorded_while_open_and_closed_later(deliver, store):
@@ -88,37 +92,84 @@ def test_a_silence_is_recorded_while_open_and_closed_later(deliver, store):
 
 
 def test_closed_hours_are_final_and_nothing_is_lost(deliver, store):
-    def ledger(arriving):
-        deliver(events.close_hours, schemas.USER_EVENTS, arriving)
+    def ledger(logged_at, *times):
+        arriving = [(*event(time=time), logged_at) for time in times]
+        deliver(events.close_hours, schemas.LOGGED_EVENTS, arriving)
         return rows(events.hour_ledger(store.latest()), "hour_start", "status", "impressions")
 
-    future = datetime(2999, 1, 1)
-    ledger([event(), event(time=at(hours=2, minutes=59)), event(time=future)])
-    second = ledger([event(time=at(minutes=30)), event(time=at(hours=3))])
-    assert second == [
-        (at(), "closed", 2),
-        (at(hours=2), "open", 1),
-        (at(hours=3), "open", 1),
-        (future, "open", 1),
-    ]
-    third = ledger([*traffic(0, 3), event(time=None)])
-    assert third == [(None, "late", 1), second[0], (at(), "late", 3), *second[1:]]
+    # One device's clock is 900 days ahead, which is still in the wall clock's past.
+    ahead = (at(days=900), "early", 1)
+    assert ledger(at(minutes=1), at(), at(days=900)) == [(at(), "open", 1), ahead]
+    assert ledger(at(hours=2, minutes=59), at(minutes=30)) == [(at(), "open", 2), ahead]
+    closed, still_open = (at(), "closed", 2), (at(hours=3), "open", 1)
+    assert ledger(at(hours=3), at(hours=3)) == [closed, still_open, ahead]
+    # Even a file that was logged in time cannot reopen an hour.
+    last = ledger(at(minutes=5), at(), at(), None)
+    assert last == [(None, "late", 1), closed, (at(), "late", 2), still_open, ahead]
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "statement"),
+    ("job", "read", "statement"),
     [
-        (events.maintain_hourly_ctr, events.HOURLY_CTR, "STREAM_HOURLY_CTR"),
-        (events.maintain_leaderboard, events.LEADERBOARD, "STREAM_TRENDING_TEASERS"),
+        (
+            events.maintain_hourly_ctr,
+            partial(Version.read, table=events.HOURLY_CTR),
+            "STREAM_HOURLY_CTR",
+        ),
+        (
+            events.maintain_leaderboard,
+            partial(Version.read, table=events.LEADERBOARD),
+            "STREAM_TRENDING_TEASERS",
+        ),
         (
             events.label_impression_outcomes,
-            events.IMPRESSION_OUTCOMES,
+            events.impression_outcomes,
             "STREAM_IMPRESSION_OUTCOMES",
         ),
     ],
 )
-def test_events_may_arrive_in_any_order(spark, awkward_data, job, table, statement):
+def test_events_may_arrive_in_any_order(spark, awkward_data, job, read, statement):
     log = tables.user_events(spark, awkward_data)
     written = replay_table(log, F.xxhash64(*log.columns), job)
     assert written.number > 1
-    assert_matches_sql(written.read(table), getattr(streams_sql, statement), awkward_data)
+    assert_matches_sql(read(written), getattr(streams_sql, statement), awkward_data)
+
+
+def test_a_late_click_reads_its_own_day_only(spark, deliver, store):
+    shown = [event(time=at(days=n % 20, hours=12), user=n) for n in range(4_000)]
+    deliver(events.label_impression_outcomes, schemas.USER_EVENTS, shown)
+    late = frame(spark, schemas.USER_EVENTS, [event("click", at(hours=12, minutes=5), user=0)])
+    with store.commit() as commit:
+        assert records_read(spark, partial(events.label_batch, commit, late)) < len(shown) / 10
+    assert rows(events.impression_outcomes(store.latest()).where("clicked"), "user_id") == [(0,)]
+
+
+def test_a_database_ignores_a_stream_that_starts_over(spark, deliver, store):
+    with embedded_database(spark) as database:
+        job = partial(feed.maintain_database, database=database)
+        first = [request(1, payload((9, 10), (1, 10)), "broken")]
+        deliver(job, schemas.NOTIFICATIONS, first)
+        deliver(job, schemas.NOTIFICATIONS, [request(9, payload((1, 20), (9, 20)))])
+        deliver(job, schemas.NOTIFICATIONS, first)
+        results = rows(database.results(), "winner_variant", "created_at", "updated_at")
+        assert results == [(1, at(minutes=1), at(minutes=9))]
+        assert rows(database.snapshots(), "variant_id", "clicks") == [(0, 1), (1, 9)]
+    assert rows(store.read(REJECTED_RECORDS), "seq", "error_code") == [(1, "invalid_json")]
+
+
+@pytest.mark.parametrize(
+    ("command", "log"),
+    [(commands.stream_state, ingest.OUTCOMES), (commands.stream_verdicts, archive.ACCEPTED)],
+)
+def test_envelope_files_count_once_across_restarts(spark, sink, store, tmp_path, command, log):
+    folder = tmp_path / "envelopes"
+    folder.mkdir()
+    # The second file has the first one's time and an earlier name, and the third is years older.
+    for name, modified, clicks in (("b", 10**9, 9), ("a", 10**9, 0), ("c", 10**6, 1)):
+        (folder / name).write_text(request(0, payload((clicks, 10), (1, 10)))[-1])
+        os.utime(folder / name, (modified, modified))
+        command(spark, str(folder), sink.target, sink.checkpoint, bare_envelopes=True)
+    logged = rows(store.read(log), "request_id", "winner_variant")
+    assert [(path[-1], winner) for path, winner in logged] == [("a", 1), ("b", 0), ("c", None)]
+    if command is commands.stream_state:
+        assert rows(store.read(state.RESULTS), "winner_variant") == [(0,)]
