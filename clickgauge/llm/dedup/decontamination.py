@@ -71,7 +71,8 @@ def find_benchmark_leaks(
 
     def search(rows: DataFrame, block: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return annotate(rows, _SeedIndex(chosen.toArrow(), rule).search, _MATCHES, chunk_bytes=2**18)
+        index = _SeedIndex(chosen.toArrow(), rule)
+        return annotate(rows, index.search, _MATCHES, chunk_bytes=2**18)
 
     if blocks == 1:
         found = search(documents, 0)

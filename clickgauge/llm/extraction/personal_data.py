@@ -65,10 +65,11 @@ def redacted(text: Column, spans: Column) -> Column:
             F.greatest(done["end"], span["end"]).alias("end"),
         )
 
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        spans, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
+    return F.aggregate(spans, nothing, replace, finish)
 
 
 def _pattern_graph(documents: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -83,9 +84,9 @@ def _pattern_graph(documents: DataFrame, mentions: DataFrame, settings: Bootstra
         hashes = F.xxhash64(F.lit(side), words).alias("pattern"), F.xxhash64(words).alias("phrase")
         return F.when(F.size(side) >= count, F.struct(*hashes))
 
-    around = F.array_compact(F.array(pattern("before", 1), pattern("before", 2), pattern("after", 2)))
+    around = F.array(pattern("before", 1), pattern("before", 2), pattern("after", 2))
     edges = stage(
-        mentions.select("value", "kind", F.inline(around))
+        mentions.select("value", "kind", F.inline(F.array_compact(around)))
         .groupBy("pattern", "phrase", "value")
         .agg(F.count("*").alias("uses"), F.bool_or(F.col("kind") != CANDIDATE).alias("is_seed"))
     )

@@ -86,7 +86,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def is_identified(min_score: float = 0.65, max_bits_per_byte: float = 7.0) -> Column:
-    """Whether one language stands out and really compresses the text, as a foreign one would not."""
+    """Whether one language stands out and compresses the text, as it would no foreign one."""
     convincing = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     return (F.col("lang_pred") != UNDETERMINED) & convincing
 

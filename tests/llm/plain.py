@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 
 Rows = list[tuple[int | None, str | None]]
 
@@ -89,7 +89,8 @@ def greedy_tiles(pattern: list, text: list, min_match: int) -> list[tuple[int, i
         return next(n for n, (a, b) in enumerate(pairs) if a is None or a != b)
 
     while pattern and text:
-        matches = [(s, p, match_length(s, p)) for s in range(len(pattern)) for p in range(len(text))]
+        starts = product(range(len(pattern)), range(len(text)))
+        matches = [(*pair, match_length(*pair)) for pair in starts]
         start, place, length = max(matches, key=lambda match: match[2])
         if length < min_match:
             break

@@ -52,7 +52,8 @@ def test_alignment_is_common_and_longest(own, other):
     def longest(n: int, m: int) -> int:
         if n == len(own) or m == len(other):
             return 0
-        return max(longest(n + 1, m), longest(n, m + 1), longest(n + 1, m + 1) + (own[n] == other[m]))
+        paired = longest(n + 1, m + 1) + (own[n] == other[m])
+        return max(paired, longest(n + 1, m), longest(n, m + 1))
 
     places, remaining = common_subsequence(np.array(own), np.array(other)), iter(other)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)
@@ -60,15 +61,15 @@ def test_alignment_is_common_and_longest(own, other):
 
 
 def test_differencing(spark):
-    story = unmarked_page("news", "First story", "Said twice", "Said twice")
+    story = unmarked_page("news", "First", "Said twice", "Said twice")
     marked = "<article><p>{}</p><div>Tell a friend</div><p>Licensed freely.</p></article>"
     cases = [
-        ("http://a.example/news/1", story, "First story\nSaid twice\nSaid twice"),
-        ("https://A.example:8080/news/1?from=feed#top", story, "First story\nSaid twice\nSaid twice"),
-        ("http://a.example/news/2", unmarked_page("news", "Second", "Our site"), "Second\nOur site"),
+        ("http://a.example/news/1", story, "First\nSaid twice\nSaid twice"),
+        ("https://A.example:8080/news/1?from=feed#top", story, "First\nSaid twice\nSaid twice"),
+        ("http://a.example/news/2", unmarked_page("news", "Next", "Our site"), "Next\nOur site"),
         ("http://a.example/shop/1", unmarked_page("shop", "Hats"), "Hats"),
-        ("http://a.example/shop/2", unmarked_page("shop", "Shoes", "Old price"), "Shoes\nOld price"),
-        ("http://a.example/shop/2", unmarked_page("shop", "Shoes", "New price"), "Shoes\nNew price"),
+        ("http://a.example/shop/2", unmarked_page("shop", "Caps", "Old price"), "Caps\nOld price"),
+        ("http://a.example/shop/2", unmarked_page("shop", "Caps", "New price"), "Caps\nNew price"),
         ("http://b.example/1", marked.format("One"), "One\nLicensed freely."),
         ("http://b.example/2", marked.format("Two"), "Two\nLicensed freely."),
         ("http://alone.example/news/1", "<div>Our site</div><nav>Menu</nav>", "Our site"),
@@ -79,7 +80,8 @@ def test_differencing(spark):
         ("http://d.example/", "<p>line</p>" * 20_000, "\n".join(["line"] * 20_000)),
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[3])]
-    result = extract_articles(frame(spark, [(n, url, html) for n, (url, html, _) in numbered], PAGES))
+    pages = frame(spark, [(n, url, html) for n, (url, html, _) in numbered], PAGES)
+    result = extract_articles(pages)
     assert bag(result) == bag((n, url, text) for n, (url, _, text) in numbered)
 
 

@@ -43,7 +43,8 @@ def plain_bits(training: list[str], text: str, order: int) -> float:
 @given(st.lists(st.text("abé ", min_size=1), min_size=1), st.text("abcé "), st.integers(0, 6))
 def test_code_lengths(training, text, order):
     grams, counts = np.unique(grams_of(Texts.of(pa.array(training)), order), return_counts=True)
-    bits = ContextTree(grams, counts, order).code_lengths(grams_of(Texts.of(pa.array([text])), order))
+    tree = ContextTree(grams, counts, order)
+    bits = tree.code_lengths(grams_of(Texts.of(pa.array([text])), order))
     assert bits.sum() == pytest.approx(plain_bits(training, text, order))
 
 

@@ -24,13 +24,14 @@ def discovered(spark, texts: list[str], settings: Bootstrap = Bootstrap()) -> li
 
 def test_well_formed_identifiers(spark):
     pieces = [
-        *("ann@mail.example", "a.b@c", "10.0.0.255", "1.2.3.256", "0001.02.3.4", "+1 (555) 010-0199"),
+        *("a@mail.example", "a.b@c", "10.0.0.255", "1.2.3.256", "0001.02.3.4", "+1 (555) 010-0199"),
         *("4111 1111 1111 1111", "4111-1111-1111-1112", "+4111111111119", "@", ".", "-", "_", "+"),
         *("7", "x", "😀", "é", *[" "] * 4, ", ", "\n"),
     ]
     draw = random.Random(5)
     rows = [(n, "".join(draw.choices(pieces, k=n % 40))) for n in range(600)]
-    rows += [*odd_rows(), rows[39], (None, "b@c.example"), (700, "1 " * 50_000 + "a@b" + ".c" * 9000)]
+    rows += [*odd_rows(), rows[39], (None, "b@c.example")]
+    rows.append((700, "1 " * 50_000 + "a@b" + ".c" * 9000))
     result = find_personal_data(frame(spark, rows)).collect()
     found = [(r.doc_id, *(tuple(s) for s in r.spans if s.kind != CANDIDATE)) for r in result]
     assert bag(found) == bag((n, *sorted(plain.well_formed_identifiers(text))) for n, text in rows)

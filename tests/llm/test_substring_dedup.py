@@ -16,6 +16,7 @@ from clickgauge.llm.dedup.windows import BLOCK_BYTES
 from tests.llm import plain
 from tests.llm.corpus import bag, edited, frame, odd_rows, prose
 
+few_symbols = st.lists(st.integers(0, 3), max_size=60)
 repetitive_bytes = st.lists(
     st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"abaab", b"\xff"]), st.integers(1, 150)),
     min_size=1,
@@ -65,7 +66,7 @@ def test_buckets_form_the_suffix_array(text, length):
 
 
 @settings(deadline=None, max_examples=200)
-@given(*(st.lists(st.integers(0, 3), min_size=n, max_size=60) for n in (0, 1, 0)), st.integers(1, 6))
+@given(few_symbols, few_symbols.filter(len), few_symbols, st.integers(1, 6))
 def test_a_window_has_the_same_symbol_in_any_context(before, window, after, rounds):
     def symbol(tokens, start):
         return interior_symbols(mix(np.array(tokens)), np.array([start]), len(window), rounds)[0]
