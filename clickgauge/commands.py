@@ -337,7 +337,7 @@ def stream_hours(
     lateness_minutes: int | None = None,
     interval: str | None = None,
 ) -> None:
-    """Count arriving Parquet events by hour; with a lateness, close each hour by their logged_at."""
+    """Count arriving Parquet events by hour; with a lateness, close hours by their logged_at."""
     sink = Sink(target, checkpoint, interval)
     if lateness_minutes is None:
         stream = stream_parquet(spark, source, schemas.USER_EVENTS)
