@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,26 +11,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.llm.common.frames import Columns, map_batches
+from clickgauge.llm.common.frames import Columns, map_batches, stage
 from clickgauge.llm.common.hashing import mix
-from clickgauge.operators.components import connected_components
+from clickgauge.operators.skew import join_per_key
 
 
-def components_of(links: DataFrame, links_per_task: int = 2**20) -> DataFrame:
-    """Each linked ``node`` with its ``component``, named by its lowest node.
+def components_of(links: DataFrame, links_per_task: int = 2**20, seed: int = 0) -> DataFrame:
+    """Each linked ``node`` with its ``component``, which is named by one of its nodes.
 
-    Links are dealt out by their own hash, which spreads hubs, and in every pass each task
-    contracts all that its share connects.
+    Links are dealt out evenly, hubs included, and each task contracts all that its bounded share
+    connects into the node of lowest random priority. The far fewer links between those nodes are
+    then treated alike.
     """
-    contract = partial(_contract_shares, links_per_task)
-    return connected_components(links, contract).select("node", "component")
-
-
-def _contract_shares(links_per_task: int, both_ways: DataFrame, seed: int) -> DataFrame:
-    tasks = 1 + both_ways.count() // (2 * links_per_task)
-    shares = both_ways.where("node < other").repartition(tasks, "node", "other")
-    heads = map_batches(shares, partial(_local_heads, seed), "node long, head long, priority long")
-    return heads.groupBy("node").agg(F.min_by("head", "priority").alias("head"))
+    links = links.toDF("node", "other")
+    tasks = max(1, math.ceil(links.count() / links_per_task))
+    schema = "node long, component long, priority long"
+    local = map_batches(links.repartition(tasks), partial(_local_heads, seed), schema)
+    if tasks == 1:
+        return stage(local.drop("priority"))
+    heads = stage(local.groupBy("node").agg(F.min_by("component", "priority").alias("head")))
+    for end, far_end in (("node", "other"), ("other", "node")):
+        links = join_per_key(links, heads.toDF(end, f"{end}_head"), [end], [far_end])
+    between = links.where("node_head != other_head").selectExpr(
+        "least(node_head, other_head) AS node", "greatest(node_head, other_head) AS other"
+    )
+    above = components_of(stage(between.distinct()), links_per_task, seed + 1)
+    followed = join_per_key(heads, above.toDF("head", "root"), ["head"], ["node"], "left")
+    return stage(followed.select("node", F.coalesce("root", "head").alias("component")))
 
 
 def _local_heads(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -4,21 +4,27 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, 2012): bands propose ca
 of signature prune them by their posterior similarity, and survivors are verified on full sets.
 
 Groups of copies may be huge, so the work goes from cheap to dear. Equal sets become one node. Each
-node is then compared with one central neighbour, which settles most groups in linear time. Last,
-every pair that shares a band and is still not connected is examined, so no link is left out.
+node is then compared with one central neighbour, which settles most groups in linear time, and
+buckets that are still crowded are thinned out. Last, every pair that shares a band and could still
+add a link is examined.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.llm.common.frames import DOCUMENT_KEY, annotate, attach, keyed_texts, stage
+from clickgauge.llm.dedup.crowds import random_teams, without_loners
 from clickgauge.llm.dedup.linking import components_of
 from clickgauge.llm.dedup.minhash import MINIMUM, MinHash
-from clickgauge.llm.dedup.verification import ANY_BAND, confirmed_links
+from clickgauge.llm.dedup.verification import ANY_BAND, confirmed_links, pairs_per_tile
 
 _BLOCK_SHINGLES = 2**18
+# A bucket whose open pairs would fill more tiles than this is a crowd.
+_CROWD_TILES = 32
 
 
 def group_near_duplicates(
@@ -62,13 +68,7 @@ def _groups(documents: DataFrame, method: MinHash, block_shingles: int) -> DataF
     )
     members = stage(_shared_buckets(nodes, method))
     candidates = stage(_with_sets(documents, nodes.join(_leaders(members), "node"), method))
-
-    stars = stage(confirmed_links(_stars(candidates), candidates, method, block_shingles))
-    components = stage(components_of(stars))
-    unsettled = stage(_unsettled_buckets(members, _labelled(candidates, components)))
-    bridges = stage(confirmed_links(unsettled, candidates, method, block_shingles))
-    if not bridges.isEmpty():
-        components = components_of(components.where("node != component").union(bridges))
+    components = _components(members, candidates, method, block_shingles)
 
     labelled = stage(_labelled(nodes.select("node", "digest", "doc_id"), components))
     lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -79,6 +79,30 @@ def _groups(documents: DataFrame, method: MinHash, block_shingles: int) -> DataF
     return results.drop("digest").withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
+def _components(
+    members: DataFrame, candidates: DataFrame, method: MinHash, block_shingles: int
+) -> DataFrame:
+    """Each linked ``node`` with its ``component``."""
+
+    def links_in(groups: DataFrame) -> DataFrame:
+        return stage(confirmed_links(groups, candidates, method, block_shingles))
+
+    def extended(components: DataFrame, links: DataFrame) -> DataFrame:
+        known = components.where("node != component")
+        return components if links.isEmpty() else components_of(known.union(links))
+
+    components, outsiders = components_of(links_in(_stars(candidates))), math.inf
+    is_crowd = F.col("open_pairs") > _CROWD_TILES * pairs_per_tile(block_shingles)
+    while True:
+        unsettled = stage(_unsettled_buckets(members, _labelled(candidates, components)))
+        before, outsiders = outsiders, unsettled.where(is_crowd & F.col("probes")).count()
+        if not 0 < outsiders < before / 2:
+            return extended(components, links_in(unsettled))
+        hopeful = stage(without_loners(unsettled.where(is_crowd), candidates, method.percent))
+        components = extended(components, links_in(random_teams(hopeful, seed=outsiders)))
+        members = unsettled.where(~is_crowd).union(hopeful)
+
+
 def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
     """``node``, ``band``, ``bucket`` and ``size`` for the buckets with several nodes."""
     width = method.rows_per_band * MINIMUM.itemsize
@@ -122,18 +146,22 @@ def _stars(candidates: DataFrame) -> DataFrame:
 
 def _unsettled_buckets(members: DataFrame, candidates: DataFrame) -> DataFrame:
     """The buckets that hold several components. All but the largest of them probe."""
-    labelled = members.join(candidates.select("node", "component"), "node")
+    labels = candidates.select("node", "component")
+    labelled = members.select("bucket", "band", "node").join(labels, "node")
     mixed = (
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
+        .where("size > largest.count")
     )
-    probes = "component != largest.component AS probes"
     return (
         labelled.join(mixed, "bucket")
-        .selectExpr("bucket", "band", "node", "component", probes)
+        .selectExpr(
+            *("bucket", "band", "node", "component", "size"),
+            "component != largest.component AS probes",
+            "double(size) * (size - largest.count) AS open_pairs",
+        )
         .join(candidates.select("node", "n_shingles", "signature"), "node")
     )
 

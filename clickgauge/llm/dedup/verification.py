@@ -48,6 +48,11 @@ def confirmed_links(
     return map_blocks(with_sets, "tile", partial(_verify, method), "node long, other long")
 
 
+def pairs_per_tile(block_shingles: int) -> int:
+    """About the most pairs that one tile holds."""
+    return (block_shingles // _LEAST_WEIGHT) ** 2
+
+
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Each member once per tile of its block. Blocks of probing members come first."""
     weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
@@ -91,8 +96,8 @@ def _prune(
             pairs, matches = pairs[:, matches >= least], matches[matches >= least]
 
         equal = signatures[pairs[0]] == signatures[pairs[1]]
-        first_band = equal.reshape(-1, method.bands, method.rows_per_band).all(axis=2).argmax(axis=1)
-        survivors.append(pairs[:, first_band >= band[pairs[0]]])
+        equal_bands = equal.reshape(-1, method.bands, method.rows_per_band).all(axis=2)
+        survivors.append(pairs[:, equal_bands.argmax(axis=1) >= band[pairs[0]]])
 
     pairs = np.hstack(survivors)
     needed = np.flatnonzero(np.bincount(pairs.ravel(), minlength=len(block)))

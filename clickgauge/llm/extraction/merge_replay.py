@@ -20,6 +20,7 @@ from clickgauge.llm.common.arrays import changes, find_sorted, offsets_of, range
 from clickgauge.llm.common.texts import Texts
 
 _NONE = -1
+_POSITIONS_AT_ONCE = 2**17
 
 
 class Vocabulary:
@@ -82,7 +83,8 @@ class _Replay:
         self._pending = np.full(len(self._tokens), _NONE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self._ranks: list[int] = []
-        self._register(positions)
+        for start in range(0, len(positions), _POSITIONS_AT_ONCE):
+            self._register(positions[start : start + _POSITIONS_AT_ONCE])
 
     def run(self) -> pa.ListArray:
         while self._ranks:
@@ -123,7 +125,7 @@ class _Replay:
         before = self._tokens[self._previous[places]]
         before[1:][self._next[partners[:-1]] == places[1:]] = rank
         after = self._tokens[self._next[partners]]
-        formed = np.stack([self._vocabulary.merged(*pair) for pair in ((before, new), (new, after))])
+        formed = np.stack([*map(self._vocabulary.merged, (before, new), (new, after))])
         earlier_stops = offsets_of(((formed != _NONE) & (formed < rank)).any(axis=0))
         words = np.searchsorted(self._offsets, places, "right")
         waiting = earlier_stops[:-1] > earlier_stops[np.searchsorted(words, words)]

@@ -7,40 +7,33 @@ Nothing is shuffled: sending every word to one corpus-wide table would cost more
 
 from __future__ import annotations
 
-import re
-import sys
-from functools import cache, partial
+import hashlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from clickgauge.llm.common.arrays import changes, offsets_of
-from clickgauge.llm.common.frames import Columns, annotate
-from clickgauge.llm.common.texts import Texts, chunks_of
+from clickgauge.llm.common.frames import CHUNK_BYTES, Columns, annotate
+from clickgauge.llm.common.texts import Texts, binary_column, chunks_of
 from clickgauge.llm.extraction.merge_replay import Vocabulary
-
-# Cuts a text into the words within which merges apply, as the GPT-2 family of vocabularies expects.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# The characters with Unicode's White_Space property.
-_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LAST_BASIC_CHARACTER = 0xFFFF
-_FOUR_BYTE_LEAD = 0xF0
+from clickgauge.llm.extraction.splitting import character_classes, word_borders
 
 
 def encode_texts(
-    documents: DataFrame, vocabulary: Vocabulary, shard_bytes: int = 2**23
+    documents: DataFrame, vocabulary: Vocabulary, audit: bool = False, shard_bytes: int = 2**23
 ) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, however long. There are no special tokens.
 
+    With ``audit``, the ids are decoded again in the same pass, and two SHA-256 digests are added:
+    ``ids_sha256`` of the ids as little-endian 32-bit integers, and ``decoded_sha256``.
+
     Null and empty texts have no tokens, and repeated rows get the same ones. Other columns pass
-    through unless they are named ``ids``, and no rows give no rows.
+    through unless they have one of those names, and no rows give no rows.
     """
-    splitters = _splitter(_LAST_BASIC_CHARACTER), _splitter(sys.maxunicode)
-    encode = partial(_encode, vocabulary, *splitters)
-    return annotate(documents, encode, "ids array<int>", chunk_bytes=shard_bytes)
+    schema = "ids array<int>" + (", ids_sha256 string, decoded_sha256 string" if audit else "")
+    encode = partial(_encode, vocabulary, character_classes(), audit)
+    return annotate(documents, encode, schema, chunk_bytes=shard_bytes)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -52,45 +45,22 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return annotate(encoded, lambda ids: [vocabulary.decode(ids)], "decoded binary", source="ids")
 
 
-@cache
-def _splitter(last_character: int) -> re.Pattern:
-    """``SPLIT_PATTERN`` for ``re``, with its classes spelled out up to a code point.
-
-    They come from Arrow's Unicode tables, which are of the same version as tiktoken's.
-    """
-    codes = np.r_[:0xD800, 0xE000 : last_character + 1]
-    characters = pa.array(map(chr, codes.tolist()))
-
-    def spelled_out(is_member: pa.Array) -> str:
-        members = codes[is_member.to_numpy(zero_copy_only=False)]
-        runs = np.split(members, np.flatnonzero(changes(members - np.arange(len(members))))[1:])
-        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
-
-    letters = spelled_out(pc.utf8_is_alpha(characters))
-    numbers = spelled_out(pc.utf8_is_numeric(characters))
-    classes = {
-        r"[^\s\p{L}\p{N}]": f"[^{_SPACES}{letters}{numbers}]",
-        r"\p{L}": f"[{letters}]",
-        r"\p{N}": f"[{numbers}]",
-        r"\s": f"[{_SPACES}]",
-        r"\S": f"[^{_SPACES}]",
-    }
-    any_class = "|".join(map(re.escape, classes))
-    return re.compile(re.sub(any_class, lambda name: classes[name[0]], SPLIT_PATTERN))
-
-
-def _encode(
-    vocabulary: Vocabulary, basic: re.Pattern, complete: re.Pattern, texts: pa.Array
-) -> Columns:
-    word_counts, parts = [], []
-    for part in chunks_of(texts, 2**16):
-        # Classes within the basic plane are bitmaps, and several times as fast.
-        is_basic = Texts.of(texts[part]).data.max(initial=0) < _FOUR_BYTE_LEAD
-        split = (basic if is_basic else complete).findall
-        split_texts = [split(text or "") for text in texts[part].to_pylist()]
-        word_counts += map(len, split_texts)
-        parts.append(pa.array(split_texts, pa.list_(pa.string())).flatten())
-    words = pa.concat_arrays(parts).dictionary_encode()
+def _encode(vocabulary: Vocabulary, classes: np.ndarray, audit: bool, column: pa.Array) -> Columns:
+    words, first_words = _split(Texts.of(column), classes)
     ids = vocabulary.encode_words(words.dictionary).take(words.indices)
-    offsets = ids.offsets.to_numpy()[offsets_of(np.array(word_counts))]
-    return [pa.ListArray.from_arrays(offsets, ids.values)]
+    ids = pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+    return [ids, *_digests(vocabulary, ids)] if audit else [ids]
+
+
+def _split(texts: Texts, classes: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words as references to the distinct ones, and where each text's words start."""
+    starts = np.flatnonzero(word_borders(texts, classes))
+    words = binary_column(texts.data, np.diff(starts)).dictionary_encode()
+    return words, np.searchsorted(starts, texts.offsets)
+
+
+def _digests(vocabulary: Vocabulary, ids: pa.ListArray) -> list[list[str]]:
+    packed = (row.values.to_numpy().astype("<u4") for row in ids)
+    parts = (vocabulary.decode(ids[part]) for part in chunks_of(ids, CHUNK_BYTES))
+    decoded = (text for part in parts for text in part.to_pylist())
+    return [[hashlib.sha256(data).hexdigest() for data in rows] for rows in (packed, decoded)]

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from functools import partial
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgauge.llm.common import tables
-from clickgauge.llm.common.frames import Columns, annotate
 from clickgauge.llm.dedup.decontamination import find_benchmark_leaks
 from clickgauge.llm.dedup.near_duplicates import group_near_duplicates
 from clickgauge.llm.dedup.recompression import remove_repeated_passages
@@ -75,9 +71,9 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
-    vocabulary = multilingual_vocabulary()
-    encoded = encode_texts(tables.documents(spark, data_dir), vocabulary)
-    return with_token_digests(encoded.select("doc_id", "ids"), vocabulary).drop("ids")
+    encoded = encode_texts(tables.documents(spark, data_dir), multilingual_vocabulary(), audit=True)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,19 +124,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_token_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens`` and the SHA-256 of ``ids``, as little-endian 32-bit integers and decoded."""
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return annotate(encoded, partial(_token_digests, vocabulary), schema, source="ids")
-
-
-def _token_digests(vocabulary: Vocabulary, ids: pa.ListArray) -> Columns:
-    packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
-    decoded = vocabulary.decode(ids).to_pylist()
-    digests = ([hashlib.sha256(data).hexdigest() for data in rows] for rows in (packed, decoded))
-    return ids.value_lengths(), *digests
-
-
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

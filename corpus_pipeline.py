@@ -20,7 +20,7 @@ from clickgauge.llm.dedup.near_duplicates import drop_near_duplicates
 from clickgauge.llm.extraction.personal_data import find_personal_data, redacted
 from clickgauge.llm.extraction.tokens import encode_texts
 from clickgauge.llm.filters.language import fit_language_model, identify_language, is_identified
-from clickgauge.llm.queries import multilingual_vocabulary, with_token_digests
+from clickgauge.llm.queries import multilingual_vocabulary
 from clickgauge.session import build_session
 
 # Every stage drops any other column, reads texts whole and turns no rows into no rows.
@@ -53,7 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount those texts. All rows stay, and nulls stay null."""
+    """Replace personal data by marks and recount those texts. All rows and nulls stay."""
     found = find_personal_data(docs.select(*COLUMNS))
     length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     cleaned = found.withColumn("text", redacted(F.col("text"), F.col("spans")))
@@ -65,9 +65,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts have no tokens.
     """
-    vocabulary = multilingual_vocabulary()
-    encoded = encode_texts(docs.select(*COLUMNS), vocabulary)
-    return with_token_digests(encoded.select("doc_id", "lang", "source", "ids"), vocabulary)
+    encoded = encode_texts(docs.select(*COLUMNS), multilingual_vocabulary(), audit=True)
+    return encoded.drop("text", "n_chars").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

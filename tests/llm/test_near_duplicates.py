@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from clickgauge.llm.dedup import near_duplicates
 from clickgauge.llm.dedup.linking import components_of
 from clickgauge.llm.dedup.minhash import MINIMUM, MinHash
 from clickgauge.llm.dedup.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -33,13 +35,31 @@ def corpus() -> plain.Rows:
     return [*((n * 37 % 1009, text) for n, text in enumerate(texts)), *odd_rows()]
 
 
-# The small blocks cut every larger bucket into several tiles.
-@pytest.mark.parametrize("block_shingles", [2**18, 2000])
+# The small blocks cut every larger bucket into several tiles, and make crowds of the largest.
+@pytest.mark.parametrize("block_shingles", [2**18, 600])
 def test_groups(spark, block_shingles):
     result = group_near_duplicates(frame(spark, corpus()), block_shingles=block_shingles)
     assert bag(result.select(*RESULT)) == bag(plain.near_duplicate_groups(corpus()))
 
 
+def test_crowds_are_settled_without_going_through_their_pairs(spark, monkeypatch):
+    passage, lost, sizes = prose("passage", 100), prose("lost", 200), []
+    texts = [
+        *(f"{passage} {prose(n, 25)}" for n in range(400)),
+        *(edited(lost, n, 2 + n % 2) for n in range(400)),
+    ]
+    confirm = near_duplicates.confirmed_links
+
+    def measure_and_confirm(groups, *settings):
+        sizes.append(groups.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0)
+        return confirm(groups, *settings)
+
+    monkeypatch.setattr(near_duplicates, "confirmed_links", measure_and_confirm)
+    result = group_near_duplicates(frame(spark, list(enumerate(texts))), block_shingles=2000)
+    assert bag(result.select(*RESULT)) == bag(plain.near_duplicate_groups(list(enumerate(texts))))
+    assert sizes[-1] < 50
+
+
 def test_one_of_repeated_rows_is_kept_with_its_other_columns(spark):
     rows = [(2, prose(1, 30)), (1, prose(1, 30)), (1, prose(1, 30)), (3, None), (None, "no id")]
     kept = drop_near_duplicates(frame(spark, rows))
@@ -72,5 +92,7 @@ def test_pruning_spares_links_and_stops_early_on_strangers():
 def test_components_across_many_tasks(spark):
     links = [*((n, n + 1) for n in range(40)), *((500, n) for n in range(100, 160)), (900, 901)]
     found = components_of(spark.createDataFrame(links, "a long, b long"), links_per_task=20)
-    expected = {**dict.fromkeys(range(41), 0), **dict.fromkeys([*range(100, 160), 500], 100)}
-    assert dict(found.collect()) == {**expected, 900: 900, 901: 900}
+    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert all(name in nodes for name, nodes in groups)
+    expected = [list(range(41)), [*range(100, 160), 500], [900, 901]]
+    assert sorted(nodes for _, nodes in groups) == expected

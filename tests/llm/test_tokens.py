@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import sys
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickgauge.llm.common.texts import Texts
 from clickgauge.llm.extraction.merge_replay import Vocabulary
-from clickgauge.llm.extraction.tokens import SPLIT_PATTERN, decode_ids, encode_texts
+from clickgauge.llm.extraction.splitting import SPLIT_PATTERN, character_classes, word_borders
+from clickgauge.llm.extraction.tokens import decode_ids, encode_texts
 from clickgauge.llm.queries import multilingual_vocabulary
 from tests.llm.corpus import SYLLABLES, frame, odd_rows, prose
 
@@ -20,8 +25,8 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 def library_encoder(vocabulary: Vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    coder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return coder.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +45,15 @@ def test_any_order_of_merges(tokens, words):
     assert found == list(map(library_encoder(ranked), words))
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text(st.sampled_from("'''  \n\xa0\u2028strelldé日1².😀"), max_size=20)))
+def test_words_are_the_matches_of_the_pattern(given_texts):
+    texts = Texts.of(pa.array(given_texts, pa.string()))
+    starts = np.flatnonzero(word_borders(texts, character_classes()))
+    words = [texts.data[start:end].tobytes().decode() for start, end in pairwise(starts)]
+    assert words == [word for text in given_texts for word in regex.findall(SPLIT_PATTERN, text)]
+
+
 def test_round_trip(spark, vocabulary):
     characters = [chr(n) for n in range(sys.maxunicode) if not 0xD800 <= n < 0xE000]
     texts = [
