@@ -68,10 +68,13 @@ def fits_broadcast(rows: DataFrame, measured_bytes: int) -> bool:
     return measured_bytes <= int(limit)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count a sample by key. At most two keys per lane can be hot, so the result is small."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], fraction: float | None = None) -> HotKeys:
+    """Count a sample by key. At most two keys per lane can be hot, so the result is small.
+
+    The sampled ``fraction`` defaults to the session's. With few distinct keys, 1 costs no more.
+    """
     most = 2 * lane_count(rows)
-    fraction = float(
+    fraction = fraction or float(
         rows.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, str(_DEFAULT_SAMPLE_FRACTION))
     )
     sample = rows.sample(fraction, _SEED).select(_key_hash(keys).alias("hash"))
