@@ -85,6 +85,17 @@ def stage(rows: DataFrame) -> DataFrame:
         return write_through(rows)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by ``keys``, however many of the rows have one key.
+
+    Adaptive execution splits a hot key over many tasks, but only if both sides are shuffled for the
+    join. Passing the aggregate through a generator hides that it is already dealt out by key.
+    """
+    return rows.join(summary.select(F.inline(F.array(F.struct(*summary.columns)))), keys, how)
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """``DOCUMENT_KEY`` and ``text``."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.llm.common.frames import Columns, annotate, map_batches, stage
+from clickgauge.llm.common.frames import Columns, annotate, join_summary, map_batches, stage
 from clickgauge.llm.extraction.alignment import common_subsequence
 from clickgauge.llm.extraction.html_lines import page_lines
-from clickgauge.operators.skew import Running, over_earlier_rows
+from clickgauge.operators.skew import Running, find_hot_keys, over_earlier_rows
 
 # Group 1 is the host, without user and port; group 2 is the path with its query.
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
@@ -56,7 +56,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     contents = read.where("host != ''").groupBy(*_CONTENT).agg(F.min(outline).alias("outline"))
     contents = stage(contents.select(*_CONTENT, "outline.*"))
     template = map_batches(
-        contents.join(_neighbours(contents), _ADDRESS),
+        join_summary(contents, _neighbours(contents), _ADDRESS),
         lambda batches: map(_template_lines, batches),
         "host string, digest long, cut array<int>",
     )
@@ -74,8 +74,9 @@ def _neighbours(contents: DataFrame) -> DataFrame:
     """For each address, the ``path`` and ``prints`` of the one or two next to it, in path order."""
     addresses = stage(contents.groupBy(*_ADDRESS).agg(F.min("prints").alias("prints")))
     page = F.struct("path", "prints")
+    large_hosts = find_hot_keys(addresses, ["host"], fraction=1.0)
     ordered = over_earlier_rows(
-        addresses, ["host"], [F.col("path")], {"before": Running(F.max, page)}
+        addresses, ["host"], [F.col("path")], {"before": Running(F.max, page)}, large_hosts
     )
     both_ways = F.array(
         F.struct("path", F.col("before").alias("neighbour")),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.llm.common.frames import DOCUMENT_KEY, attach, stage
+from clickgauge.llm.common.frames import DOCUMENT_KEY, attach, join_summary, stage
 from clickgauge.llm.extraction.identifiers import CANDIDATE, context_words, find_mentions
 from clickgauge.operators.frames import compute_once
 from clickgauge.operators.skew import fits_broadcast
@@ -118,7 +118,7 @@ def _phrase_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _trusted_values(graph: DataFrame, settings: Bootstrap) -> DataFrame:
     """Each ``value`` that is a seed or that a trusted pattern introduces, with its ``trust``."""
-    seeds = graph.where("is_seed").select("value", F.lit(1.0).alias("trust")).distinct()
+    seeds = stage(graph.where("is_seed").select("value", F.lit(1.0).alias("trust")).distinct())
     values, known = seeds, seeds.count()
     weight = F.when(F.col("trust").isNull(), settings.unknown_weight).otherwise(1)
     # One imagined miss keeps a rare pattern from being certain.
@@ -133,7 +133,8 @@ def _trusted_values(graph: DataFrame, settings: Bootstrap) -> DataFrame:
             .where(F.col("support") >= settings.min_support)
         )
         any_is_right = 1 - F.exp(F.sum(F.log1p(-F.col("confidence"))))
-        scored = graph.join(patterns, "pattern").groupBy("value").agg(any_is_right.alias("trust"))
+        introduced = join_summary(graph, patterns, "pattern")
+        scored = introduced.groupBy("value").agg(any_is_right.alias("trust"))
         values = stage(scored.union(seeds).groupBy("value").agg(F.max("trust").alias("trust")))
         before, known = known, values.count()
         if known == before:
