@@ -20,7 +20,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickgauge.llm.common.arrays import changes, offsets_of, owners, ranges, window_counts
@@ -28,6 +28,7 @@ from clickgauge.llm.common.frames import (
     DOCUMENT_KEY,
     Columns,
     attach,
+    join_summary,
     keyed_texts,
     map_batches,
     map_blocks,
@@ -73,7 +74,7 @@ def repeated_windows(
     listing = "doc_id long, edition int, start int, size int, route long, digest long, weight int"
     pieces = stage(map_batches(keyed_texts(documents), partial(_list_pieces, method), listing))
     shared = pieces.groupBy("route").agg(F.sum("weight").alias("uses")).where("uses > 1")
-    candidates = stage(pieces.drop("weight").join(shared, "route", "left_semi"))
+    candidates = stage(join_summary(pieces.drop("weight"), shared, "route", "left_semi"))
 
     distinct = stage(_fetch_distinct(documents, candidates, method, block_bytes))
     repeats = map_blocks(
@@ -163,7 +164,7 @@ def _fetch_distinct(
     routes = distinct.groupBy("route").agg((route_bytes > block_bytes).alias("crowded"))
     piece = F.struct("start", "size", *_PIECE, "copies", "first_doc", "crowded")
     wanted = (
-        distinct.join(routes, "route")
+        join_summary(distinct, routes, "route")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list(piece).alias("pieces"))
     )
@@ -203,15 +204,17 @@ def _compare_block(method: WindowMethod, block: pa.RecordBatch) -> Iterator[Colu
 
 
 def _compare_singly(crowded: DataFrame, method: WindowMethod) -> DataFrame:
-    content = F.substring("content", F.col("low") * method.step + 1, method.width)
-    windows = (
-        crowded.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
-        .withColumn("name", F.xxhash64(content))
-    )
+    """What :func:`_compare_block` would find, for routes that fit in no block."""
+    content = F.substring("content", F.col("number") * method.step + 1, method.width)
+    numbered = crowded.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+    windows = numbered.withColumn("name", F.xxhash64(content))
     repeated = (
         windows.groupBy("name", "route")
         .agg(F.sum("copies").alias("copies"), F.min("first_doc").alias("first_doc"))
         .where("copies > 1")
     )
-    found = windows.select("name", *_PIECE, "low").join(repeated, ["name", "route"])
-    return found.selectExpr(*_PIECE, "low", "low + 1 AS high", "first_doc")
+    found = join_summary(windows.select("name", *_PIECE, "number"), repeated, ["name", "route"])
+    # Consecutive windows become one run again before they are handed to each copy of their piece.
+    rank = F.row_number().over(Window.partitionBy(*_PIECE, "first_doc").orderBy("number"))
+    runs = found.withColumn("run", F.col("number") - rank).groupBy(*_PIECE, "first_doc", "run")
+    return runs.agg(F.min("number").alias("low"), (F.max("number") + 1).alias("high")).drop("run")
