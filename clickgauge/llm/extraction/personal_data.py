@@ -1,9 +1,9 @@
 """Finding personal data by bootstrapping from its contexts, in built-in Spark expressions only.
 
-Well-formed e-mail addresses, IP addresses, card and phone numbers are the seeds. The words around
-them become patterns, and patterns and values score each other in turns (Agichtein and Gravano,
-2000). A pattern that reliably introduces personal data, such as "reach me at", then reveals
-identifiers of shapes that no regular expression was written for.
+The seeds are well-formed e-mail addresses, IP addresses, card and phone numbers, and codes that a
+label such as "password" announces. The words around them become patterns, and patterns and values
+score each other in turns (Agichtein and Gravano, 2000). A pattern that reliably introduces personal
+data, such as "reach me at", then reveals identifiers that no regular expression was written for.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from clickgauge.llm.extraction.identifiers import CANDIDATE, context_words, find
 from clickgauge.operators.frames import compute_once
 from clickgauge.operators.skew import fits_broadcast
 
+# One or two words that name a credential or a personal number.
+LABELS = ("account number", "api key", "iban", "passport", "password", "secret", "ssn", "token")
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -27,12 +30,16 @@ class Bootstrap:
     value. A use with an ordinary word counts fully against it, one with an unscored identifier
     only by ``unknown_weight``. It needs ``min_confidence`` and ``min_support`` different trusted
     values. ``rounds`` is how many steps trust may travel from a seed.
+
+    The codes after one of the ``labels`` are seeds too, but only if the corpus bears the label out:
+    it must stand before ``min_support`` different codes, in ``min_confidence`` of its uses.
     """
 
     min_confidence: float = 0.7
     min_support: int = 3
     unknown_weight: float = 0.25
     rounds: int = 3
+    labels: tuple[str, ...] = LABELS
 
 
 def find_personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -85,10 +92,12 @@ def _pattern_graph(documents: DataFrame, mentions: DataFrame, settings: Bootstra
         return F.when(F.size(side) >= count, F.struct(*hashes))
 
     around = F.array(pattern("before", 1), pattern("before", 2), pattern("after", 2))
+    labels = [F.xxhash64(F.lit("before"), context_words(F.lit(label))) for label in settings.labels]
+    is_seed = (F.col("kind") != CANDIDATE) | F.col("pattern").isin(labels)
     edges = stage(
         mentions.select("value", "kind", F.inline(F.array_compact(around)))
         .groupBy("pattern", "phrase", "value")
-        .agg(F.count("*").alias("uses"), F.bool_or(F.col("kind") != CANDIDATE).alias("is_seed"))
+        .agg(F.count("*").alias("uses"), F.bool_or(is_seed).alias("is_seed"))
     )
     patterns = stage(
         edges.groupBy("pattern", "phrase")

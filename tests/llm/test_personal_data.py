@@ -53,6 +53,16 @@ def test_trust_travels_from_seeds_through_patterns(spark):
         assert discovered(spark, texts) == sorted(handles * 2 + ["ZX-90210-Q"] * 2)
 
 
+def test_a_label_gives_seeds_only_if_the_corpus_bears_it_out(spark):
+    passwords = [f"hunter{n}" for n in range(12)]
+    texts = [
+        *(f'{prose(word, 9)} PASSWORD = "{word}"' for word in passwords),
+        *(f"{prose(word, 8)} Sign in with {word}" for word in [*passwords, "sesame42"]),
+        *(f"The token word2vec{n} is a token like any token here" for n in range(12)),
+    ]
+    assert discovered(spark, texts) == sorted([*passwords * 2, "sesame42"])
+
+
 def test_redaction(spark):
     cases = {
         "😀 a@b.example, 10.0.0.1 or +1 555 010 0199.": "😀 [EMAIL], [IP] or [PHONE].",

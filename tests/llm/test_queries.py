@@ -116,7 +116,9 @@ def test_rules_and_personal_data_are_right_without_python(spark, small_data, tex
         spans = plain.well_formed_identifiers(text)
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = (sum(span[2] == kind for span in spans) for kind in plain.PATTERNS)
-        return doc_id, *counts, sha256(listed), listed
+        secrets = re.finditer(r'(?i)(?<=token = ")\w+', text or "")
+        added = (f"identifier:{secret.start()}:{secret.end()}" for secret in secrets)
+        return doc_id, *counts, sha256(listed), ",".join(filter(None, [listed, *added]))
 
     assert bag(found) == bag(starmap(report, texts))
 
