@@ -1,18 +1,14 @@
-"""The command line. Each command is a function whose parameters are its options."""
+"""The command line of the analytics jobs."""
 
 from __future__ import annotations
 
 import argparse
-import inspect
-import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
-
 from clickgauge import commands
+from clickgauge.command_line import run_command
 from clickgauge.functions.verdicts import check_threshold
-from clickgauge.session import build_session
 
 
 def _threshold(text: str) -> float:
@@ -52,33 +48,9 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function in :data:`clickgauge.commands.COMMANDS`."""
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of :data:`clickgauge.commands.COMMANDS`."""
     parser = argparse.ArgumentParser(
         prog="clickgauge", description="Click-through and A/B-test analytics on Spark."
     )
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in commands.COMMANDS:
-        summary = inspect.getdoc(command)
-        name = command.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            subparser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-                **_OPTIONS[parameter.name],
-            )
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, in the active session if there is one."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("clickgauge").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"clickgauge {command.__name__}")
-    command(spark, **options)
+    run_command(parser, commands.COMMANDS, _OPTIONS, arguments)
