@@ -394,6 +394,14 @@ def export(
     _deliver(rows.orderBy(*key) if key else rows, output, file_format)
 
 
+@_command
+def export_outcomes(
+    spark: SparkSession, target: str, output: str | None = None, file_format: str = "parquet"
+) -> None:
+    """Show or write each impression once, with the latest label that stream-outcomes logged."""
+    _deliver(events.impression_outcomes(Store(spark, target).latest()), output, file_format)
+
+
 @_command
 def compact(spark: SparkSession, target: str, output: str) -> None:
     """Rewrite the current results and snapshots as two plain Parquet folders, and name them."""

@@ -82,7 +82,6 @@ def run(inputs, tmp_path):
         ("stream-reports --year 2021", "exports", "teaser_report", 1),
         ("stream-hours --lateness-minutes 10", "events", "closed_hours", 1),
         ("stream-leaderboard", "events", "leaderboard", 4),
-        ("stream-outcomes", "events", "impression_outcomes", 2),
     ],
 )
 def test_command_fills_its_table(run, store, command, source, table, count):
@@ -91,6 +90,12 @@ def test_command_fills_its_table(run, store, command, source, table, count):
     assert store.read(store.latest().tables[table]).count() == count
 
 
+def test_streamed_impressions_are_exported_with_their_outcome(spark, run, tmp_path):
+    run("stream-outcomes --source events --target store --checkpoint checkpoint")
+    run("export-outcomes --target store --output out")
+    assert sorted(rows(spark.read.parquet(f"{tmp_path}/out"), "clicked")) == [(False,), (True,)]
+
+
 def test_life_of_a_store(spark, run, store, tmp_path):
     run("ingest --source feed --target store --threshold 1.05")
     assert rows(store.read(state.RESULTS), "winner_variant") == [(0,)]
