@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.llm.common.frames import CHUNK_BYTES, Columns, map_batches
+from clickgauge.llm.common.frames import CHUNK_BYTES, Columns, join_summary, map_batches
 from clickgauge.llm.common.texts import Texts, chunks_of
 from clickgauge.llm.dedup.verification import ANY_BAND
 
@@ -32,12 +32,13 @@ def without_loners(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
         "node long, component long, shingle long",
     )
     spread = holdings.groupBy("shingle").agg(F.expr("min(component) < max(component) AS wide"))
-    common = holdings.join(spread.where("wide"), "shingle", "left_semi").groupBy("node").count()
-    hopeful = members.join(common, "node").where(f"100 * count >= {percent} * n_shingles")
+    common = join_summary(holdings, spread.where("wide"), "shingle", "left_semi")
+    counted = members.join(common.groupBy("node").count(), "node")
+    hopeful = counted.where(f"100 * count >= {percent} * n_shingles")
     smallest = hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
     reachable = 100 * F.col("count") >= percent * least_union
-    return hopeful.join(smallest, "bucket").where(reachable).select(members.columns)
+    return join_summary(hopeful, smallest, "bucket").where(reachable).select(members.columns)
 
 
 def random_teams(members: DataFrame, seed: int) -> DataFrame:
@@ -45,7 +46,13 @@ def random_teams(members: DataFrame, seed: int) -> DataFrame:
     teams = F.ceil(F.col("size") / _TEAM_SIZE)
     team = F.pmod(F.xxhash64(F.lit(seed), "bucket", "node"), teams)
     return members.withColumns(
-        {"bucket": F.xxhash64("bucket", team), "band": F.lit(ANY_BAND), "probes": F.lit(True)}
+        {
+            "bucket": F.xxhash64("bucket", team),
+            "band": F.lit(ANY_BAND),
+            "probes": F.lit(True),
+            "probing_weight": (F.col("probing_weight") + F.col("passive_weight")) / teams,
+            "passive_weight": F.lit(0),
+        }
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -73,6 +74,7 @@ class MinHash:
             signatures.append(minima.astype(MINIMUM).tobytes())
         return sizes, digests, signatures
 
+    @cached_property
     def looks(self) -> list[tuple[slice, int]]:
         """Each batch of a signature, with the least matches so far that keep a pair alive.
 
@@ -87,6 +89,14 @@ class MinHash:
             schedule.append((slice(start, n), hopeless))
         return schedule
 
+    def plausible(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Of two rows of indices into ``signatures``, the columns that survive every look."""
+        matches = np.zeros(pairs.shape[1], np.int32)
+        for batch, least in self.looks:
+            matches += (signatures[pairs[0], batch] == signatures[pairs[1], batch]).sum(axis=1)
+            pairs, matches = pairs[:, matches >= least], matches[matches >= least]
+        return pairs
+
     def linked(self, one: np.ndarray, other: np.ndarray) -> bool:
         """The exact test on two non-empty sets."""
         shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)

@@ -13,14 +13,27 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgauge.llm.common.frames import DOCUMENT_KEY, annotate, attach, keyed_texts, stage
+from clickgauge.llm.common.frames import (
+    DOCUMENT_KEY,
+    annotate,
+    attach,
+    join_summary,
+    keyed_texts,
+    stage,
+)
 from clickgauge.llm.dedup.crowds import random_teams, without_loners
 from clickgauge.llm.dedup.linking import components_of
 from clickgauge.llm.dedup.minhash import MINIMUM, MinHash
-from clickgauge.llm.dedup.verification import ANY_BAND, confirmed_links, pairs_per_tile
+from clickgauge.llm.dedup.verification import (
+    links_in_buckets,
+    links_to_leaders,
+    member_weight,
+    pairs_per_tile,
+)
+from clickgauge.operators.frames import sums
 
 _BLOCK_SHINGLES = 2**18
 # A bucket whose open pairs would fill more tiles than this is a crowd.
@@ -66,104 +79,92 @@ def _groups(documents: DataFrame, method: MinHash, block_shingles: int) -> DataF
         .agg(F.min(F.struct(*DOCUMENT_KEY, "n_shingles", "signature")).alias("first"))
         .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    members = stage(_shared_buckets(nodes, method))
-    candidates = stage(_with_sets(documents, nodes.join(_leaders(members), "node"), method))
-    components = _components(members, candidates, method, block_shingles)
+    neighbourhoods = _with_leaders(stage(_shared_buckets(nodes, method)))
+    candidates = stage(_with_sets(documents, nodes.join(neighbourhoods, "node"), method))
+    components = _components(candidates, method, block_shingles)
 
     labelled = stage(_labelled(nodes.select("node", "digest", "doc_id"), components))
-    lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = labelled.join(lowest, "component").select("digest", "component_id")
+    lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("lowest"))
+    by_set = join_summary(labelled, lowest, "component").select("digest", "lowest")
     keys = sketches.groupBy(*DOCUMENT_KEY, "n_shingles", "digest").agg(F.count("*").alias("rows"))
-    alone = keys.where(~linkable).withColumn("component_id", F.col("doc_id"))
-    results = keys.where(linkable).join(by_set, "digest").unionByName(alone)
-    return results.drop("digest").withColumn("kept", F.expr("doc_id <=> component_id"))
+    return (
+        keys.join(by_set, "digest", "left")
+        .withColumn("component_id", F.when(linkable, F.col("lowest")).otherwise(F.col("doc_id")))
+        .withColumn("kept", F.expr("doc_id <=> component_id"))
+        .drop("digest", "lowest")
+    )
 
 
-def _components(
-    members: DataFrame, candidates: DataFrame, method: MinHash, block_shingles: int
-) -> DataFrame:
+def _components(candidates: DataFrame, method: MinHash, block_shingles: int) -> DataFrame:
     """Each linked ``node`` with its ``component``."""
 
-    def links_in(groups: DataFrame) -> DataFrame:
-        return stage(confirmed_links(groups, candidates, method, block_shingles))
-
-    def extended(components: DataFrame, links: DataFrame) -> DataFrame:
+    def extended(components: DataFrame, members: DataFrame) -> DataFrame:
+        links = stage(links_in_buckets(members, candidates, method, block_shingles))
         known = components.where("node != component")
         return components if links.isEmpty() else components_of(known.union(links))
 
-    components, outsiders = components_of(links_in(_stars(candidates))), math.inf
-    is_crowd = F.col("open_pairs") > _CROWD_TILES * pairs_per_tile(block_shingles)
+    components = components_of(stage(links_to_leaders(candidates, method)))
+    is_crowd = F.expr("double(size) * outsiders") > _CROWD_TILES * pairs_per_tile(block_shingles)
+    described = ("node", "n_shingles", "signature")
+    undecided, outsiders = candidates, math.inf
     while True:
-        unsettled = stage(_unsettled_buckets(members, _labelled(candidates, components)))
-        before, outsiders = outsiders, unsettled.where(is_crowd & F.col("probes")).count()
+        labelled = stage(_labelled(undecided.select(*described, "buckets"), components))
+        members = labelled.select(*described, "component", F.inline("buckets"))
+        mixed = stage(_mixed_buckets(members, block_shingles))
+        members = members.join(mixed, "bucket").withColumn("probes", F.expr("component != largest"))
+        in_crowds = mixed.where(is_crowd).agg(F.zeroifnull(F.sum("outsiders")))
+        before, outsiders = outsiders, in_crowds.first()[0]
         if not 0 < outsiders < before / 2:
-            return extended(components, links_in(unsettled))
-        hopeful = stage(without_loners(unsettled.where(is_crowd), candidates, method.percent))
-        components = extended(components, links_in(random_teams(hopeful, seed=outsiders)))
-        members = unsettled.where(~is_crowd).union(hopeful)
+            return extended(components, members)
+        hopeful = stage(without_loners(stage(members.where(is_crowd)), candidates, method.percent))
+        components = extended(components, random_teams(hopeful, seed=outsiders))
+        undecided = members.where(~is_crowd).union(hopeful).groupBy(*described).agg(_bucket_list())
 
 
 def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """``node``, ``band``, ``bucket`` and ``size`` for the buckets with several nodes."""
+    """The ``buckets`` that each ``node`` shares with others, and their total size: its company."""
     width = method.rows_per_band * MINIMUM.itemsize
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(method.bands - 1))))
     banded = banded.select("node", "band", bucket.alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"))
-    return banded.join(sizes.where("size > 1"), "bucket")
+    shared = join_summary(banded, sizes.where("size > 1"), "bucket")
+    return shared.groupBy("node").agg(_bucket_list(), F.sum("size").alias("company"))
 
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """Each node's ``leader``: of those it shares a bucket with, the one in the most company."""
-    company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    best = F.max(F.struct("company", "node")).alias("best")
-    central = members.join(company, "node").groupBy("bucket").agg(best)
-    return members.join(central, "bucket").groupBy("node").agg(F.max("best").node.alias("leader"))
+def _with_leaders(nodes: DataFrame) -> DataFrame:
+    """Add each node's ``leader``: of those it shares a bucket with, the one in the most company."""
+    members = nodes.select("node", "company", F.inline("buckets"))
+    central = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("best"))
+    by_node = join_summary(members, central, "bucket").groupBy("node")
+    return by_node.agg(_bucket_list(), F.max("best").node.alias("leader"))
 
 
 def _with_sets(documents: DataFrame, wanted: DataFrame, method: MinHash) -> DataFrame:
     """Full sets are as large as the texts, so only candidates have theirs computed again."""
-    texts = attach(documents.select("doc_id", "text"), wanted, "inner")
+    key = list(DOCUMENT_KEY)
+    texts = keyed_texts(documents).dropDuplicates(key).join(wanted, key)
     sets = annotate(
         texts, lambda chunk: [[s.tobytes() for s in method.shingle_sets(chunk)]], "shingles binary"
     )
-    columns = ("node", "leader", "n_shingles", "signature", "shingles")
-    return sets.select(*columns).dropDuplicates(["node"])
-
-
-def _stars(candidates: DataFrame) -> DataFrame:
-    """One group per leader, in which only the leader probes."""
-    followers = candidates.where("node != leader").withColumn("bucket", F.col("leader"))
-    followed = followers.select(F.col("leader").alias("node")).distinct()
-    leaders = candidates.join(followed, "node", "left_semi").withColumn("bucket", F.col("node"))
-    return followers.unionByName(leaders).selectExpr(
-        *("bucket", "node", "n_shingles", "signature"),
-        f"{ANY_BAND} AS band",
-        "node AS component",
-        "node = bucket AS probes",
+    return sets.select("node", "leader", "buckets", "n_shingles", "signature", "shingles")
+
+
+def _mixed_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The buckets that hold ``outsiders`` beside their ``largest`` component."""
+    weight = F.sum(member_weight(block_shingles)).alias("weight")
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), weight)
+    main_part = F.max(F.struct("size", "component", "weight")).alias("main")
+    buckets = parts.groupBy("bucket").agg(main_part, *sums("size", "weight"))
+    return buckets.where("size > main.size").selectExpr(
+        *("bucket", "size", "size - main.size AS outsiders", "main.component AS largest"),
+        *("weight - main.weight AS probing_weight", "main.weight AS passive_weight"),
     )
 
 
-def _unsettled_buckets(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The buckets that hold several components. All but the largest of them probe."""
-    labels = candidates.select("node", "component")
-    labelled = members.select("bucket", "band", "node").join(labels, "node")
-    mixed = (
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
-        .where("size > largest.count")
-    )
-    return (
-        labelled.join(mixed, "bucket")
-        .selectExpr(
-            *("bucket", "band", "node", "component", "size"),
-            "component != largest.component AS probes",
-            "double(size) * (size - largest.count) AS open_pairs",
-        )
-        .join(candidates.select("node", "n_shingles", "signature"), "node")
-    )
+def _bucket_list() -> Column:
+    """A node's buckets, of which it has at most one per band."""
+    return F.collect_list(F.struct("band", "bucket")).alias("buckets")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""From groups of candidates to confirmed links, in tiles of bounded size.
+"""From candidates to confirmed links: first on signatures, batch by batch, then on full sets.
 
-The pairs of a group are never Spark rows. The group is cut into blocks, two blocks make a tile,
-and a task goes through a tile's pairs: first on signatures alone, then, for the few members that
-still have a partner, on full sets. It returns only links that join something not yet joined.
+The pairs of a bucket are never Spark rows. The bucket is cut into blocks, two blocks make a tile of
+bounded size, and a task goes through a tile's pairs. Only the few members that still have a partner
+after pruning fetch their sets, and only links that join something not yet joined are returned.
 """
 
 from __future__ import annotations
@@ -13,39 +13,54 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgauge.llm.common.arrays import offsets_of, ranges, slices_by_size
-from clickgauge.llm.common.frames import Columns, map_blocks
+from clickgauge.llm.common.frames import Columns, map_batches, map_blocks
 from clickgauge.llm.common.texts import Texts
 from clickgauge.llm.dedup.minhash import MINIMUM, MinHash
 
 ANY_BAND = -1
 
+_LINKS = "node long, other long"
 # Small sets count as this large, which bounds the members of a block as well as its bytes.
 _LEAST_WEIGHT = 256
+_SMALLEST_BLOCK_SHARE = 1 / 16
 _PAIRS_AT_ONCE = 2**15
 
 
-def confirmed_links(
+def links_to_leaders(candidates: DataFrame, method: MinHash) -> DataFrame:
+    """The links between each ``node`` and its ``leader``, by ``signature`` and ``shingles``."""
+    described = candidates.select("node", "leader", "signature", "shingles")
+    leaders = described.drop("leader").toDF("leader", "leader_signature", "leader_shingles")
+    pairs = described.where("node != leader").join(leaders, "leader")
+    return map_batches(pairs, partial(_verify_followers, method), _LINKS)
+
+
+def links_in_buckets(
     members: DataFrame, sets: DataFrame, method: MinHash, block_shingles: int
 ) -> DataFrame:
-    """Links that connect whatever is similar within each group.
+    """Links that connect whatever is similar within each bucket.
 
-    ``members`` has ``bucket`` (the group), ``band``, ``node``, ``component``, ``n_shingles``,
-    ``signature`` and ``probes``. A pair is examined if its components differ and at least one
-    side probes, and then only in the first band that it shares. ``sets`` has each ``node``'s
-    ``shingles``.
+    ``members`` has ``bucket``, ``band``, ``node``, ``component``, ``n_shingles``, ``signature`` and
+    ``probes``, and its bucket's ``probing_weight`` and ``passive_weight``. A pair is examined if
+    its components differ and at least one side probes, and then only in the first band that it
+    shares. ``sets`` has each ``node``'s ``shingles``.
     """
     survivors = map_blocks(
         _tiles(members, block_shingles),
         "tile",
-        partial(_prune, method, method.looks()),
+        partial(_prune, method),
         "tile long, node long, component long, partners array<long>",
     )
     with_sets = survivors.join(sets.select("node", "shingles"), "node")
-    return map_blocks(with_sets, "tile", partial(_verify, method), "node long, other long")
+    return map_blocks(with_sets, "tile", partial(_verify_tiles, method), _LINKS)
+
+
+def member_weight(block_shingles: int) -> Column:
+    """How much of a block a member with ``n_shingles`` fills."""
+    return F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
 
 
 def pairs_per_tile(block_shingles: int) -> int:
@@ -54,17 +69,17 @@ def pairs_per_tile(block_shingles: int) -> int:
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Each member once per tile of its block. Blocks of probing members come first."""
-    weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
-    probing, passive = (
-        F.ceil(F.sum(F.when(side, weight).otherwise(0)) / block_shingles)
-        for side in (F.col("probes"), ~F.col("probes"))
-    )
-    counts = members.groupBy("bucket").agg(probing.alias("probing"), passive.alias("passive"))
+    """Each member once per tile of its block. Blocks of probing members come first.
+
+    Tiles are about square, so a few outsiders meet a huge component in many small tiles.
+    """
+    probing = F.ceil(F.col("probing_weight") / block_shingles)
+    smallest = F.lit(block_shingles * _SMALLEST_BLOCK_SHARE)
+    side = F.greatest(F.col("probing_weight") / probing, smallest)
     block = "if(probes, pmod(xxhash64(node), probing), probing + pmod(xxhash64(node), passive))"
     facing = "explode(sequence(0, probing + if(probes, passive, 0) - 1))"
     return (
-        members.join(counts.where("probing > 0"), "bucket")
+        members.withColumns({"probing": probing, "passive": F.ceil(F.col("passive_weight") / side)})
         .selectExpr("*", f"{block} AS block", f"{facing} AS facing")
         .selectExpr(
             "xxhash64(bucket, least(block, facing), greatest(block, facing)) AS tile",
@@ -75,25 +90,19 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _prune(
-    method: MinHash, looks: list[tuple[slice, int]], block: pa.RecordBatch
-) -> Iterator[Columns]:
+def _prune(method: MinHash, block: pa.RecordBatch) -> Iterator[Columns]:
     """The members that have a surviving pair; its left side lists the right one as a partner."""
     tile, is_left, is_right, band, node, component, size = (
         column.to_numpy(zero_copy_only=False) for column in block.columns[:-1]
     )
-    signatures = Texts.of(block["signature"]).data.view(MINIMUM).reshape(len(block), -1)
+    signatures = _signatures(block["signature"])
     survivors = [np.empty((2, 0), np.int64)]
     for pairs in _pairs(tile, np.flatnonzero(is_left), np.flatnonzero(is_right)):
         left, right = pairs
         once = ~is_right[left] | ~is_left[right] | (left < right)
         fitting = 100 * size[pairs].min(axis=0) >= method.percent * size[pairs].max(axis=0)
         pairs = pairs[:, once & fitting & (component[left] != component[right])]
-
-        matches = np.zeros(pairs.shape[1], np.int32)
-        for batch, least in looks:
-            matches += (signatures[pairs[0], batch] == signatures[pairs[1], batch]).sum(axis=1)
-            pairs, matches = pairs[:, matches >= least], matches[matches >= least]
+        pairs = method.plausible(signatures, pairs)
 
         equal = signatures[pairs[0]] == signatures[pairs[1]]
         equal_bands = equal.reshape(-1, method.bands, method.rows_per_band).all(axis=2)
@@ -115,10 +124,9 @@ def _pairs(tile: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> Iterator[
         yield np.stack([np.repeat(lefts[part], counts[part]), facing])
 
 
-def _verify(method: MinHash, block: pa.RecordBatch) -> Iterator[Columns]:
+def _verify_tiles(method: MinHash, block: pa.RecordBatch) -> Iterator[Columns]:
     nodes = block["node"].to_pylist()
-    data, offsets = Texts.of(block["shingles"])
-    sets = {node: data[a:b].view(np.uint64) for node, (a, b) in zip(nodes, pairwise(offsets))}
+    sets = dict(zip(nodes, _sets(block["shingles"])))
     component = dict(zip(nodes, block["component"].to_pylist()))
     parent = {label: label for label in component.values()}
 
@@ -135,3 +143,21 @@ def _verify(method: MinHash, block: pa.RecordBatch) -> Iterator[Columns]:
                 parent[root(other)] = root(node)
                 links.append((node, other))
     yield np.array(links, np.int64).reshape(-1, 2).T
+
+
+def _verify_followers(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        signatures = [_signatures(batch[name]) for name in ("signature", "leader_signature")]
+        rows, _ = method.plausible(np.vstack(signatures), np.arange(2 * len(batch)).reshape(2, -1))
+        own, leaders = _sets(batch["shingles"]), _sets(batch["leader_shingles"])
+        rows = rows[np.array([method.linked(own[row], leaders[row]) for row in rows], bool)]
+        yield batch["node"].take(rows), batch["leader"].take(rows)
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return Texts.of(column).data.view(MINIMUM).reshape(len(column), -1)
+
+
+def _sets(column: pa.Array) -> list[np.ndarray]:
+    data, offsets = Texts.of(column)
+    return [data[start:end].view(np.uint64) for start, end in pairwise(offsets)]

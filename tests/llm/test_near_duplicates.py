@@ -48,13 +48,13 @@ def test_crowds_are_settled_without_going_through_their_pairs(spark, monkeypatch
         *(f"{passage} {prose(n, 25)}" for n in range(400)),
         *(edited(lost, n, 2 + n % 2) for n in range(400)),
     ]
-    confirm = near_duplicates.confirmed_links
+    confirm = near_duplicates.links_in_buckets
 
     def measure_and_confirm(groups, *settings):
         sizes.append(groups.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0)
         return confirm(groups, *settings)
 
-    monkeypatch.setattr(near_duplicates, "confirmed_links", measure_and_confirm)
+    monkeypatch.setattr(near_duplicates, "links_in_buckets", measure_and_confirm)
     result = group_near_duplicates(frame(spark, list(enumerate(texts))), block_shingles=2000)
     assert bag(result.select(*RESULT)) == bag(plain.near_duplicate_groups(list(enumerate(texts))))
     assert sizes[-1] < 50
@@ -83,7 +83,7 @@ def test_signatures_agree_as_often_as_sets_do():
 
 
 def test_pruning_spares_links_and_stops_early_on_strangers():
-    least = np.array([matches for _, matches in MinHash().looks()])
+    least = np.array([matches for _, matches in MinHash().looks])
     draw = np.random.default_rng(0).binomial
     assert (draw(32, 0.75, (100_000, 4)).cumsum(axis=1) >= least).all()
     assert (draw(32, 0.1, 100_000) < least[0]).mean() > 0.99
