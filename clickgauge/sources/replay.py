@@ -23,7 +23,7 @@ def write_exports(lines: DataFrame, path: str, *partition_by: str, crlf: bool =
     A long export is cut into parts that each repeat its header, so no task writes all of it. Lines
     end in LF, or with ``crlf`` in CR LF.
     """
-    numbered = lines.withColumnRenamed("file_name", "source")
+    numbered = lines.selectExpr(*partition_by, "file_name AS source", "line_no", "line_text")
     parted = numbered.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
     repeated_headers = (
         parted.groupBy(*partition_by, "source", "part")
