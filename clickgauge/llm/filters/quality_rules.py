@@ -7,7 +7,7 @@ from an unreliable rule therefore no longer removes it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +17,20 @@ from clickgauge.llm.common.frames import stage
 from clickgauge.llm.filters.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from clickgauge.operators.frames import compute_once
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the blank and the ASCII controls from tab to carriage return.
+_WORD = r"\S+"
 _MOST_RULES = 12
 
+# A word that is not all lower-case letters, from the character before its first other one. Most
+# words are skipped, and all that is counted below lies in the rest.
+_MARKED_WORD = r"\G[\p{Ll}\s]*([\p{Ll}\s][^\p{Ll}\s]\S*)"
+_PLAIN_WORD = r"(?<!\S)\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:!?]?(?!\S)"
 # What is counted in a text, by the pattern of one occurrence.
 _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_non_letters": r"[^\p{L}\s]",
     "n_capitals": r"\p{Lu}",
     "n_mark_runs": r"[!?#*$%&|<>]{2,}",
-    "n_plain_words": r"(?<!\S)\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:!?]?(?!\S)",
 }
 
 
@@ -109,10 +113,15 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     ``n_dup_lines`` those that equal an earlier one. ``n_repeat_words`` counts the words in
     three-word windows that the text has more than once.
     """
+
+    def marks(pattern: str) -> Column:
+        return F.regexp_count(F.concat_ws(" ", "marked"), F.lit(pattern))
+
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     split = compute_once(
         texts,
         words=F.regexp_extract_all("text", F.lit(_WORD), 0),
+        marked=F.regexp_extract_all(F.concat(F.lit(" "), "text"), F.lit(_MARKED_WORD), 1),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
     )
     measures = {
@@ -121,30 +130,47 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
-        **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in _COUNTED.items()},
+        "n_repeat_words": _words_in_repeats(F.col("suspects")),
+        "n_plain_words": F.size("words") - F.size("marked") + marks(_PLAIN_WORD),
+        **{name: marks(pattern) for name, pattern in _COUNTED.items()},
     }
-    return compute_once(split, windows=_sorted_windows(F.col("words"))).select(
+    hashed = compute_once(split, keys=_window_keys(F.col("words")))
+    ordered = compute_once(hashed, keys=F.sort_array("keys"))
+    return compute_once(ordered, suspects=_suspects(F.col("words"), F.col("keys"))).select(
         "doc_id", *(measure.cast("long").alias(name) for name, measure in measures.items())
     )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three words with their position, sorted so that equal ones are neighbours."""
+def _window_keys(words: Column) -> Column:
+    """For every three words, one integer with their hash above their position."""
+
+    def key(third: Column, at: Column) -> Column:
+        hashed = F.hash(F.get(words, at), F.get(words, at + 1), third).cast("long")
+        return F.shiftleft(hashed, 32).bitwiseOR(at)
+
+    return F.transform(F.slice(words, 3, F.size(words)), key)
 
-    def window(at: Column) -> Column:
+
+def _suspects(words: Column, sorted_keys: Column) -> Column:
+    """The windows that share their hash with another, spelled out and sorted."""
+
+    def spelled(n: Column) -> Column:
+        at = sorted_keys[n].bitwiseAND(2**31 - 1).cast("int")
         phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, F.sort_array(windows))
+    twins = _with_equal_neighbour(sorted_keys, lambda key: F.shiftright(key, 32))
+    return F.sort_array(F.transform(twins, spelled))
+
 
+def _words_in_repeats(suspects: Column) -> Column:
+    repeats = _with_equal_neighbour(suspects, lambda window: window["phrase"])
+    covered = F.transform(repeats, lambda n: F.sequence(suspects[n]["at"], suspects[n]["at"] + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-def _words_in_repeats(windows: Column) -> Column:
-    def covered(n: Column) -> Column:
-        return F.array(*(windows[m]["at"] + word for m in (n - 1, n) for word in range(3)))
 
-    later = F.sequence(F.lit(1), F.size(windows) - 1)
-    repeats = F.filter(later, lambda n: windows[n]["phrase"] == windows[n - 1]["phrase"])
-    count = F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
-    return F.when(windows.isNotNull(), count).otherwise(0)
+def _with_equal_neighbour(items: Column, value: Callable[[Column], Column]) -> Column:
+    """The indices of the items that have the same value as the one before or after them."""
+    later = F.sequence(F.lit(1), F.size(items))
+    repeats = F.filter(later, lambda n: value(F.get(items, n)) == value(F.get(items, n - 1)))
+    return F.array_distinct(F.flatten(F.transform(repeats, lambda n: F.array(n - 1, n))))
