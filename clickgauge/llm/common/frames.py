@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,8 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 DOCUMENT_KEY = ("doc_id", "edition")
 
 CHUNK_BYTES = 2**20
+BATCH_BYTES = 2**23
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Up to this rank, Spark cuts the groups of a window before it shuffles them.
 _DRAWS_PER_SLOT = 1000
@@ -47,6 +49,7 @@ def annotate(
         parts = [_batch(compute(column[part]), layout) for part in chunks_of(column, chunk_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
+    _limit_batches(rows.sparkSession)
     results = F.arrow_udf(per_batch, fields)(source)
     return rows.drop(*fields.names).select("*", F.inline(F.array(results)))
 
@@ -56,6 +59,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: (_batch(c, layout) for c in compute(batches)), schema)
 
 
@@ -125,6 +129,15 @@ def bounded_sample(rows: DataFrame, limit: int, per: Sequence[str] = ()) -> Data
     return top_per_group(dealt, [*per, "_slot"], [draw], limit // slots, "_n").select(rows.columns)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session says otherwise; a task holds several copies.
+
+    Spark reads the setting when a frame is computed, so it has to stay in place.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

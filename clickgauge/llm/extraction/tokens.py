@@ -14,14 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickgauge.llm.common.frames import CHUNK_BYTES, Columns, annotate
+from clickgauge.llm.common.frames import BATCH_BYTES, CHUNK_BYTES, Columns, annotate
 from clickgauge.llm.common.texts import Texts, binary_column, chunks_of
 from clickgauge.llm.extraction.merge_replay import Vocabulary
 from clickgauge.llm.extraction.splitting import character_classes, word_borders
 
 
 def encode_texts(
-    documents: DataFrame, vocabulary: Vocabulary, audit: bool = False, shard_bytes: int = 2**23
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    audit: bool = False,
+    shard_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, however long. There are no special tokens.
 

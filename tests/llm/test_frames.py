@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clickgauge.llm.common.frames import join_summary
+from clickgauge.llm.common.frames import BATCH_BYTES, BATCH_BYTES_SETTING, join_summary, map_batches
 from clickgauge.session import overridden
 
 # A few thousand rows count as a skewed partition, and nothing is small enough to broadcast.
@@ -26,3 +26,14 @@ def test_a_hot_key_meets_its_summary_in_many_tasks(spark, how):
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("id"))
         sizes = [task.rows for task in tasks.collect()]
     assert sum(sizes) == 80_000 and max(sizes) < 15_000
+
+
+def test_batches_are_bounded_in_bytes_and_the_session_has_the_last_word(spark):
+    def largest_batch() -> int:
+        texts = spark.range(0, 200, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+        sizes = map_batches(texts, lambda batches: ([[b.nbytes]] for b in batches), "size long")
+        return max(sizes.collect()).size
+
+    assert largest_batch() == pytest.approx(BATCH_BYTES, abs=100_000)
+    with overridden(spark, {BATCH_BYTES_SETTING: "1000000"}):
+        assert largest_batch() == pytest.approx(1_000_000, abs=100_000)
