@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgauge.workspace import materialize
+from clickgauge.workspace import materialize, staging_folder
 
 _HASH_BUCKETS = 1024
 _LEAST_PROBABILITY = 1e-4
@@ -45,7 +45,8 @@ class Classifier:
         learner = LogisticRegression(
             weightCol="weight", regParam=self.regularisation, maxIter=self.iterations, tol=1e-4
         )
-        return learner.fit(self._with_features(materialize(counted)))
+        fitted = learner.fit(self._with_features(materialize(counted)))
+        return _without_summary(examples.sparkSession, fitted)
 
     def score(self, model: LogisticRegressionModel, examples: DataFrame, name: str) -> DataFrame:
         """Add the predicted probability, strictly between 0 and 1, as the column ``name``."""
@@ -66,3 +67,16 @@ class Classifier:
             examples = hasher.transform(examples)
             inputs.append("hashed")
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+
+
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model without its training summary, which saving leaves out.
+
+    The summary holds the session. Scoring would send that to the executors, which fails once the
+    session has observed any metric.
+    """
+    with staging_folder(spark) as folder:
+        model.save(f"{folder}/model")
+        return LogisticRegressionModel.load(f"{folder}/model")

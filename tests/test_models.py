@@ -10,8 +10,11 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from clickgauge.models import appeal, clicks, recommendations, segments, shrinkage, traffic
+from clickgauge.models.classifier import Classifier
 from clickgauge.plans import predictions
 from clickgauge.plans.inputs_sql import COUNTS, EVENTS, MESSAGES
 from clickgauge.sources.tables import user_events
@@ -229,3 +232,11 @@ def test_forecast_beats_repeating_last_week(spark, large_data):
 def test_models_stay_finite_on_awkward_data(spark, awkward_data, exact_hot_keys, query):
     predicted = [row[-1] for row in rows(query(spark, awkward_data))]
     assert predicted and np.isfinite(predicted).all()
+
+
+def test_a_classifier_scores_in_a_session_that_has_observed_a_metric(spark):
+    examples = spark.range(40).selectExpr("id >= 20 AS high", "id - 19.5D AS offset")
+    examples.observe(Observation(), F.count("*")).collect()
+    classifier = Classifier("high", ["offset"])
+    scored = classifier.score(classifier.fit(examples), examples, "chance")
+    assert scored.where("high = (chance > 0.5)").count() == 40
