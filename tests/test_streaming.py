@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from clickgauge import commands, schemas
 from clickgauge.jobs import archive, ingest, state
 from clickgauge.jobs.database import REJECTED_RECORDS
+from clickgauge.operators.skew import lane_count
 from clickgauge.plans import streams_sql
 from clickgauge.plans.scratch import replay_table
 from clickgauge.sources import tables
 from clickgauge.sources.database import embedded_database
 from clickgauge.sources.files import Folder
+from clickgauge.sources.notifications import stream_envelope_files
 from clickgauge.sources.store import Version
 from clickgauge.streaming import events, feed, messages
 from clickgauge.streaming.sink import Sink
@@ -173,3 +175,20 @@ def test_envelope_files_count_once_across_restarts(spark, sink, store, tmp_path,
     assert [(path[-1], winner) for path, winner in logged] == [("a", 1), ("b", 0), ("c", None)]
     if command is commands.stream_state:
         assert rows(store.read(state.RESULTS), "winner_variant") == [(0,)]
+
+
+@pytest.mark.parametrize("decompress", [True, False])
+def test_many_envelope_files_share_few_tasks(spark, sink, store, tmp_path, decompress):
+    folder, files = tmp_path / "envelopes", 1_000
+    folder.mkdir()
+    for number in range(files):
+        (folder / f"{number}.json").write_text(request(0, payload((9, 10), (1, 10)))[-1])
+    # This broken envelope is made up for the test.
+    broken = '\ufeff{"Records":\r\n ["é\n'
+    (folder / "broken.json").write_bytes(broken.encode())
+    stream = stream_envelope_files(spark, str(folder), decompress=decompress)
+    feed.maintain_state(stream, sink).awaitTermination()
+    outcomes = store.read(ingest.OUTCOMES)
+    assert rows(outcomes.groupBy("status").count()) == [("error", 1), ("success", files)]
+    assert rows(store.read(ingest.QUARANTINE), "raw_text") == [(broken,)]
+    assert len(outcomes.inputFiles()) <= lane_count(outcomes)
