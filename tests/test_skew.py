@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickgauge.operators import skew
-from clickgauge.operators.clicklog import affinity
+from clickgauge.operators.clicklog import affinity, attribution, cleaning, sessions
 from clickgauge.operators.components import connected_components
 from clickgauge.plans import readers_sql
 from clickgauge.session import overridden
@@ -92,3 +92,38 @@ def test_components_of_a_long_chain_and_a_star(spark):
         (0, 1_000, 1_000),
         (2_000, 5_001, 5_001),
     ]
+
+
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_steps_per_key_get_no_more_rows_a_task_from_a_larger_table(spark, exact_hot_keys, size):
+    # Key -1 outgrows a task, although it has only a twentieth of the rows.
+    table = spark.range(size).selectExpr("if(id % 20 = 0, -1, id div 10) AS key")
+
+    def note_task(part, hot):
+        return part.select((F.lit(None) if hot else F.spark_partition_id()).alias("task"))
+
+    with overridden(spark, {skew.ROWS_PER_TASK_SETTING: "1000"}):
+        tasks = dict(skew.per_key(table, ["key"], note_task).groupBy("task").count().collect())
+    assert sum(tasks.values()) == size
+    assert max(count for task, count in tasks.items() if task is not None) < 2_500
+
+
+def assert_same_rows_from_small_tasks(spark, capsys, operator):
+    log = spark.range(20_000).selectExpr(
+        "if(id % 20 = 0, -1, id % 997) AS user_id",
+        "if(id % 20 = 0, -1, id % 3) AS teaser_id",
+        "if(id % 7 = 0, 'click', 'impression') AS event_type",
+        "timestamp_seconds(1650000000 + id) AS event_time",
+        "'tv' AS device_type",
+        "'DE' AS country",
+    )
+    with overridden(spark, {skew.ROWS_PER_TASK_SETTING: "475"}):
+        result = operator(log)
+    result.explain()
+    tasks = max(19_000 // 475, spark.sparkContext.defaultParallelism)
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert rows(result) == rows(operator(log))
+
+
+def test_cleaning_takes_tasks_by_the_number_of_rows(spark, capsys, exact_hot_keys):
+    assert_same_rows_from_small_tasks(spark, capsys, cleaning.filtered_teaser_ctr)
