@@ -5,7 +5,7 @@ missing one. Exports are therefore read as lines, which keeps large files splitt
 line is given the positions that its file's header names.
 
 Only LF and CR LF end a line, and a byte order mark is no part of a header. Quoted fields may hold
-line breaks if ``multi_line`` is asked for, which costs several shuffles.
+line breaks if ``multi_line`` is asked for, which costs a second pass and a copy of the records.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from clickgauge.functions.text import (
 from clickgauge.operators.frames import array_literal, compute_once, lacking_keys
 from clickgauge.operators.skew import fits_broadcast, join_per_key
 from clickgauge.sources.files import Folder
-from clickgauge.sources.records import join_quoted_lines
+from clickgauge.sources.records import join_numbered_lines, join_quoted_lines
 from clickgauge.workspace import materialize
 
 # The header names that make a file usable.
@@ -68,7 +68,7 @@ class Exports:
         # One task reads a block from start to end, so these ids rise with the lines.
         line_no, name = F.monotonically_increasing_id(), _export_name(F.col("source"))
         if multi_line:
-            text = join_quoted_lines(text.withColumn("place", line_no), ["block_start", "place"])
+            text = join_quoted_lines(text)
         text = text.withColumn("line_text", without_final_return(F.col("line_text")))
         heads = text if multi_line else text.where("block_start = 0").withColumn("line_no", line_no)
         return cls(text, _layouts(heads, name))
@@ -78,7 +78,7 @@ class Exports:
         """Take a table of numbered lines."""
         text = lines.withColumnRenamed("file_name", "source")
         if multi_line:
-            text = join_quoted_lines(text.withColumnRenamed("line_no", "place"), ["place"])
+            text = join_numbered_lines(text)
         return cls(text, _layouts(text, F.col("source")))
 
     @cached_property

@@ -1,50 +1,163 @@
 """Joining the lines of CSV files into records whose quoted fields hold line breaks.
 
 Spark's own ``multiLine`` mode gives each file to one task and rewrites the breaks. Here files stay
-splittable: whether a line starts inside quotes follows from running totals over the lines before.
+splittable. A first pass sums up each block of lines, and running totals over these summaries tell
+whether a block starts inside quotes. A second pass joins the lines where they are read, so only the
+records that cross the edge of a batch of lines are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickgauge.functions.text import ends_in_quotes
-from clickgauge.operators.skew import Running, find_hot_keys, over_earlier_rows
 from clickgauge.workspace import write_through
 
+# Task code travels with each job, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def join_quoted_lines(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``source``, ``line_no`` and ``line_text`` of whole records, from lines in that ``order``.
+LINES_PER_BLOCK = 250_000
 
-    A quote that is never closed takes the rest of its file into one record.
+_BLOCK = ("source", "block_start")
+# Whether a line or a block ends inside quotes, if it starts outside them and if it starts inside.
+_ENDS = ("from_outside", "from_inside")
+# How many records start in a block, in the same two cases.
+_STARTS = ("records_from_outside", "records_from_inside")
+_SUMMARY = "source string, " + ", ".join(f"{n} bigint" for n in ("block_start", *_ENDS, *_STARTS))
+_PIECE = (
+    "source string, block_start bigint, batch_no bigint, line_no bigint, line_text string, "
+    "whole boolean"
+)
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """``source``, ``line_no`` and ``line_text`` of whole records, from a scan of text files.
+
+    The lines of each ``source`` and ``block_start`` must still lie together and in order. A quote
+    that is never closed takes the rest of its file into one record.
     """
+    return _join_blocks(lines, lambda blocks: blocks)
+
+
+def join_numbered_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Like :func:`join_quoted_lines`, for lines in any order that have a ``line_no``."""
+    return _join_blocks(
+        lines.withColumn("block_start", F.expr(f"line_no div {lines_per_block}") * lines_per_block),
+        lambda blocks: blocks.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "line_no"),
+    )
+
+
+def _join_blocks(lines: DataFrame, in_order: Callable[[DataFrame], DataFrame]) -> DataFrame:
     text = F.col("line_text")
-    from_outside, from_inside = (
-        ends_in_quotes(line).cast("int") for line in (text, F.concat(F.lit('"'), text))
+    known = F.coalesce(text, F.lit(""))
+    ends = [
+        ends_in_quotes(line).alias(name)
+        for name, line in zip(_ENDS, (known, F.concat(F.lit('"'), known)))
+    ]
+    summaries = in_order(lines).select(*_BLOCK, *ends).mapInArrow(_summarise_blocks, _SUMMARY)
+    # One row per block after a file's first, which is less than Spark holds to plan the scan.
+    openings = F.broadcast(write_through(_openings(summaries)))
+    same_block = [F.col(name).eqNullSafe(F.col(f"opened_{name}")) for name in _BLOCK]
+    opened = in_order(lines.join(openings, same_block, "left")).select(
+        *_BLOCK, *ends, text, *(F.zeroifnull(n).alias(n) for n in ("inside", "records_before"))
     )
-    # A line leaves the state of being in quotes as it is, flips it, or sets it whatever it was.
-    lines = write_through(
-        lines.select(
-            *("source", *order, "line_text"),
-            (from_outside > from_inside).cast("int").alias("flips"),
-            F.when(from_outside == from_inside, from_outside).alias("sets"),
-        )
+    pieces = write_through(opened.mapInArrow(_join_within_batches, _PIECE))
+    parts = F.sort_array(F.collect_list(F.struct("block_start", "batch_no", text)))["line_text"]
+    cut = pieces.where("NOT whole").groupBy("source", "line_no")
+    rejoined = cut.agg(F.array_join(parts, "\n").alias("line_text"))
+    return pieces.where("whole").select(*rejoined.columns).union(rejoined)
+
+
+def _openings(summaries: DataFrame) -> DataFrame:
+    """For each block after a file's first: whether it starts ``inside``, and ``records_before``."""
+    earlier = Window.partitionBy("source").orderBy("block_start")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = map(F.col, _ENDS)
+    # A block leaves the state of being in quotes as it is, flips it, or sets it whatever it was.
+    flipped = F.sum((from_outside > from_inside).cast("int")).over(earlier)
+    setting = F.when(from_outside == from_inside, from_outside + F.col("flipped"))
+    phase = F.last(setting, ignorenulls=True).over(earlier)
+    records = F.get(F.array(*_STARTS), F.col("inside").cast("int"))
+    return (
+        summaries.withColumn("flipped", F.zeroifnull(flipped))
+        .withColumn("inside", (F.zeroifnull(phase) + F.col("flipped")) % 2)
+        .withColumn("records_before", F.sum(records).over(earlier))
+        .where("records_before IS NOT NULL")
+        .select(*(F.col(n).alias(f"opened_{n}") for n in _BLOCK), "inside", "records_before")
     )
-    hot = find_hot_keys(lines, ["source"])
-    setting = F.struct(*order, (F.col("sets") + F.zeroifnull("flipped")).alias("phase"))
-    starts_record = 1 - (F.zeroifnull("last_set.phase") + F.zeroifnull("flipped")) % 2
-    totals = {
-        "flipped": Running(F.sum, F.col("flips")),
-        "last_set": Running(F.max, F.when(F.col("sets").isNotNull(), setting)),
-        "started": Running(F.sum, starts_record),
-    }
-    for name, total in totals.items():
-        lines = over_earlier_rows(lines, ["source"], [*map(F.col, order)], {name: total}, hot)
-        # Slicing a dominant file reads its input several times.
-        lines = write_through(lines) if hot else lines
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "line_text")))["line_text"]
-    records = lines.groupBy("source", (F.zeroifnull("started") + starts_record).alias("line_no"))
-    return write_through(records.agg(F.array_join(in_order, "\n").alias("line_text")))
+
+
+def _summarise_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        ends, records = [0, 1], [0, 0]
+        for lines in block:
+            for case in (0, 1):
+                inside = _in_quotes(lines, ends[case])
+                ends[case] = int(inside[-1])
+                records[case] += int(np.count_nonzero(~inside[:-1]))
+        numbers = [pa.array([number], pa.int64()) for number in (*ends, *records)]
+        yield pa.record_batch([*_block_key(lines, 1), *numbers], [*_BLOCK, *_ENDS, *_STARTS])
+
+
+def _join_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One piece per record and batch, which is ``whole`` if the record starts and ends there."""
+    for block in _blocks(batches):
+        for batch_no, lines in enumerate(block):
+            if batch_no == 0:
+                state, records = (lines[name][0].as_py() for name in ("inside", "records_before"))
+            inside, texts = _in_quotes(lines, state), lines["line_text"]
+            # A null line adds nothing to an open field, not even a line break.
+            kept = ~inside[:-1] | texts.is_valid().to_numpy(zero_copy_only=False)
+            if not kept.any():
+                continue
+            numbers = records + np.cumsum(~inside[:-1], dtype=np.int64)[kept]
+            firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+            offsets = pa.array(np.append(firsts, len(numbers)), pa.int32())
+            grouped = pa.ListArray.from_arrays(offsets, texts.filter(kept).fill_null(""))
+            whole = np.ones(len(firsts), bool)
+            whole[0] &= not inside[0]
+            whole[-1] &= not inside[-1]
+            yield pa.record_batch(
+                {
+                    **dict(zip(_BLOCK, _block_key(lines, len(firsts)))),
+                    "batch_no": np.full(len(firsts), batch_no, np.int64),
+                    "line_no": numbers[firsts],
+                    "line_text": pc.binary_join(grouped, pa.scalar("\n", texts.type)),
+                    "whole": whole,
+                }
+            )
+            state, records = int(inside[-1]), int(numbers[-1])
+
+
+def _in_quotes(lines: pa.RecordBatch, at_start: int) -> np.ndarray:
+    """Whether a quote is open before each line, and after the last."""
+    from_outside, from_inside = (lines[name].to_numpy(zero_copy_only=False) for name in _ENDS)
+    flipped = np.cumsum(np.append(0, from_outside > from_inside))
+    sets = np.append(True, from_outside == from_inside)
+    phases = (np.append(at_start, from_outside) + flipped)[sets]
+    return (phases[np.cumsum(sets) - 1] + flipped) % 2 == 1
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The lines of each block in turn, batch by batch."""
+
+    def cut() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in _BLOCK))
+            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+    keyed = groupby(cut(), lambda lines: [lines[name][0].as_py() for name in _BLOCK])
+    return (block for _, block in keyed)
+
+
+def _block_key(lines: pa.RecordBatch, rows: int) -> list[pa.Array]:
+    return [lines[name][:rows] for name in _BLOCK]

@@ -54,6 +54,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows an action reads from files and checkpoints, by Spark's own task metrics."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def records_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action writes to shuffles, by Spark's own task metrics."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -64,7 +73,7 @@ def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [metrics.lastStageAttempt(stage) for stage in stages]
 
 
 def _plain(value):
