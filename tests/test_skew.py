@@ -127,3 +127,7 @@ def assert_same_rows_from_small_tasks(spark, capsys, operator):
 
 def test_cleaning_takes_tasks_by_the_number_of_rows(spark, capsys, exact_hot_keys):
     assert_same_rows_from_small_tasks(spark, capsys, cleaning.filtered_teaser_ctr)
+
+
+def test_exposures_take_tasks_by_the_number_of_rows(spark, capsys, exact_hot_keys):
+    assert_same_rows_from_small_tasks(spark, capsys, attribution.ctr_by_exposure)
