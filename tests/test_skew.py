@@ -131,3 +131,7 @@ def test_cleaning_takes_tasks_by_the_number_of_rows(spark, capsys, exact_hot_key
 
 def test_exposures_take_tasks_by_the_number_of_rows(spark, capsys, exact_hot_keys):
     assert_same_rows_from_small_tasks(spark, capsys, attribution.ctr_by_exposure)
+
+
+def test_sessions_take_tasks_by_the_number_of_rows(spark, capsys, exact_hot_keys):
+    assert_same_rows_from_small_tasks(spark, capsys, sessions.sessions)
