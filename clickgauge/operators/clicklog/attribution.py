@@ -24,6 +24,7 @@ from clickgauge.operators.skew import (
     over_earlier_rows,
     per_key,
 )
+from clickgauge.workspace import write_through
 
 ATTRIBUTION_WINDOW = timedelta(minutes=30)
 PAIR = ("user_id", "teaser_id")
@@ -144,7 +145,9 @@ def _walk(moments: DataFrame, measures: dict[str, Running]) -> DataFrame:
     """The distinct moments, with measures over those passed so far."""
 
     def measure(part: DataFrame, hot: HotKeys) -> DataFrame:
-        return over_earlier_rows(_fold(part), PAIR, _order(), measures, hot)
+        # Slicing a hot timeline reads it three times.
+        distinct = write_through(_fold(part)) if hot else _fold(part)
+        return over_earlier_rows(distinct, PAIR, _order(), measures, hot)
 
     return per_key(moments, PAIR, measure)
 

@@ -62,6 +62,12 @@ def records_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def records_per_task(spark: SparkSession, action: Callable[[], object]) -> float:
+    """How many shuffled rows an average task reads in the fullest stage of an action."""
+    stages = _stages_of(spark, action)
+    return max(stage.shuffleReadRecords() / max(1, stage.numTasks()) for stage in stages)
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -15,7 +15,7 @@ from clickgauge.plans import readers_sql
 from clickgauge.session import overridden
 from clickgauge.sources.tables import user_events
 from tests.builders import frame
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, records_per_task, rows
 
 ROWS = 30_000
 
@@ -135,3 +135,24 @@ def test_exposures_take_tasks_by_the_number_of_rows(spark, capsys, exact_hot_key
 
 def test_sessions_take_tasks_by_the_number_of_rows(spark, capsys, exact_hot_keys):
     assert_same_rows_from_small_tasks(spark, capsys, sessions.sessions)
+
+
+def rows_from_small_tasks(spark, operator, log, *columns):
+    """The operator's result, given that its tasks stay small and the session stays as it was."""
+    settings, result = spark.conf.getAll, []
+    with overridden(spark, {skew.ROWS_PER_TASK_SETTING: "500"}):
+        fullest = records_per_task(spark, lambda: result.extend(rows(operator(log), *columns)))
+    assert fullest < 750
+    assert spark.conf.getAll == settings
+    return result
+
+
+def test_exposures_of_one_dominant_reader_take_tasks_by_their_number(spark, exact_hot_keys):
+    log = spark.range(10_000).selectExpr(
+        "1L AS user_id",
+        "1L AS teaser_id",
+        "if(id % 100 < 2, 'impression', 'click') AS event_type",
+        "timestamp_seconds(1650000000 + id) AS event_time",
+    )
+    result = rows_from_small_tasks(spark, attribution.ctr_by_exposure, log)
+    assert result == [(n + 1, 1, n % 2, n % 2) for n in range(200)]
