@@ -156,3 +156,15 @@ def test_exposures_of_one_dominant_reader_take_tasks_by_their_number(spark, exac
     )
     result = rows_from_small_tasks(spark, attribution.ctr_by_exposure, log)
     assert result == [(n + 1, 1, n % 2, n % 2) for n in range(200)]
+
+
+def test_sessions_of_one_dominant_reader_take_tasks_by_their_events(spark, exact_hot_keys):
+    log = spark.range(10_000).selectExpr(
+        "1L AS user_id",
+        "id % 2000 AS teaser_id",
+        "if(id % 10 = 0, 'click', 'impression') AS event_type",
+        "timestamp_seconds(1650000000 + id + id div 2500 * 1800) AS event_time",
+    )
+    counts = ("event_count", "clicks", "impressions", "teasers")
+    result = rows_from_small_tasks(spark, sessions.sessions, log, *counts)
+    assert result == [(2_500, 250, 2_250, 2_000)] * 4
