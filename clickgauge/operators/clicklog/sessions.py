@@ -24,22 +24,32 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     Ordinary readers take a single shuffle. Readers too busy for one task are first reduced to
     cells of time no longer than the gap; such a cell cannot hold a session break.
     """
-    spans = with_known(events, "user_id", "event_time").select(
+    # A scan may hold its whole split while it shuffles, so rows stay narrow until they are dealt.
+    kind = F.when(is_click(), True).when(is_impression(), False)
+    moments = with_known(events, "user_id", "event_time").select(
+        "user_id", "teaser_id", "event_time", kind.alias("is_click")
+    )
+
+    def cut(part: DataFrame, hot: HotKeys) -> DataFrame:
+        assign = _session_start_by_cell if hot else _with_session_start
+        return _summarise(assign(_as_spans(part), gap))
+
+    return per_key(moments, ["user_id"], cut)
+
+
+def _as_spans(moments: DataFrame) -> DataFrame:
+    """Each event as a span of its own. ``is_click`` is null if it is no click and no impression."""
+    click = F.col("is_click")
+    return moments.select(
         "user_id",
         "teaser_id",
         F.col("event_time").alias("first"),
         F.col("event_time").alias("last"),
         F.lit(1).alias("event_count"),
-        F.when(is_click(), 1).otherwise(0).alias("clicks"),
-        F.when(is_impression(), 1).otherwise(0).alias("impressions"),
+        F.when(click, 1).otherwise(0).alias("clicks"),
+        F.when(~click, 1).otherwise(0).alias("impressions"),
     )
 
-    def cut(part: DataFrame, hot: HotKeys) -> DataFrame:
-        assign = _session_start_by_cell if hot else _with_session_start
-        return _summarise(assign(part, gap))
-
-    return per_key(spans, ["user_id"], cut)
-
 
 def _with_session_start(spans: DataFrame, gap: timedelta) -> DataFrame:
     timeline = Window.partitionBy("user_id").orderBy("first")

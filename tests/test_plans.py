@@ -10,10 +10,12 @@ from clickgauge import schemas
 from clickgauge.models.clicks import click_examples
 from clickgauge.operators.clicklog.attribution import attribute_clicks
 from clickgauge.operators.clicklog.reports import top_teasers_per_country
+from clickgauge.operators.clicklog.sessions import sessions
 from clickgauge.operators.feed.evaluation import evaluate, is_accepted
 from clickgauge.plans.catalog import QUERIES
 from clickgauge.sources.tables import read_parquet
-from tests.comparing import records_read
+from tests.builders import at, event, events
+from tests.comparing import records_read, rows
 
 
 @pytest.fixture
@@ -59,6 +61,14 @@ def test_reports_prune_columns_and_push_the_year_down(spark, small_data, explain
     assert nodes(plan, "WindowGroupLimit") == 2
 
 
+def test_sessions_shuffle_only_reader_teaser_time_and_kind(spark, explain):
+    kinds = ["impression", "impression", "click", "Click", "scroll", None]
+    log = events(spark, [event(kind, at(minutes=n), teaser=n % 2) for n, kind in enumerate(kinds)])
+    visits = sessions(log)
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", explain(visits)) == ["4"]
+    assert rows(visits) == [(1, at(), at(minutes=5), 6, 1, 2, 2)]
+
+
 def test_filtering_outcomes_adds_no_parsing_and_no_shuffle(spark, small_data, explain):
     feed = read_parquet(spark, f"{small_data}/notifications.parquet", schemas.NOTIFICATIONS)
     outcomes = evaluate(feed)
