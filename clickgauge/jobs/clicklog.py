@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickgauge import schemas
@@ -68,10 +68,11 @@ class LoadSummary(NamedTuple):
 
 def load_events(store: Store, exports: Exports) -> LoadSummary:
     """Make these exports' events the event table, and list the files in a table beside it."""
+    written = Observation()
     with store.commit() as commit:
-        commit.replace(EVENTS, exports.events())
+        commit.replace(EVENTS, exports.events().observe(written, F.count("*").alias("rows")))
         commit.replace(FILES, exports.files())
-    return _summarise(commit.read(EVENTS).count(), exports)
+    return _summarise(written.get["rows"], exports)
 
 
 def publish_reports(store: Store, exports: Exports, year: int = DEFAULT_YEAR) -> LoadSummary:

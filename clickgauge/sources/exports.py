@@ -70,7 +70,10 @@ class Exports:
         if multi_line:
             text = join_quoted_lines(text)
         text = text.withColumn("line_text", without_final_return(F.col("line_text")))
-        heads = text if multi_line else text.where("block_start = 0").withColumn("line_no", line_no)
+        if multi_line:
+            heads = text.where("line_no = 1")
+        else:
+            heads = text.where("block_start = 0").withColumn("line_no", line_no)
         return cls(text, _layouts(heads, name))
 
     @classmethod

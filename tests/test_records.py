@@ -6,11 +6,12 @@ from random import Random
 
 import pytest
 
+from clickgauge.jobs import clicklog
 from clickgauge.session import overridden
 from clickgauge.sources.exports import Exports, read_text
 from clickgauge.sources.records import join_numbered_lines, join_quoted_lines
 from tests.builders import HEADER, frame
-from tests.comparing import records_shuffled, rows
+from tests.comparing import records_read, records_shuffled, rows
 
 LINES = "source string, line_no bigint, line_text string"
 BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -56,3 +57,42 @@ def test_joining_the_lines_of_files_shuffles_few_of_them(spark, tmp_path):
         assert Exports.from_folder(spark, str(tmp_path), multi_line=True).events().count() == size
 
     assert records_shuffled(spark, load) < size / 100
+
+
+@pytest.mark.parametrize("files", [1, 30])
+def test_a_load_reads_the_lines_twice_and_the_records_once(spark, store, tmp_path, files):
+    size, folder = 30_000, tmp_path / "exports"
+    folder.mkdir()
+    for number in range(files):
+        (folder / f"{number}.csv").write_text(HEADER + '\n1;2;click;;"a\nb";DE' * (size // files))
+
+    def load():
+        exports = Exports.from_folder(spark, str(folder), multi_line=True)
+        assert clicklog.load_events(store, exports) == (size, 0)
+
+    lines = 2 * size
+    assert records_read(spark, load) == pytest.approx(2 * lines + size, 0.01)
+
+
+@pytest.mark.parametrize(
+    ("texts", "loaded", "unusable"),
+    [
+        ([""], [], 1),
+        ([HEADER, f"\n{HEADER}\n1;2;click;;tv;DE", f'"{HEADER}\n1;2;click;;tv;DE'], [], 2),
+        (
+            [f'"a\nb";{HEADER}' + '\nx;1;2;click;;"c\r\nd";DE' * 2, f"{HEADER}\n\n;\n{HEADER}"],
+            [(None, None), (None, "device_type"), (1, "c\r\nd"), (1, "c\r\nd")],
+            0,
+        ),
+    ],
+    ids=["empty file", "no usable record", "repeats and nulls"],
+)
+def test_a_load_of_odd_files_reports_what_it_wrote(spark, store, tmp_path, texts, loaded, unusable):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    with overridden(spark, {BATCH_SIZE: "1"}):
+        exports = Exports.from_folder(spark, str(folder), multi_line=True)
+    assert clicklog.load_events(store, exports) == (len(loaded), unusable)
+    assert rows(store.read(clicklog.EVENTS), "user_id", "device_type") == loaded
