stream_impression_outcomes: scan each batch twice instead of four times

Symptom: Every batch was scanned four times, and the keys of all its events were shuffled to find the few stored rows next to it in time.
Evidence: On 4.5 million events in three batches it read 29,115,466 rows with 12 whole-batch scans and shuffled 483 MB, 109 MB of it for that lookup.
Fix: One pass sets aside the clicks and the events near days that have stored rows; the lookup and the click table work from that copy, which goes away with the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 809 s, shuffle 5.29 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.42 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4224 -> 3391 s, shuffle 32.74 -> 24.85 GB, spill 2.03 -> 0.00 GB, read 18.69 -> 14.07 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 970 -> 828 s, shuffle 5.06 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.38 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -91,6 +91,10 @@ class Version:
             return folders
         return [folder for folder in folders if int(folder.rpartition("=")[2]) in partitions]
 
+    def stored_partitions(self, table: Table) -> set[int]:
+        """The partitions that a partitioned table has rows in. No data is read."""
+        return {int(folder.rpartition("=")[2]) for folder in self.folders(table)}
+
     def partitions_of(self, table: Table, rows: DataFrame) -> set[int] | None:
         """The partitions that rows belong in, or None for the whole of an unpartitioned table.
 

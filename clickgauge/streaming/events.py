@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -28,8 +29,9 @@ from clickgauge.operators.clicklog.counts import (
 )
 from clickgauge.operators.frames import cached, having_keys, top_per_group, with_known
 from clickgauge.sources.store import Commit, Table, Version, by_day
+from clickgauge.sources.tables import read_parquet
 from clickgauge.streaming.sink import Sink, advance_clock
-from clickgauge.workspace import materialize, side_by_side
+from clickgauge.workspace import materialize, side_by_side, staging_folder
 
 ALLOWED_LATENESS = timedelta(hours=2)
 
@@ -161,20 +163,18 @@ def label_impression_outcomes(
 def label_batch(commit: Commit, events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> None:
     """Label the impressions of one batch, and correct the earlier ones that its clicks answer."""
     batch = clicks_and_impressions(events, *MOMENT).select(*MOMENT, "event_type")
-    earlier = materialize(_stored_neighbours(commit, batch, window))
-    found = label_impressions(batch.unionByName(earlier.drop("known_click")), window=window)
-    known = earlier.where(~is_click()).withColumn("is_known", F.lit(True))
-    first_click = F.least("first_click_time", "known_click")
-    changed = (
-        found.join(known, list(MOMENT), "left")
-        .where(F.col("is_known").isNull() | ~F.equal_null(first_click, "known_click"))
-        .withColumn("first_click_time", first_click)
-    )
-    side_by_side(
-        commit.spark,
-        lambda: commit.append(IMPRESSION_LABELS, changed),
-        lambda: commit.append(SEEN_CLICKS, batch.where(is_click()).distinct()),
-    )
+    near = _near_stored_days(commit, window)
+    with staging_folder(commit.spark) as folder:
+        # Only labelling needs the whole batch. One pass sets aside what the other steps need.
+        batch.where(is_click() | near).write.parquet(f"{folder}/events")
+        aside = read_parquet(commit.spark, f"{folder}/events", batch.schema.toDDL())
+        earlier = materialize(_stored_neighbours(commit, aside.where(near), window))
+        changed = _changed_labels(batch, earlier, window)
+        side_by_side(
+            commit.spark,
+            lambda: commit.append(IMPRESSION_LABELS, changed),
+            lambda: commit.append(SEEN_CLICKS, aside.where(is_click()).distinct()),
+        )
 
 
 def impression_outcomes(version: Version) -> DataFrame:
@@ -187,6 +187,26 @@ def impression_outcomes(version: Version) -> DataFrame:
     )
 
 
+def _changed_labels(batch: DataFrame, earlier: DataFrame, window: timedelta) -> DataFrame:
+    """The labels of new impressions, and of ``earlier`` ones that the batch corrects."""
+    found = label_impressions(batch.unionByName(earlier.drop("known_click")), window=window)
+    known = earlier.where(~is_click()).withColumn("is_known", F.lit(True))
+    first_click = F.least("first_click_time", "known_click")
+    return (
+        found.join(known, list(MOMENT), "left")
+        .where(F.col("is_known").isNull() | ~F.equal_null(first_click, "known_click"))
+        .withColumn("first_click_time", first_click)
+    )
+
+
+def _near_stored_days(commit: Commit, window: timedelta) -> Column:
+    """Whether ``window`` reaches from an event's day to one with stored labels or clicks."""
+    stored = commit.stored_partitions(IMPRESSION_LABELS) | commit.stored_partitions(SEEN_CLICKS)
+    margin = math.ceil(window / DAY)
+    days = {day + shift for day in stored for shift in range(-margin, margin + 1)}
+    return time_cell("event_time", DAY).isin(sorted(days))
+
+
 def _stored_neighbours(commit: Commit, batch: DataFrame, window: timedelta) -> DataFrame:
     """Stored impressions shortly before the batch's events, and clicks after its impressions.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -24,7 +25,7 @@ from clickgauge.sources.store import Version
 from clickgauge.streaming import events, feed, messages
 from clickgauge.streaming.sink import Sink
 from tests.builders import at, event, frame, message, payload, request
-from tests.comparing import assert_matches_sql, records_read, rows
+from tests.comparing import assert_matches_sql, records_read, records_shuffled, rows
 
 
 @pytest.fixture
@@ -146,6 +147,41 @@ def test_a_late_click_reads_its_own_day_only(spark, deliver, store):
     assert rows(events.impression_outcomes(store.latest()).where("clicked"), "user_id") == [(0,)]
 
 
+@pytest.mark.parametrize(("measure", "per_event"), [(records_read, 2), (records_shuffled, 3)])
+def test_a_batch_is_read_twice_and_looked_up_near_stored_days_only(
+    spark, store, tmp_path, measure, per_event
+):
+    shown = [event(time=at(days=n % 40, hours=12), user=n) for n in range(4_000)]
+    frame(spark, schemas.USER_EVENTS, shown).write.parquet(str(tmp_path / "batch"))
+    batch = tables.read_parquet(spark, str(tmp_path / "batch"), schemas.USER_EVENTS)
+    early = frame(spark, schemas.USER_EVENTS, [event("click", at(hours=12, minutes=5), user=0)])
+    with store.commit() as commit:
+        events.label_batch(commit, early)
+        cost = measure(spark, partial(events.label_batch, commit, batch))
+    assert cost / len(shown) == pytest.approx(per_event, 0.1)
+    assert rows(events.impression_outcomes(store.latest()).where("clicked"), "user_id") == [(0,)]
+
+
+@pytest.mark.parametrize("window", [timedelta(minutes=30), timedelta(hours=49)], ids=str)
+def test_labels_reach_across_days_and_ignore_nulls_and_repeats(spark, store, window):
+    shown, clicked = at(minutes=-10), at(minutes=-10) + window
+    unplaced = [event(user=None), event("click", teaser=None), event(time=None), event(None)]
+    batches = [
+        [event(time=shown)] * 2 + unplaced,
+        [],
+        [event("click", clicked)] * 2 + [event("click", clicked + timedelta(days=9), user=2)],
+        [event(time=shown + timedelta(days=9), user=2), event(time=shown)],
+    ]
+    for batch in batches:
+        with store.commit() as commit:
+            events.label_batch(commit, frame(spark, schemas.USER_EVENTS, batch), window)
+    assert rows(store.read(events.IMPRESSION_LABELS)) == [
+        (1, 1, shown, None),
+        (1, 1, shown, clicked),
+        (2, 1, shown + timedelta(days=9), clicked + timedelta(days=9)),
+    ]
+
+
 def test_a_database_ignores_a_stream_that_starts_over(spark, deliver, store):
     with embedded_database(spark) as database:
         job = partial(feed.maintain_database, database=database)
