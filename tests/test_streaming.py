@@ -65,6 +65,26 @@ def test_a_batch_that_fails_between_the_tables_is_completed_once(deliver, store,
     assert outcomes == [(1, "success"), (2, "error"), (2, "success")]
 
 
+def test_a_batch_is_searched_for_its_buckets_once(deliver, store, monkeypatch):
+    searches, search = [], Version.partitions_of
+
+    def counted(*given):
+        searches.append(given)
+        return search(*given)
+
+    monkeypatch.setattr(Version, "partitions_of", counted)
+    # These invalid and repeated messages are made up for the test.
+    invalid = request(1, "broken", payload((1, 9), (1, 9), test_id=None))
+    repeated = request(2, *[payload((9, 10), (1, 10), test_id=name) for name in "aab"])
+    for batches, arriving in enumerate((invalid, repeated), 1):
+        deliver(feed.maintain_state, schemas.NOTIFICATIONS, [arriving])
+        assert len(searches) == batches
+    assert rows(store.read(state.RESULTS), "test_id", "winner_variant") == [("a", 0), ("b", 0)]
+    snapshots = rows(store.read(state.SNAPSHOTS), "test_id", "clicks")
+    assert snapshots == [("a", 1), ("a", 9), ("b", 1), ("b", 9)]
+    assert rows(store.read(ingest.QUARANTINE), "seq", "record_pos") == [(1, 0), (1, 1)]
+
+
 def test_a_batch_that_fails_after_its_commit_is_not_applied_again(deliver, store, monkeypatch):
     job, sent = messages.log_distinct_messages, [message(1, message_id="m"), message(2)]
     publish = Folder.publish_text
